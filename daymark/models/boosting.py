@@ -159,9 +159,12 @@ def _boost(train: DataFrame, valid: DataFrame, label: str, settings: BoostingSet
 
 def _first_trees(spark: SparkSession, model: GBTClassificationModel, count: int) -> GBTClassificationModel:
     """The model cut after ``count`` trees, by a constructor that only MLlib's Scala side offers."""
-    jvm, whole = spark._jvm, model._java_obj
-    trees, weights = (jvm.java.util.Arrays.copyOf(array, count) for array in (whole.trees(), whole.treeWeights()))
-    cut = GBTClassificationModel(jvm.org.apache.spark.ml.classification.GBTClassificationModel(model.uid, trees, weights))
+    ml, grown = spark._jvm.org.apache.spark.ml, model._java_obj.trees()
+    trees = spark.sparkContext._gateway.new_array(ml.regression.DecisionTreeRegressionModel, count)
+    for place in range(count):
+        trees[place] = grown[place]
+    weights = model._java_obj.treeWeights()[:count]
+    cut = GBTClassificationModel(ml.classification.GBTClassificationModel(model.uid, trees, weights))._resetUid(model.uid)
     cut.set(cut.labelCol, model.getLabelCol())
     cut._transfer_params_to_java()
     return cut

@@ -17,8 +17,7 @@ from daymark.runtime import materialize
 FEATURES = "features"
 WEIGHT = "weight"
 
-# MLlib rejects missing values. Below every real value, they can still be split off on their own.
-_MISSING = -1e30
+_EXTREME = "1e300D"
 _MIN_TASK_ROWS = 16_000
 _MAX_TASK_ROWS = 500_000
 
@@ -26,7 +25,8 @@ _MAX_TASK_ROWS = 500_000
 def input_array(names: Sequence[str], categorical: Sequence[str] = (), missing: float = -1.0) -> Column:
     """The inputs as one ``features`` array for any learner. Its metadata lists the names and the categorical ones."""
     metadata = {"inputs": list(names), "categorical": [name for name in names if name in categorical]}
-    return F.array(*(_number(name, missing) for name in names)).alias(FEATURES, metadata=metadata)
+    values = (F.expr(f"coalesce(double({quoted(name)}), {missing!r}D)") for name in names)
+    return F.array(*values).alias(FEATURES, metadata=metadata)
 
 
 @dataclass(frozen=True)
@@ -55,7 +55,7 @@ class InputLayout:
                 values.append(slot.cast("double"))
                 attributes["nominal"].append({"idx": place, "name": name, "num_vals": len(known) + 2})
             else:
-                values.append(_number(name, _MISSING))
+                values.append(_finite(name))
                 attributes["numeric"].append({"idx": place, "name": name})
         described = {"attrs": {kind: found for kind, found in attributes.items() if found}, "num_attrs": len(values)}
         return array_to_vector(F.array(*values)).alias(FEATURES, metadata={"ml_attr": described})
@@ -89,5 +89,6 @@ class TrainingMatrix:
         return TrainingMatrix(rows, InputLayout(list(names), categories))
 
 
-def _number(name: str, missing: float) -> Column:
-    return F.expr(f"coalesce(double({quoted(name)}), {missing!r}D)")
+def _finite(name: str) -> Column:
+    """MLlib rejects missing and infinite values. A null goes below every real value, where trees can split it off."""
+    return F.expr(f"least(greatest(double({quoted(name)}), -{_EXTREME}), {_EXTREME})")

@@ -12,15 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from daymark.functions.statistics import (
-    ROWS,
-    Statistic,
-    Tallies,
-    label_mean,
-    labels_of,
-    no_rows,
-    tally_names,
-)
+from daymark.functions.statistics import ROWS, Statistic, Tallies, label_mean, labels_of, no_rows, tally_names
 from daymark.operators.columns import FEATURE, VALUE, one_row, stack_values
 from daymark.operators.lookup import Lookup, Probe, attach
 from daymark.operators.tallies import summed, tally_columns

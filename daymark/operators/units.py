@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from daymark.functions.keys import quoted
 from daymark.functions.numeric import smoothed_ratio, whole_units

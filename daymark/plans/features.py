@@ -70,6 +70,7 @@ class FeatureBuilder:
         row_key: Sequence[str] = (ID,),
     ) -> None:
         labelled = conform(labelled, LABELLED_SCHEMA)
+        test = None if test is None else conform(test, UNLABELLED_SCHEMA)
         if "recent_days_only" in recipe:
             labelled = keep_days(labelled, DAY, recipe.first_recent_day, recipe.valid_day)
         self.spark = labelled.sparkSession
@@ -78,7 +79,7 @@ class FeatureBuilder:
         self.row_key = list(row_key)
         self.labelled = labelled
         self.train = labelled.where(F.col(DAY) != recipe.valid_day)
-        self.rows = split_by_time(labelled, DAY, recipe.valid_day, test and conform(test, UNLABELLED_SCHEMA))
+        self.rows = split_by_time(labelled, DAY, recipe.valid_day, test)
 
     def build(self) -> DataFrame:
         """Id, day, split and labels of every row, then the recipe's inputs and, if it asks for one, the weight."""

@@ -7,7 +7,10 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daymark.layout import SHARD, TEST, TRAIN
+from daymark.functions.keys import values_hash
+from daymark.layout import ID, SHARD, TEST, TRAIN
+from daymark.operators.ordering import last_per_key
+from daymark.runtime import stage
 from daymark.sources import files, shards
 from daymark.sources.fingerprints import listing_fingerprint
 from daymark.sources.shards import LINE, PATH, REASON, REJECTED, SKIPPED, SOURCE, STATUS
@@ -56,6 +59,11 @@ def route_lines(lines: DataFrame) -> DataFrame:
     return shards.parse_accepted(kept, [SHARD, *evidence, REASON, destination])
 
 
+def once_per_id(ingested: DataFrame) -> DataFrame:
+    """One row per id, as the feature job needs: the one from the latest shard, and always the same among its ties."""
+    return stage(last_per_key(ingested, [ID], [SHARD, values_hash(ingested.columns)]))
+
+
 def require_outside_delivery(spark: SparkSession, delivery: str, output: str) -> None:
     """Refuse an output whose tables would land in the folders being read."""
     for source in shards.SCHEMAS:

@@ -30,22 +30,28 @@ from daymark.operators.audits import redundant_columns
 from daymark.operators.drift import adversarial_scores, binned_drift
 from daymark.operators.history import ALL_EARLIER, PREVIOUS_DAY
 from daymark.plans.quality import store_narrowed, validate_tables
-from daymark.queries.history import EARLIER_SQL, PRIOR_MEAN_SQL, TARGET_MEAN_SQL, YESTERDAY_SQL, rates_sql
 from daymark.queries.inputs import (
     LABELLED_TABLE,
     LATE_TABLE,
-    SPLITS_SQL,
     TEST_TABLE,
     all_rows,
-    each,
     is_labelled,
     labelled_rows,
-    stacked_sql,
     table_path,
     unlabelled_rows,
 )
 from daymark.queries.measures import WEEKDAY_PHASE_SQL
-from daymark.queries.scores import loss_sql
+from daymark.queries.sql_parts import (
+    EARLIER_SQL,
+    PRIOR_MEAN_SQL,
+    SPLITS_SQL,
+    TARGET_MEAN_SQL,
+    YESTERDAY_SQL,
+    each,
+    encoded_sql,
+    loss_sql,
+    stacked_sql,
+)
 from daymark.runtime import scratch_folder
 
 SMOOTHINGS = (0.1, 1, 10, 100)
@@ -208,7 +214,7 @@ def encoder_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _backtest_sql(encoder: str, formula: str, span: str) -> str:
-    encoded = f"(SELECT f_1, is_clicked, {rates_sql('{0}', formula, 'is_clicked', span)} FROM impressions_train r)"
+    encoded = f"(SELECT f_1, is_clicked, {encoded_sql('{0}', formula, span, 'is_clicked')} FROM impressions_train r)"
     return f"""
         SELECT feature, '{encoder}' AS encoder, f_1, count(*) AS n_rows, avg({loss_sql("is_clicked", "value", "1e-7")}) AS log_loss
         FROM (UNPIVOT {encoded} ON {", ".join(LARGE_CATEGORIES)} INTO NAME feature VALUE value)
@@ -216,6 +222,7 @@ def _backtest_sql(encoder: str, formula: str, span: str) -> str:
 
 
 ENCODER_BACKTEST_SQL = f"""
+WITH {SPLITS_SQL}
 {_backtest_sql("previous_day", TARGET_MEAN_SQL, YESTERDAY_SQL)} UNION ALL
 {_backtest_sql("all_earlier", TARGET_MEAN_SQL, EARLIER_SQL)} UNION ALL
 {_backtest_sql("prior_mean", PRIOR_MEAN_SQL, EARLIER_SQL)}

@@ -31,16 +31,15 @@ from daymark.operators.tallies import value_counts
 from daymark.plans.features import encode_target_out_of_fold
 from daymark.plans.recipes import FREQUENCY
 from daymark.plans.serving import publish_encoding_tables
-from daymark.queries.history import PRIOR_MEAN_SQL, TARGET_MEAN_SQL, per_row_sql, rates_sql
-from daymark.queries.inputs import (
+from daymark.queries.inputs import all_rows, is_labelled, is_train, labelled_rows, train_rows
+from daymark.queries.sql_parts import (
+    PRIOR_MEAN_SQL,
     SPLITS_SQL,
-    all_rows,
+    TARGET_MEAN_SQL,
     each,
-    is_labelled,
-    is_train,
-    labelled_rows,
+    encoded_sql,
+    per_row_sql,
     stacked_sql,
-    train_rows,
 )
 from daymark.runtime import in_parallel, scratch_folder
 
@@ -64,7 +63,9 @@ def count_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     return attach(rows, counts).drop(SPLIT, *COUNTED_CATEGORIES)
 
 
-FREQUENCY_SQL = "(SELECT nullif(count(*), 0) FROM impressions_train h WHERE h.{0} = r.{0}) AS feat_frequency_{0}"
+FREQUENCY_SQL = """(
+    SELECT n FROM (SELECT {0}, count(*) AS n FROM impressions_train GROUP BY {0}) h WHERE h.{0} = r.{0}
+) AS feat_frequency_{0}"""
 COUNT_ENCODE_SQL = per_row_sql(each(FREQUENCY_SQL, COUNTED_CATEGORIES))
 
 
@@ -83,7 +84,7 @@ def target_encode_static(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _held_out_sql(kind: str, formula: str) -> str:
     rates = (
-        rates_sql(f"{prefix}_{kind}_{{0}}", formula, label, "true", history="train") for label, prefix in LABEL_PREFIXES.items()
+        encoded_sql(f"{prefix}_{kind}_{{0}}", formula, "true", label, history="train") for label, prefix in LABEL_PREFIXES.items()
     )
     return f"{per_row_sql(*rates)} WHERE split <> 'train'"
 

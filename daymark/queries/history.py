@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampType
@@ -28,46 +26,30 @@ from daymark.plans.recipes import (
     RUNNING_MEAN_KEYS,
     SWITCHES,
 )
-from daymark.queries.inputs import SPLITS_SQL, all_rows, each, is_labelled, is_train, table_path
+from daymark.queries.inputs import all_rows, is_labelled, is_train, table_path
+from daymark.queries.sql_parts import (
+    EARLIER_SQL,
+    HYBRID_SQL,
+    LAST_WEEK_SQL,
+    PRIOR_MEAN_SQL,
+    SHARE_SQL,
+    SPLITS_SQL,
+    TARGET_MEAN_SQL,
+    YESTERDAY_SQL,
+    each,
+    encoded_sql,
+    per_row_sql,
+)
 from daymark.runtime import scratch_folder
 from daymark.sources.tables import Table
 
-# Which history rows h a row r may learn from.
-YESTERDAY_SQL = "h.f_1 = r.f_1 - 1"
-LAST_WEEK_SQL = "h.f_1 BETWEEN r.f_1 - 7 AND r.f_1 - 1"
-EARLIER_SQL = "h.f_1 < r.f_1"
-HYBRID_SQL = "h.f_1 < r.f_1 AND (r.f_1 >= 66 OR h.f_1 = r.f_1 - 1)"
-
-# Encodings of a value with n rows and label sum s, where p is the overall label mean.
-TARGET_MEAN_SQL = "CASE WHEN n > 0 THEN s / n / (1 + exp(-(n - 20) / 0.1)) + (1 - 1 / (1 + exp(-(n - 20) / 0.1))) * p ELSE p END"
-PRIOR_MEAN_SQL = "CASE WHEN n > 1 THEN (s + p) / (n + 1) ELSE p END"
-
-
-def shares_sql(output: str, span: str, columns: Sequence[str] = LARGE_CATEGORIES, history: str = "impressions_train") -> str:
-    """Select items for the share of each column's value among the history rows in the span."""
-    own = f"SELECT nullif(count(*), 0) FROM {history} h WHERE {span} AND h.{{0}} IS NOT DISTINCT FROM r.{{0}}"
-    return each(f"({own}) / (SELECT count(*) FROM {history} h WHERE {span}) AS {output}", columns)
-
-
-def rates_sql(
-    output: str, formula: str, label: str, span: str, columns: Sequence[str] = LARGE_CATEGORIES, history: str = "impressions_train"
-) -> str:
-    """Select items that apply a formula of n, s and p to the history rows in the span."""
-    own = f"SELECT count(*) AS n, sum(h.{label}) AS s FROM {history} h WHERE {span} AND h.{{0}} IS NOT DISTINCT FROM r.{{0}}"
-    overall = f"SELECT avg(h.{label}) AS p FROM {history} h WHERE {span}"
-    return each(f"(SELECT {formula} FROM ({own}), ({overall})) AS {output}", columns)
-
-
-def per_row_sql(*items: str) -> str:
-    return f"WITH {SPLITS_SQL} SELECT f_0, f_1, {', '.join(items)} FROM all_rows r"
-
 
 def share_previous_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each of twenty category values' share of yesterday's traffic."""
     return _encode(spark, data_dir, "share_previous_day")
 
 
-SHARE_PREVIOUS_DAY_SQL = per_row_sql(shares_sql("{0}_count_full", YESTERDAY_SQL, COUNTED_CATEGORIES))
+SHARE_PREVIOUS_DAY_SQL = per_row_sql(encoded_sql("{0}_count_full", SHARE_SQL, YESTERDAY_SQL, columns=COUNTED_CATEGORIES))
 
 
 def share_trailing_week(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,7 +57,7 @@ def share_trailing_week(spark: SparkSession, data_dir: str) -> DataFrame:
     return _encode_and_save(spark, data_dir, "share_trailing_week")
 
 
-SHARE_TRAILING_WEEK_SQL = per_row_sql(shares_sql("{0}_count_full_7days", LAST_WEEK_SQL))
+SHARE_TRAILING_WEEK_SQL = per_row_sql(encoded_sql("{0}_count_full_7days", SHARE_SQL, LAST_WEEK_SQL))
 
 
 def share_all_earlier_days(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,7 +65,7 @@ def share_all_earlier_days(spark: SparkSession, data_dir: str) -> DataFrame:
     return _encode_and_save(spark, data_dir, "share_all_earlier")
 
 
-SHARE_ALL_EARLIER_DAYS_SQL = per_row_sql(shares_sql("{0}_count_full_days", EARLIER_SQL))
+SHARE_ALL_EARLIER_DAYS_SQL = per_row_sql(encoded_sql("{0}_count_full_days", SHARE_SQL, EARLIER_SQL))
 
 
 def share_hybrid(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,7 +73,7 @@ def share_hybrid(spark: SparkSession, data_dir: str) -> DataFrame:
     return _encode_and_save(spark, data_dir, "share_hybrid")
 
 
-SHARE_HYBRID_SQL = per_row_sql(shares_sql("{0}_count_full_daysv2", HYBRID_SQL))
+SHARE_HYBRID_SQL = per_row_sql(encoded_sql("{0}_count_full_daysv2", SHARE_SQL, HYBRID_SQL))
 
 
 def target_previous_day(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,7 +81,7 @@ def target_previous_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return _encode(spark, data_dir, "click_target_previous_day")
 
 
-TARGET_PREVIOUS_DAY_SQL = per_row_sql(rates_sql("click_tev2_{0}", TARGET_MEAN_SQL, "is_clicked", YESTERDAY_SQL))
+TARGET_PREVIOUS_DAY_SQL = per_row_sql(encoded_sql("click_tev2_{0}", TARGET_MEAN_SQL, YESTERDAY_SQL, "is_clicked"))
 
 
 def target_all_earlier_days(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,7 +89,7 @@ def target_all_earlier_days(spark: SparkSession, data_dir: str) -> DataFrame:
     return _encode(spark, data_dir, "click_target_all_earlier")
 
 
-TARGET_ALL_EARLIER_DAYS_SQL = per_row_sql(rates_sql("click_tev3_{0}", TARGET_MEAN_SQL, "is_clicked", EARLIER_SQL))
+TARGET_ALL_EARLIER_DAYS_SQL = per_row_sql(encoded_sql("click_tev3_{0}", TARGET_MEAN_SQL, EARLIER_SQL, "is_clicked"))
 
 
 def target_hybrid(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,8 +98,8 @@ def target_hybrid(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 TARGET_HYBRID_SQL = per_row_sql(
-    rates_sql("click_te_{0}", TARGET_MEAN_SQL, "is_clicked", HYBRID_SQL),
-    rates_sql("install_te_{0}", TARGET_MEAN_SQL, "is_installed", HYBRID_SQL, fields(13, 15, 18)),
+    encoded_sql("click_te_{0}", TARGET_MEAN_SQL, HYBRID_SQL, "is_clicked"),
+    encoded_sql("install_te_{0}", TARGET_MEAN_SQL, HYBRID_SQL, "is_installed", fields(13, 15, 18)),
 )
 
 
@@ -127,8 +109,8 @@ def prior_mean_all_earlier_days(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 PRIOR_MEAN_ALL_EARLIER_DAYS_SQL = per_row_sql(
-    rates_sql("click_ce_{0}", PRIOR_MEAN_SQL, "is_clicked", EARLIER_SQL),
-    rates_sql("install_ce_{0}", PRIOR_MEAN_SQL, "is_installed", EARLIER_SQL),
+    encoded_sql("click_ce_{0}", PRIOR_MEAN_SQL, EARLIER_SQL, "is_clicked"),
+    encoded_sql("install_ce_{0}", PRIOR_MEAN_SQL, EARLIER_SQL, "is_installed"),
 )
 
 
@@ -210,8 +192,8 @@ WITH dated AS (
     SELECT event_id, user_id, ts::DATE AS f_1, (event_type IS NOT DISTINCT FROM 'purchase')::INT AS purchase FROM events
 )
 SELECT event_id, user_id, f_1 AS event_day,
-       {shares_sql("share_7days", LAST_WEEK_SQL, ["user_id"], "dated")},
-       {rates_sql("purchase_rate", PRIOR_MEAN_SQL, "purchase", EARLIER_SQL, ["user_id"], "dated")}
+       {encoded_sql("share_7days", SHARE_SQL, LAST_WEEK_SQL, "purchase", ["user_id"], "dated", "dated")},
+       {encoded_sql("purchase_rate", PRIOR_MEAN_SQL, EARLIER_SQL, "purchase", ["user_id"], "dated", "dated")}
 FROM dated r
 """
 

@@ -82,26 +82,3 @@ def listed(columns: Iterable[str], name: str) -> Column:
 def packed(codes: Sequence[str] = CODES) -> list[Column | str]:
     """An impression's columns with the category codes and the count measures folded into two arrays."""
     return [listed(codes, "codes"), listed(COUNTS, "measures"), *CONTINUOUS]
-
-
-def each(template: str, columns: Iterable[str], separator: str = ", ") -> str:
-    """SQL text that repeats ``template`` with each column in place of ``{0}``."""
-    return separator.join(template.format(column) for column in columns)
-
-
-def packed_sql(codes: Sequence[str] = CODES) -> str:
-    return f"[{', '.join(codes)}] AS codes, [{', '.join(COUNTS)}] AS measures, {', '.join(CONTINUOUS)}"
-
-
-def stacked_sql(table: str, columns: Iterable[str], keep: str = "f_1") -> str:
-    """A subquery with one row per row of ``table`` and column: ``keep``, ``feature`` and ``value``."""
-    return "(" + each(f"SELECT {keep}, '{{0}}' AS feature, {{0}} AS value FROM {table}", columns, " UNION ALL ") + ")"
-
-
-SPLITS_SQL = """
-train AS (SELECT * FROM impressions_train WHERE f_1 <> 66),
-all_rows AS (
-    SELECT *, CASE WHEN f_1 = 66 THEN 'valid' ELSE 'train' END AS split FROM impressions_train
-    UNION ALL BY NAME
-    SELECT *, 'test' AS split FROM impressions_test
-)"""

@@ -22,8 +22,8 @@ from daymark.plans.recipes import (
     RATIOS,
     SWITCHES,
 )
-from daymark.queries.history import per_row_sql
-from daymark.queries.inputs import SPLITS_SQL, all_rows, each, is_train, packed, packed_sql, train_rows
+from daymark.queries.inputs import all_rows, is_train, packed, train_rows
+from daymark.queries.sql_parts import SPLITS_SQL, each, packed_sql, per_row_sql
 
 
 def missing_flags_and_fill(spark: SparkSession, data_dir: str) -> DataFrame:

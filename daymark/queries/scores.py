@@ -9,7 +9,8 @@ from daymark.models.boosting import SCORE
 from daymark.operators.diagnostics import cold_start_report
 from daymark.operators.metrics import approx_auc, loss_report, roc_auc
 from daymark.plans.evaluation import RUN, blend_and_submit, fold_report, scored_rows
-from daymark.queries.inputs import fold_scores, labelled_rows, run_scores, stacked_sql, unlabelled_rows
+from daymark.queries.inputs import fold_scores, labelled_rows, run_scores, unlabelled_rows
+from daymark.queries.sql_parts import loss_sql, stacked_sql
 from daymark.runtime import scratch_folder
 
 SCORED_ROWS_SQL = """
@@ -17,13 +18,6 @@ scored AS (
     SELECT * FROM (SELECT DISTINCT * FROM valid_scores WHERE score IS NOT NULL) JOIN impressions_train ON f_0 = row_id
 )"""
 
-
-def loss_sql(label: str, score: str, clip: str) -> str:
-    """A row's cross-entropy, with the score kept ``clip`` away from 0 and 1."""
-    clipped = f"least(greatest({score}, {clip}), 1 - {clip})"
-    return f"-({label} * ln({clipped}) + (1 - {label}) * ln(1 - {clipped}))"
-
-
 LOSS_AND_ENTROPY_SQL = f"""
 avg({loss_sql("is_installed", "score", "1e-15")}) AS log_loss,
 CASE WHEN install_rate NOT IN (0, 1)

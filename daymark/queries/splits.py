@@ -5,12 +5,26 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daymark.layout import CODES, DAY, FIRST_RECENT_DAY, ID, INSTALL, LABELS, REDUNDANT, SHARD, SPLIT, TEST, TRAIN, VALID_DAY
+from daymark.layout import (
+    CODES,
+    DAY,
+    FIRST_RECENT_DAY,
+    ID,
+    INSTALL,
+    LABELS,
+    REDUNDANT,
+    SHARD,
+    SPLIT,
+    TEST,
+    TRAIN,
+    VALID_DAY,
+)
 from daymark.operators import folds, ordering
 from daymark.operators.columns import keep_days, union_tagged
 from daymark.plans.features import FOLD_SEED, save_splits
 from daymark.plans.training import FOLDS
-from daymark.queries.inputs import SPLITS_SQL, all_rows, labelled_rows, packed, packed_sql, unlabelled_rows
+from daymark.queries.inputs import all_rows, labelled_rows, packed, unlabelled_rows
+from daymark.queries.sql_parts import SPLITS_SQL, packed_sql
 from daymark.runtime import scratch_folder
 
 _DISTINCT_CODES = [name for name in CODES if name not in REDUNDANT]

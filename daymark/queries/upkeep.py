@@ -10,8 +10,16 @@ from daymark.layout import DAY, ID, LABEL_PREFIXES, LABELS, LARGE_CATEGORIES, SH
 from daymark.operators.columns import FEATURE, VALUE
 from daymark.plans.late_rows import OUTCOME, DailyCounts, merge_late_rows, refresh_history_features
 from daymark.plans.recipes import HISTORY
-from daymark.queries.history import EARLIER_SQL, LAST_WEEK_SQL, PRIOR_MEAN_SQL, rates_sql, shares_sql
-from daymark.queries.inputs import labelled_rows, late_rows, packed, packed_sql, stacked_sql, unlabelled_rows
+from daymark.queries.inputs import labelled_rows, late_rows, packed, unlabelled_rows
+from daymark.queries.sql_parts import (
+    EARLIER_SQL,
+    LAST_WEEK_SQL,
+    PRIOR_MEAN_SQL,
+    SHARE_SQL,
+    encoded_sql,
+    packed_sql,
+    stacked_sql,
+)
 from daymark.runtime import scratch_folder
 
 _MERGED_ROWS_SQL = """
@@ -62,9 +70,10 @@ def backfill_history_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 BACKFILL_HISTORY_FEATURES_SQL = f"""
-WITH {_MERGED_ROWS_SQL}
+WITH {_MERGED_ROWS_SQL},
+stored AS (SELECT * FROM merged UNION ALL BY NAME SELECT * FROM impressions_test)
 SELECT f_0, f_1,
-       {shares_sql("{0}_count_full_7days", LAST_WEEK_SQL, history="merged")},
-       {rates_sql("install_ce_{0}", PRIOR_MEAN_SQL, "is_installed", EARLIER_SQL, history="merged")}
-FROM (SELECT * FROM merged UNION ALL BY NAME SELECT * FROM impressions_test) r
+       {encoded_sql("{0}_count_full_7days", SHARE_SQL, LAST_WEEK_SQL, history="merged", rows="stored")},
+       {encoded_sql("install_ce_{0}", PRIOR_MEAN_SQL, EARLIER_SQL, "is_installed", history="merged", rows="stored")}
+FROM stored r
 """

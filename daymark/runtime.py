@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import threading
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
@@ -19,7 +19,7 @@ Result = TypeVar("Result")
 _checkpoint_setup = threading.Lock()
 
 
-def build_session(name: str = "daymark", master: str | None = None, **settings: str) -> SparkSession:
+def build_session(name: str = "daymark", master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with adaptive execution on, UTC dates and no web page. ``settings`` are Spark properties."""
     builder = (
         SparkSession.builder.appName(name)
@@ -27,7 +27,7 @@ def build_session(name: str = "daymark", master: str | None = None, **settings:
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
-        .config(map=settings)
+        .config(map=dict(settings or {}))
     )
     return (builder.master(master) if master else builder).getOrCreate()
 
@@ -58,6 +58,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def stage(rows: DataFrame) -> DataFrame:
+    """``materialize`` as a Parquet table, from which each later pass reads only the columns it needs."""
+    folder = scratch_folder(rows.sparkSession, "stage")
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """How many tasks the session spreads a shuffle over."""
     adaptive = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)

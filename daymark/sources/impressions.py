@@ -7,6 +7,7 @@ from pyspark.sql.types import StructType
 
 from daymark.layout import INGESTED_SCHEMA, UNLABELLED_SCHEMA
 from daymark.sources.shards import read_unlabelled_text
+from daymark.sources.tables import Table, is_output
 
 # The narrower types that a declared type can take in without loss.
 _NARROWER = {"bigint": {"tinyint", "smallint", "int"}, "int": {"tinyint", "smallint"}, "double": {"float"}}
@@ -33,10 +34,14 @@ def conform(rows: DataFrame, schema: StructType, widen: bool = True) -> DataFram
     return rows if list(found.items()) == list(declared.items()) else rows.to(schema)
 
 
-def read_parquet(spark: SparkSession, path: str, schema: StructType, widen: bool = True) -> DataFrame:
-    """Read a Parquet table and ``conform`` it. Handing Spark the schema instead would fill a missing column with nulls."""
+def read_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Read plain Parquet, or a ``Table`` that a job has written, and ``conform`` it.
+
+    Handing Spark the schema instead would fill a missing column with nulls.
+    """
+    rows = Table(spark, path).read() if is_output(spark, path) else spark.read.parquet(path)
     try:
-        return conform(spark.read.parquet(path), schema, widen)
+        return conform(rows, schema)
     except SchemaError as error:
         raise SchemaError(f"{path}: {error}") from None
 
@@ -47,8 +52,8 @@ def read_labelled(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_unlabelled(spark: SparkSession, path: str) -> DataFrame:
-    """Impressions to be scored: Parquet if the path ends in ``.parquet``, else headered tab-separated text."""
-    if path.rstrip("/").endswith(".parquet"):
+    """Impressions to be scored: a path ending in ``.parquet``, a ``Table``, or else headered tab-separated text."""
+    if path.rstrip("/").endswith(".parquet") or is_output(spark, path):
         return read_parquet(spark, path, UNLABELLED_SCHEMA)
     return read_unlabelled_text(spark, path)
 

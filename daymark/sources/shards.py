@@ -35,7 +35,7 @@ _MISSING = ("", "NaN")
 _INTEGER = r"\A-?[0-9]++\z"
 _DECIMAL = r"\A[-+]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][-+]?[0-9]++)?\z"
 # Numbers too short to overflow their type.
-_SHORT_NUMBER = {"int": "-?[0-9]{1,9}+", "bigint": "-?[0-9]{1,18}+", "double": r"-?[0-9]{1,99}+\.?[0-9]*+"}
+_SHORT_NUMBER = {"int": "-?[0-9]{1,9}+", "bigint": "-?[0-9]{1,18}+", "double": r"-?[0-9]{1,99}+(?:\.[0-9]*+)?+"}
 
 
 class HeaderError(ValueError):

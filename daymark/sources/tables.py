@@ -121,6 +121,11 @@ class Table(Output):
         self._commit(kept | dict(new), note, schema)
 
 
+def is_output(spark: SparkSession, path: str) -> bool:
+    """Whether a job has committed something at ``path``."""
+    return files.is_folder(spark, f"{path.rstrip('/')}/_commits")
+
+
 def write_routed(
     rows: DataFrame, route: str, root: str, columns: Mapping[str, Sequence[str]], note: Note, append_as: str | None = None
 ) -> None:

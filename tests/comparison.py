@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import io
 import math
 from collections.abc import Iterable, Sequence
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -55,3 +57,10 @@ def _coarse(value: object) -> str:
     if isinstance(value, list):
         return ",".join(map(_coarse, value))
     return f"{value + 0.0:.6g}" if isinstance(value, float) else repr(value)
+
+
+def executed_plan(rows: DataFrame) -> str:
+    """The physical plan as text."""
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain()
+    return printed.getvalue()
