@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -34,5 +34,15 @@ def bin_index(measure: Column, edges: Sequence[float | None]) -> Column:
 
 def bin_bounds(index: Column, edges: Sequence[float | None]) -> tuple[Column, Column]:
     """The lower and upper edge of the bin numbered ``index``."""
-    listed = F.lit(list(edges)).cast("array<double>")
+    listed = double_array(edges)
     return F.get(listed, index), F.get(listed, index + 1)
+
+
+def double_array(values: Iterable[float | None]) -> Column:
+    """A constant array, built in one call however long it is."""
+    return F.expr(f"array({', '.join(map(double_sql, values))})")
+
+
+def double_sql(value: float | None) -> str:
+    """SQL text for exactly this double."""
+    return "double(NULL)" if value is None else f"double('{value!r}')"

@@ -6,7 +6,7 @@ does not know which rows those are, so one formula serves static, out-of-fold an
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column
@@ -95,6 +95,11 @@ def labels_of(statistics: Iterable[Statistic]) -> list[str]:
     return sorted({statistic.label for statistic in statistics if statistic.label})
 
 
+def fixed_tallies(values: Mapping[str, float | None]) -> Tallies:
+    """Tallies that are known already, and the same for every row."""
+    return lambda tally: F.lit(values[tally]).cast("double")
+
+
 def no_rows(_tally: str) -> Column:
     """The tallies of a value that no fit row has."""
     return F.lit(0)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import math
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
@@ -18,6 +19,8 @@ from daymark.operators.ordering import rank_report
 from daymark.runtime import shared_folder
 from daymark.sources import files
 
+logger = logging.getLogger(__name__)
+
 SCORE = "score"
 
 
@@ -65,11 +68,11 @@ class BoostedModel:
 
     @property
     def best_round(self) -> int:
-        return list(self.valid_losses).index(self.valid_loss) + 1
+        return self.trees.getNumTrees
 
     @property
-    def valid_loss(self) -> float:
-        return min(self.valid_losses)
+    def valid_loss(self) -> float | None:
+        return min(self.valid_losses, default=None)
 
     def score(self, rows: DataFrame, output: str = SCORE) -> DataFrame:
         """Add the predicted probability, strictly between 0 and 1, to rows that have the inputs or their vector."""
@@ -89,7 +92,13 @@ class BoostedModel:
 
 
 def fit_boosted(train: DataFrame, valid: DataFrame, layout: InputLayout, label: str, settings: BoostingSettings) -> BoostedModel:
-    """Learn from ``train``, weighted by its ``weight`` column if it has one. ``valid`` only chooses the last tree."""
+    """Learn from ``train``, weighted by its ``weight`` column if it has one. ``valid`` only chooses the last tree.
+
+    Without any valid row there is nothing to stop on, and all rounds are kept.
+    """
+    if valid.isEmpty():
+        logger.warning("No held-out rows for %s: boosting runs to its limit of %s", label, settings.max_rounds)
+        return BoostedModel(_learner(train, label, settings).fit(train), layout, [])
     trees, losses = _boost(train, valid, label, settings)
     return BoostedModel(_first_trees(train.sparkSession, trees, losses.index(min(losses)) + 1), layout, losses)
 
@@ -133,6 +142,20 @@ def _boost(train: DataFrame, valid: DataFrame, label: str, settings: BoostingSet
     MLlib's own early stop gives up at the first round that fails to improve, and a fit cannot be resumed. So a
     budget of trees is grown and, if the loss is still falling at its end, doubled; the seed repeats the first half.
     """
+    learner = _learner(train, label, settings)
+    # The held-out loss has usually bottomed out by the time the steps add up to eight.
+    budget = settings.patience + math.ceil(8 / settings.learning_rate)
+    while True:
+        trees = learner.setMaxIter(min(budget, settings.max_rounds)).fit(train)
+        losses = losses_by_round(trees, valid)
+        last = patience_runs_out(losses, settings.patience)
+        if last is not None or budget >= settings.max_rounds:
+            return trees, losses[:last]
+        budget *= 2
+
+
+def _learner(train: DataFrame, label: str, settings: BoostingSettings) -> GBTClassifier:
+    # With a checkpoint folder set, MLlib cuts the lineage of its running predictions every ten trees.
     shared_folder(train.sparkSession)
     learner = GBTClassifier(
         featuresCol=FEATURES,
@@ -141,20 +164,11 @@ def _boost(train: DataFrame, valid: DataFrame, label: str, settings: BoostingSet
         minInstancesPerNode=settings.min_leaf_rows,
         featureSubsetStrategy=repr(float(settings.input_share)),
         stepSize=settings.learning_rate,
+        maxIter=settings.max_rounds,
         maxBins=settings.max_bins,
         seed=settings.seed,
     )
-    if WEIGHT in train.columns:
-        learner.setWeightCol(WEIGHT)
-
-    budget = settings.patience + math.ceil(8 / settings.learning_rate)
-    while True:
-        trees = learner.setMaxIter(min(budget, settings.max_rounds)).fit(train)
-        losses = losses_by_round(trees, valid)
-        last = patience_runs_out(losses, settings.patience)
-        if last is not None or budget >= settings.max_rounds:
-            return trees, losses[:last]
-        budget *= 2
+    return learner.setWeightCol(WEIGHT) if WEIGHT in train.columns else learner
 
 
 def _first_trees(spark: SparkSession, model: GBTClassificationModel, count: int) -> GBTClassificationModel:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
+from itertools import batched
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from daymark.functions.keys import quoted, values_hash
 from daymark.operators.columns import FEATURE, VALUE, list_features, stack_pairs, stack_values, union_all, union_tagged
 from daymark.runtime import materialize
 
+_COLUMNS_PER_SCAN = 28
 _INTEGER_BITS = {"tinyint": 8, "smallint": 16, "int": 32}
 _FLOAT_MAX = (2 - 2**-23) * 2.0**127
 
@@ -101,13 +103,15 @@ def cast_columns(rows: DataFrame, types: Mapping[str, str]) -> DataFrame:
 
 
 def _ranges(rows: DataFrame) -> DataFrame:
-    entries = ", ".join(
+    """The columns are scanned a few at a time, which reads no more and keeps each aggregate in generated code."""
+    entries = [
         f"struct({column.name!r} AS column_name, {isinstance(column.dataType, IntegralType)} AS whole, "
         f"double(min({quoted(column.name)})) AS low, double(max({quoted(column.name)})) AS high)"
         for column in rows.schema
         if isinstance(column.dataType, (IntegralType, FloatType, DoubleType))
-    )
-    return rows.selectExpr(f"array({entries}) AS entries").select(F.inline("entries"))
+    ]
+    scans = (rows.selectExpr(f"array({', '.join(some)}) AS entries") for some in batched(entries, _COLUMNS_PER_SCAN))
+    return union_all(scans).select(F.inline("entries"))
 
 
 def _narrowest(whole: Column, low: Column, high: Column) -> Column:

@@ -11,9 +11,18 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from daymark.functions.losses import FOLD_CLIP, group_loss
-from daymark.functions.statistics import ROWS, Statistic, TargetMean, label_count, label_mean, label_sum, tally_names
+from daymark.functions.statistics import (
+    ROWS,
+    Statistic,
+    TargetMean,
+    fixed_tallies,
+    label_count,
+    label_mean,
+    label_sum,
+    tally_names,
+)
 from daymark.operators.columns import FEATURE, PAIR, VALUE, list_features, stack_pairs, stack_values
-from daymark.operators.history import HistoryEncoding, Span, daily_tallies, encode_tallies
+from daymark.operators.history import HistoryEncoding, Span, encode_tallies, tally_history
 from daymark.operators.lookup import Lookup, Probe, attach
 from daymark.operators.metrics import LOSS_TOTALS, finish_losses, loss_totals
 from daymark.operators.tallies import summed, tally_columns
@@ -59,7 +68,7 @@ def backtest_encoders(
     Days for which an encoder has nothing to learn from are left out.
     """
     encodings = [HistoryEncoding(name, columns, statistic, span) for name, (statistic, span) in encoders.items()]
-    encoded = encode_tallies(daily_tallies(rows, columns, day, [label]), encodings, day)
+    encoded = encode_tallies(tally_history(rows, encodings, day), encodings)
     size, positives = label_count(label), label_sum(label)
     scores = encoded.unpivot([FEATURE, day, size, positives], list(encoders), "encoder", "score")
     loss = F.sum(group_loss(F.col(positives), F.col(size), F.col("score"), FOLD_CLIP))
@@ -88,7 +97,7 @@ def sweep_smoothing(
     )
 
     def trial(label: str, smoothing: float) -> Column:
-        score = TargetMean(label, smoothing).of(F.col, lambda tally: F.lit(overall[tally]).cast("double"))
+        score = TargetMean(label, smoothing).of(F.col, fixed_tallies(overall))
         size = F.col(f"held_{label_count(label)}")
         loss = F.try_divide(F.sum(group_loss(F.col(f"held_{label_sum(label)}"), size, score, FOLD_CLIP)), F.sum(size))
         return F.struct(F.lit(label).alias("label"), F.lit(float(smoothing)).alias("smoothing"), loss.alias("log_loss"))

@@ -7,12 +7,11 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from daymark.functions.statistics import ROWS, Statistic, Tallies, labels_of, no_rows, tally_names
+from daymark.functions.statistics import ROWS, Statistic, Tallies, fixed_tallies, labels_of, no_rows, tally_names
 from daymark.operators.columns import FEATURE, VALUE
 from daymark.operators.folds import NEVER_HELD_OUT
-from daymark.operators.history import daily_tallies
 from daymark.operators.lookup import Lookup, Probe, attach
-from daymark.operators.tallies import summed, tally_columns, tally_values
+from daymark.operators.tallies import GroupedTallies, tally_columns, tally_values
 
 _LEFT_OUT = "_left_out"
 
@@ -36,7 +35,7 @@ def fit_statistics(fit_rows: DataFrame, columns: Sequence[str], statistics: Mapp
     unseen = [statistic.of(no_rows, F.col).alias(_entry(output)) for output, statistic in statistics.items()]
     overall = fit_rows.agg(*tally_columns(labels)).select("*", *unseen).first()
 
-    encoded = _formulas(statistics, F.col, lambda tally: F.lit(overall[tally]).cast("double"))
+    encoded = _formulas(statistics, F.col, fixed_tallies(overall))
     table = tally_values(fit_rows, columns, labels).select(FEATURE, VALUE, *encoded)
     defaults = {_entry(output): overall[_entry(output)] for output in statistics}
     return Lookup.build(table, [VALUE], _probes(columns, statistics), defaults)
@@ -53,18 +52,17 @@ def encode_out_of_fold(
     labels = labels_of(statistics.values())
     tallies = tally_names(labels)
     keyed = rows.withColumn(_LEFT_OUT, F.coalesce(fold, F.lit(NEVER_HELD_OUT)))
-    per_fold = daily_tallies(keyed, columns, _LEFT_OUT, labels, history=F.isnotnull(fold))
+    per_fold = GroupedTallies.of(keyed, columns, _LEFT_OUT, labels, counted=F.isnotnull(fold))
 
     def other_folds(side: str, *keys: str) -> list[Column]:
         all_folds = Window.partitionBy(*keys)
         return [(F.sum(tally).over(all_folds) - F.zeroifnull(tally)).alias(f"_{side}_{tally}") for tally in tallies]
 
-    own = per_fold.select(FEATURE, VALUE, _LEFT_OUT, *other_folds("own", VALUE, FEATURE))
-    fold_totals = per_fold.groupBy(FEATURE, _LEFT_OUT).agg(*summed(tallies))
-    overall = fold_totals.select(FEATURE, _LEFT_OUT, *other_folds("all", FEATURE))
+    own = per_fold.own.select(FEATURE, VALUE, _LEFT_OUT, *other_folds("own", VALUE, FEATURE))
+    # One row per fold.
+    overall = F.broadcast(per_fold.overall.select(_LEFT_OUT, *other_folds("all")))
     encoded = _formulas(statistics, lambda tally: F.col(f"_own_{tally}"), lambda tally: F.col(f"_all_{tally}"))
-    # The overall totals have one row per feature and fold.
-    table = own.join(F.broadcast(overall), [FEATURE, _LEFT_OUT]).select(FEATURE, VALUE, _LEFT_OUT, *encoded)
+    table = own.join(overall, _LEFT_OUT).select(FEATURE, VALUE, _LEFT_OUT, *encoded)
     lookup = Lookup.build(table, [VALUE, _LEFT_OUT], _probes(columns, statistics, _LEFT_OUT))
     return attach(keyed, lookup).drop(_LEFT_OUT)
 

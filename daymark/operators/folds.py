@@ -52,14 +52,23 @@ def stratified_folds(rows: DataFrame, label: str, row_id: str, folds: int, seed:
 
     The rows are lined up by label, shuffled within it, and dealt out in turn.
     """
-    lined_up = _shuffled_positions(rows, row_id, seed, label)
-    return add_columns(lined_up, {output: F.pmod(_POSITION, F.lit(folds)).cast("int")}).drop(_POSITION)
+    # A hash is uniform, so its leading bits make slices of even size.
+    bits = shuffle_partitions(rows.sparkSession).bit_length() + 2
+    drawn = rows.withColumn(_DRAW, shuffle_key(row_id, seed))
+    sliced = drawn.withColumn(SLICE, F.shiftleft(F.col(label).cast("bigint"), bits) + F.shiftright(_DRAW, 64 - bits))
+    lined_up = number_rows(sliced, [], [_DRAW, row_id], _POSITION)
+    return add_columns(lined_up, {output: F.pmod(_POSITION, F.lit(folds)).cast("int")}).drop(_DRAW, _POSITION)
 
 
 def random_halves(rows: DataFrame, row_id: str, seed: int, output: str = "half") -> DataFrame:
-    """Add a random split into ``fit`` and ``holdout``; the odd row, if any, is held out."""
-    half = F.when(F.col(_POSITION) % 2 == 1, FIT_HALF).otherwise(HOLDOUT_HALF)
-    return add_columns(_shuffled_positions(rows, row_id, seed), {output: half}).drop(_POSITION)
+    """Add a random split into exactly equal ``fit`` and ``holdout`` halves; the odd row, if any, is held out.
+
+    A few scans of the unique id find the median of its hash. After that a row's half follows from its own id, so
+    the rows themselves are never moved.
+    """
+    draw = shuffle_key(row_id, seed)
+    median = _median_draw(rows.select(draw.alias(_DRAW)))
+    return add_columns(rows, {output: F.when(draw < median, FIT_HALF).otherwise(HOLDOUT_HALF)})
 
 
 def time_folds(rows: DataFrame, day: str, row_id: str, folds: int) -> DataFrame:
@@ -85,11 +94,19 @@ def _deal_to_lightest(sized_days: Sequence[tuple[int, object]], folds: int) -> l
     return dealt
 
 
-def _shuffled_positions(rows: DataFrame, row_id: str, seed: int, stratum: str | None = None) -> DataFrame:
-    """Number the rows by stratum, then at random. A hash is uniform, so its leading bits make even slices."""
-    bits = shuffle_partitions(rows.sparkSession).bit_length() + 2
-    piece = F.shiftright(_DRAW, 64 - bits)
-    if stratum is not None:
-        piece = F.struct(stratum, piece.alias(_DRAW))
-    sliced = rows.withColumn(_DRAW, shuffle_key(row_id, seed)).withColumn(SLICE, piece)
-    return number_rows(sliced, [], [_DRAW, row_id], _POSITION).drop(_DRAW)
+def _median_draw(draws: DataFrame) -> int:
+    """A number with half of the draws below it. Each scan counts at most 8,192 ranges and picks the one to refine."""
+    below, start = None, 0
+    for shift in (51, 38, 25, 12, 0):
+        leading_bits = F.shiftright(_DRAW, shift)
+        sizes = sorted(draws.groupBy(leading_bits).count().collect())
+        if below is None:
+            below = sum(size for _, size in sizes) // 2
+        for prefix, size in sizes:
+            if below < size:
+                draws, start = draws.where(leading_bits == prefix), prefix << shift
+                break
+            below -= size
+        if below == 0:
+            break
+    return start

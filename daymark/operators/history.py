@@ -12,12 +12,19 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from daymark.functions.statistics import ROWS, Statistic, Tallies, label_mean, labels_of, no_rows, tally_names
-from daymark.operators.columns import FEATURE, VALUE, one_row, stack_values
+from daymark.functions.statistics import (
+    ROWS,
+    Statistic,
+    Tallies,
+    fixed_tallies,
+    label_mean,
+    labels_of,
+    no_rows,
+    tally_names,
+)
+from daymark.operators.columns import FEATURE, VALUE
 from daymark.operators.lookup import Lookup, Probe, attach
-from daymark.operators.tallies import summed, tally_columns
-
-_COUNTED = "_counted"
+from daymark.operators.tallies import GroupedTallies, summed, tally_groups
 
 
 @dataclass(frozen=True)
@@ -91,27 +98,21 @@ def encode_history(
 ) -> DataFrame:
     """Add the encodings to the rows, each learned from the ``history`` rows (by default all) of earlier days.
 
-    All columns, labels and spans share one scan and one aggregate. A row without a day gets nulls.
+    All columns, labels and spans share one aggregate. A row without a day gets nulls.
     """
-    labels = labels_of(encoding.statistic for encoding in encodings)
-    daily = daily_tallies(rows, encoded_columns(encodings), day, labels, history)
-    return attach(rows, history_lookup(daily, encodings, day))
-
+    return attach(rows, history_lookup(tally_history(rows, encodings, day, history), encodings))
 
-def daily_tallies(
-    rows: DataFrame, columns: Sequence[str], day: str, labels: Sequence[str] = (), history: Column | None = None
-) -> DataFrame:
-    """Tallies of the ``history`` rows per feature, value and day.
 
-    The other rows count for nothing but still get a line, which gives their value and day a place in the windows.
-    """
-    stacked = stack_values(_mask(rows, day, columns, labels, history), columns, [day, _COUNTED, *labels])
-    return stacked.groupBy(FEATURE, VALUE, day).agg(F.count(_COUNTED).alias(ROWS), *tally_columns(labels)[1:])
+def tally_history(
+    rows: DataFrame, encodings: Sequence[HistoryEncoding], day: str, history: Column | None = None
+) -> GroupedTallies:
+    """The daily tallies that the encodings need."""
+    return GroupedTallies.of(rows, encoded_columns(encodings), day, _labels(encodings), history)
 
 
-def encode_tallies(daily: DataFrame, encodings: Sequence[HistoryEncoding], day: str) -> DataFrame:
-    """Add to each line of ``daily_tallies`` the encodings of its value on its day, named by their ``entry``."""
-    tallies = tally_names(labels_of(encoding.statistic for encoding in encodings))
+def encode_tallies(daily: GroupedTallies, encodings: Sequence[HistoryEncoding]) -> DataFrame:
+    """Add to each value's daily tallies its encodings on that day, named by their ``entry``."""
+    day = daily.group
     spans = list(dict.fromkeys(encoding.span for encoding in encodings))
 
     def span_totals(side: str, *keys: str) -> list[Column]:
@@ -119,57 +120,55 @@ def encode_tallies(daily: DataFrame, encodings: Sequence[HistoryEncoding], day:
         return [
             span.total(tally, day, by_day).alias(f"_{side}_{place}_{tally}")
             for place, span in enumerate(spans)
-            for tally in tallies
+            for tally in tally_names(_labels([encoding for encoding in encodings if encoding.span == span]))
         ]
 
     def totals(side: str, span: Span | HybridSpan) -> Tallies:
         return lambda tally: F.col(f"_{side}_{spans.index(span)}_{tally}")
 
-    own = daily.select("*", *span_totals("own", VALUE, FEATURE))
-    overall = daily.groupBy(FEATURE, day).agg(*summed(tallies)).select(FEATURE, day, *span_totals("all", FEATURE))
+    own = daily.own.select("*", *span_totals("own", VALUE, FEATURE))
+    # One row per calendar day, whatever the traffic.
+    overall = F.broadcast(daily.overall.select(day, *span_totals("all")))
     encoded = (
         encoding.statistic.of(totals("own", encoding.span), totals("all", encoding.span)).alias(encoding.entry)
         for encoding in encodings
     )
-    # The overall totals have one row per feature and calendar day, whatever the traffic.
-    return own.join(F.broadcast(overall), [FEATURE, day]).select(*daily.columns, *encoded)
+    return own.join(overall, day).select(*daily.own.columns, *encoded)
 
 
-def history_lookup(daily: DataFrame, encodings: Sequence[HistoryEncoding], day: str) -> Lookup:
-    """The encodings by value and day, for every line of ``daily_tallies``."""
-    return Lookup.build(encode_tallies(daily, encodings, day), [VALUE, day], _probes(encodings, day))
+def history_lookup(daily: GroupedTallies, encodings: Sequence[HistoryEncoding]) -> Lookup:
+    """The encodings by value and day, for every value and day that has a line in the tallies."""
+    return Lookup.build(encode_tallies(daily, encodings), [VALUE, daily.group], _probes(encodings, daily.group))
 
 
 def encode_values_for_day(
-    daily: DataFrame, encodings: Sequence[HistoryEncoding], day: str, for_day: int
+    daily: GroupedTallies, encodings: Sequence[HistoryEncoding], for_day: int
 ) -> tuple[DataFrame, dict[str, float | None]]:
     """How rows of ``for_day`` are encoded: a table of the known values, and the encodings of any other value.
 
     The table has ``feature``, ``value``, the value's row count ``n`` and one column per encoding's ``entry``.
     """
-    tallies = tally_names(labels_of(encoding.statistic for encoding in encodings))
     totals = [
-        F.sum(F.when(encoding.span.covers(F.col(day), for_day), F.col(tally))).alias(f"{encoding.entry}_{tally}")
+        F.sum(F.when(encoding.span.covers(F.col(daily.group), for_day), F.col(tally))).alias(encoding.entry + tally)
         for encoding in encodings
-        for tally in tallies
+        for tally in tally_names(_labels([encoding]))
     ]
-    overall = daily.where(F.col(FEATURE) == encodings[0].columns[0]).agg(*totals).first()
-
-    def encoded(encoding: HistoryEncoding, own: Tallies) -> Column:
-        formula = encoding.statistic.of(own, lambda tally: F.lit(overall[f"{encoding.entry}_{tally}"]).cast("double"))
-        return formula.alias(encoding.entry)
 
-    def known(encoding: HistoryEncoding) -> Column:
-        return encoded(encoding, lambda tally: F.col(f"{encoding.entry}_{tally}"))
+    def formula(encoding: HistoryEncoding, own: Tallies, overall: Tallies) -> Column:
+        entry = encoding.entry
+        return encoding.statistic.of(lambda name: own(entry + name), lambda name: overall(entry + name)).alias(entry)
 
-    values = daily.groupBy(FEATURE, VALUE).agg(*summed([ROWS]), *totals).where(F.col(ROWS) > 0)
-    unseen = one_row(daily.sparkSession, *(encoded(encoding, no_rows) for encoding in encodings))
-    return values.select(FEATURE, VALUE, ROWS, *map(known, encodings)), unseen.first().asDict()
+    unseen = (formula(encoding, no_rows, F.col) for encoding in encodings)
+    overall = daily.overall.agg(*totals).select("*", *unseen).first()
+    known = (formula(encoding, F.col, fixed_tallies(overall)) for encoding in encodings)
+    values = daily.own.groupBy(FEATURE, VALUE).agg(*summed([ROWS]), *totals).where(F.col(ROWS) > 0)
+    defaults = {encoding.entry: overall[encoding.entry] for encoding in encodings}
+    return values.select(FEATURE, VALUE, ROWS, *known), defaults
 
 
-def day_lookup(daily: DataFrame, encodings: Sequence[HistoryEncoding], day: str, for_day: int) -> Lookup:
+def day_lookup(daily: GroupedTallies, encodings: Sequence[HistoryEncoding], for_day: int) -> Lookup:
     """The encodings of ``for_day`` by value alone, which also serves values that no row has had yet."""
-    values, unseen = encode_values_for_day(daily, encodings, day, for_day)
+    values, unseen = encode_values_for_day(daily, encodings, for_day)
     return Lookup.build(values, [VALUE], _probes(encodings), unseen)
 
 
@@ -177,14 +176,14 @@ def add_period_means(
     rows: DataFrame, measure: str, spans: Mapping[str, Span], day: str, history: Column | None = None
 ) -> DataFrame:
     """Add, per named span, the mean of the measure over all ``history`` rows of that span. Rows weigh the same."""
-    daily = _mask(rows, day, [], [measure], history).groupBy(day).agg(*tally_columns([measure]))
+    daily = tally_groups(rows, day, [measure], history)
     by_day = Window.orderBy(day)
 
     def mean(span: Span) -> Column:
         return label_mean(lambda tally: span.total(tally, day, by_day), measure)
 
-    means = daily.select(F.lit(measure).alias(FEATURE), day, *(mean(span).alias(name) for name, span in spans.items()))
-    return attach(rows, Lookup.build(means, [day], [Probe(measure, [day], {name: name for name in spans})]))
+    means = daily.select(day, *(mean(span).alias(name) for name, span in spans.items()))
+    return attach(rows, Lookup.by_columns(means, [day]))
 
 
 def period_means_for_day(
@@ -200,11 +199,8 @@ def encoded_columns(encodings: Sequence[HistoryEncoding]) -> list[str]:
     return list(dict.fromkeys(column for encoding in encodings for column in encoding.columns))
 
 
-def _mask(rows: DataFrame, day: str, keys: Sequence[str], amounts: Sequence[str], history: Column | None) -> DataFrame:
-    """The dated rows, with ``amounts`` and a marker column null outside the history."""
-    counted = F.lit(True) if history is None else history
-    masked = (F.when(counted, F.col(amount)).alias(amount) for amount in amounts)
-    return rows.where(F.isnotnull(day)).select(day, *keys, F.when(counted, 1).alias(_COUNTED), *masked)
+def _labels(encodings: Sequence[HistoryEncoding]) -> list[str]:
+    return labels_of(encoding.statistic for encoding in encodings)
 
 
 def _probes(encodings: Sequence[HistoryEncoding], *more_keys: str) -> list[Probe]:

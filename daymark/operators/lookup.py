@@ -13,11 +13,11 @@ from pyspark.sql.types import BinaryType, StringType
 from daymark.functions.keys import quoted
 from daymark.operators.columns import FEATURE, require_new
 from daymark.operators.skew import hot_keys, salted_left_join
-from daymark.runtime import materialize
+from daymark.runtime import stage
 
 BROADCAST_BYTES = "spark.daymark.lookup.broadcastBytes"
 
-_DEFAULT_BROADCAST_BYTES = 32 * 1024 * 1024
+_DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 _ENTRY_KEY = "_entry_key"
 
 
@@ -56,30 +56,45 @@ class Lookup:
         probes: Sequence[Probe],
         defaults: Mapping[str, float | None] | None = None,
     ) -> Lookup:
-        """Compute ``table`` once and measure it, so that each later join can choose its strategy."""
+        """Compute ``table`` once and measure it, so that each later join can choose its strategy.
+
+        Its files are sorted by feature, which lets the join of a small feature skip the pages of the large ones.
+        """
         used = dict.fromkeys(source for probe in probes for source in probe.outputs.values())
-        stored = materialize(table.select(FEATURE, *keys, *used))
+        stored = stage(table.select(FEATURE, *keys, *used).sortWithinPartitions(FEATURE))
         sizes = stored.groupBy(FEATURE).agg(F.sum(_entry_bytes(stored))).collect()
         return cls(stored, tuple(keys), tuple(probes), dict(sizes), dict(defaults or {}))
 
+    @classmethod
+    def by_columns(cls, table: DataFrame, keys: Sequence[str]) -> Lookup:
+        """A lookup that matches ``keys`` with the rows' columns of the same names and adds all its other columns."""
+        places = {key: f"key_{place}" for place, key in enumerate(keys)}
+        probe = Probe("only", keys, {name: name for name in table.columns if name not in keys})
+        entries = table.withColumnsRenamed(places).withColumn(FEATURE, F.lit(probe.feature))
+        return cls.build(entries, list(places.values()), [probe])
+
 
-def attach(rows: DataFrame, *lookups: Lookup) -> DataFrame:
-    """Add the lookups' outputs to the rows, neither dropping nor repeating any.
+def attach(rows: DataFrame, lookup: Lookup) -> DataFrame:
+    """Add the lookup's outputs to the rows, neither dropping nor repeating any.
 
-    A feature whose measured size is within ``spark.daymark.lookup.broadcastBytes`` is broadcast. A larger one
-    is joined by a shuffle with its hot keys salted; those go first, while the rows are still narrow.
+    The smallest features are broadcast, as long as their measured sizes together stay within
+    ``spark.daymark.lookup.broadcastBytes``. The others are joined by a shuffle with their hot keys salted; those go
+    first, while the rows are still narrow.
     """
-    probes = [(lookup, probe) for lookup in lookups for probe in lookup.probes]
-    outputs = [(name, lookup.defaults.get(source)) for lookup, probe in probes for name, source in probe.outputs.items()]
+    outputs = [(name, lookup.defaults.get(entry)) for probe in lookup.probes for name, entry in probe.outputs.items()]
     require_new(rows, (name for name, _ in outputs))
 
-    limit = broadcast_limit(rows.sparkSession)
+    def size(probe: Probe) -> int:
+        return lookup.sizes.get(probe.feature, 0)
+
+    limit, remaining = broadcast_limit(rows.sparkSession), sum(map(size, lookup.probes))
     joined = rows
-    for lookup, probe in sorted(probes, key=lambda pair: _size(*pair), reverse=True):
-        if _size(lookup, probe) <= limit:
+    for probe in sorted(lookup.probes, key=size, reverse=True):
+        if remaining <= limit:
             joined = _broadcast_join(joined, lookup, probe)
         else:
             joined = _shuffle_join(joined, lookup, probe, measured_on=rows)
+        remaining -= size(probe)
 
     filled = [name if default is None else F.coalesce(name, F.lit(default)).alias(name) for name, default in outputs]
     return joined.select(*rows.columns, *filled)
@@ -95,16 +110,19 @@ def attach_features(rows: DataFrame, side_tables: Sequence[DataFrame], key: Sequ
     return reduce(lambda joined, side: joined.join(side.hint("merge"), list(key), "left"), side_tables, rows)
 
 
+def attach_complete_sides(rows: DataFrame, side_tables: Sequence[DataFrame], key: Sequence[str]) -> DataFrame:
+    """``attach_features`` for side tables that each hold every row. They meet first, so a wide row is copied once."""
+    if not side_tables:
+        return rows
+    return attach_features(rows, [attach_features(side_tables[0], side_tables[1:], key)], key)
+
+
 def broadcast_limit(spark: SparkSession) -> int:
-    """The largest lookup, in bytes, that may be broadcast; negative in a session that forbids broadcasts."""
+    """How many bytes of one lookup may be broadcast; negative in a session that forbids broadcasts."""
     forbidden = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
     return int(spark.conf.get(BROADCAST_BYTES, "-1" if forbidden else str(_DEFAULT_BROADCAST_BYTES)))
 
 
-def _size(lookup: Lookup, probe: Probe) -> int:
-    return lookup.sizes.get(probe.feature, 0)
-
-
 def _entry_bytes(table: DataFrame) -> Column:
     texts = [column.name for column in table.schema if isinstance(column.dataType, (StringType, BinaryType))]
     lengths = (F.zeroifnull(F.octet_length(name)) for name in texts if name != FEATURE)

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from daymark.functions.losses import RUN_CLIP, normalized_entropy, row_loss
+from daymark.functions.numeric import double_array
 from daymark.operators.ordering import slice_by_range, totals_before
 
 POSITIVES = "n_positive"
@@ -72,14 +73,14 @@ def approx_auc(scored: DataFrame, label: str, score: str, by: Sequence[str], tol
     more than the two classes' errors together.
     """
     points = math.ceil(2 / tolerance)
-    midpoints = F.expr(f"array({', '.join(f'{(point + 0.5) / points!r}D' for point in range(points))})")
+    midpoints = double_array((point + 0.5) / points for point in range(points))
     classes = (
         scored.dropna(subset=[label, score])
         .groupBy(*by, label)
         .agg(F.count("*").alias("n"), F.percentile_approx(score, midpoints, 5 * points).alias("quantiles"))
     )
     spread = classes.select(*by, label, "n", F.posexplode("quantiles").alias("point", score))
-    # Whole-row weights would be off by up to a row, which is too coarse for a small class.
+    # Each point weighs as much as its whole class, which keeps the weights whole and does not change the area.
     weighted = spread.withColumns(
         {name: F.when(F.col(label) == value, F.col("n")).otherwise(0) for name, value in ((POSITIVES, 1), (NEGATIVES, 0))}
     )

@@ -12,7 +12,8 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from daymark.operators.columns import require_new
+from daymark.operators.lookup import Lookup, attach
+from daymark.operators.sketches import approx_quantile_edges
 from daymark.operators.skew import HOT_KEY, WAYS, hot_keys
 from daymark.runtime import materialize, shuffle_partitions
 
@@ -35,10 +36,9 @@ def slice_by_time(rows: DataFrame, day: str, row_id: str) -> DataFrame:
     Days are split at quantiles of the numeric id, so a slice is no larger than a shuffle partition even if
     one day holds all rows. The quantiles only balance the work; results do not depend on them.
     """
-    pieces = shuffle_partitions(rows.sparkSession)
-    shares = F.expr(f"array({', '.join(f'{piece / pieces!r}D' for piece in range(pieces))})")
-    cuts = rows.agg(F.percentile_approx(row_id, shares, 10 * pieces)).first()[0] or [0]
-    splits = [float("-inf"), *sorted({float(cut) for cut in cuts}), float("inf")]
+    pieces = max(shuffle_partitions(rows.sparkSession), 2)
+    edges = approx_quantile_edges(rows, [row_id], pieces, rank_error=0.5 / pieces).collect()
+    splits = [float("-inf"), *sorted({line["edge"] or 0.0 for line in edges}), float("inf")]
     ranged = Bucketizer(splits=splits, inputCol=row_id, outputCol=SLICE).transform(rows)
     return ranged.withColumn(SLICE, F.shiftleft(F.col(day).cast("bigint"), 32) + F.col(SLICE).cast("bigint"))
 
@@ -56,20 +56,16 @@ def totals_before(rows: DataFrame, by: Sequence[str], order: Sequence[str], amou
     ``rows`` must come from one of the ``slice_*`` functions or carry its own ``SLICE`` column that never falls
     as ``order`` rises within a group. Null is a group like any other.
     """
-    require_new(rows, amounts)
-    placed = rows.withColumn(_PLACE, F.struct(*by, SLICE)).drop(SLICE)
-
-    slice_totals = placed.groupBy(_PLACE).agg(*(F.sum(amount).alias(name) for name, amount in amounts.items()))
-    earlier_slices = _before(Window.partitionBy(*(f"{_PLACE}.{key}" for key in by)).orderBy(f"{_PLACE}.{SLICE}"))
-    carried = slice_totals.select(
-        _PLACE, *(F.sum(name).over(earlier_slices).alias(name) for name in amounts)
-    ).dropna(how="all", subset=list(amounts))
-
-    earlier_rows = _before(Window.partitionBy(_PLACE).orderBy(*order))
-    totals = {
-        name: F.zeroifnull(name) + F.zeroifnull(F.sum(amount).over(earlier_rows)) for name, amount in amounts.items()
-    }
-    return placed.join(carried, _PLACE, "left").withColumns(totals).drop(_PLACE)
+    place = [*by, SLICE]
+    slice_totals = rows.groupBy(*place).agg(*(F.sum(amount).alias(name) for name, amount in amounts.items()))
+    earlier_slices = _before(Window.partitionBy(*by).orderBy(SLICE))
+    carried = slice_totals.withColumns({name: F.sum(name).over(earlier_slices) for name in amounts})
+    with_carry = attach(rows, Lookup.by_columns(carried.dropna(how="all", subset=list(amounts)), place))
+
+    earlier_rows = _before(Window.partitionBy(*place).orderBy(*order))
+    return with_carry.withColumns(
+        {name: F.zeroifnull(name) + F.zeroifnull(F.sum(amount).over(earlier_rows)) for name, amount in amounts.items()}
+    ).drop(SLICE)
 
 
 def number_rows(rows: DataFrame, by: Sequence[str], order: Sequence[str], output: str) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from daymark.functions.statistics import ROWS
 from daymark.operators.columns import FEATURE, VALUE, add_columns, stack_values, union_all
-from daymark.operators.lookup import Lookup, Probe, attach, attach_features
+from daymark.operators.lookup import Lookup, attach, attach_features
 from daymark.operators.ordering import SLICE, number_rows, slice_by_time, slice_hot_groups_only, totals_before
 from daymark.operators.tallies import tally_values
 
@@ -62,7 +62,7 @@ def last_running_means(
         F.sum(measure).alias("_sum"), F.count("*").alias("_rows"), F.max_by(F.isnull(measure), row_id).alias("_gap")
     )
     last = per_day.groupBy(*keys).agg(F.when(~F.max_by("_gap", day), F.sum("_sum") / F.sum("_rows")).alias(output))
-    return Lookup.build(last.withColumn(FEATURE, F.lit(output)), keys, [Probe(output, keys, {output: output})])
+    return Lookup.by_columns(last, keys)
 
 
 def _all_present(keys: Sequence[str]) -> Column:

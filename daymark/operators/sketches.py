@@ -3,49 +3,50 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from daymark.functions.keys import quoted, values_hash
-from daymark.operators.columns import FEATURE, VALUE, require_new, stack_values
-from daymark.runtime import materialize
+from daymark.functions.numeric import double_array
+from daymark.operators.columns import FEATURE, VALUE, list_features, require_new, stack_values, union_all
+from daymark.runtime import materialize, shuffle_partitions
 
 # 2^14 registers give a standard error of 0.8%.
 _REGISTER_BITS = 14
+_MAX_QUANTILE_SKETCH_SIZE = 65_535
+_MERGED_PER_TASK = 64
 
 
 def approx_cardinalities(rows: DataFrame, features: Mapping[str, Sequence[str]]) -> DataFrame:
-    """Per feature, made of one or more columns: about how many values it has, and exactly how many rows lack a part.
+    """Per ``feature``, made of one or more columns: about ``n_values`` values, and exactly ``n_null`` incomplete rows.
 
     Null counts as a value. One scan fills a HyperLogLog sketch per feature.
     """
-    entries = [
-        F.struct(
-            F.lit(name).alias(FEATURE),
-            F.hll_sketch_estimate(F.hll_sketch_agg(values_hash(columns), _REGISTER_BITS)).alias("n_values"),
-            F.expr(f"count_if({' OR '.join(f'{quoted(column)} IS NULL' for column in columns)}) AS n_null"),
+    sketched = {
+        name: (
+            F.hll_sketch_agg(values_hash(columns), _REGISTER_BITS),
+            F.expr(f"count_if({' OR '.join(f'{quoted(column)} IS NULL' for column in columns)})"),
         )
         for name, columns in features.items()
-    ]
-    return rows.agg(F.array(*entries).alias("entries")).select(F.inline("entries"))
+    }
+    merged = _sketch_features(rows, sketched, F.hll_union_agg)
+    return merged.select(FEATURE, F.hll_sketch_estimate("sketch").alias("n_values"), F.col("n").alias("n_null"))
 
 
 def approx_quantile_edges(rows: DataFrame, columns: Sequence[str], bins: int, rank_error: float = 0.001) -> DataFrame:
-    """Per ``feature`` and ``k`` from 1 to ``bins - 1``: a value whose rank is within ``rank_error`` of k/bins.
+    """Per ``feature`` and ``k`` from 1 to ``bins - 1``: an ``edge`` whose rank is within ``rank_error`` of k/bins.
 
-    ``n`` is the exact number of non-null values. One scan serves all columns.
+    ``n`` is the exact number of non-null values. One scan fills a KLL sketch (Karnin, Lang and Liberty, 2016) per
+    column. The sketch is randomised, and sized so that the allowed error is about ten standard errors.
     """
-    shares = f"array({', '.join(f'{k / bins!r}D' for k in range(1, bins))})"
-    accuracy = math.ceil(2 / rank_error)
-    entries = ", ".join(
-        f"struct({name!r} AS {FEATURE}, count({quoted(name)}) AS n, "
-        f"percentile_approx(double({quoted(name)}), {shares}, {accuracy}) AS edges)"
-        for name in columns
-    )
-    per_feature = rows.selectExpr(f"array({entries}) AS entries").select(F.inline("entries"))
+    size = min(math.ceil(10 / rank_error), _MAX_QUANTILE_SKETCH_SIZE)
+    sketched = {name: (F.kll_sketch_agg_double(F.col(name).cast("double"), size), F.count(name)) for name in columns}
+    merged = _sketch_features(rows, sketched, lambda sketch: F.kll_merge_agg_double(sketch, size))
+    edges = F.kll_sketch_get_quantile_double("sketch", double_array(k / bins for k in range(1, bins)))
+    per_feature = merged.select(FEATURE, "n", F.when(F.col("n") > 0, edges).alias("edges"))
     numbered = per_feature.withColumn("k", F.explode(F.sequence(F.lit(1), F.lit(bins - 1))))
     return numbered.select(FEATURE, "k", F.get("edges", F.col("k") - 1).alias("edge"), "n")
 
@@ -92,3 +93,25 @@ class CountSketch:
 
 def _cell(value: str, line: int, width: int) -> str:
     return f"{line * width} + pmod(xxhash64({line}, {value}), {width})"
+
+
+def _sketch_features(
+    rows: DataFrame, sketched: Mapping[str, tuple[Column, Column]], merge: Callable[[str], Column]
+) -> DataFrame:
+    """Per feature: its ``sketch`` and a count ``n``, from the given pair of aggregates.
+
+    A plain aggregate would send every scan task's sketches to one task. Here they are merged level by level.
+    """
+    groups = shuffle_partitions(rows.sparkSession)
+    entries = (
+        F.struct(F.lit(name).alias(FEATURE), sketch.alias("sketch"), count.alias("n"))
+        for name, (sketch, count) in sketched.items()
+    )
+    per_group = rows.withColumn("_group", F.spark_partition_id() % groups).groupBy("_group")
+    sketches = per_group.agg(F.array(*entries).alias("entries")).select("_group", F.inline("entries"))
+
+    totals = (merge("sketch").alias("sketch"), F.zeroifnull(F.sum("n")).alias("n"))
+    while groups > _MERGED_PER_TASK:
+        groups = math.ceil(groups / _MERGED_PER_TASK)
+        sketches = sketches.groupBy(FEATURE, (F.col("_group") % groups).alias("_group")).agg(*totals)
+    return union_all([sketches, list_features(rows.sparkSession, list(sketched))]).groupBy(FEATURE).agg(*totals)

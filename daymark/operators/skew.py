@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from daymark.runtime import shuffle_partitions
+from daymark.runtime import materialize, shuffle_partitions
 
 HOT_KEY = "_hot_key"
 WAYS = "_ways"
@@ -24,7 +24,7 @@ def hot_keys(rows: DataFrame, key: Column) -> DataFrame:
     piece_rows = rows.agg(F.greatest(F.count("*") / pieces, F.lit(1.0))).scalar()
     counts = rows.groupBy(key.alias(HOT_KEY)).count()
     ways = F.ceil(F.col("count") / piece_rows).cast("int")
-    return F.broadcast(counts.select(HOT_KEY, ways.alias(WAYS)).where(F.col(WAYS) > 1))
+    return F.broadcast(materialize(counts.select(HOT_KEY, ways.alias(WAYS)).where(F.col(WAYS) > 1)))
 
 
 def salted_left_join(rows: DataFrame, row_key: Column, entries: DataFrame, entry_key: str, hot: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,11 +11,13 @@ from pyspark.sql import functions as F
 from daymark.functions.statistics import ROWS, label_count, label_sum
 from daymark.operators.columns import FEATURE, VALUE, stack_values
 
+_COUNTED = "_counted"
 
-def tally_columns(labels: Sequence[str]) -> list[Column]:
+
+def tally_columns(labels: Sequence[str], rows: str = "*") -> list[Column]:
     """Aggregates that count the rows, and count and sum each label. Unlabelled rows add to no label's tally."""
     per_label = ((F.count(label).alias(label_count(label)), F.sum(label).alias(label_sum(label))) for label in labels)
-    return [F.count("*").alias(ROWS), *(aggregate for pair in per_label for aggregate in pair)]
+    return [F.count(rows).alias(ROWS), *(aggregate for pair in per_label for aggregate in pair)]
 
 
 def summed(names: Sequence[str]) -> list[Column]:
@@ -37,3 +40,42 @@ def value_counts(rows: DataFrame, columns: Sequence[str], drop_null: bool = Fals
     """Rows per ``feature`` and ``value`` as ``n``, and as a ``share`` of all rows."""
     counts = tally_values(rows, columns).withColumn("share", F.col(ROWS) / rows.agg(F.count("*")).scalar())
     return counts.dropna(subset=[VALUE]) if drop_null else counts
+
+
+@dataclass(frozen=True)
+class GroupedTallies:
+    """Tallies per ``group``, such as a day or fold: each category value's ``own``, and the ``overall`` ones."""
+
+    own: DataFrame
+    overall: DataFrame
+    group: str
+
+    @classmethod
+    def of(
+        cls, rows: DataFrame, columns: Sequence[str], group: str, labels: Sequence[str], counted: Column | None = None
+    ) -> GroupedTallies:
+        """Tally the ``counted`` rows, by default all that have a group.
+
+        The other rows count for nothing but still get a line, so that their value and group can be encoded.
+        """
+        stacked = stack_values(_masked(rows, group, columns, labels, counted), columns, [group, _COUNTED, *labels])
+        own = stacked.groupBy(FEATURE, VALUE, group).agg(*tally_columns(labels, _COUNTED))
+        return cls(own, tally_groups(rows, group, labels, counted), group)
+
+    @classmethod
+    def of_stored(cls, own: DataFrame, group: str, any_feature: str) -> GroupedTallies:
+        """Complete stored ``own`` tallies. Every row has a value of each feature, so one feature gives the totals."""
+        names = [name for name in own.columns if name not in (FEATURE, VALUE, group)]
+        return cls(own, own.where(F.col(FEATURE) == any_feature).groupBy(group).agg(*summed(names)), group)
+
+
+def tally_groups(rows: DataFrame, group: str, labels: Sequence[str], counted: Column | None = None) -> DataFrame:
+    """Tallies of the ``counted`` rows per group, with a line for every group that has any row."""
+    return _masked(rows, group, [], labels, counted).groupBy(group).agg(*tally_columns(labels, _COUNTED))
+
+
+def _masked(rows: DataFrame, group: str, keep: Sequence[str], labels: Sequence[str], counted: Column | None) -> DataFrame:
+    """The rows that have a group, with their labels and a marker column null unless they are ``counted``."""
+    counted = F.lit(True) if counted is None else counted
+    masked = (F.when(counted, F.col(label)).alias(label) for label in labels)
+    return rows.where(F.isnotnull(group)).select(group, *keep, F.when(counted, 1).alias(_COUNTED), *masked)

@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 
 from daymark.functions.keys import quoted
-from daymark.functions.numeric import smoothed_ratio, whole_units
+from daymark.functions.numeric import double_sql, smoothed_ratio, whole_units
 from daymark.operators.columns import FEATURE, add_columns
 
 Units = Mapping[str, float | None]
@@ -20,7 +20,7 @@ def column_units(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """
     # Adding zero widens to double and turns -0.0 into 0.0.
     values = [f"({quoted(name)} + 0D)" for name in columns]
-    lowest = [_double(value) for value in rows.selectExpr(*(f"min({value})" for value in values)).first()]
+    lowest = [double_sql(value) for value in rows.selectExpr(*(f"min({value})" for value in values)).first()]
     entries = ", ".join(
         f"struct({name!r} AS {FEATURE}, {low} AS lowest, min(IF({value} > {low}, {value}, NULL)) AS unit)"
         for name, value, low in zip(columns, values, lowest)
@@ -45,7 +45,3 @@ def add_count_ratios(
     count = whole_units(numerator, units[numerator])
     ratios = {output.format(name): smoothed_ratio(count, whole_units(name, units[name])) for name in denominators}
     return add_columns(rows, ratios)
-
-
-def _double(value: float | None) -> str:
-    return "double(NULL)" if value is None else f"double('{value!r}')"

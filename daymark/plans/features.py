@@ -17,7 +17,6 @@ from daymark.functions.calendar import cycle_phase, recency_weight, week_index,
 from daymark.functions.numeric import bin_index, log_scale, smoothed_ratio
 from daymark.functions.statistics import TargetMean
 from daymark.layout import (
-    COUNTED_CATEGORIES,
     COUNTS,
     DAY,
     FIRST_DAY,
@@ -38,7 +37,7 @@ from daymark.operators.crosses import decode_crosses, fit_crosses
 from daymark.operators.encoders import encode_out_of_fold, fit_counts
 from daymark.operators.folds import split_by_time, stratified_folds
 from daymark.operators.history import add_period_means, encode_history, encoded_columns
-from daymark.operators.lookup import Lookup, attach, attach_features
+from daymark.operators.lookup import Lookup, attach, attach_complete_sides
 from daymark.operators.quantiles import fit_edges
 from daymark.operators.running import add_running_counts, add_running_mean
 from daymark.operators.units import Units, add_count_ratios, fit_units, recover_counts
@@ -92,9 +91,7 @@ class FeatureBuilder:
             *(partial(self._out_of_fold_family, *family) for family in self.recipe.chosen(recipes.OUT_OF_FOLD)),
         ]
         sides = [side for family in in_parallel(self.spark, families) for side in family]
-        rows = self.measured
-        if sides:
-            rows = attach_features(rows, [attach_features(sides[0], sides[1:], self.row_key)], self.row_key)
+        rows = attach_complete_sides(self.measured, sides, self.row_key)
         table = finish_inputs(rows, self.recipe).select(ID, DAY, SPLIT, *LABELS, *self.recipe.inputs)
         if "recency_weights" in self.recipe:
             return table.withColumn(WEIGHT, F.when(F.col(SPLIT) == TRAIN, recency_weight(F.col(DAY), FIRST_DAY)))
@@ -114,7 +111,7 @@ class FeatureBuilder:
 
     @cached_property
     def frequencies(self) -> Lookup:
-        return fit_counts(self.labelled, COUNTED_CATEGORIES, recipes.FREQUENCY)
+        return fit_counts(self.labelled, self.recipe.counted, recipes.FREQUENCY)
 
     @cached_property
     def vocabulary(self) -> Lookup:
@@ -176,10 +173,10 @@ class FeatureBuilder:
         }
 
     def _frequency_family(self) -> list[DataFrame]:
-        if "frequencies" not in self.recipe:
+        if not (counted := self.recipe.counted):
             return []
-        encoded = attach(self._narrow(self.rows, *COUNTED_CATEGORIES), self.frequencies)
-        return [self._side(encoded, recipes.SWITCHES["frequencies"])]
+        encoded = attach(self._narrow(self.rows, *counted), self.frequencies)
+        return [self._side(encoded, [recipes.FREQUENCY.format(name) for name in counted])]
 
     def _cross_family(self) -> list[DataFrame]:
         if not (crosses := self.recipe.crosses):

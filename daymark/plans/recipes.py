@@ -152,6 +152,12 @@ class Recipe:
         """The crosses that are switched on."""
         return {name: CROSSES[name] for name in self.chosen(CROSS_SWITCHES)}
 
+    @property
+    def counted(self) -> list[str]:
+        """The columns whose frequency is a model input."""
+        inputs = self.inputs
+        return [name for name in COUNTED_CATEGORIES if FREQUENCY.format(name) in inputs]
+
     def chosen(self, family: Mapping[str, Definition]) -> list[Definition]:
         """Those definitions of a family, keyed by switch, that are switched on."""
         return [definition for switch, definition in family.items() if switch in self]
@@ -178,8 +184,14 @@ STANDARD = BASE.with_switches("standard", (switch for family in STANDARD_FAMILIE
 RECENT = STANDARD.with_switches("recent", ["recent_days_only"])
 WEIGHTED = STANDARD.with_switches("weighted", ["recency_weights"])
 EVERYTHING = Recipe("everything", tuple(SWITCHES))
+# Frequency, weekly share and install rate of the large categories, and nothing else.
+LARGE_ENCODINGS = Recipe(
+    "large_encodings",
+    ("frequencies", "share_trailing_week", "install_prior_mean"),
+    (*CODES, *MEASURES, *(FREQUENCY.format(name) for name in COUNTED_CATEGORIES if name not in LARGE_CATEGORIES)),
+)
 
-RECIPES = {recipe.name: recipe for recipe in (RAW, BASE, STANDARD, RECENT, WEIGHTED, EVERYTHING)}
+RECIPES = {recipe.name: recipe for recipe in (RAW, BASE, STANDARD, RECENT, WEIGHTED, EVERYTHING, LARGE_ENCODINGS)}
 
 
 def resolve_recipe(recipe: Recipe | str | Mapping[str, Any]) -> Recipe:

@@ -40,7 +40,7 @@ from daymark.queries.sql_parts import (
     encoded_sql,
     per_row_sql,
 )
-from daymark.runtime import scratch_folder
+from daymark.runtime import materialize, scratch_folder
 from daymark.sources.tables import Table
 
 
@@ -206,6 +206,6 @@ def _encode(spark: SparkSession, data_dir: str, *switches: str) -> DataFrame:
 
 
 def _encode_and_save(spark: SparkSession, data_dir: str, switch: str) -> DataFrame:
-    encoded = _encode(spark, data_dir, switch)
+    encoded = materialize(_encode(spark, data_dir, switch))
     Table(spark, scratch_folder(spark, switch)).write(encoded.drop(DAY))
     return encoded

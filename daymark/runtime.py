@@ -25,6 +25,9 @@ def build_session(name: str = "daymark", master: str | None = None, settings: Ma
         SparkSession.builder.appName(name)
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
+        # A recipe generates several hundred classes, and Spark would otherwise keep compiling them anew.
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config(map=dict(settings or {}))

@@ -17,9 +17,11 @@ def fingerprint(*parts: object) -> str:
 
 
 def content_fingerprint(rows: DataFrame) -> str:
-    """A digest of the rows' values, whatever their order. It costs one scan of their columns and no shuffle."""
-    row_hash = values_hash(rows.columns).cast("decimal(20,0)")
-    return fingerprint(rows.dtypes, tuple(rows.agg(F.count("*"), F.sum(row_hash)).first()))
+    """A digest of the rows' values, whatever their order. It costs one scan of their columns."""
+    hashes = rows.select(values_hash(rows.columns).alias("hash"))
+    # Repeated rows cancel out of the exclusive or, but not out of the sum.
+    totals = hashes.agg(F.count("*"), F.bit_xor("hash"), F.sum(F.shiftright("hash", 44))).first()
+    return fingerprint(rows.dtypes, tuple(totals))
 
 
 def listing_fingerprint(spark: SparkSession, folders: Sequence[str], pattern: str = "*") -> str:

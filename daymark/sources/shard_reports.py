@@ -6,8 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from daymark.layout import DAY, ID
-from daymark.operators.columns import FEATURE
-from daymark.operators.lookup import Lookup, Probe, attach
+from daymark.operators.lookup import Lookup, attach
 from daymark.sources import shards
 from daymark.sources.shards import ACCEPTED, LINE, PATH, REJECTED, SKIPPED, SOURCE, STATUS
 
@@ -45,9 +44,7 @@ def infer_schema(lines: DataFrame, headers: DataFrame) -> DataFrame:
 
     Each file's own header names its columns. Lines that repeat it or have another number of fields are left out.
     """
-    named = headers.select(F.lit("header").alias(FEATURE), PATH, shards.without_line_end(F.col(LINE)).alias("header"))
-    header = Lookup.build(named, [PATH], [Probe("header", [PATH], {"header": "header"})])
-
+    header = Lookup.by_columns(headers.select(PATH, shards.without_line_end(F.col(LINE)).alias("header")), [PATH])
     shard_lines = lines.select(PATH, shards.shard_source(F.col(PATH)).alias(SOURCE), LINE).dropna(subset=[SOURCE])
     data = attach(shard_lines, header).select(
         SOURCE, F.split("header", "\t").alias("column_name"), shards.split_fields(F.col(LINE)).alias("field")

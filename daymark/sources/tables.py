@@ -30,7 +30,8 @@ class Output:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
-        self.path = path.rstrip("/")
+        self.path = files.qualified(spark, path)
+        self._records: dict[int, dict[str, Any]] = {}
         numbers = (name.removesuffix(".json") for name in files.list_names(spark, f"{self.path}/_commits"))
         self._version = max((int(number) for number in numbers if number.isdigit()), default=0)
 
@@ -51,8 +52,11 @@ class Output:
 
     def folders(self, version: int | None = None) -> dict[str, str]:
         """The output's parts, each a plain folder that any tool can read."""
-        parts = self._record(version)["parts"]
-        return {name: files.qualified(self.spark, f"{self.path}/{folder}") for name, folder in parts.items()}
+        beside = self.path.rpartition("/")[0]
+        return {
+            name: beside + folder.removeprefix("..") if folder.startswith("../") else f"{self.path}/{folder}"
+            for name, folder in self._record(version)["parts"].items()
+        }
 
     def folder(self) -> str:
         """The folder of an output that has a single part."""
@@ -73,7 +77,9 @@ class Output:
         version = self.version if version is None else version
         if not version:
             raise FileNotFoundError(f"Nothing has been written to {self.path}")
-        return files.read_json(self.spark, self._record_path(version))
+        if version not in self._records:
+            self._records = {version: files.read_json(self.spark, self._record_path(version))}
+        return self._records[version]
 
     def _record_path(self, version: int) -> str:
         return f"{self.path}/_commits/{version:08d}.json"

@@ -13,9 +13,9 @@ from daymark.operators.history import (
     HistoryEncoding,
     Span,
     add_period_means,
-    daily_tallies,
     day_lookup,
     encode_history,
+    tally_history,
 )
 from daymark.operators.lookup import attach
 from daymark.operators.running import add_running_counts, add_running_mean
@@ -91,7 +91,7 @@ def test_running_features_carry_over_to_held_out_rows(rows):
 
 
 def test_a_lookup_for_one_day_agrees_with_the_windows(rows):
-    lookup = day_lookup(daily_tallies(rows.where("day < 66"), ["a", "b"], "day", ["y"]), ENCODINGS, "day", 66)
+    lookup = day_lookup(tally_history(rows.where("day < 66"), ENCODINGS, "day"), ENCODINGS, 66)
     windowed = encode_history(rows, ENCODINGS, "day").where("day = 66")
     assert_same_rows(attach(rows.where("day = 66"), lookup).collect(), windowed.collect())
 

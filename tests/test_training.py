@@ -81,9 +81,13 @@ def test_fold_runs_report_each_fold_and_the_valid_day(tables, tmp_path, mode):
     assert metrics["valid_loss"] == pytest.approx(loss) and loss < constant
 
 
-def test_a_run_without_a_valid_day_says_so(tables, tmp_path):
-    with pytest.raises(ValueError, match="on and off day 66"):
-        train_and_submit(tables[0].where("f_1 < 66"), None, str(tmp_path), RunSettings(RAW, TINY))
+def test_a_run_needs_train_rows_but_can_do_without_a_valid_day(tables, tmp_path):
+    labelled, test = tables
+    with pytest.raises(ValueError, match="off day 66"):
+        train_and_submit(labelled.where("f_1 = 66"), test, str(tmp_path), RunSettings(RAW, TINY))
+    run = train_and_submit(labelled.where("f_1 < 66"), test, str(tmp_path), RunSettings(RAW, TINY))
+    assert (run.model().best_round, run.submission().count()) == (TINY.max_rounds, test.count())
+    assert "valid_loss" not in run.metrics()["is_installed"]
 
 
 def test_neither_old_days_nor_row_order_reach_a_recent_run(tables, tmp_path):
