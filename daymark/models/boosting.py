@@ -82,7 +82,9 @@ class BoostedModel:
 
     def save(self, spark: SparkSession, folder: str) -> None:
         self.trees.write().session(spark).save(f"{folder}/trees")
-        files.create_json(spark, f"{folder}/model.json", {"layout": asdict(self.layout), "valid_losses": self.valid_losses})
+        files.create_json(
+            spark, f"{folder}/model.json", {"layout": asdict(self.layout), "valid_losses": self.valid_losses}
+        )
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> BoostedModel:
@@ -91,7 +93,9 @@ class BoostedModel:
         return cls(trees, InputLayout(**saved["layout"]), saved["valid_losses"])
 
 
-def fit_boosted(train: DataFrame, valid: DataFrame, layout: InputLayout, label: str, settings: BoostingSettings) -> BoostedModel:
+def fit_boosted(
+    train: DataFrame, valid: DataFrame, layout: InputLayout, label: str, settings: BoostingSettings
+) -> BoostedModel:
     """Learn from ``train``, weighted by its ``weight`` column if it has one. ``valid`` only chooses the last tree.
 
     Without any valid row there is nothing to stop on, and all rounds are kept.
@@ -108,7 +112,9 @@ def learning_curve(train: DataFrame, valid: DataFrame, label: str, settings: Boo
     trees, losses = _boost(train, valid, label, settings)
     best = losses.index(min(losses))
     curve = [(place + 1, *pair, place == best) for place, pair in enumerate(zip(losses_by_round(trees, train), losses))]
-    return train.sparkSession.createDataFrame(curve, "round_no int, train_loss double, valid_loss double, is_best boolean")
+    return train.sparkSession.createDataFrame(
+        curve, "round_no int, train_loss double, valid_loss double, is_best boolean"
+    )
 
 
 def losses_by_round(trees: GBTClassificationModel, rows: DataFrame) -> list[float]:
@@ -117,7 +123,7 @@ def losses_by_round(trees: GBTClassificationModel, rows: DataFrame) -> list[floa
 
 
 def split_counts(spark: SparkSession, folder: str, top: int = 50) -> DataFrame:
-    """The ``top`` inputs of a saved model by the number of nodes that split on them: ``feature``, ``n_splits``, ``rank``."""
+    """A saved model's ``top`` inputs by how many nodes split on them: ``feature``, ``n_splits`` and ``rank``."""
     names = F.lit(files.read_json(spark, f"{folder}/model.json")["layout"]["names"])
     place = F.col("nodeData.split.featureIndex")
     splits = spark.read.parquet(f"{folder}/trees/data").where(place >= 0)
@@ -136,7 +142,9 @@ def patience_runs_out(losses: Sequence[float], patience: int) -> int | None:
     return None
 
 
-def _boost(train: DataFrame, valid: DataFrame, label: str, settings: BoostingSettings) -> tuple[GBTClassificationModel, list[float]]:
+def _boost(
+    train: DataFrame, valid: DataFrame, label: str, settings: BoostingSettings
+) -> tuple[GBTClassificationModel, list[float]]:
     """Grow trees until patience or the limit runs out; return them with the held-out loss of each round up to there.
 
     MLlib's own early stop gives up at the first round that fails to improve, and a fit cannot be resumed. So a
@@ -178,7 +186,7 @@ def _first_trees(spark: SparkSession, model: GBTClassificationModel, count: int)
     for place in range(count):
         trees[place] = grown[place]
     weights = model._java_obj.treeWeights()[:count]
-    cut = GBTClassificationModel(ml.classification.GBTClassificationModel(model.uid, trees, weights))._resetUid(model.uid)
+    cut = GBTClassificationModel(ml.classification.GBTClassificationModel(model.uid, trees, weights))
     cut.set(cut.labelCol, model.getLabelCol())
     cut._transfer_params_to_java()
     return cut

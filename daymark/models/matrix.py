@@ -69,7 +69,9 @@ class TrainingMatrix:
     layout: InputLayout
 
     @classmethod
-    def build(cls, rows: DataFrame, layout: InputLayout, key: Sequence[str], keep: Sequence[str], size: int) -> TrainingMatrix:
+    def build(
+        cls, rows: DataFrame, layout: InputLayout, key: Sequence[str], keep: Sequence[str], size: int
+    ) -> TrainingMatrix:
         """Assemble ``size`` rows and arrange them by their unique ``key``.
 
         MLlib draws its candidate thresholds by partition and position, so a fixed arrangement is what makes equal

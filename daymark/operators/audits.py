@@ -97,9 +97,7 @@ def narrowest_types(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 def cast_columns(rows: DataFrame, types: Mapping[str, str]) -> DataFrame:
     """Give the columns that ``types`` names their SQL type."""
-    return rows.selectExpr(
-        *(f"CAST({quoted(name)} AS {types[name]}) AS {quoted(name)}" if name in types else quoted(name) for name in rows.columns)
-    )
+    return rows.withColumns({name: F.col(name).cast(types[name]) for name in rows.columns if name in types})
 
 
 def _ranges(rows: DataFrame) -> DataFrame:

@@ -43,7 +43,7 @@ def daily_rates(rows: DataFrame, day: str, labels: Mapping[str, str]) -> DataFra
 
 
 def unseen_rates(rows: DataFrame, features: Mapping[str, Sequence[str]], day: str, history: Column) -> DataFrame:
-    """Per feature (a column or a pair) and day: its rows and values, and how many of them no earlier ``history`` row has."""
+    """Per feature (a column or a pair) and day: its rows and values, and how many are new to the ``history``."""
     pairs = {name: (columns[0], columns[-1]) for name, columns in features.items()}
     daily = (
         stack_pairs(rows.withColumn("_known", history), pairs, [day, "_known"])
@@ -111,7 +111,7 @@ def sweep_smoothing(
 def cold_start_report(
     scored: DataFrame, history: DataFrame, columns: Sequence[str], day: str, label: str, score: str, by: Sequence[str]
 ) -> DataFrame:
-    """The loss report per group, ``feature`` and ``is_seen``: whether an earlier day of ``history`` has the row's value."""
+    """The loss report per group, ``feature`` and ``is_seen``: whether ``history`` has the value on an earlier day."""
     first_days = stack_values(history, columns, [day]).groupBy(FEATURE, VALUE).agg(F.min(day).alias("first_day"))
     probes = [Probe(name, [name], {f"_first_{name}": "first_day"}) for name in columns]
     seen = {name: F.coalesce(F.col(f"_first_{name}") < F.col(day), F.lit(False)) for name in columns}

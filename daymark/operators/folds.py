@@ -5,7 +5,7 @@ from __future__ import annotations
 import heapq
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from daymark.functions.keys import shuffle_key
@@ -30,6 +30,15 @@ def split_by_time(labelled: DataFrame, day: str, valid_day: int, test: DataFrame
     return split if test is None else union_all([split, test.withColumn(SPLIT, F.lit(TEST))])
 
 
+def is_train() -> Column:
+    return F.col(SPLIT) == TRAIN
+
+
+def is_labelled() -> Column:
+    """Whether a row is in the train or valid split."""
+    return F.col(SPLIT) != TEST
+
+
 def day_folds(rows: DataFrame, day: str, folds: Mapping[str, int]) -> DataFrame:
     """Add folds of similar size that never split a day; ``folds`` maps each new column to its number of folds.
 

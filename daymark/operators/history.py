@@ -190,7 +190,9 @@ def period_means_for_day(
     history: DataFrame, measure: str, spans: Mapping[str, Span], day: str, for_day: int
 ) -> dict[str, float | None]:
     """The values that ``add_period_means`` gives every row of ``for_day``."""
-    means = (F.avg(F.when(span.covers(F.col(day), for_day), F.col(measure))).alias(name) for name, span in spans.items())
+    means = (
+        F.avg(F.when(span.covers(F.col(day), for_day), F.col(measure))).alias(name) for name, span in spans.items()
+    )
     return history.agg(*means).first().asDict()
 
 

@@ -1,9 +1,15 @@
-"""Fitted encodings as tables, and the joins that put them on rows."""
+"""Fitted encodings as tables, and the joins that put them on rows.
+
+How a feature's dictionary reaches the rows depends on its measured size. A tiny one becomes a constant map in the
+plan, a small one is broadcast, and any other is joined by a shuffle with its hot keys salted.
+"""
 
 from __future__ import annotations
 
+import math
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import asdict, dataclass
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,15 +17,22 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StringType
 
 from daymark.functions.keys import quoted
+from daymark.functions.numeric import double_sql
 from daymark.operators.columns import FEATURE, require_new
 from daymark.operators.skew import hot_keys, salted_left_join
 from daymark.runtime import stage
+from daymark.sources import files
 
 BROADCAST_BYTES = "spark.daymark.lookup.broadcastBytes"
 
 _DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
+# Spark searches a map entry by entry, which beats a join only while it is this short.
+_MAX_INLINED_ENTRIES = 100
+_LITERAL_SUFFIXES = {"int": "", "bigint": "L", "double": "D"}
 _ENTRY_KEY = "_entry_key"
 
+Entry = Mapping[str, float | None]
+
 
 @dataclass(frozen=True)
 class Probe:
@@ -38,32 +51,36 @@ class Probe:
 class Lookup:
     """A stored table with at most one entry per feature and key, in which null is a key like any other.
 
-    ``sizes`` holds each feature's measured size in bytes. ``defaults`` gives, per table column, the value
-    for rows that find no entry; without one they get null.
+    ``sizes`` holds each feature's size in bytes, and ``inlined`` the entries of the tiny ones. ``defaults`` gives, per
+    table column, the value for rows that find no entry; without one they get null.
     """
 
     table: DataFrame
     keys: Sequence[str]
     probes: Sequence[Probe]
+    defaults: Entry
     sizes: Mapping[str, int]
-    defaults: Mapping[str, float | None] = field(default_factory=dict)
+    inlined: Mapping[str, Sequence[Entry]]
 
     @classmethod
     def build(
-        cls,
-        table: DataFrame,
-        keys: Sequence[str],
-        probes: Sequence[Probe],
-        defaults: Mapping[str, float | None] | None = None,
+        cls, table: DataFrame, keys: Sequence[str], probes: Sequence[Probe], defaults: Entry | None = None
     ) -> Lookup:
-        """Compute ``table`` once and measure it, so that each later join can choose its strategy.
+        """Compute ``table`` once and measure it.
 
         Its files are sorted by feature, which lets the join of a small feature skip the pages of the large ones.
         """
-        used = dict.fromkeys(source for probe in probes for source in probe.outputs.values())
+        used = dict.fromkeys(entry for probe in probes for entry in probe.outputs.values())
         stored = stage(table.select(FEATURE, *keys, *used).sortWithinPartitions(FEATURE))
-        sizes = stored.groupBy(FEATURE).agg(F.sum(_entry_bytes(stored))).collect()
-        return cls(stored, tuple(keys), tuple(probes), dict(sizes), dict(defaults or {}))
+        measured = stored.groupBy(FEATURE).agg(F.count("*"), F.sum(_entry_bytes(stored))).collect()
+
+        inlined = defaultdict(list)
+        tiny = [feature for feature, entries, _ in measured if entries <= _MAX_INLINED_ENTRIES]
+        if tiny and len(keys) == 1 and all(kind in _LITERAL_SUFFIXES for _, kind in stored.dtypes[1:]):
+            for entry in stored.where(F.col(FEATURE).isin(tiny)).collect():
+                inlined[entry[FEATURE]].append(entry.asDict())
+        sizes = {feature: size for feature, _, size in measured}
+        return cls(stored, list(keys), list(probes), dict(defaults or {}), sizes, dict(inlined))
 
     @classmethod
     def by_columns(cls, table: DataFrame, keys: Sequence[str]) -> Lookup:
@@ -73,38 +90,52 @@ class Lookup:
         entries = table.withColumnsRenamed(places).withColumn(FEATURE, F.lit(probe.feature))
         return cls.build(entries, list(places.values()), [probe])
 
+    def save(self, folder: str) -> None:
+        self.table.write.parquet(f"{folder}/entries")
+        described = vars(self) | {"table": None, "probes": [asdict(probe) for probe in self.probes]}
+        files.create_json(self.table.sparkSession, f"{folder}/lookup.json", described)
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> Lookup:
+        saved = files.read_json(spark, f"{folder}/lookup.json")
+        probes = [Probe(**probe) for probe in saved["probes"]]
+        return cls(**saved | {"table": spark.read.parquet(f"{folder}/entries"), "probes": probes})
+
 
 def attach(rows: DataFrame, lookup: Lookup) -> DataFrame:
     """Add the lookup's outputs to the rows, neither dropping nor repeating any.
 
-    The smallest features are broadcast, as long as their measured sizes together stay within
-    ``spark.daymark.lookup.broadcastBytes``. The others are joined by a shuffle with their hot keys salted; those go
-    first, while the rows are still narrow.
+    The smallest features are sent to every task, as long as their sizes together stay within
+    ``spark.daymark.lookup.broadcastBytes``. The others need a shuffle and go first, while the rows are still narrow.
     """
-    outputs = [(name, lookup.defaults.get(entry)) for probe in lookup.probes for name, entry in probe.outputs.items()]
+    outputs = [pair for probe in lookup.probes for pair in probe.outputs.items()]
     require_new(rows, (name for name, _ in outputs))
 
     def size(probe: Probe) -> int:
         return lookup.sizes.get(probe.feature, 0)
 
     limit, remaining = broadcast_limit(rows.sparkSession), sum(map(size, lookup.probes))
-    joined = rows
+    joined, found = rows, {name: F.col(name) for name, _ in outputs}
     for probe in sorted(lookup.probes, key=size, reverse=True):
-        if remaining <= limit:
-            joined = _broadcast_join(joined, lookup, probe)
-        else:
+        if remaining > limit:
             joined = _shuffle_join(joined, lookup, probe, measured_on=rows)
+        elif probe.feature in lookup.inlined:
+            found |= {name: _map_value(lookup, probe, entry) for name, entry in probe.outputs.items()}
+        else:
+            joined = _broadcast_join(joined, lookup, probe)
         remaining -= size(probe)
 
-    filled = [name if default is None else F.coalesce(name, F.lit(default)).alias(name) for name, default in outputs]
-    return joined.select(*rows.columns, *filled)
+    for name, entry in outputs:
+        if (default := lookup.defaults.get(entry)) is not None:
+            found[name] = F.coalesce(found[name], F.lit(default))
+    return joined.select(*rows.columns, *(value.alias(name) for name, value in found.items()))
 
 
 def attach_features(rows: DataFrame, side_tables: Sequence[DataFrame], key: Sequence[str]) -> DataFrame:
     """Left-join side tables, each holding the rows' unique ``key`` and some feature columns.
 
-    All joins share one partitioning, so the wide rows are shuffled once however many side tables there are,
-    and a unique key cannot skew.
+    A side table grows with the rows, so it is never broadcast. All joins share one partitioning, so the rows are
+    shuffled once however many side tables there are, and a unique key cannot skew.
     """
     require_new(rows, (name for side in side_tables for name in side.columns if name not in key))
     return reduce(lambda joined, side: joined.join(side.hint("merge"), list(key), "left"), side_tables, rows)
@@ -130,13 +161,27 @@ def _entry_bytes(table: DataFrame) -> Column:
 
 
 def _entries(lookup: Lookup, probe: Probe, *keys: str) -> DataFrame:
-    outputs = (f"{quoted(source)} AS {quoted(name)}" for name, source in probe.outputs.items())
+    outputs = (f"{quoted(entry)} AS {quoted(name)}" for name, entry in probe.outputs.items())
     return lookup.table.where(F.col(FEATURE) == probe.feature).selectExpr(*keys, *outputs)
 
 
 def _row_keys(lookup: Lookup, probe: Probe) -> list[str]:
-    types = (lookup.table.schema[key].dataType.simpleString() for key in lookup.keys)
-    return [f"CAST({quoted(name)} AS {kind})" for name, kind in zip(probe.columns, types, strict=True)]
+    types = dict(lookup.table.dtypes)
+    return [f"CAST({quoted(name)} AS {types[key]})" for name, key in zip(probe.columns, lookup.keys, strict=True)]
+
+
+def _map_value(lookup: Lookup, probe: Probe, column: str) -> Column:
+    (key,), (row_key,), types = lookup.keys, _row_keys(lookup, probe), dict(lookup.table.dtypes)
+
+    def literal(value: float | None, of: str) -> str:
+        if value is not None and math.isfinite(value):
+            return f"{value!r}{_LITERAL_SUFFIXES[types[of]]}"
+        return f"CAST({double_sql(value)} AS {types[of]})"
+
+    values = {entry[key]: entry[column] for entry in lookup.inlined[probe.feature]}
+    for_null = literal(values.pop(None, None), column)
+    pairs = ", ".join(f"{literal(code, key)}, {literal(value, column)}" for code, value in values.items())
+    return F.expr(f"IF({row_key} IS NULL, {for_null}, {f'map({pairs})[{row_key}]' if pairs else 'NULL'})")
 
 
 def _broadcast_join(rows: DataFrame, lookup: Lookup, probe: Probe) -> DataFrame:

@@ -81,9 +81,7 @@ def approx_auc(scored: DataFrame, label: str, score: str, by: Sequence[str], tol
     )
     spread = classes.select(*by, label, "n", F.posexplode("quantiles").alias("point", score))
     # Each point weighs as much as its whole class, which keeps the weights whole and does not change the area.
-    weighted = spread.withColumns(
-        {name: F.when(F.col(label) == value, F.col("n")).otherwise(0) for name, value in ((POSITIVES, 1), (NEGATIVES, 0))}
-    )
+    weighted = spread.withColumns({POSITIVES: F.col("n") * F.col(label), NEGATIVES: F.col("n") * (1 - F.col(label))})
     area = binned_auc(weighted, F.col(score), by)
     return area.withColumns({name: F.expr(f"{name} DIV {points}") for name in (POSITIVES, NEGATIVES)})
 

@@ -74,7 +74,9 @@ def tally_groups(rows: DataFrame, group: str, labels: Sequence[str], counted: Co
     return _masked(rows, group, [], labels, counted).groupBy(group).agg(*tally_columns(labels, _COUNTED))
 
 
-def _masked(rows: DataFrame, group: str, keep: Sequence[str], labels: Sequence[str], counted: Column | None) -> DataFrame:
+def _masked(
+    rows: DataFrame, group: str, keep: Sequence[str], labels: Sequence[str], counted: Column | None
+) -> DataFrame:
     """The rows that have a group, with their labels and a marker column null unless they are ``counted``."""
     counted = F.lit(True) if counted is None else counted
     masked = (F.when(counted, F.col(label)).alias(label) for label in labels)

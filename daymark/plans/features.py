@@ -25,8 +25,6 @@ from daymark.layout import (
     LABELS,
     LARGE_CATEGORIES,
     SPLIT,
-    TEST,
-    TRAIN,
     UNLABELLED_SCHEMA,
     WEEKDAY_CODED,
     WEEKDAY_CYCLE,
@@ -35,7 +33,7 @@ from daymark.models.matrix import WEIGHT
 from daymark.operators.columns import add_columns, fill_missing, flag_missing, keep_days, union_all
 from daymark.operators.crosses import decode_crosses, fit_crosses
 from daymark.operators.encoders import encode_out_of_fold, fit_counts
-from daymark.operators.folds import split_by_time, stratified_folds
+from daymark.operators.folds import is_labelled, split_by_time, stratified_folds
 from daymark.operators.history import add_period_means, encode_history, encoded_columns
 from daymark.operators.lookup import Lookup, attach, attach_complete_sides
 from daymark.operators.quantiles import fit_edges
@@ -83,18 +81,18 @@ class FeatureBuilder:
     def build(self) -> DataFrame:
         """Id, day, split and labels of every row, then the recipe's inputs and, if it asks for one, the weight."""
         families = [
-            self._measure_families,
             self._history_families,
             self._frequency_family,
             self._cross_family,
             self._running_count_family,
             *(partial(self._out_of_fold_family, *family) for family in self.recipe.chosen(recipes.OUT_OF_FOLD)),
         ]
-        sides = [side for family in in_parallel(self.spark, families) for side in family]
-        rows = attach_complete_sides(self.measured, sides, self.row_key)
+        rows, *fitted = in_parallel(self.spark, [self._with_daily_means, *families])
+        sides = [side for family in (*fitted, self._running_mean_family()) for side in family]
+        rows = attach_complete_sides(rows, sides, self.row_key)
         table = finish_inputs(rows, self.recipe).select(ID, DAY, SPLIT, *LABELS, *self.recipe.inputs)
         if "recency_weights" in self.recipe:
-            return table.withColumn(WEIGHT, F.when(F.col(SPLIT) == TRAIN, recency_weight(F.col(DAY), FIRST_DAY)))
+            return table.withColumn(WEIGHT, F.when(is_train(), recency_weight(F.col(DAY), FIRST_DAY)))
         return table
 
     @cached_property
@@ -127,16 +125,17 @@ class FeatureBuilder:
     def _side(self, encoded: DataFrame, outputs: Sequence[str]) -> DataFrame:
         return encoded.select(*self.row_key, *outputs)
 
-    def _measure_families(self) -> list[DataFrame]:
-        rows = self._narrow(self.measured, MAIN_COUNT, *recipes.RUNNING_MEAN_KEYS)
-        sides = []
-        if spans := dict(self.recipe.chosen(recipes.DAILY_MEANS)):
-            sides.append(self._side(add_period_means(rows, MAIN_COUNT, spans, DAY, F.col(SPLIT) != TEST), list(spans)))
-        if "running_mean" in self.recipe:
-            keys, output = recipes.RUNNING_MEAN_KEYS, recipes.RUNNING_MEAN
-            running = add_running_mean(rows, keys, MAIN_COUNT, output, DAY, ID, F.col(SPLIT) == TRAIN)
-            sides.append(self._side(running, [output]))
-        return sides
+    def _with_daily_means(self) -> DataFrame:
+        """One value per day is too little to be worth a side table."""
+        spans = dict(self.recipe.chosen(recipes.DAILY_MEANS))
+        return add_period_means(self.measured, MAIN_COUNT, spans, DAY, is_labelled()) if spans else self.measured
+
+    def _running_mean_family(self) -> list[DataFrame]:
+        if "running_mean" not in self.recipe:
+            return []
+        keys, output = recipes.RUNNING_MEAN_KEYS, recipes.RUNNING_MEAN
+        rows = self._narrow(self.measured, MAIN_COUNT, *keys)
+        return [self._side(add_running_mean(rows, keys, MAIN_COUNT, output, DAY, ID, is_train()), [output])]
 
     def _history_families(self) -> list[DataFrame]:
         """All families that no valid side table holds come from one aggregate."""
@@ -147,15 +146,18 @@ class FeatureBuilder:
             for switch, encoding in encodings.items()
             if switch not in stored or not stored[switch][0].holds(stored[switch][1])
         }
+        unstored = [name for switch in needed if switch not in stored for name in needed[switch].outputs]
+        stale = [switch for switch in needed if switch in stored]
         sides = []
         if needed:
             rows = self._narrow(self.rows, *LABELS, *encoded_columns(list(needed.values())))
-            encoded = encode_history(rows, list(needed.values()), DAY, F.col(SPLIT) != TEST)
-            for switch in needed.keys() & stored.keys():
+            encoded = encode_history(rows, list(needed.values()), DAY, is_labelled())
+            if len(stale) + bool(unstored) > 1:
+                encoded = materialize(self._side(encoded, encoded.columns[len(rows.columns) :]))
+            for switch in stale:
                 table, made_from = stored[switch]
                 table.cached(made_from, partial(self._side, encoded, needed[switch].outputs))
-            if unstored := [name for switch in needed if switch not in stored for name in needed[switch].outputs]:
-                sides.append(self._side(encoded, unstored))
+            sides = [self._side(encoded, unstored)] if unstored else []
         return [*sides, *(table.read() for table, _ in stored.values())]
 
     def _stored_families(self) -> dict[str, tuple[Table, str]]:
@@ -181,7 +183,9 @@ class FeatureBuilder:
     def _cross_family(self) -> list[DataFrame]:
         if not (crosses := self.recipe.crosses):
             return []
-        attached = attach(self._narrow(self.rows, *(name for pair in crosses.values() for name in pair)), self.vocabulary)
+        attached = attach(
+            self._narrow(self.rows, *(name for pair in crosses.values() for name in pair)), self.vocabulary
+        )
         encoded = decode_crosses(attached, crosses, DAY, recipes.CROSS_OUTPUTS, self.first_day)
         return [self._side(encoded, [output.format(name) for name in crosses for output in recipes.CROSS_OUTPUTS])]
 
@@ -189,7 +193,7 @@ class FeatureBuilder:
         if "running_counts" not in self.recipe:
             return []
         rows = self._narrow(self.rows, *LARGE_CATEGORIES)
-        counted = add_running_counts(rows, LARGE_CATEGORIES, recipes.RUNNING_COUNT, DAY, ID, F.col(SPLIT) == TRAIN)
+        counted = add_running_counts(rows, LARGE_CATEGORIES, recipes.RUNNING_COUNT, DAY, ID, is_train())
         return [self._side(counted, recipes.SWITCHES["running_counts"])]
 
     def _out_of_fold_family(self, output: str, label: str) -> list[DataFrame]:
@@ -200,7 +204,7 @@ class FeatureBuilder:
 
 def encode_target_out_of_fold(rows: DataFrame, statistic: TargetMean, output: str, fold: str) -> DataFrame:
     """Deal the train rows into folds stratified by the label, and encode the large categories from the other folds."""
-    is_train = F.col(SPLIT) == TRAIN
+    is_train = is_train()
     dealt = stratified_folds(rows.where(is_train), statistic.label, ID, ENCODER_FOLDS, FOLD_SEED, fold)
     folded = union_all([materialize(dealt), rows.where(~is_train)])
     return encode_out_of_fold(folded, LARGE_CATEGORIES, {output: statistic}, fold)

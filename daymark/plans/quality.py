@@ -43,5 +43,9 @@ def store_narrowed(tables: Mapping[str, DataFrame], output: str) -> DataFrame:
     report = materialize(narrowest_types(tables))
     types = dict(report.select("column_name", "shared_type").collect())
     spark = report.sparkSession
-    in_parallel(spark, (partial(Table(spark, f"{output}/{name}").write, cast_columns(rows, types)) for name, rows in tables.items()))
+
+    def store(name: str) -> None:
+        Table(spark, f"{output}/{name}").write(cast_columns(tables[name], types))
+
+    in_parallel(spark, (partial(store, name) for name in tables))
     return report

@@ -28,6 +28,7 @@ from daymark.layout import (
 from daymark.operators import diagnostics, sketches
 from daymark.operators.audits import redundant_columns
 from daymark.operators.drift import adversarial_scores, binned_drift
+from daymark.operators.folds import is_labelled
 from daymark.operators.history import ALL_EARLIER, PREVIOUS_DAY
 from daymark.plans.quality import store_narrowed, validate_tables
 from daymark.queries.inputs import (
@@ -35,7 +36,6 @@ from daymark.queries.inputs import (
     LATE_TABLE,
     TEST_TABLE,
     all_rows,
-    is_labelled,
     labelled_rows,
     table_path,
     unlabelled_rows,
@@ -60,7 +60,9 @@ SMOOTHINGS = (0.1, 1, 10, 100)
 def validate_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per impression table, how many rows break each assumption of the feature code. Fails on a wrong schema."""
     schemas = {LABELLED_TABLE: INGESTED_SCHEMA, TEST_TABLE: UNLABELLED_SCHEMA, LATE_TABLE: INGESTED_SCHEMA}
-    return validate_tables({name: (spark.read.parquet(table_path(data_dir, name)), schema) for name, schema in schemas.items()})
+    return validate_tables(
+        {name: (spark.read.parquet(table_path(data_dir, name)), schema) for name, schema in schemas.items()}
+    )
 
 
 _BROKEN_RULES_SQL = f"""
@@ -91,7 +93,8 @@ def narrow_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _narrowest_sql(rows: str) -> str:
     return f"""CASE
-        WHEN fractional THEN CASE WHEN bool_or({rows} AND abs(value) > 3.4028234663852886e38) THEN 'double' ELSE 'float' END
+        WHEN fractional
+            THEN CASE WHEN bool_or({rows} AND abs(value) > 3.4028234663852886e38) THEN 'double' ELSE 'float' END
         WHEN bool_or({rows} AND value NOT BETWEEN -2147483648 AND 2147483647) THEN 'bigint'
         WHEN bool_or({rows} AND value NOT BETWEEN -32768 AND 32767) THEN 'int'
         WHEN bool_or({rows} AND value NOT BETWEEN -128 AND 127) THEN 'smallint'
@@ -116,7 +119,9 @@ def redundant_column_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 REDUNDANT_COLUMN_AUDIT_SQL = f"""
 WITH {SPLITS_SQL},
-groups AS (SELECT feature, list(f_0 ORDER BY f_0) AS ids FROM {stacked_sql("all_rows", CODES, "f_0")} GROUP BY feature, value),
+groups AS (
+    SELECT feature, list(f_0 ORDER BY f_0) AS ids FROM {stacked_sql("all_rows", CODES, "f_0")} GROUP BY feature, value
+),
 divisions AS (SELECT feature, count(*) AS n_values, list(ids ORDER BY ids) AS division FROM groups GROUP BY feature),
 firsts AS (SELECT *, arg_min(feature, feature[3:]::INT) OVER (PARTITION BY division) AS first_alike FROM divisions)
 SELECT feature, n_values,
@@ -187,9 +192,14 @@ def unseen_category_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return diagnostics.unseen_rates(all_rows(spark, data_dir), _WATCHED, DAY, is_labelled())
 
 
+_WATCHED_CELLS_SQL = " UNION ALL ".join(
+    f"SELECT f_1, split, '{name}' AS feature, [{', '.join(parts)}]::VARCHAR AS value FROM all_rows"
+    for name, parts in _WATCHED.items()
+)
+
 UNSEEN_CATEGORY_RATES_SQL = f"""
 WITH {SPLITS_SQL},
-cells AS ({" UNION ALL ".join(f"SELECT f_1, split, '{name}' AS feature, [{', '.join(parts)}]::VARCHAR AS value FROM all_rows" for name, parts in _WATCHED.items())}),
+cells AS ({_WATCHED_CELLS_SQL}),
 marked AS (
     SELECT *, NOT EXISTS (
         SELECT 1 FROM cells h WHERE h.split <> 'test' AND h.feature = r.feature AND h.value = r.value AND {EARLIER_SQL}
@@ -216,7 +226,8 @@ def encoder_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 def _backtest_sql(encoder: str, formula: str, span: str) -> str:
     encoded = f"(SELECT f_1, is_clicked, {encoded_sql('{0}', formula, span, 'is_clicked')} FROM impressions_train r)"
     return f"""
-        SELECT feature, '{encoder}' AS encoder, f_1, count(*) AS n_rows, avg({loss_sql("is_clicked", "value", "1e-7")}) AS log_loss
+        SELECT feature, '{encoder}' AS encoder, f_1, count(*) AS n_rows,
+               avg({loss_sql("is_clicked", "value", "1e-7")}) AS log_loss
         FROM (UNPIVOT {encoded} ON {", ".join(LARGE_CATEGORIES)} INTO NAME feature VALUE value)
         GROUP BY feature, f_1"""
 

@@ -14,7 +14,12 @@ from daymark.sources.tables import Table
 
 _INTEGER_SQL = "(regexp_full_match(f, '-?[0-9]+') AND try_cast(f AS {0}) IS NOT NULL)"
 _DECIMAL_SQL = (
-    r"(regexp_full_match(f, '[-+]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][-+]?[0-9]+)?') AND isfinite(try_cast(f AS DOUBLE)) IS TRUE)"
+    r"(regexp_full_match(f, '[-+]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][-+]?[0-9]+)?')"
+    " AND isfinite(try_cast(f AS DOUBLE)) IS TRUE)"
+)
+_TYPED_FIELDS_SQL = ", ".join(
+    f"try_cast(fields[{place}] AS {column.dataType.simpleString()}) AS {column.name}"
+    for place, column in enumerate(LABELLED_SCHEMA, 1)
 )
 
 SHARD_LINES_SQL = rf"""
@@ -32,13 +37,14 @@ judged AS (
           OR list_contains([{_INTEGER_SQL.format("INT")} FOR f IN fields[2:2] || fields[81:82] IF f IS NOT NULL], false)
           OR list_contains([{_DECIMAL_SQL} FOR f IN fields[43:80] IF f IS NOT NULL], false) THEN 'bad_number'
         WHEN fields[1] IS NULL OR fields[2] IS NULL THEN 'missing_key'
-        WHEN list_contains([coalesce(try_cast(f AS INT) IN (0, 1), false) FOR f IN fields[81:82]], false) THEN 'bad_label'
+        WHEN list_contains([coalesce(try_cast(f AS INT) IN (0, 1), false) FOR f IN fields[81:82]], false)
+            THEN 'bad_label'
         ELSE 'accepted' END AS verdict
     FROM lines
 ),
 accepted AS (
     SELECT source, shard_path, split_part(split_part(shard_path, '/', 2), '.', 1) AS file_name,
-           {", ".join(f"try_cast(fields[{place}] AS {column.dataType.simpleString()}) AS {column.name}" for place, column in enumerate(LABELLED_SCHEMA, 1))}
+           {_TYPED_FIELDS_SQL}
     FROM judged WHERE verdict = 'accepted'
 )"""
 
@@ -94,7 +100,8 @@ SELECT source, column_name,
        count(*) FILTER ({_INTEGER_SQL.format("BIGINT")}) AS n_integer,
        count(*) FILTER ({_DECIMAL_SQL}) - n_integer AS n_decimal,
        count(*) - n_missing - n_integer - n_decimal AS n_other,
-       CASE WHEN n_other > 0 THEN 'string' WHEN n_decimal > 0 OR n_integer = 0 THEN 'double' ELSE 'bigint' END AS inferred_type
+       CASE WHEN n_other > 0 THEN 'string' WHEN n_decimal > 0 OR n_integer = 0 THEN 'double' ELSE 'bigint'
+       END AS inferred_type
 FROM cells
 GROUP BY source, column_name
 """

@@ -25,13 +25,14 @@ from daymark.layout import (
 from daymark.operators import crosses
 from daymark.operators.columns import FEATURE, PAIR
 from daymark.operators.encoders import fit_counts, fit_statistics
+from daymark.operators.folds import is_labelled, is_train
 from daymark.operators.lookup import attach, attach_features
 from daymark.operators.sketches import CountSketch
 from daymark.operators.tallies import value_counts
 from daymark.plans.features import encode_target_out_of_fold
 from daymark.plans.recipes import FREQUENCY
 from daymark.plans.serving import publish_encoding_tables
-from daymark.queries.inputs import all_rows, is_labelled, is_train, labelled_rows, train_rows
+from daymark.queries.inputs import all_rows, labelled_rows, train_rows
 from daymark.queries.sql_parts import (
     PRIOR_MEAN_SQL,
     SPLITS_SQL,
@@ -84,7 +85,8 @@ def target_encode_static(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _held_out_sql(kind: str, formula: str) -> str:
     rates = (
-        encoded_sql(f"{prefix}_{kind}_{{0}}", formula, "true", label, history="train") for label, prefix in LABEL_PREFIXES.items()
+        encoded_sql(f"{prefix}_{kind}_{{0}}", formula, "true", label, history="train")
+        for label, prefix in LABEL_PREFIXES.items()
     )
     return f"{per_row_sql(*rates)} WHERE split <> 'train'"
 
@@ -154,10 +156,14 @@ CROSS_VOCABULARY_SQL = " UNION ALL ".join(
 def cross_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each row's dense code in nine crosses learned from the train rows; -1 for a pair they do not have."""
     rows = _cross_inputs(spark, data_dir, CROSSES)
-    return crosses.encode_crosses(rows, rows.where(is_train()), CROSSES, DAY, ID, {"{}": "whole"}).select(ID, DAY, *CROSSES)
+    encoded = crosses.encode_crosses(rows, rows.where(is_train()), CROSSES, DAY, ID, {"{}": "whole"})
+    return encoded.select(ID, DAY, *CROSSES)
 
 
-CROSS_CODES_SQL = f"{per_row_sql(each('coalesce(v_{0}.code, -1) AS {0}', CROSSES))} {vocabulary_joins_sql('train', CROSSES)}"
+CROSS_CODES_SQL = f"""
+{per_row_sql(each("coalesce(v_{0}.code, -1) AS {0}", CROSSES))}
+{vocabulary_joins_sql("train", CROSSES)}
+"""
 
 
 def cross_codes_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -186,13 +192,16 @@ def next_day_encoding_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 NEXT_DAY_ENCODING_TABLES_SQL = f"""
+WITH with_priors AS (
+    SELECT *, avg(is_clicked) OVER () AS click_prior, avg(is_installed) OVER () AS install_prior FROM impressions_train
+)
 SELECT feature, value, count(*) AS n,
        nullif(count(*) FILTER (f_1 BETWEEN 60 AND 66), 0)
            / (SELECT count(*) FROM impressions_train WHERE f_1 BETWEEN 60 AND 66) AS share_7days,
        CASE WHEN n > 1 THEN (sum(is_clicked) + click_prior) / (n + 1) ELSE click_prior END AS click_ce,
        CASE WHEN n > 1 THEN (sum(is_installed) + install_prior) / (n + 1) ELSE install_prior END AS install_ce,
        click_prior, install_prior
-FROM {stacked_sql("impressions_train", LARGE_CATEGORIES, "f_1, is_clicked, is_installed, avg(is_clicked) OVER () AS click_prior, avg(is_installed) OVER () AS install_prior")}
+FROM {stacked_sql("with_priors", LARGE_CATEGORIES, "f_1, is_clicked, is_installed, click_prior, install_prior")}
 GROUP BY feature, value, click_prior, install_prior
 """
 
@@ -204,4 +213,6 @@ def _encode_held_out(spark: SparkSession, data_dir: str, statistics: Mapping[str
 
 
 def _cross_inputs(spark: SparkSession, data_dir: str, pairs: Mapping[str, Sequence[str]]) -> DataFrame:
-    return all_rows(spark, data_dir).select(ID, DAY, SPLIT, *dict.fromkeys(name for pair in pairs.values() for name in pair))
+    return all_rows(spark, data_dir).select(
+        ID, DAY, SPLIT, *dict.fromkeys(name for pair in pairs.values() for name in pair)
+    )

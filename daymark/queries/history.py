@@ -8,6 +8,7 @@ from pyspark.sql.types import TimestampType
 
 from daymark.functions.statistics import PriorMean, Share
 from daymark.layout import COUNTED_CATEGORIES, DAY, ID, LABELS, LARGE_CATEGORIES, SPLIT, fields
+from daymark.operators.folds import is_labelled, is_train
 from daymark.operators.history import (
     ALL_EARLIER,
     TRAILING_WEEK,
@@ -26,7 +27,7 @@ from daymark.plans.recipes import (
     RUNNING_MEAN_KEYS,
     SWITCHES,
 )
-from daymark.queries.inputs import all_rows, is_labelled, is_train, table_path
+from daymark.queries.inputs import all_rows, table_path
 from daymark.queries.sql_parts import (
     EARLIER_SQL,
     HYBRID_SQL,
@@ -49,7 +50,9 @@ def share_previous_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return _encode(spark, data_dir, "share_previous_day")
 
 
-SHARE_PREVIOUS_DAY_SQL = per_row_sql(encoded_sql("{0}_count_full", SHARE_SQL, YESTERDAY_SQL, columns=COUNTED_CATEGORIES))
+SHARE_PREVIOUS_DAY_SQL = per_row_sql(
+    encoded_sql("{0}_count_full", SHARE_SQL, YESTERDAY_SQL, columns=COUNTED_CATEGORIES)
+)
 
 
 def share_trailing_week(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -139,12 +142,14 @@ def running_count(spark: SparkSession, data_dir: str) -> DataFrame:
 RUNNING_COUNT_SQL = f"""
 WITH {SPLITS_SQL},
 counted AS (
-    SELECT f_0, f_1, {each("row_number() OVER (PARTITION BY {0} ORDER BY f_1, f_0) - 1 AS cumcount_{0}", LARGE_CATEGORIES)}
+    SELECT f_0, f_1,
+           {each("row_number() OVER (PARTITION BY {0} ORDER BY f_1, f_0) - 1 AS cumcount_{0}", LARGE_CATEGORIES)}
     FROM train
 )
 SELECT * FROM counted
 UNION ALL
-SELECT f_0, f_1, {each("(SELECT max(cumcount_{0}) FROM counted)", LARGE_CATEGORIES)} FROM all_rows WHERE split <> 'train'
+SELECT f_0, f_1, {each("(SELECT max(cumcount_{0}) FROM counted)", LARGE_CATEGORIES)}
+FROM all_rows WHERE split <> 'train'
 """
 
 
@@ -183,8 +188,12 @@ def event_log_history(spark: SparkSession, data_dir: str) -> DataFrame:
         HistoryEncoding("share_7days", ["user_id"], Share(), TRAILING_WEEK),
         HistoryEncoding("purchase_rate", ["user_id"], PriorMean("purchase"), ALL_EARLIER),
     ]
-    encoded = encode_history(events.select("event_id", "user_id", day.alias("day"), purchase.alias("purchase")), encodings, "day")
-    return encoded.select("event_id", "user_id", F.date_from_unix_date("day").alias("event_day"), "share_7days", "purchase_rate")
+    encoded = encode_history(
+        events.select("event_id", "user_id", day.alias("day"), purchase.alias("purchase")), encodings, "day"
+    )
+    return encoded.select(
+        "event_id", "user_id", F.date_from_unix_date("day").alias("event_day"), "share_7days", "purchase_rate"
+    )
 
 
 EVENT_LOG_HISTORY_SQL = f"""

@@ -7,18 +7,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daymark.layout import (
-    CODES,
-    CONTINUOUS,
-    COUNTS,
-    DAY,
-    FOLD_SCORES_SCHEMA,
-    RUN_SCORES_SCHEMA,
-    SPLIT,
-    TEST,
-    TRAIN,
-    VALID_DAY,
-)
+from daymark.layout import CODES, CONTINUOUS, COUNTS, DAY, FOLD_SCORES_SCHEMA, RUN_SCORES_SCHEMA, VALID_DAY
 from daymark.operators.folds import split_by_time
 from daymark.sources.impressions import read_labelled, read_parquet, read_unlabelled
 
@@ -66,14 +55,6 @@ def delivered_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, "shard_lines")).select("shard_path", "line_no", "line_text")
 
 
-def is_train() -> Column:
-    return F.col(SPLIT) == TRAIN
-
-
-def is_labelled() -> Column:
-    return F.col(SPLIT) != TEST
-
-
 def listed(columns: Iterable[str], name: str) -> Column:
     """The columns as one array, nulls kept in place."""
     return F.expr(f"array({', '.join(columns)}) AS {name}")

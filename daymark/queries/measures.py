@@ -9,6 +9,7 @@ from daymark.functions.numeric import bin_bounds, bin_index, log_scale, smoothed
 from daymark.layout import CODES, COUNTS, DAY, ID, MEASURES, SPLIT, WEEKDAY_CYCLE
 from daymark.operators import units
 from daymark.operators.columns import fill_missing, flag_missing
+from daymark.operators.folds import is_train
 from daymark.operators.quantiles import fit_edges, quantile_edges
 from daymark.operators.sketches import approx_quantile_edges
 from daymark.plans.features import DECILES, add_calendar
@@ -22,7 +23,7 @@ from daymark.plans.recipes import (
     RATIOS,
     SWITCHES,
 )
-from daymark.queries.inputs import all_rows, is_train, packed, train_rows
+from daymark.queries.inputs import all_rows, packed, train_rows
 from daymark.queries.sql_parts import SPLITS_SQL, each, packed_sql, per_row_sql
 
 
@@ -49,11 +50,9 @@ def column_units(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 _UNIT_SQL = "(SELECT DISTINCT t.{0} FROM train t WHERE t.{0} IS NOT NULL ORDER BY 1 LIMIT 1 OFFSET 1)"
+_UNIT_LINE_SQL = f"SELECT '{{0}}' AS feature, (SELECT min({{0}}) FROM train) AS lowest, {_UNIT_SQL} AS unit"
 
-COLUMN_UNITS_SQL = f"""
-WITH {SPLITS_SQL}
-{each(f"SELECT '{{0}}' AS feature, (SELECT min({{0}}) FROM train) AS lowest, {_UNIT_SQL} AS unit", COUNTS, " UNION ALL ")}
-"""
+COLUMN_UNITS_SQL = f"WITH {SPLITS_SQL} {each(_UNIT_LINE_SQL, COUNTS, ' UNION ALL ')}"
 
 
 def recover_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -131,7 +130,8 @@ def decile_bins(spark: SparkSession, data_dir: str) -> DataFrame:
 DECILE_BINS_SQL = f"""
 WITH {SPLITS_SQL}
 SELECT f_0, f_1, f_43,
-       CASE WHEN f_43 BETWEEN edges[1] AND edges[11] THEN len([e FOR e IN edges[2:10] IF e < f_43])::INT END AS feat_f_43,
+       CASE WHEN f_43 BETWEEN edges[1] AND edges[11]
+            THEN len([e FOR e IN edges[2:10] IF e < f_43])::INT END AS feat_f_43,
        edges[feat_f_43 + 1] AS bin_low, edges[feat_f_43 + 2] AS bin_high
 FROM (SELECT *, (SELECT list(edge ORDER BY k) FROM ({DECILE_EDGES_SQL})) AS edges FROM all_rows)
 """

@@ -11,7 +11,7 @@ from daymark.layout import CLICK, DAY, ID, INSTALL, LABELS, SPLIT, TEST
 from daymark.models import boosting as trees
 from daymark.models.boosting import QUICK, SCORE, BoostingSettings
 from daymark.models.matrix import WEIGHT
-from daymark.operators.folds import FOLD
+from daymark.operators.folds import FOLD, is_train
 from daymark.plans import selection
 from daymark.plans.features import FeatureBuilder
 from daymark.plans.recipes import RECENT, STANDARD, WEIGHTED
@@ -25,7 +25,7 @@ from daymark.plans.training import (
     store_features,
     train_and_submit,
 )
-from daymark.queries.inputs import is_train, labelled_rows, unlabelled_rows
+from daymark.queries.inputs import labelled_rows, unlabelled_rows
 from daymark.runtime import scratch_folder
 from daymark.sources.predictions import ROW_ID
 
@@ -43,7 +43,9 @@ def train_and_submit_day_folds(spark: SparkSession, data_dir: str, boosting: Boo
     return _cross_validate(spark, data_dir, "day_folds", boosting)
 
 
-def train_and_submit_stratified_folds(spark: SparkSession, data_dir: str, boosting: BoostingSettings = QUICK) -> DataFrame:
+def train_and_submit_stratified_folds(
+    spark: SparkSession, data_dir: str, boosting: BoostingSettings = QUICK
+) -> DataFrame:
     """Cross-validate over 22 shuffled folds with equal install rates; the next day gets the mean of the fold models."""
     return _cross_validate(spark, data_dir, "stratified_folds", boosting)
 
@@ -108,7 +110,7 @@ def drop_drifted_and_retrain(
 
 
 def held_out_predictions(run: Run, click: str = INSTALL) -> DataFrame:
-    """A holdout run's valid and test rows in the columns of the prediction file; ``click`` picks that column's model."""
+    """A holdout run's valid and test rows as predictions. ``click`` names the model that fills that column."""
     scores = (F.col(score_column(model)).alias(label) for label, model in ((CLICK, click), (INSTALL, INSTALL)))
     return run.scores().where(~is_train()).select(F.col(ID).alias(ROW_ID), SPLIT, *scores)
 

@@ -21,7 +21,8 @@ scored AS (
 LOSS_AND_ENTROPY_SQL = f"""
 avg({loss_sql("is_installed", "score", "1e-15")}) AS log_loss,
 CASE WHEN install_rate NOT IN (0, 1)
-     THEN log_loss / -(install_rate * ln(install_rate) + (1 - install_rate) * ln(1 - install_rate)) END AS normalized_entropy"""
+     THEN log_loss / -(install_rate * ln(install_rate) + (1 - install_rate) * ln(1 - install_rate))
+END AS normalized_entropy"""
 
 
 def run_loss_and_entropy(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,7 +61,8 @@ RUN_AUC_SQL = f"""
 WITH {SCORED_ROWS_SQL},
 ranked AS (
     SELECT run_name, is_installed,
-           rank() OVER (PARTITION BY run_name ORDER BY score) + (count(*) OVER (PARTITION BY run_name, score) - 1) / 2 AS mid_rank
+           rank() OVER (PARTITION BY run_name ORDER BY score)
+               + (count(*) OVER (PARTITION BY run_name, score) - 1) / 2 AS mid_rank
     FROM scored
 )
 SELECT run_name, count(*) FILTER (is_installed = 1) AS n_positive, count(*) FILTER (is_installed = 0) AS n_negative,
@@ -101,7 +103,9 @@ GROUP BY run_name, feature, is_seen
 
 def blend_and_write_submission(spark: SparkSession, data_dir: str) -> DataFrame:
     """Average the fold models' scores for each test row, and write the prediction file."""
-    return blend_and_submit(fold_scores(spark, data_dir), unlabelled_rows(spark, data_dir), scratch_folder(spark, "submission"))
+    return blend_and_submit(
+        fold_scores(spark, data_dir), unlabelled_rows(spark, data_dir), scratch_folder(spark, "submission")
+    )
 
 
 BLEND_AND_WRITE_SUBMISSION_SQL = """

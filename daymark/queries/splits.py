@@ -51,7 +51,9 @@ def save_time_splits(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read().select(ID, DAY, SPLIT, *packed(), *LABELS)
 
 
-SAVE_TIME_SPLITS_SQL = f"WITH {SPLITS_SQL} SELECT f_0, f_1, split, {packed_sql()}, is_clicked, is_installed FROM all_rows"
+SAVE_TIME_SPLITS_SQL = f"""
+WITH {SPLITS_SQL} SELECT f_0, f_1, split, {packed_sql()}, is_clicked, is_installed FROM all_rows
+"""
 
 
 def chronological_index(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,7 +61,9 @@ def chronological_index(spark: SparkSession, data_dir: str) -> DataFrame:
     return ordering.chronological_index(labelled_rows(spark, data_dir).select(ID, DAY), DAY, ID)
 
 
-CHRONOLOGICAL_INDEX_SQL = "SELECT f_0, f_1, row_number() OVER (ORDER BY f_1, f_0) - 1 AS row_index FROM impressions_train"
+CHRONOLOGICAL_INDEX_SQL = """
+SELECT f_0, f_1, row_number() OVER (ORDER BY f_1, f_0) - 1 AS row_index FROM impressions_train
+"""
 
 
 def day_folds(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,7 +74,10 @@ def day_folds(spark: SparkSession, data_dir: str) -> DataFrame:
 def _dealt_days_sql(count: int) -> str:
     return f"""(
         WITH RECURSIVE
-        days AS (SELECT f_1, count(*) AS n, row_number() OVER (ORDER BY n DESC, f_1 DESC) AS turn FROM impressions_train GROUP BY f_1),
+        days AS (
+            SELECT f_1, count(*) AS n, row_number() OVER (ORDER BY n DESC, f_1 DESC) AS turn
+            FROM impressions_train GROUP BY f_1
+        ),
         dealt(turn, f_1, fold, loads) AS (
             SELECT 0::BIGINT, NULL::INT, NULL::INT, [0::BIGINT FOR i IN range({count})]
             UNION ALL

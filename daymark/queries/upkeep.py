@@ -34,7 +34,9 @@ merged AS (
 
 def merge_late_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the labelled table, upsert the late rows into it, and return it with what became of each id."""
-    merged = merge_late_rows(labelled_rows(spark, data_dir), late_rows(spark, data_dir), scratch_folder(spark, "labelled"))
+    merged = merge_late_rows(
+        labelled_rows(spark, data_dir), late_rows(spark, data_dir), scratch_folder(spark, "labelled")
+    )
     return merged.select(ID, DAY, *packed(), *LABELS, SHARD, OUTCOME)
 
 

@@ -19,7 +19,9 @@ Result = TypeVar("Result")
 _checkpoint_setup = threading.Lock()
 
 
-def build_session(name: str = "daymark", master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
+def build_session(
+    name: str = "daymark", master: str | None = None, settings: Mapping[str, str] | None = None
+) -> SparkSession:
     """A session with adaptive execution on, UTC dates and no web page. ``settings`` are Spark properties."""
     builder = (
         SparkSession.builder.appName(name)

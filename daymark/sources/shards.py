@@ -88,7 +88,9 @@ def check_lines(lines: DataFrame) -> DataFrame:
     return _check(lines.select(PATH, LINE, shard_source(F.col(PATH)).alias(SOURCE), name.alias(SHARD)))
 
 
-def parse_accepted(checked: DataFrame, keep: Sequence[Column | str] = (), schema: StructType = LABELLED_SCHEMA) -> DataFrame:
+def parse_accepted(
+    checked: DataFrame, keep: Sequence[Column | str] = (), schema: StructType = LABELLED_SCHEMA
+) -> DataFrame:
     """The typed columns of checked lines, followed by ``keep``. They are null unless the line was accepted."""
     padding = F.repeat(F.lit("\t"), len(schema) - F.col("n_fields"))
     text = F.when(F.col(STATUS) == ACCEPTED, F.concat(LINE, padding))

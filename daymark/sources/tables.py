@@ -133,7 +133,12 @@ def is_output(spark: SparkSession, path: str) -> bool:
 
 
 def write_routed(
-    rows: DataFrame, route: str, root: str, columns: Mapping[str, Sequence[str]], note: Note, append_as: str | None = None
+    rows: DataFrame,
+    route: str,
+    root: str,
+    columns: Mapping[str, Sequence[str]],
+    note: Note,
+    append_as: str | None = None,
 ) -> None:
     """Fill several tables under ``root`` in one pass: each row goes to the table that its ``route`` names.
 

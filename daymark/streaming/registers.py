@@ -25,7 +25,9 @@ Step = Callable[[DataFrame], DataFrame]
 
 def start_latest_rows(late: DataFrame, output: str, every: str | None = None) -> StreamingQuery:
     """Keep each id's row from its greatest shard name; an older version that comes later replaces nothing."""
-    return _keep(late, output, lambda rows: _merge_versions(rows.withColumn(_SHARDS, F.array(SHARD))), _merge_versions, every)
+    return _keep(
+        late, output, lambda rows: _merge_versions(rows.withColumn(_SHARDS, F.array(SHARD))), _merge_versions, every
+    )
 
 
 def read_latest_rows(spark: SparkSession, output: str) -> DataFrame:

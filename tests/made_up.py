@@ -154,7 +154,9 @@ def run_scores(labelled: Sequence[dict], seed: int = 4) -> list[dict]:
         scores = {"fine": (draw.random() + row["is_installed"]) / 2 * draw.random(), "empty": None}
         scores |= {"Fine": draw.choice([0.0, 0.5, 1.0, None])} if row["f_1"] < 60 else {}
         scores |= {"one class": 0.25} if row["is_installed"] else {}
-        rows += [{"row_id": row["f_0"], "run_name": run, "fold": row["f_0"] % 3, "score": scores[run]} for run in scores]
+        rows += [
+            {"row_id": row["f_0"], "run_name": run, "fold": row["f_0"] % 3, "score": scores[run]} for run in scores
+        ]
     return rows + rows[::9]
 
 

@@ -25,7 +25,11 @@ SMALL = BoostingSettings(max_leaves=4, min_leaf_rows=20, input_share=1, learning
 def rows(spark):
     """The label follows two scattered codes of ``kind`` and the absence of ``gap``."""
     inputs = spark.range(3000).selectExpr(
-        "id", "int(id % 3) AS fold", "int(rand(1) * 6) * 100 AS kind", "nullif(rand(2) < 0.8, false) AS gap", "rand(3) AS noise"
+        "id",
+        "int(id % 3) AS fold",
+        "int(rand(1) * 6) * 100 AS kind",
+        "IF(rand(2) < 0.8, true, NULL) AS gap",
+        "rand(3) AS noise",
     )
     return inputs.selectExpr("*", "int(rand(4) < 0.05 + IF(kind IN (100, 400), 0.5, 0) + IF(gap, 0, 0.3)) AS y")
 
@@ -101,7 +105,9 @@ def test_a_saved_model_scores_alike_and_counts_its_splits(spark, rows, model, tm
     model.save(spark, str(tmp_path))
     strange = rows.withColumn("kind", F.expr("CASE id % 9 WHEN 0 THEN NULL WHEN 1 THEN -7 ELSE kind END"))
     assert_same_rows(BoostedModel.load(spark, str(tmp_path)).score(strange).collect(), model.score(strange).collect())
-    splits = Counter(model.layout.names[int(place)] for place in re.findall(r"If \(feature (\d+)", model.trees.toDebugString))
+    splits = Counter(
+        model.layout.names[int(place)] for place in re.findall(r"If \(feature (\d+)", model.trees.toDebugString)
+    )
     ranked = sorted(splits.items(), key=lambda item: (-item[1], item[0]))[:2]
     assert split_counts(spark, str(tmp_path), top=2).collect() == [(*item, rank) for rank, item in enumerate(ranked, 1)]
 

@@ -13,11 +13,15 @@ def test_the_jobs_chain_from_shards_to_predictions(spark, tmp_path, capsys):
         main([job, *(text for name, value in options.items() for text in (f"--{name}", str(value)))], spark)
         return capsys.readouterr().out
 
-    delivery = made_up.write_delivery(tmp_path / "in", made_up.delivery(made_up.impressions(200), made_up.unlabelled(9)))
+    delivery = made_up.write_delivery(
+        tmp_path / "in", made_up.delivery(made_up.impressions(200), made_up.unlabelled(9))
+    )
     (tmp_path / "recipe.json").write_text(json.dumps({"name": "calendar", "switches": ["week"]}))
     (tmp_path / "boosting.json").write_text(json.dumps({"max_leaves": 4, "min_leaf_rows": 10, "max_rounds": 2}))
     labelled, test = tmp_path / "tables/train", tmp_path / "tables/test"
-    model = {"labelled": labelled, "recipe": tmp_path / "recipe.json", "boosting": tmp_path / "boosting.json", "seed": 1}
+    model = {
+        "labelled": labelled, "recipe": tmp_path / "recipe.json", "boosting": tmp_path / "boosting.json", "seed": 1
+    }
 
     assert "is_installed" in run("inspect", delivery=delivery, output=tmp_path / "reports")
     assert json.loads(run("ingest", delivery=delivery, output=tmp_path / "tables"))["test"] == 10
@@ -27,7 +31,9 @@ def test_the_jobs_chain_from_shards_to_predictions(spark, tmp_path, capsys):
         trained["metrics"]["is_installed"]["valid_loss"]
     )
     scored = run("score", scorer=tmp_path / "scorer", test=test, output=tmp_path / "scored").strip()
-    assert_same_rows(*(read_predictions(spark, folder).collect() for folder in (scored, f"{trained['folder']}/submission")))
+    assert_same_rows(
+        *(read_predictions(spark, folder).collect() for folder in (scored, f"{trained['folder']}/submission"))
+    )
 
 
 def test_an_unknown_split_mode_is_refused(capsys):

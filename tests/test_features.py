@@ -40,7 +40,9 @@ def test_recipes_list_their_inputs_whatever_the_order_of_switches():
     assert replace(STANDARD, switches=STANDARD.switches[::-1]) == resolve_recipe(asdict(STANDARD)) == STANDARD
 
 
-@pytest.mark.parametrize("recipe", ["absent", {"name": "x", "switches": ["absent"]}, {"name": "x", "excluded": ["f_99"]}])
+@pytest.mark.parametrize(
+    "recipe", ["absent", {"name": "x", "switches": ["absent"]}, {"name": "x", "excluded": ["f_99"]}]
+)
 def test_a_misspelt_recipe_is_refused(recipe):
     with pytest.raises(ValueError, match="Unknown"):
         resolve_recipe(recipe)

@@ -41,11 +41,14 @@ def run_with_stops(start, table="out"):
 
 def test_streamed_shards_equal_the_batch_load(spark, tmp_path):
     contents = made_up.delivery(LABELLED, made_up.unlabelled(10))
-    delivery = made_up.write_delivery(tmp_path / "in", {name: contents[name] for name in contents if "test/" not in name})
+    delivery = made_up.write_delivery(
+        tmp_path / "in", {name: contents[name] for name in contents if "test/" not in name}
+    )
     run_with_stops(lambda: start_ingest(spark, delivery, f"{tmp_path}/out", files_per_batch=2), "out/test")
     made_up.write_delivery(tmp_path / "in", contents)
     start_ingest(spark, delivery, f"{tmp_path}/out").awaitTermination()
-    for streamed, loaded in zip(IngestedTables.at(spark, f"{tmp_path}/out"), ingest_delivery(spark, delivery, f"{tmp_path}/all")):
+    at_once = ingest_delivery(spark, delivery, f"{tmp_path}/all")
+    for streamed, loaded in zip(IngestedTables.at(spark, f"{tmp_path}/out"), at_once):
         assert_same_rows(streamed.read().collect(), loaded.read().collect())
 
 
@@ -92,7 +95,9 @@ def test_streamed_inputs_and_scores_equal_those_of_the_training_job(spark, tmp_p
     assert_same_rows(Table(spark, f"{tmp_path}/out").read().collect(), expected.collect())
 
     scoring.start_encoding(stream, scorer.encoder, f"{tmp_path}/inputs").awaitTermination()
-    assert_same_rows(Table(spark, f"{tmp_path}/inputs").read().collect(), test.select("f_0", "f_1", *recipe.inputs).collect())
+    assert_same_rows(
+        Table(spark, f"{tmp_path}/inputs").read().collect(), test.select("f_0", "f_1", *recipe.inputs).collect()
+    )
 
 
 def test_a_score_repeated_in_a_later_batch_counts_once(spark, tmp_path):

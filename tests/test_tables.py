@@ -69,7 +69,9 @@ def test_predictions_read_back_to_the_last_digit(spark, tmp_path):
         logged = spark.sql(f"VALUES (0L, 0, {score}D), (1L, 0, 4.9e-324D) AS t(row_id, fold, score)")
         blend_and_submit(logged, test, str(tmp_path))
     folder = Output(spark, str(tmp_path)).folder()
-    assert sorted(read_predictions(spark, folder).collect()) == [(0, score, score), (1, 5e-324, 5e-324), (2, None, None)]
+    assert sorted(read_predictions(spark, folder).collect()) == [
+        (0, score, score), (1, 5e-324, 5e-324), (2, None, None)
+    ]
     assert spark.read.text(folder).first()[0] == "row_id\tis_clicked\tis_installed"
 
 

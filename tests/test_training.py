@@ -61,7 +61,8 @@ def test_a_run_writes_its_results_and_a_rerun_reuses_the_shares(spark, tables, t
     assert run.importance().first().feature == "f_5" and run.model().best_round == metrics["best_round"]
     for split in ("train", "valid"):
         loss, constant = valid_losses([(row.is_installed, row.install_score) for row in scores if row.split == split])
-        assert [metrics[f"{split}_loss"], metrics[f"{split}_normalized_entropy"]] == pytest.approx([loss, loss / constant])
+        assert metrics[f"{split}_loss"] == pytest.approx(loss)
+        assert metrics[f"{split}_normalized_entropy"] == pytest.approx(loss / constant)
     expected = [(row.f_0, row.install_score, row.install_score) for row in scores if row.split == "test"]
     assert sorted(run.submission().collect()) == sorted(expected) and len(expected) == tables[1].count()
 
@@ -112,7 +113,9 @@ def test_a_delivery_run_resumes_after_each_stop(spark, tmp_path):
 
     unbroken = run_delivery(spark, delivery, f"{tmp_path}/unbroken", settings)
     with mock.patch.object(training, "train_on_features", side_effect=AssertionError("trained again")):
-        assert_same_rows(run_delivery(spark, delivery, output, settings).scores().collect(), unbroken.scores().collect())
+        assert_same_rows(
+            run_delivery(spark, delivery, output, settings).scores().collect(), unbroken.scores().collect()
+        )
 
 
 def test_both_label_models_beat_the_base_rate_on_the_sample(spark, medium_dir):
