@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from daymark.functions.losses import clip_probability
 from daymark.models.matrix import FEATURES, WEIGHT, InputLayout
-from daymark.operators.columns import FEATURE
+from daymark.operators.columns import FEATURE, small_table
 from daymark.operators.ordering import rank_report
 from daymark.runtime import shared_folder
 from daymark.sources import files
@@ -110,11 +110,10 @@ def fit_boosted(
 def learning_curve(train: DataFrame, valid: DataFrame, label: str, settings: BoostingSettings) -> DataFrame:
     """Per ``round_no`` of the fit: the unweighted ``train_loss`` and ``valid_loss``, and whether it ``is_best``."""
     trees, losses = _boost(train, valid, label, settings)
-    best = losses.index(min(losses))
-    curve = [(place + 1, *pair, place == best) for place, pair in enumerate(zip(losses_by_round(trees, train), losses))]
-    return train.sparkSession.createDataFrame(
-        curve, "round_no int, train_loss double, valid_loss double, is_best boolean"
-    )
+    best = losses.index(min(losses)) + 1
+    pairs = zip(losses_by_round(trees, train), losses)
+    curve = [(number, *pair, number == best) for number, pair in enumerate(pairs, 1)]
+    return small_table(train.sparkSession, curve, "round_no int, train_loss double, valid_loss double, is_best boolean")
 
 
 def losses_by_round(trees: GBTClassificationModel, rows: DataFrame) -> list[float]:

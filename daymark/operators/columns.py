@@ -5,9 +5,10 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, FractionalType, IntegralType
+from pyspark.sql.types import DataType, FractionalType, IntegralType, StructType
 
 from daymark.functions.keys import quoted
 
@@ -62,14 +63,15 @@ def union_tagged(frames: Mapping[str, DataFrame], tag: str) -> DataFrame:
     return union_all(frame.withColumn(tag, F.lit(name)) for name, frame in frames.items())
 
 
-def one_row(spark: SparkSession, *columns: Column) -> DataFrame:
-    """A single row of constant expressions."""
-    return spark.sql("VALUES (0)").select(*columns)
+def small_table(spark: SparkSession, lines: Iterable[Sequence[object]], schema: str) -> DataFrame:
+    """A few lines of results as a DataFrame. Going through Arrow spares it a trip to the Python workers."""
+    declared = StructType.fromDDL(schema)
+    return spark.createDataFrame(pa.Table.from_pylist([dict(zip(declared.names, line)) for line in lines]), declared)
 
 
 def list_features(spark: SparkSession, names: Sequence[str]) -> DataFrame:
     """One row per name, so that a report keeps a line for a feature that has no rows."""
-    return one_row(spark, F.explode(F.lit(list(names))).alias(FEATURE))
+    return small_table(spark, ([name] for name in names), f"{FEATURE} string")
 
 
 def stack_values(rows: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:

@@ -33,7 +33,7 @@ from daymark.models.matrix import WEIGHT
 from daymark.operators.columns import add_columns, fill_missing, flag_missing, keep_days, union_all
 from daymark.operators.crosses import decode_crosses, fit_crosses
 from daymark.operators.encoders import encode_out_of_fold, fit_counts
-from daymark.operators.folds import is_labelled, split_by_time, stratified_folds
+from daymark.operators.folds import is_labelled, is_train, split_by_time, stratified_folds
 from daymark.operators.history import add_period_means, encode_history, encoded_columns
 from daymark.operators.lookup import Lookup, attach, attach_complete_sides
 from daymark.operators.quantiles import fit_edges
@@ -204,9 +204,8 @@ class FeatureBuilder:
 
 def encode_target_out_of_fold(rows: DataFrame, statistic: TargetMean, output: str, fold: str) -> DataFrame:
     """Deal the train rows into folds stratified by the label, and encode the large categories from the other folds."""
-    is_train = is_train()
-    dealt = stratified_folds(rows.where(is_train), statistic.label, ID, ENCODER_FOLDS, FOLD_SEED, fold)
-    folded = union_all([materialize(dealt), rows.where(~is_train)])
+    dealt = stratified_folds(rows.where(is_train()), statistic.label, ID, ENCODER_FOLDS, FOLD_SEED, fold)
+    folded = union_all([materialize(dealt), rows.where(~is_train())])
     return encode_out_of_fold(folded, LARGE_CATEGORIES, {output: statistic}, fold)
 
 

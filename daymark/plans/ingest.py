@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daymark.functions.keys import values_hash
-from daymark.layout import ID, SHARD, TEST, TRAIN
+from daymark.layout import DAY, ID, LABEL_PREFIXES, SHARD, TEST, TRAIN
+from daymark.operators.columns import union_tagged
 from daymark.operators.ordering import last_per_key
 from daymark.runtime import stage
 from daymark.sources import files, shards
@@ -27,6 +28,8 @@ TABLE_COLUMNS = {
 
 
 class IngestedTables(NamedTuple):
+    """What a delivery becomes: its accepted lines as typed rows, and its rejected ones with their reasons."""
+
     train: Table
     test: Table
     quarantine: Table
@@ -35,6 +38,15 @@ class IngestedTables(NamedTuple):
     def at(cls, spark: SparkSession, output: str) -> IngestedTables:
         return cls(*(Table(spark, f"{output}/{name}") for name in cls._fields))
 
+    def rows(self) -> DataFrame:
+        """The train and test rows together, with the folder they came from as ``source``."""
+        return union_tagged({TRAIN: self.train.read(), TEST: self.test.read()}, SOURCE)
+
+    def summary(self) -> DataFrame:
+        """Rows, clicks and installs per folder, shard and day, to reconcile with the sender's own totals."""
+        sums = (F.sum(label).alias(f"n_{prefix}s") for label, prefix in LABEL_PREFIXES.items())
+        return self.rows().groupBy(SOURCE, SHARD, DAY).agg(F.count("*").alias("n_rows"), *sums)
+
 
 def ingest_delivery(spark: SparkSession, delivery: str, output: str) -> IngestedTables:
     """Load ``train/*.csv`` and ``test/*.csv`` under ``delivery`` into three tables under ``output``.

@@ -63,7 +63,8 @@ def read_shard_headers(spark: SparkSession, delivery: str) -> DataFrame:
 def read_unlabelled_text(spark: SparkSession, path: str) -> DataFrame:
     """The loadable rows of an unlabelled text file, a glob, or a folder's shards. Fails if a header lacks a column."""
     text = _read_text(spark, [path], SHARD_PATTERN if files.is_folder(spark, path) else "*")
-    names = split_fields(F.col(LINE))
+    leading = F.slice(split_fields(F.col(LINE)), 1, len(UNLABELLED_SCHEMA))
+    names = F.transform(leading, lambda name: F.lower(F.trim(name)))
     declared = F.lit(UNLABELLED_SCHEMA.names)
     if wrong := _first_lines(text).where(F.arrays_overlap(names, declared) & (names != declared)).head():
         missing = [name for name in UNLABELLED_SCHEMA.names if name not in wrong[LINE].split()]
@@ -74,8 +75,18 @@ def read_unlabelled_text(spark: SparkSession, path: str) -> DataFrame:
 
 def with_shard_path(text: DataFrame) -> DataFrame:
     """Tag the lines of a batch or streaming text source with their folder and file name."""
+    return text.select(source_path().alias(PATH), LINE)
+
+
+def source_path() -> Column:
+    """The folder and name of the file that a row is being read from. Spark reports them URI-encoded."""
     encoded = F.substring_index("_metadata.file_path", "/", -2)
-    return text.select(F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B"))).alias(PATH), LINE)
+    return F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
+
+
+def file_stem(path: Column) -> Column:
+    """A file's name up to its first dot."""
+    return F.substring_index(F.substring_index(path, "/", -1), ".", 1)
 
 
 def check_lines(lines: DataFrame) -> DataFrame:
@@ -84,8 +95,8 @@ def check_lines(lines: DataFrame) -> DataFrame:
     Empty lines, headers and all lines of stray files are skipped. The reasons, of which the first that applies is
     given, are ``field_count``, ``bad_number``, ``missing_key`` and ``bad_label``.
     """
-    name = F.substring_index(F.substring_index(PATH, "/", -1), ".", 1)
-    return _check(lines.select(PATH, LINE, shard_source(F.col(PATH)).alias(SOURCE), name.alias(SHARD)))
+    path = F.col(PATH)
+    return _check(lines.select(PATH, LINE, shard_source(path).alias(SOURCE), file_stem(path).alias(SHARD)))
 
 
 def parse_accepted(

@@ -99,6 +99,11 @@ class Table(Output):
         schema = StructType.fromJson(self._record(version)["schema"])
         return self.spark.read.schema(schema).parquet(*(folders[name] for name in names if name in folders))
 
+    def create(self, schema: StructType) -> None:
+        """Start the table without rows, unless it exists."""
+        if not self.version:
+            self._commit({}, None, schema)
+
     def write(self, rows: DataFrame, part: str | None = None, note: Note | None = None) -> DataFrame:
         """Replace the table by ``rows``, divided by the values of column ``part``, and return it as stored."""
         self._commit(_write_parts(rows, part, self.path), note, rows.schema)

@@ -27,9 +27,13 @@ def start_ingest(
         .options(**ANY_FILE_AGE)
         .text(f"{delivery}/{{{','.join(shards.SCHEMAS)}}}")
     )
+    arriving = shards.with_shard_path(text)
+    routed = route_lines(arriving)
+    for name, table in tables.items():
+        table.create(routed.select(*TABLE_COLUMNS[name]).schema)
 
     def write_batch(lines: DataFrame, batch: int) -> None:
         if behind := {name: columns for name, columns in TABLE_COLUMNS.items() if is_new_batch(tables[name], batch)}:
             write_routed(route_lines(lines), DESTINATION, output, behind, {"batch": batch}, append_as=str(batch))
 
-    return start(shards.with_shard_path(text), output, write_batch, every)
+    return start(arriving, output, write_batch, every)

@@ -3,6 +3,7 @@ import pytest
 from daymark.layout import LABELLED_SCHEMA, UNLABELLED_SCHEMA
 from daymark.plans.ingest import ingest_delivery
 from daymark.queries.delivery import INFER_SHARD_SCHEMA_SQL
+from daymark.sources.delimited import read_tsv
 from daymark.sources.impressions import SchemaError, read_unlabelled
 from daymark.sources.shard_reports import infer_schema
 from daymark.sources.shards import HeaderError, read_shard_headers, read_shard_lines
@@ -87,3 +88,10 @@ def test_types_inferred_from_files_equal_those_from_their_archive(spark, deliver
     made_up.write_parquet(tmp_path / "shard_lines.parquet", archive, None)
     inferred = infer_schema(read_shard_lines(spark, delivery), read_shard_headers(spark, delivery))
     assert_matches_sql(inferred, INFER_SHARD_SCHEMA_SQL, str(tmp_path))
+
+
+def test_files_of_any_layout_load_with_inferred_types(spark, tmp_path):
+    contents = {"a.1.tsv": ["id\tx", "1\t0.5", "2\tNaN"], "b c.tsv": ["id\tx", "3\t"], "notes.txt": ["done"]}
+    rows = read_tsv(spark, made_up.write_delivery(tmp_path, contents), pattern="*.tsv")
+    assert rows.dtypes == [("id", "int"), ("x", "double"), ("file_name", "string")]
+    assert_same_rows(rows.collect(), [(1, 0.5, "a"), (2, None, "a"), (3, None, "b c")])
