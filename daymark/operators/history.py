@@ -172,10 +172,10 @@ def day_lookup(daily: GroupedTallies, encodings: Sequence[HistoryEncoding], for_
     return Lookup.build(values, [VALUE], _probes(encodings), unseen)
 
 
-def add_period_means(
+def fit_period_means(
     rows: DataFrame, measure: str, spans: Mapping[str, Span], day: str, history: Column | None = None
-) -> DataFrame:
-    """Add, per named span, the mean of the measure over all ``history`` rows of that span. Rows weigh the same."""
+) -> Lookup:
+    """By day and named span: the measure's mean over all ``history`` rows of that span. Rows weigh the same."""
     daily = tally_groups(rows, day, [measure], history)
     by_day = Window.orderBy(day)
 
@@ -183,13 +183,13 @@ def add_period_means(
         return label_mean(lambda tally: span.total(tally, day, by_day), measure)
 
     means = daily.select(day, *(mean(span).alias(name) for name, span in spans.items()))
-    return attach(rows, Lookup.by_columns(means, [day]))
+    return Lookup.by_columns(means, [day])
 
 
 def period_means_for_day(
     history: DataFrame, measure: str, spans: Mapping[str, Span], day: str, for_day: int
 ) -> dict[str, float | None]:
-    """The values that ``add_period_means`` gives every row of ``for_day``."""
+    """The values of ``fit_period_means`` for one day, which need not have rows yet."""
     means = (
         F.avg(F.when(span.covers(F.col(day), for_day), F.col(measure))).alias(name) for name, span in spans.items()
     )

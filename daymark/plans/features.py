@@ -34,7 +34,7 @@ from daymark.operators.columns import add_columns, fill_missing, flag_missing, k
 from daymark.operators.crosses import decode_crosses, fit_crosses
 from daymark.operators.encoders import encode_out_of_fold, fit_counts
 from daymark.operators.folds import is_labelled, is_train, split_by_time, stratified_folds
-from daymark.operators.history import add_period_means, encode_history, encoded_columns
+from daymark.operators.history import encode_history, encoded_columns, fit_period_means
 from daymark.operators.lookup import Lookup, attach, attach_complete_sides
 from daymark.operators.quantiles import fit_edges
 from daymark.operators.running import add_running_counts, add_running_mean
@@ -87,9 +87,11 @@ class FeatureBuilder:
             self._running_count_family,
             *(partial(self._out_of_fold_family, *family) for family in self.recipe.chosen(recipes.OUT_OF_FOLD)),
         ]
-        rows, *fitted = in_parallel(self.spark, [self._with_daily_means, *families])
+        daily_means, *fitted = in_parallel(self.spark, [self._daily_means, *families])
         sides = [side for family in (*fitted, self._running_mean_family()) for side in family]
-        rows = attach_complete_sides(rows, sides, self.row_key)
+        rows = attach_complete_sides(self.measured, sides, self.row_key)
+        if daily_means:
+            rows = attach(rows, daily_means)
         table = finish_inputs(rows, self.recipe).select(ID, DAY, SPLIT, *LABELS, *self.recipe.inputs)
         if "recency_weights" in self.recipe:
             return table.withColumn(WEIGHT, F.when(is_train(), recency_weight(F.col(DAY), FIRST_DAY)))
@@ -125,10 +127,10 @@ class FeatureBuilder:
     def _side(self, encoded: DataFrame, outputs: Sequence[str]) -> DataFrame:
         return encoded.select(*self.row_key, *outputs)
 
-    def _with_daily_means(self) -> DataFrame:
+    def _daily_means(self) -> Lookup | None:
         """One value per day is too little to be worth a side table."""
-        spans = dict(self.recipe.chosen(recipes.DAILY_MEANS))
-        return add_period_means(self.measured, MAIN_COUNT, spans, DAY, is_labelled()) if spans else self.measured
+        rows, spans = self.measured, dict(self.recipe.chosen(recipes.DAILY_MEANS))
+        return fit_period_means(rows, MAIN_COUNT, spans, DAY, is_labelled()) if spans else None
 
     def _running_mean_family(self) -> list[DataFrame]:
         if "running_mean" not in self.recipe:

@@ -13,10 +13,11 @@ from daymark.operators.history import (
     ALL_EARLIER,
     TRAILING_WEEK,
     HistoryEncoding,
-    add_period_means,
     encode_history,
     encoded_columns,
+    fit_period_means,
 )
+from daymark.operators.lookup import attach
 from daymark.operators.running import add_running_counts, add_running_mean
 from daymark.plans.recipes import (
     DAILY_MEANS,
@@ -121,7 +122,7 @@ def daily_mean_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table-wide mean of ``f_42`` over four spans of earlier days, which tells a model the level of the time."""
     spans = dict(DAILY_MEANS.values())
     rows = all_rows(spark, data_dir).select(ID, DAY, SPLIT, MAIN_COUNT)
-    return add_period_means(rows, MAIN_COUNT, spans, DAY, is_labelled()).select(ID, DAY, *spans)
+    return attach(rows, fit_period_means(rows, MAIN_COUNT, spans, DAY, is_labelled())).select(ID, DAY, *spans)
 
 
 DAILY_MEAN_HISTORY_SQL = per_row_sql(

@@ -7,29 +7,22 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daymark.layout import CLICK, DAY, ID, INSTALL, LABELS, SPLIT, TEST
+from daymark.layout import CLICK, DAY, ID, INSTALL, LABELS, SPLIT
 from daymark.models import boosting as trees
 from daymark.models.boosting import QUICK, SCORE, BoostingSettings
 from daymark.models.matrix import WEIGHT
-from daymark.operators.folds import FOLD, is_train
+from daymark.operators.folds import FOLD, is_labelled, is_train
 from daymark.plans import selection
 from daymark.plans.features import FeatureBuilder
+from daymark.plans.matrices import TrainingRows, holdout_rows
 from daymark.plans.recipes import RECENT, STANDARD, WEIGHTED
 from daymark.plans.serving import Scorer, train_scorer
-from daymark.plans.training import (
-    Run,
-    RunSettings,
-    holdout_matrix,
-    holdout_rows,
-    score_column,
-    store_features,
-    train_and_submit,
-)
+from daymark.plans.training import Run, RunSettings, score_column, train_and_submit
 from daymark.queries.inputs import labelled_rows, unlabelled_rows
 from daymark.runtime import scratch_folder
 from daymark.sources.predictions import ROW_ID
 
-# Enough rounds for the curve to pass its lowest point and use up its patience.
+# Enough rounds for the curve to show its lowest point and the rise after it.
 _LONG_CURVE = replace(QUICK, max_rounds=120)
 
 
@@ -74,8 +67,8 @@ def click_and_install_models(spark: SparkSession, data_dir: str, boosting: Boost
 
 def learning_curve(spark: SparkSession, data_dir: str, boosting: BoostingSettings = _LONG_CURVE) -> DataFrame:
     """The install model's train and valid loss after every round, and the round to stop at."""
-    features = store_features(FeatureBuilder(labelled_rows(spark, data_dir), None, STANDARD))
-    return trees.learning_curve(*holdout_rows(holdout_matrix(features, STANDARD, boosting)), INSTALL, boosting)
+    rows = TrainingRows.built_by(FeatureBuilder(labelled_rows(spark, data_dir), None, STANDARD))
+    return trees.learning_curve(*holdout_rows(rows.holdout_matrix(boosting.max_bins)), INSTALL, boosting)
 
 
 def split_importance(spark: SparkSession, data_dir: str, boosting: BoostingSettings = QUICK) -> DataFrame:
@@ -87,9 +80,9 @@ def split_importance(spark: SparkSession, data_dir: str, boosting: BoostingSetti
 def score_with_saved_model(spark: SparkSession, data_dir: str, boosting: BoostingSettings = QUICK) -> DataFrame:
     """Save a model with its encodings and score the next day from the files alone, beside the training job's scores."""
     test, path = unlabelled_rows(spark, data_dir), scratch_folder(spark, "scorer")
-    scorer, features = train_scorer(FeatureBuilder(labelled_rows(spark, data_dir), test, STANDARD), boosting)
+    scorer, matrix = train_scorer(FeatureBuilder(labelled_rows(spark, data_dir), test, STANDARD), boosting)
     scorer.save(spark, path)
-    direct = scorer.model.score(features.where(F.col(SPLIT) == TEST), "score_direct")
+    direct = scorer.model.score(matrix.rows.where(~is_labelled()), "score_direct")
     return direct.select(F.col(ID).alias(ROW_ID), "score_direct").join(Scorer.load(spark, path).score(test), ROW_ID)
 
 

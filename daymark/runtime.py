@@ -30,6 +30,8 @@ def build_session(
         .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         # A recipe generates several hundred classes, and Spark would otherwise keep compiling them anew.
         .config("spark.sql.codegen.cache.maxEntries", "2000")
+        # The JVM leaves longer methods uncompiled, which makes a stage over wide rows several times slower.
+        .config("spark.sql.codegen.hugeMethodLimit", "8000")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config(map=dict(settings or {}))

@@ -12,9 +12,9 @@ from daymark.operators.history import (
     TRAILING_WEEK,
     HistoryEncoding,
     Span,
-    add_period_means,
     day_lookup,
     encode_history,
+    fit_period_means,
     tally_history,
 )
 from daymark.operators.lookup import attach
@@ -68,7 +68,7 @@ def test_keyed_encodings(rows):
 
 
 def test_period_means_weigh_rows_and_follow_the_calendar(rows):
-    found = by_column(add_period_means(rows, "x", {"all": ALL_EARLIER, "week_ago": Span(7, 7)}, "day"))
+    found = by_column(attach(rows, fit_period_means(rows, "x", {"all": ALL_EARLIER, "week_ago": Span(7, 7)}, "day")))
     earlier = [3.5 / 4] * 3 + [6.5 / 6] * 2 + [10 / 8, 11.5 / 9] + [14 / 10] * 2 + [18.5 / 12] * 2
     assert found["all"] == pytest.approx(NO_PAST + earlier)
     assert found["week_ago"] == [None] * 9 + [1.5, 1.75] + [None] * 4

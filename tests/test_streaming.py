@@ -87,8 +87,8 @@ def test_streamed_inputs_and_scores_equal_those_of_the_training_job(spark, tmp_p
     stream = land(spark, tmp_path, made_up.unlabelled(30), UNLABELLED_SCHEMA)
     recipe = Recipe("small", ("recover_counts", "cross_f_2_4", "install_prior_mean"))
     builder = FeatureBuilder(made_up.frame(spark, LABELLED), spark.read.parquet(f"{tmp_path}/landing"), recipe)
-    scorer, features = train_scorer(builder, BoostingSettings(max_leaves=8, min_leaf_rows=5, max_rounds=2))
-    test = features.where("split = 'test'")
+    scorer, _ = train_scorer(builder, BoostingSettings(max_leaves=8, min_leaf_rows=5, max_rounds=2))
+    test = builder.build().where("split = 'test'")
 
     run_with_stops(lambda: scoring.start_scoring(stream, scorer, f"{tmp_path}/out"))
     expected = scorer.model.score(test).select("f_0", "score", "score")

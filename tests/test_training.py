@@ -6,9 +6,10 @@ import pytest
 
 from daymark.models.boosting import BoostingSettings
 from daymark.plans import training
+from daymark.plans.matrices import FOLD_MODES
 from daymark.plans.recipes import RAW, STANDARD, Recipe, resolve_recipe
 from daymark.plans.selection import drop_drifted, save_recipe
-from daymark.plans.training import FOLD_MODES, Run, RunSettings, run_delivery, train_and_submit
+from daymark.plans.training import Run, RunSettings, run_delivery, train_and_submit
 from daymark.queries import models
 from daymark.queries.inputs import labelled_rows, unlabelled_rows
 from daymark.sources import files
