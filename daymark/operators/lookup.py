@@ -6,30 +6,29 @@ plan, a small one is broadcast, and any other is joined by a shuffle with its ho
 
 from __future__ import annotations
 
-import math
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
-from functools import reduce
+from functools import partial, reduce
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StringType
 
 from daymark.functions.keys import quoted
-from daymark.functions.numeric import double_sql
 from daymark.operators.columns import FEATURE, require_new
-from daymark.operators.skew import hot_keys, salted_left_join
-from daymark.runtime import stage
+from daymark.operators.skew import hot_keys, salted_left_join, same_key
+from daymark.runtime import in_parallel, shuffle_partitions, stage
 from daymark.sources import files
 
 BROADCAST_BYTES = "spark.daymark.lookup.broadcastBytes"
 
-_DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
+# How many bytes of entries one task may hold in a hash table, and the default broadcast limit.
+_TASK_BYTES = 64 * 1024 * 1024
 # Spark searches a map entry by entry, which beats a join only while it is this short.
 _MAX_INLINED_ENTRIES = 100
-_LITERAL_SUFFIXES = {"int": "", "bigint": "L", "double": "D"}
-_ENTRY_KEY = "_entry_key"
+_INLINED_TYPES = {"int", "bigint", "double"}
 
 Entry = Mapping[str, float | None]
 
@@ -76,7 +75,7 @@ class Lookup:
 
         inlined = defaultdict(list)
         tiny = [feature for feature, entries, _ in measured if entries <= _MAX_INLINED_ENTRIES]
-        if tiny and len(keys) == 1 and all(kind in _LITERAL_SUFFIXES for _, kind in stored.dtypes[1:]):
+        if tiny and len(keys) == 1 and all(kind in _INLINED_TYPES for _, kind in stored.dtypes[1:]):
             for entry in stored.where(F.col(FEATURE).isin(tiny)).collect():
                 inlined[entry[FEATURE]].append(entry.asDict())
         sizes = {feature: size for feature, _, size in measured}
@@ -90,6 +89,9 @@ class Lookup:
         entries = table.withColumnsRenamed(places).withColumn(FEATURE, F.lit(probe.feature))
         return cls.build(entries, list(places.values()), [probe])
 
+    def size(self, probe: Probe) -> int:
+        return self.sizes.get(probe.feature, 0)
+
     def save(self, folder: str) -> None:
         self.table.write.parquet(f"{folder}/entries")
         described = vars(self) | {"table": None, "probes": [asdict(probe) for probe in self.probes]}
@@ -111,19 +113,20 @@ def attach(rows: DataFrame, lookup: Lookup) -> DataFrame:
     outputs = [pair for probe in lookup.probes for pair in probe.outputs.items()]
     require_new(rows, (name for name, _ in outputs))
 
-    def size(probe: Probe) -> int:
-        return lookup.sizes.get(probe.feature, 0)
+    spark, limit = rows.sparkSession, broadcast_limit(rows.sparkSession)
+    rising = sorted(lookup.probes, key=lookup.size)
+    fitting = sum(total <= limit for total in accumulate(map(lookup.size, rising)))
+    small, large = rising[:fitting], rising[fitting:]
 
-    limit, remaining = broadcast_limit(rows.sparkSession), sum(map(size, lookup.probes))
     joined, found = rows, {name: F.col(name) for name, _ in outputs}
-    for probe in sorted(lookup.probes, key=size, reverse=True):
-        if remaining > limit:
-            joined = _shuffle_join(joined, lookup, probe, measured_on=rows)
-        elif probe.feature in lookup.inlined:
+    searches = (partial(hot_keys, rows, _row_key(lookup, probe)) for probe in large)
+    for probe, hot in zip(large, in_parallel(spark, searches)):
+        joined = _shuffle_join(joined, lookup, probe, hot)
+    for probe in small:
+        if probe.feature in lookup.inlined:
             found |= {name: _map_value(lookup, probe, entry) for name, entry in probe.outputs.items()}
         else:
             joined = _broadcast_join(joined, lookup, probe)
-        remaining -= size(probe)
 
     for name, entry in outputs:
         if (default := lookup.defaults.get(entry)) is not None:
@@ -148,10 +151,17 @@ def attach_complete_sides(rows: DataFrame, side_tables: Sequence[DataFrame], key
     return attach_features(rows, [attach_features(side_tables[0], side_tables[1:], key)], key)
 
 
+def broadcast_if_small(rows: DataFrame, measured_on: DataFrame | None = None) -> DataFrame:
+    """Mark ``rows`` for broadcast if they, or a table known to be no smaller, measure within the limit."""
+    measured = rows if measured_on is None else measured_on
+    size = measured.agg(F.sum(_entry_bytes(measured))).first()[0] or 0
+    return F.broadcast(rows) if size <= broadcast_limit(rows.sparkSession) else rows
+
+
 def broadcast_limit(spark: SparkSession) -> int:
     """How many bytes of one lookup may be broadcast; negative in a session that forbids broadcasts."""
     forbidden = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
-    return int(spark.conf.get(BROADCAST_BYTES, "-1" if forbidden else str(_DEFAULT_BROADCAST_BYTES)))
+    return int(spark.conf.get(BROADCAST_BYTES, "-1" if forbidden else str(_TASK_BYTES)))
 
 
 def _entry_bytes(table: DataFrame) -> Column:
@@ -160,39 +170,39 @@ def _entry_bytes(table: DataFrame) -> Column:
     return sum(lengths, F.lit(8 * len(table.columns)))
 
 
-def _entries(lookup: Lookup, probe: Probe, *keys: str) -> DataFrame:
-    outputs = (f"{quoted(entry)} AS {quoted(name)}" for name, entry in probe.outputs.items())
-    return lookup.table.where(F.col(FEATURE) == probe.feature).selectExpr(*keys, *outputs)
+def _entries(lookup: Lookup, probe: Probe) -> tuple[DataFrame, list[str]]:
+    """The feature's entries under the probe's output names, and the names of their key columns."""
+    key = {f"_entry_key_{place}": name for place, name in enumerate(lookup.keys)}
+    columns = (f"{quoted(column)} AS {quoted(name)}" for name, column in {**key, **probe.outputs}.items())
+    return lookup.table.where(F.col(FEATURE) == probe.feature).selectExpr(*columns), list(key)
 
 
-def _row_keys(lookup: Lookup, probe: Probe) -> list[str]:
+def _row_key(lookup: Lookup, probe: Probe) -> list[Column]:
     types = dict(lookup.table.dtypes)
-    return [f"CAST({quoted(name)} AS {types[key]})" for name, key in zip(probe.columns, lookup.keys, strict=True)]
+    pairs = zip(probe.columns, lookup.keys, strict=True)
+    return [F.expr(f"CAST({quoted(name)} AS {types[key]})") for name, key in pairs]
 
 
 def _map_value(lookup: Lookup, probe: Probe, column: str) -> Column:
-    (key,), (row_key,), types = lookup.keys, _row_keys(lookup, probe), dict(lookup.table.dtypes)
+    (key,), (row_key,), types = lookup.keys, _row_key(lookup, probe), dict(lookup.table.dtypes)
 
     def literal(value: float | None, of: str) -> str:
-        if value is not None and math.isfinite(value):
-            return f"{value!r}{_LITERAL_SUFFIXES[types[of]]}"
-        return f"CAST({double_sql(value)} AS {types[of]})"
+        return f"CAST({'NULL' if value is None else repr(str(value))} AS {types[of]})"
 
     values = {entry[key]: entry[column] for entry in lookup.inlined[probe.feature]}
-    for_null = literal(values.pop(None, None), column)
+    for_null = F.when(row_key.isNull(), F.expr(literal(values.pop(None, None), column)))
     pairs = ", ".join(f"{literal(code, key)}, {literal(value, column)}" for code, value in values.items())
-    return F.expr(f"IF({row_key} IS NULL, {for_null}, {f'map({pairs})[{row_key}]' if pairs else 'NULL'})")
+    return for_null.otherwise(F.expr(f"map({pairs})")[row_key]) if pairs else for_null
 
 
 def _broadcast_join(rows: DataFrame, lookup: Lookup, probe: Probe) -> DataFrame:
-    names = [f"{_ENTRY_KEY}_{place}" for place in range(len(lookup.keys))]
-    entries = _entries(lookup, probe, *(f"{quoted(key)} AS {name}" for key, name in zip(lookup.keys, names)))
-    matches = " AND ".join(f"{key} <=> {name}" for key, name in zip(_row_keys(lookup, probe), names))
-    return rows.join(F.broadcast(entries), F.expr(matches), "left").drop(*names)
+    entries, key = _entries(lookup, probe)
+    return rows.join(F.broadcast(entries), same_key(_row_key(lookup, probe), key), "left").drop(*key)
 
 
-def _shuffle_join(rows: DataFrame, lookup: Lookup, probe: Probe, measured_on: DataFrame) -> DataFrame:
-    keys = [quoted(key) for key in lookup.keys]
-    entries = _entries(lookup, probe, f"struct({', '.join(keys)}) AS {_ENTRY_KEY}")
-    row_key = F.struct(*(F.expr(f"{part} AS {key}") for part, key in zip(_row_keys(lookup, probe), keys)))
-    return salted_left_join(rows, row_key, entries, _ENTRY_KEY, hot_keys(measured_on, row_key))
+def _shuffle_join(rows: DataFrame, lookup: Lookup, probe: Probe, hot: DataFrame) -> DataFrame:
+    """A task's share of the entries is hashed if it fits in memory, which spares sorting the rows."""
+    spark = rows.sparkSession
+    hint = "shuffle_hash" if lookup.size(probe) / shuffle_partitions(spark) <= _TASK_BYTES else "merge"
+    entries, key = _entries(lookup, probe)
+    return salted_left_join(rows, _row_key(lookup, probe), entries, key, hot, hint).drop(*key)

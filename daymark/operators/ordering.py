@@ -14,12 +14,13 @@ from pyspark.sql import functions as F
 
 from daymark.operators.lookup import Lookup, attach
 from daymark.operators.sketches import approx_quantile_edges
-from daymark.operators.skew import HOT_KEY, WAYS, hot_keys
+from daymark.operators.skew import WAYS, hot_keys, with_ways
 from daymark.runtime import materialize, shuffle_partitions
 
 SLICE = "_slice"
 
 _PLACE = "_place"
+_TASK_SIZED = "task_sized"
 
 
 def slice_by_range(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -27,7 +28,8 @@ def slice_by_range(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
     The cuts are drawn anew each time the plan runs, so the result is stored. This suits aggregates.
     """
-    return materialize(rows.repartitionByRange(*keys).withColumn(SLICE, F.spark_partition_id()))
+    sliced = rows.repartitionByRange(*keys).withColumn(SLICE, F.spark_partition_id())
+    return materialize(sliced).withMetadata(SLICE, {_TASK_SIZED: True})
 
 
 def slice_by_time(rows: DataFrame, day: str, row_id: str) -> DataFrame:
@@ -45,9 +47,9 @@ def slice_by_time(rows: DataFrame, day: str, row_id: str) -> DataFrame:
 
 def slice_hot_groups_only(rows: DataFrame, by: Sequence[str]) -> DataFrame:
     """Put each group that fits in a task back into one slice, so that few slice totals need carrying."""
-    key = F.struct(*by)
-    marked = rows.join(hot_keys(rows, key), key == F.col(HOT_KEY), "left")
-    return marked.withColumn(SLICE, F.when(F.isnull(WAYS), 0).otherwise(F.col(SLICE))).drop(HOT_KEY, WAYS)
+    key = [F.col(name) for name in by]
+    marked = with_ways(rows, key, hot_keys(rows, key))
+    return marked.withColumn(SLICE, F.when(F.col(WAYS) > 1, F.col(SLICE)).otherwise(0)).drop(WAYS)
 
 
 def totals_before(rows: DataFrame, by: Sequence[str], order: Sequence[str], amounts: Mapping[str, Column]) -> DataFrame:
@@ -61,6 +63,9 @@ def totals_before(rows: DataFrame, by: Sequence[str], order: Sequence[str], amou
     earlier_slices = _before(Window.partitionBy(*by).orderBy(SLICE))
     carried = slice_totals.withColumns({name: F.sum(name).over(earlier_slices) for name in amounts})
     with_carry = attach(rows, Lookup.by_columns(carried.dropna(how="all", subset=list(amounts)), place))
+    if rows.schema[SLICE].metadata.get(_TASK_SIZED):
+        # Hashing so few slices would put several in one task and leave other tasks idle.
+        with_carry = with_carry.repartitionById(shuffle_partitions(rows.sparkSession), SLICE)
 
     earlier_rows = _before(Window.partitionBy(*place).orderBy(*order))
     return with_carry.withColumns(

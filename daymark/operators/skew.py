@@ -2,47 +2,55 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from daymark.runtime import materialize, shuffle_partitions
 
-HOT_KEY = "_hot_key"
 WAYS = "_ways"
 
 # A key is hot once it would fill this fraction of an average shuffle partition.
 _HOT_FRACTION = 0.25
 
 
-def hot_keys(rows: DataFrame, key: Column) -> DataFrame:
-    """The frequent keys of ``rows``, each with the number of ways to split it, ready to broadcast.
+def hot_keys(rows: DataFrame, key: Sequence[Column]) -> DataFrame:
+    """The frequent keys of ``rows``, each with the number of ways to split it.
 
     Each holds more than a fixed fraction of a partition's share of the rows, so there are at most four per
     shuffle partition however large the table is.
     """
     pieces = shuffle_partitions(rows.sparkSession) / _HOT_FRACTION
     piece_rows = rows.agg(F.greatest(F.count("*") / pieces, F.lit(1.0))).scalar()
-    counts = rows.groupBy(key.alias(HOT_KEY)).count()
+    counts = rows.groupBy(*(part.alias(f"_hot_{place}") for place, part in enumerate(key))).count()
     ways = F.ceil(F.col("count") / piece_rows).cast("int")
-    return F.broadcast(materialize(counts.select(HOT_KEY, ways.alias(WAYS)).where(F.col(WAYS) > 1)))
+    return materialize(counts.withColumn(WAYS, ways).where(F.col(WAYS) > 1).drop("count"))
+
+
+def with_ways(rows: DataFrame, key: Sequence[Column], hot: DataFrame) -> DataFrame:
+    """Add ``WAYS`` from the bounded table of ``hot_keys``; it is 1 for every other key."""
+    names = [name for name in hot.columns if name != WAYS]
+    marked = rows.join(F.broadcast(hot), same_key(key, names), "left")
+    return marked.withColumn(WAYS, F.coalesce(WAYS, F.lit(1))).drop(*names)
 
 
-def salted_left_join(rows: DataFrame, row_key: Column, entries: DataFrame, entry_key: str, hot: DataFrame) -> DataFrame:
+def salted_left_join(
+    rows: DataFrame, row_key: Sequence[Column], entries: DataFrame, entry_key: Sequence[str], hot: DataFrame, hint: str
+) -> DataFrame:
     """Left-join ``rows`` to at most one of ``entries`` each, by a shuffle in which no ``hot`` key meets in one task.
 
     The rows of a hot key are dealt out by the partition they come from, and its entry is repeated for each
-    share. Other keys are neither salted nor repeated.
+    share. Other keys are neither salted nor repeated. ``hint`` is Spark's name for the kind of shuffle join.
     """
-    ways = F.coalesce(WAYS, F.lit(1))
-    dealt = (
-        rows.join(hot, row_key == F.col(HOT_KEY), "left")
-        .withColumn("_row_salt", F.pmod(F.spark_partition_id(), ways))
-        .drop(HOT_KEY, WAYS)
-    )
-    repeated = (
-        entries.join(hot, F.col(entry_key) == F.col(HOT_KEY), "left")
-        .withColumn("_entry_salt", F.explode(F.sequence(F.lit(0), ways - 1)))
-        .drop(HOT_KEY, WAYS)
-    )
-    matches = (row_key == F.col(entry_key)) & (F.col("_row_salt") == F.col("_entry_salt"))
-    return dealt.join(repeated, matches, "left").drop("_row_salt", "_entry_salt", entry_key)
+    dealt = with_ways(rows, row_key, hot).withColumn("_row_salt", F.spark_partition_id() % F.col(WAYS)).drop(WAYS)
+    salts = F.explode(F.sequence(F.lit(0), F.col(WAYS) - 1))
+    marked = with_ways(entries, [F.col(name) for name in entry_key], hot)
+    repeated = marked.withColumn("_entry_salt", salts).drop(WAYS)
+    matches = [*same_key(row_key, entry_key), F.col("_row_salt") == F.col("_entry_salt")]
+    return dealt.join(repeated.hint(hint), matches, "left").drop("_row_salt", "_entry_salt")
+
+
+def same_key(key: Sequence[Column], names: Sequence[str]) -> list[Column]:
+    """Join conditions under which null matches null."""
+    return [part.eqNullSafe(F.col(name)) for part, name in zip(key, names, strict=True)]

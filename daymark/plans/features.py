@@ -85,9 +85,10 @@ class FeatureBuilder:
             self._frequency_family,
             self._cross_family,
             self._running_count_family,
-            *(partial(self._out_of_fold_family, *family) for family in self.recipe.chosen(recipes.OUT_OF_FOLD)),
+            *(partial(self._out_of_fold_family, switch) for switch in recipes.OUT_OF_FOLD),
         ]
         daily_means, *fitted = in_parallel(self.spark, [self._daily_means, *families])
+        # The running mean reads the measures, whose units are only known now.
         sides = [side for family in (*fitted, self._running_mean_family()) for side in family]
         rows = attach_complete_sides(self.measured, sides, self.row_key)
         if daily_means:
@@ -124,7 +125,9 @@ class FeatureBuilder:
     def _narrow(self, rows: DataFrame, *columns: str) -> DataFrame:
         return rows.select(*dict.fromkeys([*self.row_key, DAY, SPLIT, *columns]))
 
-    def _side(self, encoded: DataFrame, outputs: Sequence[str]) -> DataFrame:
+    def _side(self, encoded: DataFrame, *switches: str) -> DataFrame:
+        """The key and those columns of the switches that have been computed."""
+        outputs = (name for switch in switches for name in recipes.SWITCHES[switch] if name in encoded.columns)
         return encoded.select(*self.row_key, *outputs)
 
     def _daily_means(self) -> Lookup | None:
@@ -137,71 +140,63 @@ class FeatureBuilder:
             return []
         keys, output = recipes.RUNNING_MEAN_KEYS, recipes.RUNNING_MEAN
         rows = self._narrow(self.measured, MAIN_COUNT, *keys)
-        return [self._side(add_running_mean(rows, keys, MAIN_COUNT, output, DAY, ID, is_train()), [output])]
+        return [self._side(add_running_mean(rows, keys, MAIN_COUNT, output, DAY, ID, is_train()), "running_mean")]
 
     def _history_families(self) -> list[DataFrame]:
-        """All families that no valid side table holds come from one aggregate."""
-        encodings = self.recipe.history
-        stored = self._stored_families()
-        needed = {
-            switch: encoding
-            for switch, encoding in encodings.items()
-            if switch not in stored or not stored[switch][0].holds(stored[switch][1])
-        }
-        unstored = [name for switch in needed if switch not in stored for name in needed[switch].outputs]
-        stale = [switch for switch in needed if switch in stored]
+        """Read the families whose side tables are current, and compute all others from one aggregate."""
+        encodings, made_from = self.recipe.history, self._side_table_fingerprints()
+        tables = {switch: Table(self.spark, f"{self.side_tables}/{switch}") for switch in made_from}
+        stale = [switch for switch, table in tables.items() if not table.holds(made_from[switch])]
+        unstored = [switch for switch in encodings if switch not in tables]
+
         sides = []
-        if needed:
-            rows = self._narrow(self.rows, *LABELS, *encoded_columns(list(needed.values())))
-            encoded = encode_history(rows, list(needed.values()), DAY, is_labelled())
-            if len(stale) + bool(unstored) > 1:
-                encoded = materialize(self._side(encoded, encoded.columns[len(rows.columns) :]))
+        if stale or unstored:
+            needed = [encodings[switch] for switch in (*stale, *unstored)]
+            rows = self._narrow(self.rows, *LABELS, *encoded_columns(needed))
+            encoded = self._side(encode_history(rows, needed, DAY, is_labelled()), *stale, *unstored)
+            readers = len(stale) + bool(unstored)
+            if readers > 1:
+                encoded = materialize(encoded)
             for switch in stale:
-                table, made_from = stored[switch]
-                table.cached(made_from, partial(self._side, encoded, needed[switch].outputs))
-            sides = [self._side(encoded, unstored)] if unstored else []
-        return [*sides, *(table.read() for table, _ in stored.values())]
+                tables[switch].cached(made_from[switch], partial(self._side, encoded, switch))
+            sides = [self._side(encoded, *unstored)] if unstored else []
+        return [*sides, *(table.read() for table in tables.values())]
 
-    def _stored_families(self) -> dict[str, tuple[Table, str]]:
-        """Each stored family's table and the fingerprint that it must have been made from."""
+    def _side_table_fingerprints(self) -> dict[str, str]:
+        """For each family that is kept between runs, what its side table must have been made from."""
         switches = [switch for switch in recipes.STORED_FAMILIES if switch in self.recipe]
         if not (self.side_tables and switches):
             return {}
         inputs = content_fingerprint(self._narrow(self.rows, *LARGE_CATEGORIES))
-        return {
-            switch: (
-                Table(self.spark, f"{self.side_tables}/{switch}"),
-                fingerprint(inputs, self.row_key, self.recipe.history[switch]),
-            )
-            for switch in switches
-        }
+        return {switch: fingerprint(inputs, self.row_key, self.recipe.history[switch]) for switch in switches}
 
     def _frequency_family(self) -> list[DataFrame]:
         if not (counted := self.recipe.counted):
             return []
         encoded = attach(self._narrow(self.rows, *counted), self.frequencies)
-        return [self._side(encoded, [recipes.FREQUENCY.format(name) for name in counted])]
+        return [self._side(encoded, "frequencies")]
 
     def _cross_family(self) -> list[DataFrame]:
         if not (crosses := self.recipe.crosses):
             return []
-        attached = attach(
-            self._narrow(self.rows, *(name for pair in crosses.values() for name in pair)), self.vocabulary
-        )
-        encoded = decode_crosses(attached, crosses, DAY, recipes.CROSS_OUTPUTS, self.first_day)
-        return [self._side(encoded, [output.format(name) for name in crosses for output in recipes.CROSS_OUTPUTS])]
+        rows = self._narrow(self.rows, *(name for pair in crosses.values() for name in pair))
+        encoded = decode_crosses(attach(rows, self.vocabulary), crosses, DAY, recipes.CROSS_OUTPUTS, self.first_day)
+        return [self._side(encoded, *recipes.CROSS_SWITCHES)]
 
     def _running_count_family(self) -> list[DataFrame]:
         if "running_counts" not in self.recipe:
             return []
         rows = self._narrow(self.rows, *LARGE_CATEGORIES)
         counted = add_running_counts(rows, LARGE_CATEGORIES, recipes.RUNNING_COUNT, DAY, ID, is_train())
-        return [self._side(counted, recipes.SWITCHES["running_counts"])]
+        return [self._side(counted, "running_counts")]
 
-    def _out_of_fold_family(self, output: str, label: str) -> list[DataFrame]:
+    def _out_of_fold_family(self, switch: str) -> list[DataFrame]:
+        if switch not in self.recipe:
+            return []
+        output, label = recipes.OUT_OF_FOLD[switch]
         rows = self._narrow(self.rows, label, *LARGE_CATEGORIES)
         encoded = encode_target_out_of_fold(rows, TargetMean(label, self.recipe.smoothing), output, "_encoder_fold")
-        return [self._side(encoded, [output.format(name) for name in LARGE_CATEGORIES])]
+        return [self._side(encoded, switch)]
 
 
 def encode_target_out_of_fold(rows: DataFrame, statistic: TargetMean, output: str, fold: str) -> DataFrame:

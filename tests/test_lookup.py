@@ -1,3 +1,5 @@
+from dataclasses import replace
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -27,8 +29,15 @@ def test_both_join_strategies_match_null_keys_and_fill_defaults(spark, request):
 
 def test_only_features_within_the_size_limit_are_broadcast(spark, skewed, no_broadcast):
     spark.conf.set(BROADCAST_BYTES, "10000")
-    assert "SortMergeJoin" not in executed_plan(attach(skewed, fit_counts(skewed, ["small"], "{}_n")))
-    assert executed_plan(attach(skewed, fit_counts(skewed, ["big", "small"], "{}_n"))).count("SortMergeJoin") == 1
+    assert "Exchange hashpartitioning" not in executed_plan(attach(skewed, fit_counts(skewed, ["small"], "{}_n")))
+    assert executed_plan(attach(skewed, fit_counts(skewed, ["big", "small"], "{}_n"))).count("ShuffledHashJoin") == 1
+
+
+def test_entries_too_large_for_a_tasks_memory_are_merged_by_sorting(skewed):
+    counts = fit_counts(skewed, ["big"], "{}_n")
+    huge = attach(skewed, replace(counts, sizes={"big": 2**40}))
+    assert "SortMergeJoin" in executed_plan(huge)
+    assert_same_rows(huge.collect(), attach(skewed, counts).collect())
 
 
 def test_a_hot_key_is_spread_over_the_tasks_of_a_shuffle_join(skewed, no_broadcast):
@@ -39,7 +48,7 @@ def test_a_hot_key_is_spread_over_the_tasks_of_a_shuffle_join(skewed, no_broadca
 
 
 def test_hot_keys_are_few(skewed):
-    assert {row[0][0] for row in hot_keys(skewed, F.struct("big")).collect()} == {0, None}
+    assert {row[0] for row in hot_keys(skewed, [F.col("big")]).collect()} == {0, None}
 
 
 def test_columns_of_different_types_are_encoded_together(spark):

@@ -106,7 +106,8 @@ def test_a_score_repeated_in_a_later_batch_counts_once(spark, tmp_path):
     run_with_stops(lambda: scoring.start_run_metrics(stream, labelled, f"{tmp_path}/out"))
     scored = scored_rows(spark.read.parquet(f"{tmp_path}/landing"), labelled, ["f_1"])
     expected = loss_report(scored, "is_installed", "score", ["run_name", "f_1"]).drop("mean_score")
-    assert_same_rows(Table(spark, f"{tmp_path}/out").read().collect(), expected.collect())
+    assert_same_rows(scoring.read_run_metrics(spark, f"{tmp_path}/out").collect(), expected.collect())
+    assert "RocksDB" in (tmp_path / "out/_progress/offsets/0").read_text()
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
 
 
