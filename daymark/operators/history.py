@@ -136,9 +136,12 @@ def encode_tallies(daily: GroupedTallies, encodings: Sequence[HistoryEncoding])
     return own.join(overall, day).select(*daily.own.columns, *encoded)
 
 
-def history_lookup(daily: GroupedTallies, encodings: Sequence[HistoryEncoding]) -> Lookup:
-    """The encodings by value and day, for every value and day that has a line in the tallies."""
-    return Lookup.build(encode_tallies(daily, encodings), [VALUE, daily.group], _probes(encodings, daily.group))
+def history_lookup(daily: GroupedTallies, encodings: Sequence[HistoryEncoding], from_day: int | None = None) -> Lookup:
+    """The encodings by value and day, for every line of the tallies or for those ``from_day`` on."""
+    table = encode_tallies(daily, encodings)
+    if from_day is not None:
+        table = table.where(F.col(daily.group) >= from_day)
+    return Lookup.build(table, [VALUE, daily.group], _probes(encodings, daily.group))
 
 
 def encode_values_for_day(

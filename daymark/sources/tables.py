@@ -21,6 +21,7 @@ from daymark.sources import files
 
 Note = Mapping[str, Any]
 
+_DATA = "data-"
 _PART = "part"
 _WHOLE = "all"
 
@@ -62,6 +63,12 @@ class Output:
         """The folder of an output that has a single part."""
         return self.folders()[_WHOLE]
 
+    def superseded(self) -> list[str]:
+        """The folders here that the latest commit does not use, which can go once no job is reading or writing them."""
+        used = {folder.split("/")[0] for folder in self._record()["parts"].values()}
+        names = files.list_names(self.spark, self.path)
+        return [f"{self.path}/{name}" for name in names if name.startswith(_DATA) and name not in used]
+
     @contextmanager
     def publishing(self, note: Note | None = None) -> Iterator[str]:
         """A new folder to fill, which becomes the output if the block finishes."""
@@ -171,4 +178,4 @@ def _write_parts(rows: DataFrame, part: str | None, root: str) -> dict[str, str]
 
 
 def _new_folder() -> str:
-    return f"data-{uuid.uuid4().hex[:12]}"
+    return f"{_DATA}{uuid.uuid4().hex[:12]}"

@@ -34,6 +34,7 @@ def test_an_unfinished_write_leaves_the_old_table(spark, table):
     with stopped_before_commit("numbers"):
         table.write(spark.range(100))
     assert ids(Table(spark, table.path).read()) == list(range(6))
+    assert spark.read.parquet(*table.superseded()).count() == 100
 
 
 def test_replacing_parts_leaves_the_others_and_drops_emptied_ones(table):
