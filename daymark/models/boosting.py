@@ -82,9 +82,8 @@ class BoostedModel:
 
     def save(self, spark: SparkSession, folder: str) -> None:
         self.trees.write().session(spark).save(f"{folder}/trees")
-        files.create_json(
-            spark, f"{folder}/model.json", {"layout": asdict(self.layout), "valid_losses": self.valid_losses}
-        )
+        described = {"layout": asdict(self.layout), "valid_losses": self.valid_losses}
+        files.create_json(spark, f"{folder}/model.json", described)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> BoostedModel:
@@ -150,7 +149,7 @@ def _boost(
     budget of trees is grown and, if the loss is still falling at its end, doubled; the seed repeats the first half.
     """
     learner = _learner(train, label, settings)
-    # The held-out loss has usually bottomed out by the time the steps add up to eight.
+    # A first guess, which affects only the run time: smaller steps need more trees.
     budget = settings.patience + math.ceil(8 / settings.learning_rate)
     while True:
         trees = learner.setMaxIter(min(budget, settings.max_rounds)).fit(train)

@@ -22,10 +22,10 @@ def add_running_counts(
     Every other row gets the column's ``highest_running_counts``, whatever its own value.
     """
     fit_rows = rows.where(fit)
-    stacked = stack_values(
-        slice_by_time(fit_rows.select(row_id, day, *columns), day, row_id), columns, [row_id, day, SLICE]
-    )
+    sliced = slice_by_time(fit_rows.select(row_id, day, *columns), day, row_id)
+    stacked = stack_values(sliced, columns, [row_id, day, SLICE])
     numbered = number_rows(slice_hot_groups_only(stacked, [VALUE, FEATURE]), [VALUE, FEATURE], [day, row_id], ROWS)
+    # A row's lines lie in different tasks, so aggregating them before the shuffle would only widen them.
     per_row = numbered.repartition(row_id).groupBy(row_id).agg(
         *(F.max(F.when(F.col(FEATURE) == name, F.col(ROWS))).alias(output.format(name)) for name in columns)
     )

@@ -40,7 +40,7 @@ def approx_quantile_edges(rows: DataFrame, columns: Sequence[str], bins: int, ra
     """Per ``feature`` and ``k`` from 1 to ``bins - 1``: an ``edge`` whose rank is within ``rank_error`` of k/bins.
 
     ``n`` is the exact number of non-null values. One scan fills a KLL sketch (Karnin, Lang and Liberty, 2016) per
-    column. The sketch is randomised, and sized so that the allowed error is about ten standard errors.
+    column. The sketch is randomised, and sized so that its 99% error bound is a third of the allowed error.
     """
     size = min(math.ceil(10 / rank_error), _MAX_QUANTILE_SKETCH_SIZE)
     sketched = {name: (F.kll_sketch_agg_double(F.col(name).cast("double"), size), F.count(name)) for name in columns}

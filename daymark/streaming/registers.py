@@ -25,9 +25,11 @@ Step = Callable[[DataFrame], DataFrame]
 
 def start_latest_rows(late: DataFrame, output: str, every: str | None = None) -> StreamingQuery:
     """Keep each id's row from its greatest shard name; an older version that comes later replaces nothing."""
-    return _keep(
-        late, output, lambda rows: _merge_versions(rows.withColumn(_SHARDS, F.array(SHARD))), _merge_versions, every
-    )
+
+    def summarise(rows: DataFrame) -> DataFrame:
+        return _merge_versions(rows.withColumn(_SHARDS, F.array(SHARD)))
+
+    return _keep(late, output, summarise, _merge_versions, every)
 
 
 def read_latest_rows(spark: SparkSession, output: str) -> DataFrame:
@@ -51,11 +53,11 @@ def start_week_counts(
 
 def read_week_counts(spark: SparkSession, output: str) -> DataFrame:
     """``feature``, ``value``, ``for_day``, the count ``n`` and its ``share`` of all rows of those seven days."""
-    counts = SummaryTable(spark, output, _merge_counts).read()
+    counts = SummaryTable(spark, output, _merge_counts)
     # One row per feature and calendar day, whatever the traffic.
-    totals = F.broadcast(counts.groupBy(FEATURE, FOR_DAY).agg(F.sum(ROWS).alias("total")))
+    totals = F.broadcast(counts.table.read().groupBy(FEATURE, FOR_DAY).agg(F.sum(ROWS).alias("total")))
     share = (F.col(ROWS) / F.col("total")).alias("share")
-    return counts.join(totals, [FEATURE, FOR_DAY]).select(FEATURE, VALUE, FOR_DAY, ROWS, share)
+    return counts.read().join(totals, [FEATURE, FOR_DAY]).select(FEATURE, VALUE, FOR_DAY, ROWS, share)
 
 
 def start_pair_register(
@@ -76,6 +78,7 @@ def _keep(stream: DataFrame, output: str, summarise: Step, merge: Step, every: s
 
 
 def _merge_versions(rows: DataFrame) -> DataFrame:
+    """An id keeps one row and at most one name per shard file, however many rows it has come in."""
     content = F.struct(*(name for name in rows.columns if name not in (ID, _SHARDS)))
     seen = F.array_distinct(F.flatten(F.collect_set(_SHARDS)))
     return rows.groupBy(ID).agg(F.max_by(content, SHARD).alias("row"), seen.alias(_SHARDS)).select(ID, "row.*", _SHARDS)

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from daymark.layout import CODES, CROSSES, LARGE_CATEGORIES
 from daymark.operators.metrics import approx_auc, roc_auc
-from daymark.operators.sketches import CountSketch, approx_cardinalities
+from daymark.operators.sketches import CountSketch, approx_cardinalities, approx_quantile_edges
 from daymark.queries import audits, encoders, measures, scores
 from daymark.queries.inputs import all_rows, train_rows
+from tests.comparison import executed_plan
 
 
 @pytest.fixture(params=["odd_dir", "medium_dir"])
@@ -82,3 +83,13 @@ def test_a_sketch_does_not_grow_with_the_values(spark):
     sketch = CountSketch.fit(rows, ["key"], width=256, depth=3)
     assert sketch.counters.count() == 256 * 3
     assert 16_667 <= sketch.encode(rows.where("key = 0"), "{}_n").first().key_n < 16_667 + 200
+
+
+def test_sketches_from_many_tasks_are_merged_in_several_levels(spark):
+    wide = spark.newSession()
+    wide.conf.set("spark.sql.shuffle.partitions", "130")
+    rows = wide.range(200_000, numPartitions=130)
+    assert approx_cardinalities(rows, {"id": ["id"]}).first().n_values == pytest.approx(200_000, rel=0.03)
+    edges = approx_quantile_edges(rows, ["id"], 4)
+    assert executed_plan(edges).count("Exchange") == 3
+    assert [line.edge for line in edges.collect()] == pytest.approx([50_000, 100_000, 150_000], abs=200)

@@ -8,7 +8,7 @@ from daymark.models.boosting import BoostingSettings
 from daymark.plans import training
 from daymark.plans.matrices import FOLD_MODES
 from daymark.plans.recipes import RAW, STANDARD, Recipe, resolve_recipe
-from daymark.plans.selection import drop_drifted, save_recipe
+from daymark.plans.selection import drop_drifted, save_recipe, select_families
 from daymark.plans.training import Run, RunSettings, run_delivery, train_and_submit
 from daymark.queries import models
 from daymark.queries.inputs import labelled_rows, unlabelled_rows
@@ -166,6 +166,11 @@ def test_forward_selection_keeps_a_family_only_if_it_helps(spark, odd_dir):
             kept_inputs, lowest = step.n_inputs, step.valid_loss
 
 
+def test_forward_selection_refuses_a_switch_that_rewrites_columns(tables):
+    with pytest.raises(ValueError, match="log_counts"):
+        select_families(tables[0], TINY, families={"logs": ["log_counts"]})
+
+
 def test_drifted_columns_end_up_in_a_reusable_recipe(spark, tmp_path):
     labelled = spark.read.parquet(made_up.write_parquet(tmp_path / "rows.parquet", made_up.impressions(4000)))
     report, steady = drop_drifted(labelled, TINY)
