@@ -101,6 +101,11 @@ def tally(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return keys[starts], np.diff(starts, append=len(keys))
 
 
+def is_among(values: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """Which values occur in the sorted array ``known``."""
+    return np.searchsorted(known, values) < np.searchsorted(known, values, side="right")
+
+
 def scramble(values: np.ndarray) -> np.ndarray:
     """SplitMix64's finaliser: a bijection on unsigned 64-bit integers in which every bit affects all others."""
     values = (values ^ (values >> 30)) * 0xBF58476D1CE4E5B9

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -10,6 +10,8 @@ from pyspark.sql.types import StructType
 
 from daymark.runtime import scratch_folder, shuffle_partitions
 
+OTHERS = "others"
+
 _SALT = "_salt"
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -32,6 +34,17 @@ def utf8(column: str) -> Column:
     return F.coalesce(F.col(column).cast("binary"), F.lit(b""))
 
 
+def set_others_aside(docs: DataFrame) -> DataFrame:
+    """``doc_id`` and ``text``, with all columns but the text in the struct ``OTHERS``, where no name can clash."""
+    return docs.select("doc_id", "text", F.struct(*map(_quoted, docs.drop("text").columns)).alias(OTHERS))
+
+
+def take_others_back(rows: DataFrame, docs: DataFrame, changes: Mapping[str, Column] | None = None) -> DataFrame:
+    """Undo ``set_others_aside``: the columns of ``docs``, with ``changes`` to those that it has."""
+    known = {"text": F.col("text"), **(changes or {})}
+    return rows.select(*(known.get(name, F.col(OTHERS)[name]).alias(name) for name in docs.columns))
+
+
 def prepare_workers(spark: SparkSession) -> None:
     """Keep NumPy in tasks from asking for huge pages, unless the session says otherwise.
 
@@ -104,5 +117,9 @@ def hash_slice(hashed: Column | str, slices: int) -> Column:
     return F.shiftright((F.shiftright(hashed, 32) + (1 << 31)) * slices, 32).cast("int")
 
 
+def _quoted(name: str) -> str:
+    return f"`{name.replace('`', '``')}`"
+
+
 def _salted(rows: DataFrame, spread: str) -> DataFrame:
     return rows.withColumn(_SALT, F.pmod(F.hash(spread), F.lit(4 * shuffle_partitions(rows.sparkSession))))

@@ -11,13 +11,27 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daymark.llm import language, packing, sharding, token_counts, tokens, warc
+from daymark.llm import (
+    language,
+    near_duplicates,
+    neighbours,
+    packing,
+    search,
+    sharding,
+    suffix_dedup,
+    token_counts,
+    tokens,
+    warc,
+)
 from daymark.llm.vocabulary import Vocabulary
 from daymark.runtime import scratch_folder
 
 CONTEXT_TOKENS = 2048
 END_OF_DOCUMENT = 1
 
+# The searches ask for every row whose id is a multiple of this.
+QUERY_EVERY = 50
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
@@ -53,12 +67,57 @@ ARCHIVE_PAGES_SQL = """
     FROM marked"""
 
 
+def search_similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten best BM25 matches among all documents for the whole text of every fiftieth."""
+    docs = read_table(spark, data_dir, "documents")
+    queries = docs.where(F.col("doc_id") % QUERY_EVERY == 0).select(F.col("doc_id").alias("query_id"), "text")
+    return search.search(search.build_index(docs), queries, top=10)
+
+
+SEARCH_SIMILAR_DOCUMENTS_SQL = r"""
+    WITH split AS (
+        SELECT doc_id, regexp_extract_all(lower(coalesce(text, '')), '[\pL\pM\pN]+') AS terms FROM documents),
+    corpus AS (SELECT count(*) AS n, avg(len(terms)) AS mean_length FROM split),
+    postings AS (
+        SELECT doc_id, length, term, count(*) AS tf, count(*) OVER (PARTITION BY term) AS df
+        FROM (SELECT doc_id, len(terms) AS length, unnest(terms) AS term FROM split) GROUP BY doc_id, length, term),
+    scored AS (
+        SELECT query.doc_id AS query_id, hit.doc_id, sum(
+            ln(1 + (n - hit.df + 0.5) / (hit.df + 0.5))
+            * hit.tf * 2.2 / (hit.tf + 1.2 * (0.25 + 0.75 * hit.length / mean_length))) AS score
+        FROM postings query JOIN postings hit USING (term), corpus
+        WHERE query.doc_id % 50 = 0 GROUP BY ALL)
+    SELECT query_id, row_number() OVER (PARTITION BY query_id ORDER BY round(score, 8) DESC, doc_id)::INT AS rank,
+        doc_id, score
+    FROM scored QUALIFY rank <= 10"""
+
+
+def search_similar_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest other vectors found for every fiftieth."""
+    embeddings = read_table(spark, data_dir, "embeddings")
+    queries = embeddings.where(F.col("vec_id") % QUERY_EVERY == 0)
+    return neighbours.nearest_neighbours(neighbours.build_vector_index(embeddings), queries)
+
+
 def count_document_tokens(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Every document's bytes and tokens, and whether it is too long for one context."""
     counts = token_counts.count_tokens(read_table(spark, data_dir, "documents"), word_vocabulary(tokenizer_dir))
     return counts.withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS)
 
 
+def report_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of every document repeats an earlier passage of 100 bytes, and a digest of the rest."""
+    marked = suffix_dedup.mark_repeats(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    n_bytes = F.zeroifnull(F.octet_length("text")).cast("long")
+    return marked.select(
+        "doc_id",
+        n_bytes.alias("n_bytes"),
+        (n_bytes - F.length("kept_bytes")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept_bytes", 256).alias("kept_sha256"),
+    )
+
+
 def encode_and_decode(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Digests of every document's ids and of the text that they decode to."""
     vocabulary = word_vocabulary(tokenizer_dir)
@@ -67,6 +126,12 @@ def encode_and_decode(spark: SparkSession, data_dir: str, tokenizer_dir: str | N
     return decoded.select("doc_id", "n_tokens", *digests)
 
 
+def group_near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's group of near copies: those linked by sharing 80 percent of their word pairs."""
+    docs = read_table(spark, data_dir, "documents")
+    return near_duplicates.group_near_duplicates(docs, near_duplicates.Similarity(shingle_words=2))
+
+
 def shard_by_equal_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Eight shards of near-equal bytes that keep equal texts together.
 
