@@ -140,7 +140,7 @@ def _score(spark: SparkSession, given: argparse.Namespace) -> None:
     scores = Scorer.load(spark, given.scorer).score(_test(spark, given))
     with Output(spark, given.output).publishing() as folder:
         write_predictions(scores, folder, ROW_ID, SCORE, SCORE)
-    print(folder)
+    print(given.output)
 
 
 @_job("drift", "labelled", "recipe")

@@ -25,6 +25,12 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in system.listStatus(location)) if system.exists(location) else []
 
 
+def matching(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that a glob matches, with those that Spark's readers would hide."""
+    system, location = locate(spark, pattern)
+    return [entry.getPath().toString() for entry in system.globStatus(location) or ()]
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """The path as an absolute URI without ``..``."""
     system, location = locate(spark, path)
@@ -54,11 +60,19 @@ def create_json(spark: SparkSession, path: str, content: Any) -> None:
         stream.write(json.dumps(content, indent=1).encode())
     finally:
         stream.close()
-    if system.exists(location) or not system.rename(draft, location):
-        raise FileExistsError(path)
+    move(spark, draft.toString(), path)
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a file or folder. Fails if the target exists."""
+    system, location = locate(spark, target)
+    if system.exists(location):
+        raise FileExistsError(target)
+    if not (system.mkdirs(location.getParent()) and system.rename(locate(spark, source)[1], location)):
+        raise OSError(f"Could not rename {source} to {target}")
 
 
 def locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
     """Hadoop's file system and path objects for a path."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location

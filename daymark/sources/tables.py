@@ -1,9 +1,9 @@
-"""Job outputs that are replaced all at once or not at all.
+"""Job outputs that any tool can read at their path, and that a job which dies never leaves half-written.
 
-Spark's overwrite mode deletes the old data before the new is there, so a job that dies leaves neither, and it
-cannot rewrite a table it is reading. Here every write goes to a new folder, and a small numbered record in
-``_commits`` then names the folders that make up the output. Readers follow the latest record; a folder that no
-record names is a half-written attempt and is ignored. Nothing is deleted, and one job writes an output at a time.
+Spark's overwrite mode deletes the old data before the new is there, and cannot rewrite a table it is reading. Here
+data is written to a draft folder and renamed into place, and what it replaces is renamed out of the way. Both lie in
+``_history/<name>`` beside the output, where readers do not look. Nothing is deleted, and one job writes an output at
+a time. A numbered record in ``_commits`` says what each version was made from.
 """
 
 from __future__ import annotations
@@ -21,108 +21,124 @@ from daymark.sources import files
 
 Note = Mapping[str, Any]
 
-_DATA = "data-"
 _PART = "part"
-_WHOLE = "all"
+_REPLACED = "replaced-"
 
 
 class Output:
-    """A path whose content is whatever its latest commit names. A commit's ``note`` says what it was made from."""
+    """A folder that is replaced as a whole. A commit's ``note`` says what it was made from."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self.path = files.qualified(spark, path)
+        parent, _, name = self.path.rpartition("/")
+        self._history = f"{parent}/_history/{name}"
+        self._finish_swap()
         self._records: dict[int, dict[str, Any]] = {}
-        numbers = (name.removesuffix(".json") for name in files.list_names(spark, f"{self.path}/_commits"))
-        self._version = max((int(number) for number in numbers if number.isdigit()), default=0)
 
     @property
     def version(self) -> int:
         """The number of commits so far; 0 if the output does not exist."""
-        while files.exists(self.spark, self._record_path(self._version + 1)):
-            self._version += 1
-        return self._version
+        known = max(self._records, default=0)
+        if not files.exists(self.spark, _record_path(self.path, known)):
+            numbers = (name.removesuffix(".json") for name in files.list_names(self.spark, f"{self.path}/_commits"))
+            return max((int(number) for number in numbers if number.isdigit()), default=0)
+        while files.exists(self.spark, _record_path(self.path, known + 1)):
+            known += 1
+        return known
 
     def note(self, version: int | None = None) -> dict[str, Any]:
-        """What the writer recorded with a commit, by default the latest; empty if there is none."""
+        """What the writer recorded with a commit since the last replacement, by default the latest; empty if none."""
         return self._record(version)["note"] if self.version else {}
 
     def holds(self, fingerprint: str) -> bool:
         """Whether the output is finished and was made from the inputs and parameters with this fingerprint."""
         return self.note().get("fingerprint") == fingerprint
 
-    def folders(self, version: int | None = None) -> dict[str, str]:
-        """The output's parts, each a plain folder that any tool can read."""
-        beside = self.path.rpartition("/")[0]
-        return {
-            name: beside + folder.removeprefix("..") if folder.startswith("../") else f"{self.path}/{folder}"
-            for name, folder in self._record(version)["parts"].items()
-        }
-
     def folder(self) -> str:
-        """The folder of an output that has a single part."""
-        return self.folders()[_WHOLE]
+        """The path of a finished output."""
+        self._record()
+        return self.path
 
     def superseded(self) -> list[str]:
-        """The folders here that the latest commit does not use, which can go once no job is reading or writing them."""
-        used = {folder.split("/")[0] for folder in self._record()["parts"].values()}
-        names = files.list_names(self.spark, self.path)
-        return [f"{self.path}/{name}" for name in names if name.startswith(_DATA) and name not in used]
+        """Replaced data and abandoned drafts, which can go once no job is writing the output."""
+        return [f"{self._history}/{name}" for name in files.list_names(self.spark, self._history)]
 
     @contextmanager
     def publishing(self, note: Note | None = None) -> Iterator[str]:
         """A new folder to fill, which becomes the output if the block finishes."""
-        folder = _new_folder()
-        yield f"{self.path}/{folder}"
-        self._commit({_WHOLE: folder}, note)
-
-    def _commit(self, parts: Mapping[str, str], note: Note | None, schema: StructType | None = None) -> None:
-        record = {"parts": dict(parts), "note": dict(note or {}), "schema": schema and schema.jsonValue()}
-        files.create_json(self.spark, self._record_path(self.version + 1), record)
+        draft = self._draft()
+        yield draft
+        self._swap_in(draft, {"note": dict(note or {})})
+
+    def _draft(self) -> str:
+        """A new path to write to. A folder that holds someone else's files is never taken over."""
+        if not self.version and any(name[0] not in "_." for name in files.list_names(self.spark, self.path)):
+            raise FileExistsError(f"{self.path} holds files that no job of this library has written")
+        return f"{self._history}/draft-{_token()}"
+
+    def _swap_in(self, draft: str, record: Mapping[str, Any]) -> None:
+        files.create_json(self.spark, _record_path(draft, self.version + 1), record)
+        files.move(self.spark, draft, f"{self._history}/ready")
+        self._finish_swap()
+
+    def _finish_swap(self) -> None:
+        """A draft named ``ready`` is committed. Whoever finds one completes the two renames."""
+        if files.exists(self.spark, ready := f"{self._history}/ready"):
+            if files.exists(self.spark, self.path):
+                files.move(self.spark, self.path, f"{self._history}/{_REPLACED}{_token()}")
+            files.move(self.spark, ready, self.path)
 
     def _record(self, version: int | None = None) -> dict[str, Any]:
         version = self.version if version is None else version
         if not version:
             raise FileNotFoundError(f"Nothing has been written to {self.path}")
         if version not in self._records:
-            self._records = {version: files.read_json(self.spark, self._record_path(version))}
+            self._records = {version: files.read_json(self.spark, _record_path(self.path, version))}
         return self._records[version]
 
-    def _record_path(self, version: int) -> str:
-        return f"{self.path}/_commits/{version:08d}.json"
-
 
 class Table(Output):
-    """A Parquet table in named parts, such as days or splits, that can be read and replaced separately."""
+    """A Parquet table, whole or in folders ``part=<name>``, such as days or splits, that can be replaced separately.
+
+    If a job stops while it renames several parts, plain readers miss some until the table is next opened here.
+    """
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        super().__init__(spark, path)
+        self._finish_moves()
 
     def parts(self) -> list[str]:
-        return list(self._record()["parts"]) if self.version else []
+        return list(self.folders())
 
-    def read(self, parts: Iterable[object] | None = None, version: int | None = None) -> DataFrame:
+    def folders(self) -> dict[str, str]:
+        """The folder of each part."""
+        return _part_folders(self.spark, self.path)
+
+    def read(self, parts: Iterable[object] | None = None) -> DataFrame:
         """The table, or only the named ``parts``; a part that does not exist has no rows."""
-        version = self.version if version is None else version
-        folders = self.folders(version)
-        names = folders if parts is None else dict.fromkeys(map(str, parts))
-        schema = StructType.fromJson(self._record(version)["schema"])
-        return self.spark.read.schema(schema).parquet(*(folders[name] for name in names if name in folders))
+        reader, folders = self.spark.read.schema(StructType.fromJson(self._record()["schema"])), self.folders()
+        if parts is None:
+            return reader.parquet(*(folders.values() or [self.path]))
+        return reader.parquet(*(folders[name] for name in dict.fromkeys(map(str, parts)) if name in folders))
 
     def create(self, schema: StructType) -> None:
         """Start the table without rows, unless it exists."""
         if not self.version:
-            self._commit({}, None, schema)
+            self._amend({}, (), None, schema)
 
     def write(self, rows: DataFrame, part: str | None = None, note: Note | None = None) -> DataFrame:
         """Replace the table by ``rows``, divided by the values of column ``part``, and return it as stored."""
-        self._commit(_write_parts(rows, part, self.path), note, rows.schema)
+        self._adopt(_write(rows, part, self._draft()), note, rows.schema)
         return self.read()
 
     def replace_parts(self, rows: DataFrame, part: str, old: Iterable[object], note: Note | None = None) -> None:
-        """Put ``rows`` in place of the ``old`` parts, in one step. The other parts' files stay as they are."""
-        self._amend(_write_parts(rows, part, self.path), old, note, rows.schema)
+        """Put ``rows`` in place of the ``old`` parts, in one commit. The other parts' files stay as they are."""
+        self._amend(_part_folders(self.spark, _write(rows, part, self._draft())), old, note, rows.schema)
 
     def add_part(self, name: str, rows: DataFrame, old: Iterable[object] = (), note: Note | None = None) -> None:
-        """Add ``rows`` as one part and drop the ``old`` ones, in one step."""
-        self._amend({name: _write_parts(rows, None, self.path)[_WHOLE]}, old, note, rows.schema)
+        """Add ``rows`` as one part and drop the ``old`` ones, in one commit."""
+        self._amend({name: _write(rows, None, self._draft())}, old, note, rows.schema)
 
     def cached(self, fingerprint: str, compute: Callable[[], DataFrame], part: str | None = None) -> DataFrame:
         """The stored table if it was finished for this ``fingerprint``; otherwise compute and store it first."""
@@ -130,13 +146,28 @@ class Table(Output):
             return self.read()
         return self.write(compute(), part, {"fingerprint": fingerprint})
 
-    def _amend(self, new: Mapping[str, str], old: Iterable[object], note: Note | None, schema: StructType) -> None:
-        dropped = set(map(str, old))
-        stored = self._record()["parts"] if self.version else {}
-        kept = {name: folder for name, folder in stored.items() if name not in dropped}
-        if clashes := sorted(kept.keys() & new.keys()):
+    def _adopt(self, draft: str, note: Note | None, schema: StructType) -> None:
+        self._swap_in(draft, {"note": dict(note or {}), "schema": schema.jsonValue()})
+
+    def _amend(self, drafts: Mapping[str, str], old: Iterable[object], note: Note | None, schema: StructType) -> None:
+        """Commit a list of renames, old parts out before new ones in, so that no row is ever seen twice."""
+        dropped, aside = dict.fromkeys(map(str, old)), f"{self._history}/{_REPLACED}{_token()}"
+        folder = {name: f"{self.path}/{_PART}={name}" for name in (*dropped, *drafts)}
+        present = [name for name in folder if files.exists(self.spark, folder[name])]
+        if clashes := [name for name in present if name not in dropped]:
             raise ValueError(f"New rows fall in parts of {self.path} that are not being replaced: {clashes}")
-        self._commit(kept | dict(new), note, schema)
+        moves = [(folder[name], f"{aside}/{_PART}={name}") for name in present]
+        moves += [(draft, folder[name]) for name, draft in drafts.items()]
+        record = {"note": dict(note or {}), "schema": schema.jsonValue(), "moves": moves}
+        files.create_json(self.spark, f"{self.path}/_commits/pending.json", record)
+        self._finish_moves()
+
+    def _finish_moves(self) -> None:
+        if files.exists(self.spark, pending := f"{self.path}/_commits/pending.json"):
+            for source, target in files.read_json(self.spark, pending)["moves"]:
+                if not files.exists(self.spark, target):
+                    files.move(self.spark, source, target)
+            files.move(self.spark, pending, _record_path(self.path, self.version + 1))
 
 
 def is_output(spark: SparkSession, path: str) -> bool:
@@ -154,28 +185,36 @@ def write_routed(
 ) -> None:
     """Fill several tables under ``root`` in one pass: each row goes to the table that its ``route`` names.
 
-    ``columns`` lists the tables and the columns of each. Their content is replaced, unless ``append_as`` names a
-    new part to add to each.
+    ``columns`` lists the tables and the columns of each; plain readers also see the other columns of ``rows``. The
+    tables are replaced, unless ``append_as`` names a new part to add to each.
     """
-    root = root.rstrip("/")
-    written = _write_parts(rows, route, root)
-    for name, kept in columns.items():
-        table = Table(rows.sparkSession, f"{root}/{name}")
-        parts = {append_as or _WHOLE: f"../{written[name]}"} if name in written else {}
-        schema = StructType([rows.schema[column] for column in kept])
-        table._amend(parts, () if append_as else table.parts(), note, schema)
-
-
-def _write_parts(rows: DataFrame, part: str | None, root: str) -> dict[str, str]:
-    """Write to a new folder under ``root`` and return each part's path relative to ``root``."""
-    folder = _new_folder()
-    if part is None:
-        rows.write.parquet(f"{root}/{folder}")
-        return {_WHOLE: folder}
-    rows.withColumn(_PART, F.col(part)).write.partitionBy(_PART).parquet(f"{root}/{folder}")
-    names = [name for name in files.list_names(rows.sparkSession, f"{root}/{folder}") if name.startswith(f"{_PART}=")]
+    spark = rows.sparkSession
+    tables = {name: Table(spark, f"{root}/{name}") for name in columns}
+    drafts = {name: table._draft() for name, table in tables.items()}
+    routed = rows.select(*dict.fromkeys(name for kept in columns.values() for name in kept), F.col(route).alias(_PART))
+    written = _part_folders(spark, _write(routed, _PART, next(iter(tables.values()))._draft()))
+    for name, table in tables.items():
+        own = rows.select(*columns[name])
+        if append_as:
+            table._amend({append_as: written[name]} if name in written else {}, (), note, own.schema)
+        else:
+            table._adopt(written.get(name) or _write(own.limit(0), None, drafts[name]), note, own.schema)
+
+
+def _write(rows: DataFrame, part: str | None, folder: str) -> str:
+    writer = rows.write if part is None else rows.withColumn(_PART, F.col(part)).write.partitionBy(_PART)
+    writer.parquet(folder)
+    return folder
+
+
+def _part_folders(spark: SparkSession, folder: str) -> dict[str, str]:
+    names = (name for name in files.list_names(spark, folder) if name.startswith(f"{_PART}="))
     return {name.removeprefix(f"{_PART}="): f"{folder}/{name}" for name in names}
 
 
-def _new_folder() -> str:
-    return f"{_DATA}{uuid.uuid4().hex[:12]}"
+def _record_path(folder: str, version: int) -> str:
+    return f"{folder}/_commits/{version:08d}.json"
+
+
+def _token() -> str:
+    return uuid.uuid4().hex[:12]

@@ -13,26 +13,27 @@ from daymark.sources import files
 
 def stopped_before_commit(table: str, skip: int = 0) -> AbstractContextManager[None]:
     """Expect the block to die on a commit to a path that ends in ``table``, after letting ``skip`` of them pass."""
-    return _stopped(table, skip, committed=False)
+    return _stopped(table, skip, renames=0)
 
 
-def stopped_after_commit(table: str) -> AbstractContextManager[None]:
-    """Expect the block to die right after its first commit to the table, before anything else learns of it."""
-    return _stopped(table, 0, committed=True)
+def stopped_after_commit(table: str, renames: int = 0) -> AbstractContextManager[None]:
+    """Expect the block to die after its first commit to the table and so many of the ``renames`` that follow."""
+    return _stopped(table, 0, renames + 1)
 
 
 @contextmanager
-def _stopped(table: str, skip: int, committed: bool) -> Iterator[None]:
-    create, commits = files.create_json, []
-
-    def create_or_stop(spark, path, content):
-        if f"{table}/_commits/" in path:
-            commits.append(path)
-        fatal = len(commits) > skip
-        if committed or not fatal:
-            create(spark, path, content)
-        if fatal:
+def _stopped(table: str, skip: int, renames: int) -> Iterator[None]:
+    parent, _, name = table.rpartition("/")
+    move, commits, since = files.move, [], []
+
+    def move_or_stop(spark, source, target):
+        if target.endswith((f"{table}/_commits/pending.json", f"{parent}/_history/{name}/ready")):
+            commits.append(target)
+        if len(commits) > skip:
+            since.append(target)
+        if len(since) > renames:
             raise RuntimeError("stopped by the test")
+        move(spark, source, target)
 
-    with mock.patch.object(files, "create_json", create_or_stop), pytest.raises(Exception, match="stopped by the test"):
+    with mock.patch.object(files, "move", move_or_stop), pytest.raises(Exception, match="stopped by the test"):
         yield

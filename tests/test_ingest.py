@@ -49,6 +49,7 @@ def test_a_restart_finishes_and_only_new_files_cause_another_load(spark, deliver
 
     made_up.write_delivery(tmp_path / "delivery", {"train/9.csv": [made_up.header(), made_up.line(LABELLED[0])]})
     assert ingest_delivery(spark, delivery, output).train.read().count() == count + 1
+    assert spark.read.parquet(f"{output}/train").count() == count + 1
 
 
 def test_a_delivery_without_test_shards_gives_an_empty_test_table(spark, tmp_path):

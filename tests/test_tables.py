@@ -1,5 +1,6 @@
 from unittest import mock
 
+import duckdb
 import pytest
 from pyspark.sql import functions as F
 
@@ -10,7 +11,7 @@ from daymark.runtime import shared_folder
 from daymark.sources.fingerprints import content_fingerprint
 from daymark.sources.predictions import read_predictions
 from daymark.sources.tables import Output, Table
-from tests.failures import stopped_before_commit
+from tests.failures import stopped_after_commit, stopped_before_commit
 
 
 @pytest.fixture
@@ -37,6 +38,47 @@ def test_an_unfinished_write_leaves_the_old_table(spark, table):
     assert spark.read.parquet(*table.superseded()).count() == 100
 
 
+def plain_ids(spark, path):
+    """What readers that know nothing of this library find at the path; they must all agree."""
+    found = ids(spark.read.parquet(path))
+    assert ids(spark.read.option("recursiveFileLookup", True).parquet(path)) == found
+    assert sorted(duckdb.read_parquet(f"{path}/**/*.parquet").df()["id"]) == found
+    return found
+
+
+@pytest.mark.parametrize("part", [None, "day"])
+def test_plain_readers_see_only_the_current_rows(spark, table, tmp_path, part):
+    with stopped_before_commit("numbers"):
+        table.write(table.read().where("id > 4"), part)
+    assert plain_ids(spark, f"{tmp_path}/numbers") == list(range(6))
+    table.write(table.read().where("id > 2"), part)
+    assert plain_ids(spark, f"{tmp_path}/numbers") == [3, 4, 5]
+
+
+@pytest.mark.parametrize("renames", [0, 1])
+def test_a_replacement_stopped_between_its_renames_is_finished_on_opening(spark, table, renames):
+    with stopped_after_commit("numbers", renames):
+        table.write(table.read().where("id > 3"))
+    assert ids(Table(spark, table.path).read()) == [4, 5]
+
+
+@pytest.mark.parametrize("renames", range(5))
+def test_parts_stopped_between_their_renames_never_show_a_row_twice(spark, table, tmp_path, renames):
+    with stopped_after_commit("numbers", renames):
+        table.replace_parts(table.read([1, 2]).withColumn("day", 3 - F.col("day")), "day", old=[1, 2])
+    seen = plain_ids(spark, f"{tmp_path}/numbers")
+    assert len(seen) == len(set(seen))
+    assert ids(Table(spark, table.path).read([1])) == [2, 5]
+    assert plain_ids(spark, f"{tmp_path}/numbers") == list(range(6))
+
+
+def test_a_folder_with_other_files_is_not_taken_over(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("mine")
+    with pytest.raises(FileExistsError):
+        Table(spark, str(tmp_path)).write(spark.range(1))
+    assert (tmp_path / "notes.txt").exists()
+
+
 def test_replacing_parts_leaves_the_others_and_drops_emptied_ones(table):
     untouched = table.folders()["0"]
     table.replace_parts(table.read().where("id = 4"), "day", old=[1, 2])
