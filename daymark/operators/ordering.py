@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from daymark.operators.lookup import Lookup, attach
-from daymark.operators.sketches import approx_quantile_edges
+from daymark.operators.sketches import FINEST_RANK_ERROR, approx_quantile_edges
 from daymark.operators.skew import WAYS, hot_keys, with_ways
 from daymark.runtime import materialize, shuffle_partitions
 
@@ -39,7 +39,7 @@ def slice_by_time(rows: DataFrame, day: str, row_id: str) -> DataFrame:
     one day holds all rows. The quantiles only balance the work; results do not depend on them.
     """
     pieces = max(shuffle_partitions(rows.sparkSession), 2)
-    edges = approx_quantile_edges(rows, [row_id], pieces, rank_error=0.5 / pieces).collect()
+    edges = approx_quantile_edges(rows, [row_id], pieces, max(0.5 / pieces, FINEST_RANK_ERROR)).collect()
     splits = [float("-inf"), *sorted({line["edge"] or 0.0 for line in edges}), float("inf")]
     ranged = Bucketizer(splits=splits, inputCol=row_id, outputCol=SLICE).transform(rows)
     return ranged.withColumn(SLICE, F.shiftleft(F.col(day).cast("bigint"), 32) + F.col(SLICE).cast("bigint"))

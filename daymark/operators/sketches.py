@@ -16,9 +16,11 @@ from daymark.runtime import materialize, shuffle_partitions
 
 # 2^14 registers give a standard error of 0.8%.
 _REGISTER_BITS = 14
-_MAX_QUANTILE_SKETCH_SIZE = 65_535
 _MERGED_PER_TASK = 64
 
+# What the largest quantile sketch that Spark offers can promise.
+FINEST_RANK_ERROR = 0.00016
+
 
 def approx_cardinalities(rows: DataFrame, features: Mapping[str, Sequence[str]]) -> DataFrame:
     """Per ``feature``, made of one or more columns: about ``n_values`` values, and exactly ``n_null`` incomplete rows.
@@ -42,7 +44,9 @@ def approx_quantile_edges(rows: DataFrame, columns: Sequence[str], bins: int, ra
     ``n`` is the exact number of non-null values. One scan fills a KLL sketch (Karnin, Lang and Liberty, 2016) per
     column. The sketch is randomised, and sized so that its 99% error bound is a third of the allowed error.
     """
-    size = min(math.ceil(10 / rank_error), _MAX_QUANTILE_SKETCH_SIZE)
+    if rank_error < FINEST_RANK_ERROR:
+        raise ValueError(f"A sketch cannot keep a rank error under {FINEST_RANK_ERROR}; use the exact quantiles")
+    size = math.ceil(10 / rank_error)
     sketched = {name: (F.kll_sketch_agg_double(F.col(name).cast("double"), size), F.count(name)) for name in columns}
     merged = _sketch_features(rows, sketched, lambda sketch: F.kll_merge_agg_double(sketch, size))
     edges = F.kll_sketch_get_quantile_double("sketch", double_array(k / bins for k in range(1, bins)))

@@ -6,7 +6,7 @@ padded numbers and infinities, and could not say what is wrong with a line.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from itertools import groupby
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -42,14 +42,25 @@ class HeaderError(ValueError):
     """A file's header does not list the declared columns."""
 
 
+class HiddenShardError(ValueError):
+    """A shard has a name that Spark does not read."""
+
+
 def shard_folders(spark: SparkSession, delivery: str) -> list[str]:
-    """Those of the delivery's two folders that exist."""
+    """Those of the delivery's two folders that exist. Fails if they hold a shard that could not be read."""
     found = [folder for source in SCHEMAS if files.exists(spark, folder := f"{delivery.rstrip('/')}/{source}")]
     if not found and not files.exists(spark, delivery):
         raise FileNotFoundError(delivery)
+    require_visible_shards(spark, found)
     return found
 
 
+def require_visible_shards(spark: SparkSession, folders: Iterable[str]) -> None:
+    """Spark's readers pass over names that start with ``_`` or ``.``, so such a shard stops the job until renamed."""
+    if hidden := [path for folder in folders for path in files.matching(spark, f"{folder}/[_.]{SHARD_PATTERN}")]:
+        raise HiddenShardError(f"Rename these shards so that they start with neither _ nor a dot: {', '.join(hidden)}")
+
+
 def read_shard_lines(spark: SparkSession, delivery: str) -> DataFrame:
     """The lines of a delivery's shards as ``shard_path`` and ``line_text``. Stray files are never opened."""
     return with_shard_path(_read_text(spark, shard_folders(spark, delivery), SHARD_PATTERN))
@@ -62,6 +73,7 @@ def read_shard_headers(spark: SparkSession, delivery: str) -> DataFrame:
 
 def read_unlabelled_text(spark: SparkSession, path: str) -> DataFrame:
     """The loadable rows of an unlabelled text file, a glob, or a folder's shards. Fails if a header lacks a column."""
+    require_visible_shards(spark, [path])
     text = _read_text(spark, [path], SHARD_PATTERN if files.is_folder(spark, path) else "*")
     leading = F.slice(split_fields(F.col(LINE)), 1, len(UNLABELLED_SCHEMA))
     names = F.transform(leading, lambda name: F.lower(F.trim(name)))

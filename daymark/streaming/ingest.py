@@ -18,9 +18,14 @@ def start_ingest(
     """Append each new shard under ``delivery`` to the ``IngestedTables`` under ``output``.
 
     Lines are judged as in the batch job. A shard must appear whole, so upload it under another suffix and rename it.
+    Tables that the batch job has filled are refused, as the stream would load their shards again.
     """
     require_outside_delivery(spark, delivery, output)
+    folders = [f"{delivery}/{source}" for source in shards.SCHEMAS]
+    shards.require_visible_shards(spark, folders)
     tables = IngestedTables.at(spark, output)._asdict()
+    if any("fingerprint" in table.note() for table in tables.values()):
+        raise ValueError(f"{output} was filled by the batch job; run that again, or stream into another folder")
     text = (
         spark.readStream.schema(shards.TEXT_SCHEMA)
         .options(**shards.TEXT_OPTIONS, pathGlobFilter=shards.SHARD_PATTERN, maxFilesPerTrigger=files_per_batch)
@@ -33,6 +38,7 @@ def start_ingest(
         table.create(routed.select(*TABLE_COLUMNS[name]).schema)
 
     def write_batch(lines: DataFrame, batch: int) -> None:
+        shards.require_visible_shards(spark, folders)
         if behind := {name: columns for name, columns in TABLE_COLUMNS.items() if is_new_batch(tables[name], batch)}:
             write_routed(route_lines(lines), DESTINATION, output, behind, {"batch": batch}, append_as=str(batch))
 

@@ -6,7 +6,8 @@ from daymark.queries.delivery import INFER_SHARD_SCHEMA_SQL
 from daymark.sources.delimited import read_tsv
 from daymark.sources.impressions import SchemaError, read_unlabelled
 from daymark.sources.shard_reports import infer_schema
-from daymark.sources.shards import HeaderError, read_shard_headers, read_shard_lines
+from daymark.sources.shards import HeaderError, HiddenShardError, read_shard_headers, read_shard_lines
+from daymark.streaming.ingest import start_ingest
 from tests import made_up
 from tests.comparison import assert_matches_sql, assert_same_rows
 from tests.failures import stopped_before_commit
@@ -57,6 +58,21 @@ def test_a_delivery_without_test_shards_gives_an_empty_test_table(spark, tmp_pat
     assert [table.read().count() for table in ingest_delivery(spark, delivery, f"{tmp_path}/out")] == [1, 0, 0]
 
 
+@pytest.mark.parametrize("job", [ingest_delivery, start_ingest])
+@pytest.mark.parametrize("name", ["train/_x.csv", "test/.x.csv"])
+def test_a_shard_that_spark_would_hide_stops_the_job_by_name(spark, delivery, tmp_path, job, name):
+    made_up.write_delivery(tmp_path / "delivery", {name: [made_up.header(), made_up.line(LABELLED[0])]})
+    with pytest.raises(HiddenShardError, match=name):
+        job(spark, delivery, f"{tmp_path}/out")
+
+
+def test_a_stream_does_not_load_again_what_the_batch_job_has(spark, delivery, tmp_path):
+    count = ingest_delivery(spark, delivery, f"{tmp_path}/out").train.read().count()
+    with pytest.raises(ValueError, match="batch job"):
+        start_ingest(spark, delivery, f"{tmp_path}/out")
+    assert spark.read.parquet(f"{tmp_path}/out/train").count() == count
+
+
 @pytest.mark.parametrize("inside", ["", "/train/tables", "/other/../test"])
 def test_the_output_must_lie_outside_the_shard_folders(spark, delivery, inside):
     with pytest.raises(ValueError, match="outside"):

@@ -93,3 +93,8 @@ def test_sketches_from_many_tasks_are_merged_in_several_levels(spark):
     edges = approx_quantile_edges(rows, ["id"], 4)
     assert executed_plan(edges).count("Exchange") == 3
     assert [line.edge for line in edges.collect()] == pytest.approx([50_000, 100_000, 150_000], abs=200)
+
+
+def test_a_rank_error_that_no_sketch_can_keep_is_refused(spark):
+    with pytest.raises(ValueError, match="exact quantiles"):
+        approx_quantile_edges(spark.range(9), ["id"], 2, rank_error=1e-5)
