@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +22,7 @@ from daymark.sources import files
 Note = Mapping[str, Any]
 
 _PART = "part"
+_PENDING = "_commits/pending.json"
 _REPLACED = "replaced-"
 
 
@@ -33,8 +34,11 @@ class Output:
         self.path = files.qualified(spark, path)
         parent, _, name = self.path.rpartition("/")
         self._history = f"{parent}/_history/{name}"
-        self._finish_swap()
+        self._ready = f"{self._history}/ready"
         self._records: dict[int, dict[str, Any]] = {}
+        # The last writer may have stopped between taking the old folder away and putting the new one in place.
+        if not files.exists(spark, self.path) and files.exists(spark, self._ready):
+            self._move_once(self._ready, self.path)
 
     @property
     def version(self) -> int:
@@ -79,15 +83,15 @@ class Output:
 
     def _swap_in(self, draft: str, record: Mapping[str, Any]) -> None:
         files.create_json(self.spark, _record_path(draft, self.version + 1), record)
-        files.move(self.spark, draft, f"{self._history}/ready")
-        self._finish_swap()
+        for source, target in ((draft, self._ready), (self._ready, self.path)):
+            if files.exists(self.spark, target) and files.exists(self.spark, source):
+                files.move(self.spark, target, f"{self._history}/{_REPLACED}{_token()}")
+            self._move_once(source, target)
 
-    def _finish_swap(self) -> None:
-        """A draft named ``ready`` is committed. Whoever finds one completes the two renames."""
-        if files.exists(self.spark, ready := f"{self._history}/ready"):
-            if files.exists(self.spark, self.path):
-                files.move(self.spark, self.path, f"{self._history}/{_REPLACED}{_token()}")
-            files.move(self.spark, ready, self.path)
+    def _move_once(self, source: str, target: str) -> None:
+        """Rename, unless an earlier attempt or someone who has just opened the output did so."""
+        with suppress(FileExistsError):
+            files.move(self.spark, source, target)
 
     def _record(self, version: int | None = None) -> dict[str, Any]:
         version = self.version if version is None else version
@@ -158,16 +162,15 @@ class Table(Output):
             raise ValueError(f"New rows fall in parts of {self.path} that are not being replaced: {clashes}")
         moves = [(folder[name], f"{aside}/{_PART}={name}") for name in present]
         moves += [(draft, folder[name]) for name, draft in drafts.items()]
+        moves += [(f"{self.path}/{_PENDING}", _record_path(self.path, self.version + 1))]
         record = {"note": dict(note or {}), "schema": schema.jsonValue(), "moves": moves}
-        files.create_json(self.spark, f"{self.path}/_commits/pending.json", record)
+        files.create_json(self.spark, f"{self.path}/{_PENDING}", record)
         self._finish_moves()
 
     def _finish_moves(self) -> None:
-        if files.exists(self.spark, pending := f"{self.path}/_commits/pending.json"):
+        if files.exists(self.spark, pending := f"{self.path}/{_PENDING}"):
             for source, target in files.read_json(self.spark, pending)["moves"]:
-                if not files.exists(self.spark, target):
-                    files.move(self.spark, source, target)
-            files.move(self.spark, pending, _record_path(self.path, self.version + 1))
+                self._move_once(source, target)
 
 
 def is_output(spark: SparkSession, path: str) -> bool:

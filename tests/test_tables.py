@@ -55,11 +55,12 @@ def test_plain_readers_see_only_the_current_rows(spark, table, tmp_path, part):
     assert plain_ids(spark, f"{tmp_path}/numbers") == [3, 4, 5]
 
 
-@pytest.mark.parametrize("renames", [0, 1])
-def test_a_replacement_stopped_between_its_renames_is_finished_on_opening(spark, table, renames):
+@pytest.mark.parametrize(("renames", "found"), [(0, [0, 1, 2, 3, 4, 5]), (1, [4, 5])])
+def test_a_replacement_stopped_between_its_renames_leaves_the_old_or_the_new_table(spark, table, renames, found):
     with stopped_after_commit("numbers", renames):
         table.write(table.read().where("id > 3"))
-    assert ids(Table(spark, table.path).read()) == [4, 5]
+    assert ids(Table(spark, table.path).read()) == found
+    assert ids(table.write(table.read().where("id > 4"))) == [5]
 
 
 @pytest.mark.parametrize("renames", range(5))
