@@ -26,6 +26,7 @@ from daymark.operators.history import HistoryEncoding, Span, encode_tallies, tal
 from daymark.operators.lookup import Lookup, Probe, attach
 from daymark.operators.metrics import LOSS_TOTALS, finish_losses, loss_totals
 from daymark.operators.tallies import summed, tally_columns
+from daymark.runtime import materialize
 
 
 def daily_rates(rows: DataFrame, day: str, labels: Mapping[str, str]) -> DataFrame:
@@ -115,7 +116,7 @@ def cold_start_report(
     first_days = stack_values(history, columns, [day]).groupBy(FEATURE, VALUE).agg(F.min(day).alias("first_day"))
     probes = [Probe(name, [name], {f"_first_{name}": "first_day"}) for name in columns]
     seen = {name: F.coalesce(F.col(f"_first_{name}") < F.col(day), F.lit(False)) for name in columns}
-    flagged = attach(scored, Lookup.build(first_days, [VALUE], probes)).withColumns(seen)
+    flagged = attach(materialize(scored), Lookup.build(first_days, [VALUE], probes)).withColumns(seen)
 
     per_pattern = loss_totals(flagged, label, score, [*by, *columns])
     keys = [*by, FEATURE, "is_seen"]

@@ -18,7 +18,7 @@ from pyspark.sql.types import BinaryType, StringType
 
 from daymark.functions.keys import quoted
 from daymark.operators.columns import FEATURE, require_new
-from daymark.operators.skew import hot_keys, salted_left_join, same_key
+from daymark.operators.skew import hot_keys_of_each, salted_left_join, same_key
 from daymark.runtime import in_parallel, shuffle_partitions, stage
 from daymark.sources import files
 
@@ -109,18 +109,18 @@ def attach(rows: DataFrame, lookup: Lookup) -> DataFrame:
 
     The smallest features are sent to every task, as long as their sizes together stay within
     ``spark.daymark.lookup.broadcastBytes``. The others need a shuffle and go first, while the rows are still narrow.
+    One search finds the hot keys of them all. It runs ``rows`` again, so store rows that are costly to make.
     """
     outputs = [pair for probe in lookup.probes for pair in probe.outputs.items()]
     require_new(rows, (name for name, _ in outputs))
 
-    spark, limit = rows.sparkSession, broadcast_limit(rows.sparkSession)
+    limit = broadcast_limit(rows.sparkSession)
     rising = sorted(lookup.probes, key=lookup.size)
     fitting = sum(total <= limit for total in accumulate(map(lookup.size, rising)))
     small, large = rising[:fitting], rising[fitting:]
 
     joined, found = rows, {name: F.col(name) for name, _ in outputs}
-    searches = (partial(hot_keys, rows, _row_key(lookup, probe)) for probe in large)
-    for probe, hot in zip(large, in_parallel(spark, searches)):
+    for probe, hot in zip(large, hot_keys_of_each(rows, [_row_key(lookup, probe) for probe in large])):
         joined = _shuffle_join(joined, lookup, probe, hot)
     for probe in small:
         if probe.feature in lookup.inlined:

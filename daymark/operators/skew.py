@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from daymark.functions.keys import quoted
 from daymark.runtime import materialize, shuffle_partitions
 
 WAYS = "_ways"
@@ -21,11 +22,21 @@ def hot_keys(rows: DataFrame, key: Sequence[Column]) -> DataFrame:
     Each holds more than a fixed fraction of a partition's share of the rows, so there are at most four per
     shuffle partition however large the table is.
     """
+    return hot_keys_of_each(rows, [key])[0]
+
+
+def hot_keys_of_each(rows: DataFrame, keys: Sequence[Sequence[Column]]) -> list[DataFrame]:
+    """``hot_keys`` for any number of keys of the same types, stacked so that one aggregate counts them all."""
+    if not keys:
+        return []
     pieces = shuffle_partitions(rows.sparkSession) / _HOT_FRACTION
     piece_rows = rows.agg(F.greatest(F.count("*") / pieces, F.lit(1.0))).scalar()
-    counts = rows.groupBy(*(part.alias(f"_hot_{place}") for place, part in enumerate(key))).count()
+    named = (F.struct(*(part.alias(f"_hot_{place}") for place, part in enumerate(key))) for key in keys)
+    stacked = rows.select(F.posexplode(F.array(*named)).alias("_which", "_key")).select("_which", "_key.*")
+    counts = stacked.groupBy(stacked.columns).count()
     ways = F.ceil(F.col("count") / piece_rows).cast("int")
-    return materialize(counts.withColumn(WAYS, ways).where(F.col(WAYS) > 1).drop("count"))
+    hot = materialize(counts.withColumn(WAYS, ways).where(F.col(WAYS) > 1).drop("count"))
+    return [hot.where(F.col("_which") == which).drop("_which") for which in range(len(keys))]
 
 
 def with_ways(rows: DataFrame, key: Sequence[Column], hot: DataFrame) -> DataFrame:
@@ -40,10 +51,14 @@ def salted_left_join(
 ) -> DataFrame:
     """Left-join ``rows`` to at most one of ``entries`` each, by a shuffle in which no ``hot`` key meets in one task.
 
-    The rows of a hot key are dealt out by the partition they come from, and its entry is repeated for each
-    share. Other keys are neither salted nor repeated. ``hint`` is Spark's name for the kind of shuffle join.
+    The rows of a hot key are dealt out by their values and, to part exact copies too, by the partition they come from.
+    Its entry is repeated for each share. Other keys are neither salted nor repeated. ``hint`` is Spark's name for the
+    kind of shuffle join.
     """
-    dealt = with_ways(rows, row_key, hot).withColumn("_row_salt", F.spark_partition_id() % F.col(WAYS)).drop(WAYS)
+    hashable = (quoted(name) for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind)
+    spread = F.hash(*hashable).cast("bigint") + F.spark_partition_id()
+    salt = F.when(F.col(WAYS) > 1, F.pmod(spread, F.col(WAYS)).cast("int")).otherwise(0)
+    dealt = with_ways(rows, row_key, hot).withColumn("_row_salt", salt).drop(WAYS)
     salts = F.explode(F.sequence(F.lit(0), F.col(WAYS) - 1))
     marked = with_ways(entries, [F.col(name) for name in entry_key], hot)
     repeated = marked.withColumn("_entry_salt", salts).drop(WAYS)

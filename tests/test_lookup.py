@@ -1,8 +1,10 @@
 from dataclasses import replace
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
 
+from daymark.operators import skew
 from daymark.operators.columns import add_columns, input_columns
 from daymark.operators.encoders import fit_counts
 from daymark.operators.lookup import BROADCAST_BYTES, Lookup, Probe, attach, attach_features
@@ -47,6 +49,22 @@ def test_a_hot_key_is_spread_over_the_tasks_of_a_shuffle_join(skewed, no_broadca
     assert max(load[1] for load in loads) < 10_000
 
 
+def test_a_hot_key_from_a_single_partition_is_spread_too(spark, no_broadcast):
+    rows = spark.range(40_000, numPartitions=2).withColumn("big", F.greatest("id", F.lit(19_999)))
+    loads = attach(rows, fit_counts(rows, ["big"], "{}_n")).where("big_n = 20000").groupBy(F.spark_partition_id())
+    assert max(size for _, size in loads.count().collect()) < 10_000
+
+
+def test_the_search_for_hot_keys_does_not_grow_with_the_columns(spark, no_broadcast):
+    rows, scans = spark.range(100).withColumns({name: F.col("id") % 7 for name in "abcdef"}), []
+    for columns in ("a", "abcdef"):
+        counts = fit_counts(rows, list(columns), "{}_n")
+        with mock.patch.object(skew, "materialize", wraps=skew.materialize) as stored:
+            attach(rows, counts)
+        scans.append(sum(executed_plan(call.args[0]).count("Range (") for call in stored.call_args_list))
+    assert 0 < scans[0] == scans[1] <= 4
+
+
 def test_hot_keys_are_few(skewed):
     assert {row[0] for row in hot_keys(skewed, [F.col("big")]).collect()} == {0, None}
 
