@@ -9,8 +9,8 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
-from functools import partial, reduce
-from itertools import accumulate
+from functools import reduce
+from itertools import accumulate, batched
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +19,7 @@ from pyspark.sql.types import BinaryType, StringType
 from daymark.functions.keys import quoted
 from daymark.operators.columns import FEATURE, require_new
 from daymark.operators.skew import hot_keys_of_each, salted_left_join, same_key
-from daymark.runtime import in_parallel, shuffle_partitions, stage
+from daymark.runtime import shuffle_partitions, stage
 from daymark.sources import files
 
 BROADCAST_BYTES = "spark.daymark.lookup.broadcastBytes"
@@ -29,6 +29,7 @@ _TASK_BYTES = 64 * 1024 * 1024
 # Spark searches a map entry by entry, which beats a join only while it is this short.
 _MAX_INLINED_ENTRIES = 100
 _INLINED_TYPES = {"int", "bigint", "double"}
+_SIDES_PER_JOIN = 3
 
 Entry = Mapping[str, float | None]
 
@@ -145,10 +146,21 @@ def attach_features(rows: DataFrame, side_tables: Sequence[DataFrame], key: Sequ
 
 
 def attach_complete_sides(rows: DataFrame, side_tables: Sequence[DataFrame], key: Sequence[str]) -> DataFrame:
-    """``attach_features`` for side tables that each hold every row. They meet first, so a wide row is copied once."""
-    if not side_tables:
-        return rows
-    return attach_features(rows, [attach_features(side_tables[0], side_tables[1:], key)], key)
+    """``attach_features`` for side tables that each hold every row. They meet first, so a wide row is copied once.
+
+    A task holds a sort for every table that it joins. Many sides are therefore joined a few at a time, with the
+    results stored in between, so that task memory does not grow with their number.
+    """
+
+    def joined(sides: Sequence[DataFrame]) -> DataFrame:
+        return attach_features(sides[0], sides[1:], key)
+
+    def stored(sides: Sequence[DataFrame]) -> DataFrame:
+        return materialize(joined(sides)) if len(sides) > 1 else sides[0]
+
+    while len(side_tables) > _SIDES_PER_JOIN:
+        side_tables = [stored(sides) for sides in batched(side_tables, _SIDES_PER_JOIN)]
+    return attach_features(rows, [joined(side_tables)], key) if side_tables else rows
 
 
 def broadcast_if_small(rows: DataFrame, measured_on: DataFrame | None = None) -> DataFrame:

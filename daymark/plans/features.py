@@ -1,7 +1,7 @@
 """The feature job: from impressions and a recipe to one wide table of model inputs.
 
 Each family that needs other rows is worked out on a narrow side table of its own, holding the id and the few
-columns it reads. The families are fitted side by side and meet in a single join by id, so the wide rows are
+columns it reads. The families are fitted side by side and joined by id before they meet the wide rows, so those are
 shuffled once however many families there are and however large their dictionaries grow.
 """
 
@@ -149,18 +149,17 @@ class FeatureBuilder:
         stale = [switch for switch, table in tables.items() if not table.holds(made_from[switch])]
         unstored = [switch for switch in encodings if switch not in tables]
 
-        sides = []
+        sides = [table.read() for switch, table in tables.items() if switch not in stale]
         if stale or unstored:
             needed = [encodings[switch] for switch in (*stale, *unstored)]
             rows = self._narrow(self.rows, *LABELS, *encoded_columns(needed))
             encoded = self._side(encode_history(rows, needed, DAY, is_labelled()), *stale, *unstored)
-            readers = len(stale) + bool(unstored)
-            if readers > 1:
+            if stale:
                 encoded = materialize(encoded)
             for switch in stale:
                 tables[switch].cached(made_from[switch], partial(self._side, encoded, switch))
-            sides = [self._side(encoded, *unstored)] if unstored else []
-        return [*sides, *(table.read() for table in tables.values())]
+            sides.append(encoded)
+        return sides
 
     def _side_table_fingerprints(self) -> dict[str, str]:
         """For each family that is kept between runs, what its side table must have been made from."""

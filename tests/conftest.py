@@ -13,7 +13,7 @@ from tests import made_up
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
-    session = build_session("tests", "local[*]", {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "6g"})
+    session = build_session("tests", "local[*]", {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "2g"})
     session.sparkContext.setLogLevel("ERROR")
     return session
 

@@ -1,19 +1,22 @@
 import math
+from collections import Counter
 from dataclasses import asdict, replace
 from unittest import mock
 
 import pytest
 from pyspark.errors import SparkRuntimeException
 
+from daymark.operators import lookup
 from daymark.plans import features
 from daymark.plans.features import FeatureBuilder
 from daymark.plans.recipes import EVERYTHING, STANDARD, SWITCHES, Recipe, resolve_recipe
 from daymark.plans.serving import DayEncoder
+from daymark.queries import encoders, history, measures
 from daymark.queries.features import build_every_feature, weighted_training_matrix
 from daymark.queries.inputs import labelled_rows, unlabelled_rows
 from daymark.sources.impressions import SchemaError
 from daymark.sources.tables import Table
-from tests.comparison import assert_same_rows
+from tests.comparison import assert_same_rows, executed_plan
 from tests.failures import stopped_before_commit
 
 WEEKLY = Recipe("weekly", ("share_trailing_week",))
@@ -69,6 +72,46 @@ def test_all_switches_apply_in_their_order(everything, labelled, unlabelled):
             assert row.feat_f_56 == pytest.approx(math.log1p(top) / (math.log1p(bottom) + 1))
 
 
+def sorts_per_stage(rows):
+    """The most sorts that the plan holds between exchanges."""
+    stages, sorts = [(-1, 0)], Counter()
+    for number, line in enumerate(executed_plan(rows).splitlines(), 1):
+        node = line.lstrip(" :+-")
+        while stages[-1][0] >= len(line) - len(node):
+            stages.pop()
+        if node.startswith(("Exchange", "BroadcastExchange")):
+            stages.append((len(line) - len(node), number))
+        sorts[stages[-1]] += node.startswith("Sort ")
+    return max(sorts.values())
+
+
+def test_every_family_keeps_its_values_with_few_sorts_per_stage(spark, odd_dir, labelled, unlabelled, request):
+    """The switches left off would change the rows or values that the single-family jobs see."""
+    jobs = [
+        *(measures.count_ratios, measures.decile_bins, measures.calendar_features),
+        *(encoders.count_encode, encoders.target_encode_out_of_fold, encoders.cross_codes),
+        *(history.share_previous_day, history.share_trailing_week, history.share_all_earlier_days),
+        *(history.share_hybrid, history.target_previous_day, history.target_all_earlier_days, history.target_hybrid),
+        *(history.prior_mean_all_earlier_days, history.daily_mean_history),
+        *(history.running_count, history.running_mean_carry_forward),
+    ]
+    alone = {job: job(spark, odd_dir).toArrow().sort_by("f_0") for job in jobs}
+    request.getfixturevalue("no_broadcast")
+    left_off = {"recent_days_only", "recover_counts", "log_counts", "fill_missing"}
+    with mock.patch.object(lookup, "materialize", wraps=lookup.materialize) as stored:
+        wide = FeatureBuilder(labelled, unlabelled, Recipe("wide", tuple(SWITCHES.keys() - left_off))).build()
+    assert 2 <= max(map(sorts_per_stage, [wide, *(call.args[0] for call in stored.call_args_list)])) <= 5
+
+    built = wide.toArrow().sort_by("f_0")
+    renamed = {measures.count_ratios: ("feat_", "count_ratio_"), encoders.target_encode_out_of_fold: ("_te_", "_oof_")}
+    for job, expected in alone.items():
+        names = {name: name.replace(*renamed.get(job, ("", ""))) for name in expected.column_names}
+        shared = {name: own for name, own in names.items() if any(own in outputs for outputs in SWITCHES.values())}
+        assert shared, job.__name__
+        for name, own in shared.items():
+            assert built[own].to_pylist() == pytest.approx(expected[name].to_pylist()), own
+
+
 def test_a_saved_encoder_repeats_every_feature_of_the_test_day(spark, everything, labelled, unlabelled, tmp_path):
     DayEncoder.fit(FeatureBuilder(labelled, None, EVERYTHING), 67).save(spark, str(tmp_path))
     encoded = DayEncoder.load(spark, str(tmp_path)).transform(unlabelled)
