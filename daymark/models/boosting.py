@@ -6,7 +6,9 @@ import logging
 import math
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
+from itertools import zip_longest
 
+import numpy as np
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
@@ -53,23 +55,28 @@ class BoostingSettings:
         return self.max_leaves.bit_length() - 1
 
 
-# Few, large steps with small trees: for trying out features and checking a pipeline end to end.
-QUICK = BoostingSettings(max_leaves=8, learning_rate=0.3, max_rounds=20, max_bins=64)
+# Large steps with small trees: for trying out features and checking a pipeline end to end.
+QUICK = BoostingSettings(max_leaves=8, learning_rate=0.7, max_bins=64)
 NAMED_SETTINGS = {"production": BoostingSettings(), "quick": QUICK}
 
 
 @dataclass(frozen=True)
 class BoostedModel:
-    """The trees up to the best round, with the inputs they read and the held-out loss of every round run."""
+    """The trees up to the best round, with the inputs they read and the two losses of every round run."""
 
     trees: GBTClassificationModel
     layout: InputLayout
+    train_losses: Sequence[float]
     valid_losses: Sequence[float]
 
     @property
     def best_round(self) -> int:
         return self.trees.getNumTrees
 
+    @property
+    def train_loss(self) -> float:
+        return self.train_losses[self.best_round - 1]
+
     @property
     def valid_loss(self) -> float | None:
         return min(self.valid_losses, default=None)
@@ -80,16 +87,22 @@ class BoostedModel:
         chance = self.trees.transform(vectors).withColumn(output, vector_to_array(F.col("probability"))[1])
         return chance.select(*rows.columns, clip_probability(F.col(output)).alias(output))
 
+    def curve(self, spark: SparkSession) -> DataFrame:
+        """Per ``round_no`` run: the unweighted ``train_loss`` and ``valid_loss``, and whether it ``is_best``."""
+        pairs = zip_longest(self.train_losses, self.valid_losses)
+        lines = [(number, *pair, number == self.best_round) for number, pair in enumerate(pairs, 1)]
+        return small_table(spark, lines, "round_no int, train_loss double, valid_loss double, is_best boolean")
+
     def save(self, spark: SparkSession, folder: str) -> None:
         self.trees.write().session(spark).save(f"{folder}/trees")
-        described = {"layout": asdict(self.layout), "valid_losses": self.valid_losses}
-        files.create_json(spark, f"{folder}/model.json", described)
+        losses = {"train_losses": self.train_losses, "valid_losses": self.valid_losses}
+        files.create_json(spark, f"{folder}/model.json", {"layout": asdict(self.layout)} | losses)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> BoostedModel:
         saved = files.read_json(spark, f"{folder}/model.json")
         trees = GBTClassificationModel.read().session(spark).load(f"{folder}/trees")
-        return cls(trees, InputLayout(**saved["layout"]), saved["valid_losses"])
+        return cls(trees, InputLayout(**saved["layout"]), saved["train_losses"], saved["valid_losses"])
 
 
 def fit_boosted(
@@ -99,20 +112,14 @@ def fit_boosted(
 
     Without any valid row there is nothing to stop on, and all rounds are kept.
     """
+    learner = _learner(train, layout, label, settings)
     if valid.isEmpty():
         logger.warning("No held-out rows for %s: boosting runs to its limit of %s", label, settings.max_rounds)
-        return BoostedModel(_learner(train, label, settings).fit(train), layout, [])
-    trees, losses = _boost(train, valid, label, settings)
-    return BoostedModel(_first_trees(train.sparkSession, trees, losses.index(min(losses)) + 1), layout, losses)
-
-
-def learning_curve(train: DataFrame, valid: DataFrame, label: str, settings: BoostingSettings) -> DataFrame:
-    """Per ``round_no`` of the fit: the unweighted ``train_loss`` and ``valid_loss``, and whether it ``is_best``."""
-    trees, losses = _boost(train, valid, label, settings)
-    best = losses.index(min(losses)) + 1
-    pairs = zip(losses_by_round(trees, train), losses)
-    curve = [(number, *pair, number == best) for number, pair in enumerate(pairs, 1)]
-    return small_table(train.sparkSession, curve, "round_no int, train_loss double, valid_loss double, is_best boolean")
+        trees = learner.fit(train)
+        return BoostedModel(trees, layout, losses_by_round(trees, train), [])
+    trees, losses = _boost(learner, train, valid, settings)
+    best = _first_trees(train.sparkSession, trees, losses.index(min(losses)) + 1)
+    return BoostedModel(best, layout, losses_by_round(trees, train)[: len(losses)], losses)
 
 
 def losses_by_round(trees: GBTClassificationModel, rows: DataFrame) -> list[float]:
@@ -140,27 +147,40 @@ def patience_runs_out(losses: Sequence[float], patience: int) -> int | None:
     return None
 
 
+def rounds_needed(losses: Sequence[float], patience: int) -> int:
+    """A generous estimate of the round in which patience will run out, from a curve on which it has not yet.
+
+    Against the logarithm of the round, held-out losses are close to a parabola. Its vertex, where it has one
+    within reach, estimates the best round.
+    """
+    rounds, reach = len(losses), math.log(8)
+    late = np.arange(rounds // 4, rounds)
+    bend, slope, _ = np.polyfit(np.log((late + 1) / rounds), np.take(losses, late), 2) if rounds > 3 else (0, -1, 0)
+    beyond = 0 if slope >= 0 else min(-slope / (2 * bend), reach) if bend > 0 else reach
+    return math.ceil(1.5 * rounds * math.exp(beyond)) + patience
+
+
 def _boost(
-    train: DataFrame, valid: DataFrame, label: str, settings: BoostingSettings
+    learner: GBTClassifier, train: DataFrame, valid: DataFrame, settings: BoostingSettings
 ) -> tuple[GBTClassificationModel, list[float]]:
     """Grow trees until patience or the limit runs out; return them with the held-out loss of each round up to there.
 
     MLlib's own early stop gives up at the first round that fails to improve, and a fit cannot be resumed. So a
-    budget of trees is grown and, if the loss is still falling at its end, doubled; the seed repeats the first half.
+    budget of trees is grown and, if it proves too small, another that its curve suggests; the seed repeats the first.
+    Budgets affect only the run time. More rows, smaller steps and smaller trees need more rounds.
     """
-    learner = _learner(train, label, settings)
-    # A first guess, which affects only the run time: smaller steps need more trees.
-    budget = settings.patience + math.ceil(8 / settings.learning_rate)
+    budget = settings.patience + math.ceil(math.sqrt(train.count()) / (settings.learning_rate * settings.max_depth))
     while True:
         trees = learner.setMaxIter(min(budget, settings.max_rounds)).fit(train)
         losses = losses_by_round(trees, valid)
         last = patience_runs_out(losses, settings.patience)
+        logger.info("Grew %s trees; patience ran out in round %s", len(losses), last)
         if last is not None or budget >= settings.max_rounds:
             return trees, losses[:last]
-        budget *= 2
+        budget = rounds_needed(losses, settings.patience)
 
 
-def _learner(train: DataFrame, label: str, settings: BoostingSettings) -> GBTClassifier:
+def _learner(train: DataFrame, layout: InputLayout, label: str, settings: BoostingSettings) -> GBTClassifier:
     # With a checkpoint folder set, MLlib cuts the lineage of its running predictions every ten trees.
     shared_folder(train.sparkSession)
     learner = GBTClassifier(
@@ -171,7 +191,7 @@ def _learner(train: DataFrame, label: str, settings: BoostingSettings) -> GBTCla
         featureSubsetStrategy=repr(float(settings.input_share)),
         stepSize=settings.learning_rate,
         maxIter=settings.max_rounds,
-        maxBins=settings.max_bins,
+        maxBins=max(settings.max_bins, layout.most_categories),
         seed=settings.seed,
     )
     return learner.setWeightCol(WEIGHT) if WEIGHT in train.columns else learner

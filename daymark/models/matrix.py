@@ -17,6 +17,8 @@ from daymark.runtime import materialize
 FEATURES = "features"
 WEIGHT = "weight"
 
+MAX_CATEGORIES = 4096
+
 _EXTREME = "1e300D"
 _MIN_TASK_ROWS = 16_000
 _MAX_TASK_ROWS = 500_000
@@ -37,15 +39,26 @@ class InputLayout:
     categories: Mapping[str, Sequence[object]]
 
     @classmethod
-    def fit(cls, rows: DataFrame, names: Sequence[str], categorical: Sequence[str], slots: int) -> InputLayout:
-        """Give each categorical input up to ``slots`` categories: its most frequent values, null, and all others."""
-        categories = {}
+    def fit(cls, rows: DataFrame, names: Sequence[str], categorical: Sequence[str], fewest_rows: int) -> InputLayout:
+        """Give each categorical input a category for each of its values, one for null and one for unseen values.
+
+        MLlib allows no more categories than a fit has rows, and the smallest has ``fewest_rows``. An input that needs
+        more than that, or than ``MAX_CATEGORIES``, is refused; values are never pooled.
+        """
+        categories, most = {}, max(min(MAX_CATEGORIES, fewest_rows) - 2, 0)
         for name in (name for name in names if name in categorical):
             counts = rows.dropna(subset=[name]).groupBy(name).count()
-            if frequent := counts.orderBy(F.desc("count"), name).take(max(slots - 2, 0)):
-                categories[name] = [value for value, _ in frequent]
+            values = [value for value, _ in counts.orderBy(F.desc("count"), name).take(most + 1)]
+            if len(values) > most:
+                raise ValueError(f"{name} has over {most} values, too many for a categorical input; encode it instead")
+            if values:
+                categories[name] = values
         return cls(list(names), categories)
 
+    @property
+    def most_categories(self) -> int:
+        return max((len(values) + 2 for values in self.categories.values()), default=0)
+
     def vector(self) -> Column:
         """The ``features`` vector, with the metadata from which MLlib learns which inputs are categorical."""
         values, attributes = [], {"numeric": [], "nominal": []}
@@ -63,10 +76,11 @@ class InputLayout:
 
 @dataclass(frozen=True)
 class TrainingMatrix:
-    """Stored rows with a ``features`` vector, which any number of fits can share."""
+    """Stored rows with a ``features`` vector, in so many ``partitions``, which any number of fits can share."""
 
     rows: DataFrame
     layout: InputLayout
+    partitions: int
 
     @classmethod
     def build(
@@ -75,12 +89,11 @@ class TrainingMatrix:
         """Assemble ``size`` rows and arrange them by their unique ``key``.
 
         MLlib draws its candidate thresholds by partition and position, so a fixed arrangement is what makes equal
-        rows and seeds give equal models, however the rows were stored.
+        rows and seeds give equal models, however the rows were stored and however many cores there are.
         """
-        cores = rows.sparkSession.sparkContext.defaultParallelism
-        tasks = max(min(math.ceil(size / _MIN_TASK_ROWS), cores), math.ceil(size / _MAX_TASK_ROWS), 1)
+        tasks = math.ceil(max(size, 1) / min(max(50 * math.sqrt(size), _MIN_TASK_ROWS), _MAX_TASK_ROWS))
         assembled = rows.select(*dict.fromkeys([*key, *keep]), layout.vector())
-        return cls(materialize(assembled.repartition(tasks, *key).sortWithinPartitions(*key)), layout)
+        return cls(materialize(assembled.repartition(tasks, *key).sortWithinPartitions(*key)), layout, tasks)
 
     def restricted_to(self, names: Sequence[str]) -> TrainingMatrix:
         """The same rows with only some of the inputs; nothing is stored again."""
@@ -88,7 +101,7 @@ class TrainingMatrix:
         slicer = VectorSlicer(inputCol="_all_inputs", outputCol=FEATURES, indices=places)
         rows = slicer.transform(self.rows.withColumnRenamed(FEATURES, "_all_inputs")).drop("_all_inputs")
         categories = {name: values for name, values in self.layout.categories.items() if name in names}
-        return TrainingMatrix(rows, InputLayout(list(names), categories))
+        return TrainingMatrix(rows, InputLayout(list(names), categories), self.partitions)
 
 
 def _finite(name: str) -> Column:

@@ -46,15 +46,15 @@ class TrainingRows:
     def stored_in(cls, table: DataFrame, recipe: Recipe, key: Sequence[str] = (ID,)) -> TrainingRows:
         return cls(table, table, recipe, key)
 
-    def holdout_matrix(self, max_bins: int) -> TrainingMatrix:
+    def holdout_matrix(self) -> TrainingMatrix:
         """The matrix for fits that learn from the train split and stop on the valid one."""
         sizes = dict(self.raw.groupBy(SPLIT).count().collect())
         if TRAIN not in sizes:
             raise ValueError(f"A holdout fit needs labelled rows off day {self.recipe.valid_day}; found {sizes}")
-        layout = self._layout(is_train(), min(max_bins, sizes[TRAIN]))
+        layout = self._layout(is_train(), sizes[TRAIN])
         return self._matrix(self.features, layout, sum(sizes.values()))
 
-    def fold_matrix(self, mode: str, folds: int, max_bins: int) -> tuple[TrainingMatrix, list[int]]:
+    def fold_matrix(self, mode: str, folds: int) -> tuple[TrainingMatrix, list[int]]:
         """The matrix with each labelled row's ``fold``, and the folds that have rows to hold out."""
         labelled = self.raw.where(is_labelled()).select(*dict.fromkeys([*self.key, DAY, INSTALL]))
         dealt = materialize(FOLD_MODES[mode](labelled, folds).select(*self.key, FOLD))
@@ -62,14 +62,13 @@ class TrainingRows:
         if len(sizes) < 2:
             raise ValueError(f"Too few labelled rows or days for {mode}")
         smallest_fit = sizes[min(sizes)] if mode == TIME_FOLDS else sum(sizes.values()) - max(sizes.values())
-        layout = self._layout(is_labelled(), min(max_bins, smallest_fit))
+        layout = self._layout(is_labelled(), smallest_fit)
         matrix = self._matrix(attach_features(self.features, [dealt], self.key), layout, sum(sizes.values()))
         return matrix, sorted(fold for fold in sizes if fold >= 0)
 
-    def _layout(self, fitted: Column, slots: int) -> InputLayout:
-        """MLlib allows an input no more categories than there are bins or rows to learn from."""
+    def _layout(self, fitted: Column, fewest_rows: int) -> InputLayout:
         source = self.raw if set(self.recipe.categorical) <= set(CODES) else self.features
-        return InputLayout.fit(source.where(fitted), self.recipe.inputs, self.recipe.categorical, slots)
+        return InputLayout.fit(source.where(fitted), self.recipe.inputs, self.recipe.categorical, fewest_rows)
 
     def _matrix(self, rows: DataFrame, layout: InputLayout, size: int) -> TrainingMatrix:
         carried = [name for name in (DAY, SPLIT, *LABELS, FOLD, WEIGHT) if name in rows.columns]

@@ -2,19 +2,16 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daymark.layout import CLICK, DAY, ID, INSTALL, LABELS, SPLIT
-from daymark.models import boosting as trees
 from daymark.models.boosting import QUICK, SCORE, BoostingSettings
 from daymark.models.matrix import WEIGHT
 from daymark.operators.folds import FOLD, is_labelled, is_train
 from daymark.plans import selection
 from daymark.plans.features import FeatureBuilder
-from daymark.plans.matrices import TrainingRows, holdout_rows
+from daymark.plans.matrices import TrainingRows, fit_holdout
 from daymark.plans.recipes import RECENT, STANDARD, WEIGHTED
 from daymark.plans.serving import Scorer, train_scorer
 from daymark.plans.training import Run, RunSettings, score_column, train_and_submit
@@ -22,83 +19,101 @@ from daymark.queries.inputs import labelled_rows, unlabelled_rows
 from daymark.runtime import scratch_folder
 from daymark.sources.predictions import ROW_ID
 
-# Enough rounds for the curve to show its lowest point and the rise after it.
-_LONG_CURVE = replace(QUICK, max_rounds=120)
-
 
-def train_and_submit_holdout(spark: SparkSession, data_dir: str, boosting: BoostingSettings = QUICK) -> DataFrame:
+def train_and_submit_holdout(
+    spark: SparkSession, data_dir: str, boosting: BoostingSettings = QUICK, output: str | None = None
+) -> DataFrame:
     """The main run: fit the install model with the valid day held out, and score that day and the next."""
-    return held_out_predictions(_run(spark, data_dir, RunSettings(STANDARD, boosting)))
+    return held_out_predictions(_run(spark, data_dir, RunSettings(STANDARD, boosting), output))
 
 
-def train_and_submit_day_folds(spark: SparkSession, data_dir: str, boosting: BoostingSettings = QUICK) -> DataFrame:
+def train_and_submit_day_folds(
+    spark: SparkSession, data_dir: str, boosting: BoostingSettings = QUICK, output: str | None = None
+) -> DataFrame:
     """Cross-validate over 22 folds of whole days; the next day gets the mean of the fold models."""
-    return _cross_validate(spark, data_dir, "day_folds", boosting)
+    return _fold_scores(_run(spark, data_dir, RunSettings(STANDARD, boosting, "day_folds"), output))
 
 
 def train_and_submit_stratified_folds(
-    spark: SparkSession, data_dir: str, boosting: BoostingSettings = QUICK
+    spark: SparkSession, data_dir: str, boosting: BoostingSettings = QUICK, output: str | None = None
 ) -> DataFrame:
     """Cross-validate over 22 shuffled folds with equal install rates; the next day gets the mean of the fold models."""
-    return _cross_validate(spark, data_dir, "stratified_folds", boosting)
+    return _fold_scores(_run(spark, data_dir, RunSettings(STANDARD, boosting, "stratified_folds"), output))
 
 
-def train_and_submit_time_folds(spark: SparkSession, data_dir: str, boosting: BoostingSettings = QUICK) -> DataFrame:
+def train_and_submit_time_folds(
+    spark: SparkSession, data_dir: str, boosting: BoostingSettings = QUICK, output: str | None = None
+) -> DataFrame:
     """Backtest over 22 folds that each learn from their past only; the next day gets the mean of the fold models."""
-    return _cross_validate(spark, data_dir, "time_folds", boosting)
+    return _fold_scores(_run(spark, data_dir, RunSettings(STANDARD, boosting, "time_folds"), output))
 
 
-def quick_run_recent_days(spark: SparkSession, data_dir: str, boosting: BoostingSettings = QUICK) -> DataFrame:
+def quick_run_recent_days(
+    spark: SparkSession, data_dir: str, boosting: BoostingSettings = QUICK, output: str | None = None
+) -> DataFrame:
     """The fast experiment: the main run as if the log began on day 55."""
-    scores = _run(spark, data_dir, RunSettings(RECENT, boosting)).scores()
-    return _install_scores(scores, DAY, SPLIT)
+    return _install_scores(_run(spark, data_dir, RunSettings(RECENT, boosting), output), DAY, SPLIT)
 
 
-def recency_weighted_model(spark: SparkSession, data_dir: str, boosting: BoostingSettings = QUICK) -> DataFrame:
+def recency_weighted_model(
+    spark: SparkSession, data_dir: str, boosting: BoostingSettings = QUICK, output: str | None = None
+) -> DataFrame:
     """The main run with more weight on recent days."""
-    scores = _run(spark, data_dir, RunSettings(WEIGHTED, boosting)).scores()
-    return _install_scores(scores, SPLIT, WEIGHT)
+    return _install_scores(_run(spark, data_dir, RunSettings(WEIGHTED, boosting), output), SPLIT, WEIGHT)
 
 
-def click_and_install_models(spark: SparkSession, data_dir: str, boosting: BoostingSettings = QUICK) -> DataFrame:
+def click_and_install_models(
+    spark: SparkSession, data_dir: str, boosting: BoostingSettings = QUICK, output: str | None = None
+) -> DataFrame:
     """One model per label on the same features, so that the prediction file holds a real click score too."""
-    return held_out_predictions(_run(spark, data_dir, RunSettings(STANDARD, boosting, labels=LABELS)), click=CLICK)
+    run = _run(spark, data_dir, RunSettings(STANDARD, boosting, labels=LABELS), output)
+    return held_out_predictions(run, click=CLICK)
 
 
-def learning_curve(spark: SparkSession, data_dir: str, boosting: BoostingSettings = _LONG_CURVE) -> DataFrame:
+def learning_curve(spark: SparkSession, data_dir: str, boosting: BoostingSettings = QUICK) -> DataFrame:
     """The install model's train and valid loss after every round, and the round to stop at."""
     rows = TrainingRows.built_by(FeatureBuilder(labelled_rows(spark, data_dir), None, STANDARD))
-    return trees.learning_curve(*holdout_rows(rows.holdout_matrix(boosting.max_bins)), INSTALL, boosting)
+    return fit_holdout(rows.holdout_matrix(), boosting).curve(spark)
 
 
-def split_importance(spark: SparkSession, data_dir: str, boosting: BoostingSettings = QUICK) -> DataFrame:
+def split_importance(
+    spark: SparkSession, data_dir: str, boosting: BoostingSettings = QUICK, output: str | None = None
+) -> DataFrame:
     """The 50 inputs that the install model splits on most often."""
-    output = scratch_folder(spark, "training")
+    output = output or scratch_folder(spark, "training")
     return train_and_submit(labelled_rows(spark, data_dir), None, output, RunSettings(STANDARD, boosting)).importance()
 
 
-def score_with_saved_model(spark: SparkSession, data_dir: str, boosting: BoostingSettings = QUICK) -> DataFrame:
+def score_with_saved_model(
+    spark: SparkSession, data_dir: str, boosting: BoostingSettings = QUICK, output: str | None = None
+) -> DataFrame:
     """Save a model with its encodings and score the next day from the files alone, beside the training job's scores."""
-    test, path = unlabelled_rows(spark, data_dir), scratch_folder(spark, "scorer")
+    test, path = unlabelled_rows(spark, data_dir), output or scratch_folder(spark, "scorer")
     scorer, matrix = train_scorer(FeatureBuilder(labelled_rows(spark, data_dir), test, STANDARD), boosting)
     scorer.save(spark, path)
     direct = scorer.model.score(matrix.rows.where(~is_labelled()), "score_direct")
     return direct.select(F.col(ID).alias(ROW_ID), "score_direct").join(Scorer.load(spark, path).score(test), ROW_ID)
 
 
-def forward_feature_selection(spark: SparkSession, data_dir: str, boosting: BoostingSettings = QUICK) -> DataFrame:
+def forward_feature_selection(
+    spark: SparkSession, data_dir: str, boosting: BoostingSettings = QUICK, output: str | None = None
+) -> DataFrame:
     """Try the standard families in turn, keep those that lower the valid loss, and save the chosen recipe."""
     steps, chosen = selection.select_families(labelled_rows(spark, data_dir), boosting)
-    selection.save_recipe(spark, chosen, scratch_folder(spark, "recipe"))
+    selection.save_recipe(spark, chosen, output or scratch_folder(spark, "recipe"))
     return steps
 
 
 def drop_drifted_and_retrain(
-    spark: SparkSession, data_dir: str, boosting: BoostingSettings = QUICK, threshold: float = 0.75
+    spark: SparkSession,
+    data_dir: str,
+    boosting: BoostingSettings = QUICK,
+    threshold: float = 0.75,
+    output: str | None = None,
 ) -> DataFrame:
     """Drop the raw columns that drift, measure what that does to the valid loss, and save the recipe without them."""
     report, steady = selection.drop_drifted(labelled_rows(spark, data_dir), boosting, threshold)
-    selection.save_recipe(spark, steady, scratch_folder(spark, "recipe"))
+    selection.save_recipe(spark, steady, output or scratch_folder(spark, "recipe"))
     return report
 
 
@@ -108,14 +123,14 @@ def held_out_predictions(run: Run, click: str = INSTALL) -> DataFrame:
     return run.scores().where(~is_train()).select(F.col(ID).alias(ROW_ID), SPLIT, *scores)
 
 
-def _run(spark: SparkSession, data_dir: str, settings: RunSettings) -> Run:
+def _run(spark: SparkSession, data_dir: str, settings: RunSettings, output: str | None) -> Run:
     labelled, test = labelled_rows(spark, data_dir), unlabelled_rows(spark, data_dir)
-    return train_and_submit(labelled, test, scratch_folder(spark, "training"), settings)
+    return train_and_submit(labelled, test, output or scratch_folder(spark, "training"), settings)
 
 
-def _cross_validate(spark: SparkSession, data_dir: str, split: str, boosting: BoostingSettings) -> DataFrame:
-    return _install_scores(_run(spark, data_dir, RunSettings(STANDARD, boosting, split)).scores(), SPLIT, FOLD)
+def _fold_scores(run: Run) -> DataFrame:
+    return _install_scores(run, SPLIT, FOLD)
 
 
-def _install_scores(scores: DataFrame, *columns: str) -> DataFrame:
-    return scores.select(F.col(ID).alias(ROW_ID), *columns, F.col(score_column(INSTALL)).alias(SCORE))
+def _install_scores(run: Run, *columns: str) -> DataFrame:
+    return run.scores().select(F.col(ID).alias(ROW_ID), *columns, F.col(score_column(INSTALL)).alias(SCORE))

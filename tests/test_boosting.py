@@ -1,16 +1,19 @@
+import math
 import re
 from collections import Counter
 from dataclasses import replace
+from unittest import mock
 
 import pytest
+from pyspark import SparkContext
 from pyspark.sql import functions as F
 
 from daymark.models.boosting import (
     BoostedModel,
     BoostingSettings,
     fit_boosted,
-    learning_curve,
     patience_runs_out,
+    rounds_needed,
     split_counts,
 )
 from daymark.models.crossval import fit_folds, score_out_of_fold
@@ -36,7 +39,7 @@ def rows(spark):
 
 @pytest.fixture(scope="module")
 def matrix(rows):
-    layout = InputLayout.fit(rows, ["noise", "kind", "gap"], ["kind"], 16)
+    layout = InputLayout.fit(rows, ["noise", "kind", "gap"], ["kind"], 2000)
     return TrainingMatrix.build(rows, layout, ["id"], ["fold", "y"], 3000)
 
 
@@ -72,25 +75,50 @@ def test_the_model_learns_the_planted_signal(model, sides):
 
 def test_boosting_stops_early_and_keeps_the_best_trees(matrix, sides):
     overfitting = replace(SMALL, max_leaves=64, min_leaf_rows=1, learning_rate=1, max_rounds=500, patience=3)
-    curve = learning_curve(*sides, "y", overfitting).collect()
+    model = fit_boosted(*sides, matrix.layout, "y", overfitting)
+    curve = model.curve(matrix.rows.sparkSession).collect()
     (best,) = (line for line in curve if line.is_best)
     assert [line.round_no for line in curve] == list(range(1, best.round_no + 4))
-    model = fit_boosted(*sides, matrix.layout, "y", overfitting)
     assert model.trees.getNumTrees == best.round_no
     losses = [loss_report(model.score(side), "y", "score").first().log_loss for side in sides]
     assert losses == pytest.approx([best.train_loss, best.valid_loss])
 
 
-def test_boosting_goes_on_while_the_loss_falls(sides):
+def test_boosting_goes_on_while_the_loss_falls(matrix, sides):
     settings = replace(SMALL, max_leaves=2, learning_rate=0.9, max_rounds=14, patience=2)
     separable = sides[0].withColumn("y", F.lit(0))
-    assert learning_curve(separable, separable, "y", settings).count() == 14
+    assert fit_boosted(separable, separable, matrix.layout, "y", settings).best_round == 14
 
 
-def test_held_out_labels_shape_no_tree(sides):
+def test_held_out_labels_shape_no_tree(matrix, sides, model):
     train, valid = sides
-    curves = (learning_curve(train, judged, "y", SMALL) for judged in (valid, valid.withColumn("y", 1 - F.col("y"))))
-    assert_same_rows(*(curve.select("round_no", "train_loss").collect() for curve in curves))
+    flipped = fit_boosted(train, valid.withColumn("y", 1 - F.col("y")), matrix.layout, "y", SMALL)
+    assert flipped.train_losses == pytest.approx(model.train_losses)
+
+
+@pytest.mark.parametrize("best", [150, 400, 1200])
+def test_one_refit_reaches_past_the_best_round_without_much_waste(best):
+    losses = [0.3 + 0.01 * math.log(number / best) ** 2 for number in range(1, 201)]
+    assert best + 100 <= rounds_needed(losses, 100) <= 1.7 * (best + 100)
+
+
+def test_the_number_of_cores_does_not_reach_the_scores(rows, matrix):
+    scores = []
+    for cores in (2, 4):
+        with mock.patch.object(SparkContext, "defaultParallelism", cores):
+            large = TrainingMatrix.build(rows, matrix.layout, ["id"], ["y"], 64_000).rows
+            scores.append(fit_boosted(large, large, matrix.layout, "y", SMALL).score(rows).collect())
+    assert_same_rows(*scores)
+
+
+def test_categories_beyond_the_bins_are_kept_apart_or_refused(spark):
+    coded = spark.range(3000).selectExpr("id", "id % 100 AS code", "pmod(hash(id % 100), 2) AS y")
+    layout = InputLayout.fit(coded, ["code"], ["code"], 3000)
+    vectors = TrainingMatrix.build(coded, layout, ["id"], ["y"], 3000).rows
+    scored = fit_boosted(vectors, vectors, layout, "y", SMALL).score(vectors)
+    assert scored.where("round(score) != y").isEmpty()
+    with pytest.raises(ValueError, match="code has over 48 values"):
+        InputLayout.fit(coded, ["code"], ["code"], 50)
 
 
 def test_weights_reach_the_fit_but_not_the_held_out_loss(matrix, sides, model):
@@ -122,4 +150,4 @@ def test_each_row_is_scored_by_the_model_that_held_it_out(matrix):
     past = folded.rows.where("fold = -1")
     alone = fit_boosted(past, folded.rows.where("fold = 0"), matrix.layout, "y", SMALL)
     assert alone.valid_losses == pytest.approx(models[0].model.valid_losses)
-    assert loss_report(alone.score(past), "y", "score").first().log_loss == pytest.approx(models[0].train_loss)
+    assert loss_report(alone.score(past), "y", "score").first().log_loss == pytest.approx(models[0].model.train_loss)
