@@ -85,10 +85,10 @@ FROM (
 VALIDATE_INPUTS_SQL = each(_BROKEN_RULES_SQL, [LABELLED_TABLE, TEST_TABLE, LATE_TABLE], " UNION ALL ")
 
 
-def narrow_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
+def narrow_column_types(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store both tables in the narrowest types they can share, and report each column's range and types."""
     tables = {TRAIN: labelled_rows(spark, data_dir), TEST: unlabelled_rows(spark, data_dir)}
-    return store_narrowed(tables, scratch_folder(spark, "narrowed"))
+    return store_narrowed(tables, output or scratch_folder(spark, "narrowed"))
 
 
 def _narrowest_sql(rows: str) -> str:

@@ -49,10 +49,10 @@ accepted AS (
 )"""
 
 
-def shard_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+def shard_quarantine(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store every shard line that cannot be loaded, with the reason, and return the stored table."""
     rejected = rejected_lines(check_lines(delivered_lines(spark, data_dir)))
-    return Table(spark, scratch_folder(spark, "quarantine")).write(rejected)
+    return Table(spark, output or scratch_folder(spark, "quarantine")).write(rejected)
 
 
 SHARD_QUARANTINE_SQL = f"""

@@ -56,25 +56,25 @@ SHARE_PREVIOUS_DAY_SQL = per_row_sql(
 )
 
 
-def share_trailing_week(spark: SparkSession, data_dir: str) -> DataFrame:
+def share_trailing_week(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Each large category value's share of the last seven days' traffic, also saved as a side table."""
-    return _encode_and_save(spark, data_dir, "share_trailing_week")
+    return _encode_and_save(spark, data_dir, "share_trailing_week", output)
 
 
 SHARE_TRAILING_WEEK_SQL = per_row_sql(encoded_sql("{0}_count_full_7days", SHARE_SQL, LAST_WEEK_SQL))
 
 
-def share_all_earlier_days(spark: SparkSession, data_dir: str) -> DataFrame:
+def share_all_earlier_days(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Each large category value's share of all earlier traffic, also saved as a side table."""
-    return _encode_and_save(spark, data_dir, "share_all_earlier")
+    return _encode_and_save(spark, data_dir, "share_all_earlier", output)
 
 
 SHARE_ALL_EARLIER_DAYS_SQL = per_row_sql(encoded_sql("{0}_count_full_days", SHARE_SQL, EARLIER_SQL))
 
 
-def share_hybrid(spark: SparkSession, data_dir: str) -> DataFrame:
+def share_hybrid(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Yesterday's share for train rows and that of all earlier days for the others, also saved as a side table."""
-    return _encode_and_save(spark, data_dir, "share_hybrid")
+    return _encode_and_save(spark, data_dir, "share_hybrid", output)
 
 
 SHARE_HYBRID_SQL = per_row_sql(encoded_sql("{0}_count_full_daysv2", SHARE_SQL, HYBRID_SQL))
@@ -215,7 +215,7 @@ def _encode(spark: SparkSession, data_dir: str, *switches: str) -> DataFrame:
     return encode_history(rows, encodings, DAY, is_labelled()).select(ID, DAY, *outputs)
 
 
-def _encode_and_save(spark: SparkSession, data_dir: str, switch: str) -> DataFrame:
+def _encode_and_save(spark: SparkSession, data_dir: str, switch: str, output: str | None) -> DataFrame:
     encoded = materialize(_encode(spark, data_dir, switch))
-    Table(spark, scratch_folder(spark, switch)).write(encoded.drop(DAY))
+    Table(spark, output or scratch_folder(spark, switch)).write(encoded.drop(DAY))
     return encoded

@@ -101,10 +101,10 @@ GROUP BY run_name, feature, is_seen
 """
 
 
-def blend_and_write_submission(spark: SparkSession, data_dir: str) -> DataFrame:
+def blend_and_write_submission(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Average the fold models' scores for each test row, and write the prediction file."""
     return blend_and_submit(
-        fold_scores(spark, data_dir), unlabelled_rows(spark, data_dir), scratch_folder(spark, "submission")
+        fold_scores(spark, data_dir), unlabelled_rows(spark, data_dir), output or scratch_folder(spark, "submission")
     )
 
 

@@ -45,9 +45,9 @@ FROM all_rows WHERE split = 'test' OR f_1 BETWEEN 55 AND 66
 """
 
 
-def save_time_splits(spark: SparkSession, data_dir: str) -> DataFrame:
+def save_time_splits(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Save the train, valid and test rows so that each split can be read alone, and return them as stored."""
-    table = save_splits(all_rows(spark, data_dir).drop(SHARD), scratch_folder(spark, "splits"))
+    table = save_splits(all_rows(spark, data_dir).drop(SHARD), output or scratch_folder(spark, "splits"))
     return table.read().select(ID, DAY, SPLIT, *packed(), *LABELS)
 
 

@@ -32,10 +32,10 @@ merged AS (
 )"""
 
 
-def merge_late_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+def merge_late_shards(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the labelled table, upsert the late rows into it, and return it with what became of each id."""
     merged = merge_late_rows(
-        labelled_rows(spark, data_dir), late_rows(spark, data_dir), scratch_folder(spark, "labelled")
+        labelled_rows(spark, data_dir), late_rows(spark, data_dir), output or scratch_folder(spark, "labelled")
     )
     return merged.select(ID, DAY, *packed(), *LABELS, SHARD, OUTCOME)
 
@@ -45,9 +45,9 @@ WITH {_MERGED_ROWS_SQL} SELECT f_0, f_1, {packed_sql()}, is_clicked, is_installe
 """
 
 
-def update_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def update_daily_counts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the per-day category counts, then correct them for the late rows without counting everything again."""
-    counts = DailyCounts(labelled_rows(spark, data_dir), scratch_folder(spark, "counts"))
+    counts = DailyCounts(labelled_rows(spark, data_dir), output or scratch_folder(spark, "counts"))
     counts.apply(late_rows(spark, data_dir))
     sums = (F.col(label_sum(label)).alias(f"n_{prefix}s") for label, prefix in LABEL_PREFIXES.items())
     return counts.read().select(FEATURE, VALUE, DAY, ROWS, *sums)
@@ -61,9 +61,9 @@ GROUP BY feature, value, f_1
 """
 
 
-def backfill_history_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def backfill_history_features(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store weekly shares and install rates, then refresh them from the earliest day that the late rows change."""
-    output, test = scratch_folder(spark, "history"), unlabelled_rows(spark, data_dir)
+    output, test = output or scratch_folder(spark, "history"), unlabelled_rows(spark, data_dir)
     encodings = [HISTORY["share_trailing_week"], HISTORY["install_prior_mean"]]
     counts = DailyCounts(labelled_rows(spark, data_dir), output)
     refresh_history_features(counts, test, encodings, f"{output}/features")
