@@ -88,8 +88,10 @@ def approx_auc(scored: DataFrame, label: str, score: str, by: Sequence[str], tol
 
 def blend_scores(fold_scores: DataFrame, row_id: str, fold: str, score: str) -> DataFrame:
     """Each row's mean score over the folds that scored it, and their number ``n_folds``. Copies count once."""
-    distinct = fold_scores.select(row_id, fold, score).dropna(subset=[score]).distinct()
-    return distinct.groupBy(row_id).agg(F.avg(score).alias(score), F.count("*").cast("int").alias("n_folds"))
+    distinct = F.sort_array(F.collect_set(F.struct(fold, score)))[score].alias(score)
+    per_row = fold_scores.dropna(subset=[score]).groupBy(row_id).agg(distinct)
+    total = F.aggregate(score, F.lit(0.0), lambda so_far, value: so_far + value)
+    return per_row.select(row_id, (total / F.size(score)).alias(score), F.size(score).alias("n_folds"))
 
 
 def _area(ranked: DataFrame, by: Sequence[str]) -> DataFrame:

@@ -103,7 +103,7 @@ def test_streamed_inputs_and_scores_equal_those_of_the_training_job(spark, tmp_p
 def test_a_score_repeated_in_a_later_batch_counts_once(spark, tmp_path):
     labelled = made_up.frame(spark, LABELLED)
     stream = land(spark, tmp_path, made_up.run_scores(LABELLED), RUN_SCORES_SCHEMA)
-    run_with_stops(lambda: scoring.start_run_metrics(stream, labelled, f"{tmp_path}/out"))
+    run_with_stops(lambda: scoring.start_run_metrics(stream, labelled, f"{tmp_path}/out", labels_per_part=10))
     scored = scored_rows(spark.read.parquet(f"{tmp_path}/landing"), labelled, ["f_1"])
     expected = loss_report(scored, "is_installed", "score", ["run_name", "f_1"]).drop("mean_score")
     assert_same_rows(scoring.read_run_metrics(spark, f"{tmp_path}/out").collect(), expected.collect())
