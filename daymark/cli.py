@@ -10,20 +10,22 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daymark.layout import CODES, DAY, ID, INGESTED_SCHEMA, INSTALL, LABELS, MEASURES, UNLABELLED_SCHEMA
+from daymark.layout import CODES, DAY, FOLD_SCORES_SCHEMA, ID, INGESTED_SCHEMA, INSTALL, LABELS, MEASURES, UNLABELLED_SCHEMA
 from daymark.models.boosting import NAMED_SETTINGS, SCORE, BoostingSettings
 from daymark.operators.drift import adversarial_scores
 from daymark.plans.features import FeatureBuilder, build_feature_tables
 from daymark.plans.ingest import ingest_delivery, once_per_id
 from daymark.plans.late_rows import merge_late_rows
+from daymark.plans.publication import publish
 from daymark.plans.quality import validate_tables
 from daymark.plans.recipes import RECIPES, Recipe, resolve_recipe
-from daymark.plans.selection import drop_drifted, save_recipe, select_families
+from daymark.plans.selection import drop_drifted, save_recipe, select_families, tune_boosting
 from daymark.plans.serving import Scorer, train_scorer
+from daymark.plans.serving_skew import replay_day
 from daymark.plans.training import FOLDS, HOLDOUT, SPLIT_MODES, Run, RunSettings, run_delivery, train_and_submit
 from daymark.runtime import build_session
 from daymark.sources import files
-from daymark.sources.impressions import read_labelled, read_unlabelled
+from daymark.sources.impressions import read_labelled, read_parquet, read_unlabelled
 from daymark.sources.predictions import ROW_ID, write_predictions
 from daymark.sources.shard_reports import infer_schema, load_report
 from daymark.sources.shards import read_shard_headers, read_shard_lines
@@ -38,6 +40,9 @@ _OPTIONS = {
     "test": {"required": True, "help": "impressions to score: *.parquet, a table written by another job, or text"},
     "late": {"required": True, "help": "labelled impressions that came late"},
     "scorer": {"required": True, "help": "where the fit job saved its model"},
+    "scores": {"required": True, "help": "the fold models' scores for the test rows: row_id, fold, score"},
+    "candidates": {"required": True, "help": "JSON file with a list of boosting settings"},
+    "day": {"required": True, "type": int, "help": "the labelled day to replay"},
     "output": {"required": True, "help": "folder for the results"},
     "recipe": {"default": "standard", "help": f"one of {', '.join(RECIPES)}, or a saved recipe.json"},
     "boosting": {"default": "production", "help": f"one of {', '.join(NAMED_SETTINGS)}, or a JSON file of settings"},
@@ -167,6 +172,28 @@ def _select(spark: SparkSession, given: argparse.Namespace) -> None:
     print(save_recipe(spark, chosen, given.output))
 
 
+@_job("tune", "labelled", "candidates", "output", "recipe")
+def _tune(spark: SparkSession, given: argparse.Namespace) -> None:
+    """Fit several boosting settings and save the best as a file for --boosting."""
+    candidates = [BoostingSettings(**settings) for settings in files.read_json(spark, given.candidates)]
+    _show(tune_boosting(_labelled(spark, given), _recipe(spark, given), candidates, given.output))
+    print(f"{given.output}/boosting.json")
+
+
+@_job("replay", "labelled", "day", "recipe")
+def _replay(spark: SparkSession, given: argparse.Namespace) -> None:
+    """Show which model inputs of a past day would have been different when scoring it."""
+    _show(replay_day(_labelled(spark, given), _recipe(spark, given), given.day).orderBy(F.desc("n_changed"), "feature"))
+
+
+@_job("publish", "labelled", "test", "scores", "output", "recipe")
+def _publish(spark: SparkSession, given: argparse.Namespace) -> None:
+    """Publish the raw tables, model inputs and blended predictions at fixed paths."""
+    scores = read_parquet(spark, given.scores, FOLD_SCORES_SCHEMA)
+    for path in publish(*_tables(spark, given), scores, given.output, _recipe(spark, given)):
+        print(f"{given.output}/{path}")
+
+
 def _tables(spark: SparkSession, given: argparse.Namespace) -> tuple[DataFrame, DataFrame]:
     return _labelled(spark, given), _test(spark, given)
 

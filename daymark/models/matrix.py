@@ -95,6 +95,11 @@ class TrainingMatrix:
         assembled = rows.select(*dict.fromkeys([*key, *keep]), layout.vector())
         return cls(materialize(assembled.repartition(tasks, *key).sortWithinPartitions(*key)), layout, tasks)
 
+    @property
+    def fits_at_once(self) -> int:
+        """How many fits it takes to keep the cores busy. Each holds a binned copy of the rows, so more would be waste."""
+        return math.ceil(4 * self.rows.sparkSession.sparkContext.defaultParallelism / self.partitions)
+
     def restricted_to(self, names: Sequence[str]) -> TrainingMatrix:
         """The same rows with only some of the inputs; nothing is stored again."""
         places = [self.layout.names.index(name) for name in names]

@@ -31,6 +31,8 @@ from daymark.operators.drift import adversarial_scores, binned_drift
 from daymark.operators.folds import is_labelled
 from daymark.operators.history import ALL_EARLIER, PREVIOUS_DAY
 from daymark.plans.quality import store_narrowed, validate_tables
+from daymark.plans.recipes import STANDARD, Recipe
+from daymark.plans.serving_skew import replay_day
 from daymark.queries.inputs import (
     LABELLED_TABLE,
     LATE_TABLE,
@@ -131,6 +133,13 @@ FROM firsts
 """
 
 
+def serving_skew_audit(
+    spark: SparkSession, data_dir: str, recipe: Recipe = STANDARD, day: int = VALID_DAY - 1
+) -> DataFrame:
+    """Replay a past day as if it were tomorrow, and count per model input the values that come out differently."""
+    return replay_day(labelled_rows(spark, data_dir), recipe, day)
+
+
 def approx_cardinalities(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many values each category and cross has, which tells how large its dictionary would get."""
     return sketches.approx_cardinalities(all_rows(spark, data_dir), {name: [name] for name in CODES} | CROSSES)

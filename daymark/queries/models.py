@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +22,13 @@ from daymark.queries.inputs import labelled_rows, unlabelled_rows
 from daymark.runtime import scratch_folder
 from daymark.sources.predictions import ROW_ID
 
+CANDIDATES = (
+    QUICK,
+    replace(QUICK, max_leaves=4, input_share=0.8),
+    replace(QUICK, max_leaves=16, min_leaf_rows=300, learning_rate=0.4),
+    replace(QUICK, min_leaf_rows=30, input_share=0.2, learning_rate=0.5),
+)
+
 
 def train_and_submit_holdout(
     spark: SparkSession, data_dir: str, boosting: BoostingSettings = QUICK, output: str | None = None
@@ -27,6 +37,21 @@ def train_and_submit_holdout(
     return held_out_predictions(_run(spark, data_dir, RunSettings(STANDARD, boosting), output))
 
 
+def full_default_run(
+    spark: SparkSession, data_dir: str, boosting: BoostingSettings = BoostingSettings(), output: str | None = None
+) -> DataFrame:
+    """The main run with the production settings, to the end: each split's loss curve and the kept model's quality."""
+    return _run(spark, data_dir, RunSettings(STANDARD, boosting), output).summary()
+
+
+def tune_model_settings(
+    spark: SparkSession, data_dir: str, candidates: Sequence[BoostingSettings] = CANDIDATES, output: str | None = None
+) -> DataFrame:
+    """Try several boosting settings on the same features, and save those with the lowest valid loss."""
+    path = output or scratch_folder(spark, "tuning")
+    return selection.tune_boosting(labelled_rows(spark, data_dir), STANDARD, candidates, path)
+
+
 def train_and_submit_day_folds(
     spark: SparkSession, data_dir: str, boosting: BoostingSettings = QUICK, output: str | None = None
 ) -> DataFrame:

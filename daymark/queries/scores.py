@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from daymark.layout import DAY, INSTALL, LARGE_CATEGORIES, VALID_DAY
 from daymark.models.boosting import SCORE
 from daymark.operators.diagnostics import cold_start_report
 from daymark.operators.metrics import approx_auc, loss_report, roc_auc
 from daymark.plans.evaluation import RUN, blend_and_submit, fold_report, scored_rows
+from daymark.plans.run_comparison import blend_weights, calibrate_runs, paired_losses
 from daymark.queries.inputs import fold_scores, labelled_rows, run_scores, unlabelled_rows
 from daymark.queries.sql_parts import loss_sql, stacked_sql
 from daymark.runtime import scratch_folder
@@ -115,5 +117,31 @@ GROUP BY f_0
 """
 
 
+def compare_runs_paired(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether one run really beats another: their difference in log loss on the rows both scored, with its error."""
+    return paired_losses(run_scores(spark, data_dir), labelled_rows(spark, data_dir))
+
+
+COMPARE_RUNS_PAIRED_SQL = f"""
+WITH {SCORED_ROWS_SQL},
+losses AS (SELECT run_name, row_id, {loss_sql("is_installed", "score", "1e-15")} AS loss FROM scored)
+SELECT a.run_name AS run_a, b.run_name AS run_b, count(*) AS n, avg(a.loss) AS loss_a, avg(b.loss) AS loss_b,
+       avg(a.loss - b.loss) AS mean_diff, stddev_samp(a.loss - b.loss) / sqrt(count(*)) AS std_error
+FROM losses a JOIN losses b ON a.row_id = b.row_id AND a.run_name < b.run_name
+GROUP BY ALL
+"""
+
+
+def stack_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The weights with which the runs' held-out scores blend to the lowest log loss on the valid day."""
+    return blend_weights(run_scores(spark, data_dir), labelled_rows(spark, data_dir).where(F.col(DAY) == VALID_DAY))
+
+
+def calibrate_run_scores(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Each run's scores turned, in their order, into the install rates seen with them; the mapping is saved."""
+    path = output or scratch_folder(spark, "calibration")
+    return calibrate_runs(run_scores(spark, data_dir), labelled_rows(spark, data_dir), path)
+
+
 def _scored(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored_rows(run_scores(spark, data_dir), labelled_rows(spark, data_dir))

@@ -143,6 +143,29 @@ def test_the_training_jobs_learn_the_planted_signal(spark, odd_dir, job, score):
     assert_beats_the_base_rate(spark, odd_dir, [row for row in predictions if row.asDict().get("fold") != -1], score)
 
 
+def test_the_quick_fit_on_the_sample_ends_by_patience(spark, medium_dir):
+    curve = models.learning_curve(spark, medium_dir).collect()
+    (best,) = (line for line in curve if line.is_best)
+    assert len(curve) == best.round_no + 100 and best.valid_loss < curve[0].valid_loss
+
+
+def test_a_runs_summary_holds_the_curves_of_the_fit_that_scored(spark, odd_dir, tmp_path):
+    overfitting = replace(TINY, max_leaves=16, min_leaf_rows=2, max_rounds=10_000, patience=2, learning_rate=1)
+    test, train, valid = sorted(models.full_default_run(spark, odd_dir, overfitting, str(tmp_path)).collect())
+    assert (test.n_rows, test.curve, test.log_loss, test.normalized_entropy) == (61, None, None, None)
+    assert valid.best_round == valid.curve.index(min(valid.curve)) + 1 == valid.n_rounds - 2
+    for split in (train, valid):
+        assert len(split.curve) == split.n_rounds and split.log_loss == pytest.approx(split.curve[split.best_round - 1])
+    assert spark.read.csv(f"{tmp_path}/run/submission", sep="\t", header=True).count() == 61
+
+
+def test_tuning_saves_the_settings_with_the_lowest_valid_loss(spark, odd_dir, tmp_path):
+    candidates = [replace(TINY, min_leaf_rows=600), TINY, TINY]
+    trials = models.tune_model_settings(spark, odd_dir, candidates, f"{tmp_path}/best").collect()
+    assert [trial.is_best for trial in trials] == [False, True, False] and trials[1][1:-1] == trials[2][1:-1]
+    assert BoostingSettings(**files.read_json(spark, f"{tmp_path}/best/boosting.json")) == TINY
+
+
 def test_the_curve_falls_and_the_planted_input_is_used_most(spark, odd_dir):
     curve = models.learning_curve(spark, odd_dir, TINY).collect()
     assert curve[-1].train_loss < curve[0].train_loss and sum(line.is_best for line in curve) == 1
