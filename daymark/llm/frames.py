@@ -13,6 +13,7 @@ from daymark.runtime import scratch_folder, shuffle_partitions
 OTHERS = "others"
 
 _SALT = "_salt"
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 # Rows may hold whole documents, so sizes are checked after every row and row groups kept small.
@@ -46,11 +47,13 @@ def take_others_back(rows: DataFrame, docs: DataFrame, changes: Mapping[str, Col
 
 
 def prepare_workers(spark: SparkSession) -> None:
-    """Keep NumPy in tasks from asking for huge pages, unless the session says otherwise.
+    """Keep Arrow batches small and NumPy from asking for huge pages, unless the session says otherwise.
 
-    Tasks make many short-lived large arrays. On virtual machines, faulting in fresh huge pages for each can cost
+    Tasks make many short-lived large buffers. On virtual machines, faulting in fresh memory for each can cost
     ten times the work itself.
     """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, 8_000_000)
     spark.sparkContext.environment.setdefault("NUMPY_MADVISE_HUGEPAGE", "0")
 
 

@@ -22,7 +22,7 @@ from daymark.llm.frames import doc_id, map_batches, store, top_per_group, total,
 from daymark.llm.postings import Postings
 from daymark.llm.wand import Bm25, TopSearch
 
-_QUERY_BLOCK_BYTES = 12 << 20
+_QUERY_BLOCK_BYTES = 14 << 20
 _QUERIES_PER_BLOCK = 4096
 
 

@@ -19,7 +19,7 @@ from daymark.llm.vocabulary import Vocabulary
 ID_BYTES = 4
 
 # Each distinct word of so much text is merged once. More text saves time and costs memory.
-TEXT_BYTES_AT_ONCE = 6 << 20
+TEXT_BYTES_AT_ONCE = 9 << 20
 
 
 def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
