@@ -71,9 +71,9 @@ def test_counts_equal_the_library_wherever_the_join_happens(odd_docs, vocabulary
     assert_same_rows(count_tokens(odd_docs, vocabulary, common).collect(), expected)
 
 
-def test_each_pre_token_is_listed_once(spark, vocabulary):
+def test_each_pre_token_is_listed_once(spark, vocabulary, library):
     counted = piece_counts(frame(spark, [Doc(1, "The the, zqx"), Doc(2, "THE")]), vocabulary)
-    assert sorted(counted.collect()) == [(b",", 1, 1), (b"the", 3, 1), (b"zqx", 1, 3)]
+    assert sorted(counted.collect()) == [(b",", 1, 1), (b"the", 3, 1), (b"zqx", 1, len(library.encode("zqx")))]
 
 
 def test_no_documents(no_docs, vocabulary):
