@@ -19,7 +19,7 @@ from pyspark.sql.types import BinaryType, StringType
 from daymark.functions.keys import quoted
 from daymark.operators.columns import FEATURE, require_new
 from daymark.operators.skew import hot_keys_of_each, salted_left_join, same_key
-from daymark.runtime import shuffle_partitions, stage
+from daymark.runtime import materialize, shuffle_partitions, stage
 from daymark.sources import files
 
 BROADCAST_BYTES = "spark.daymark.lookup.broadcastBytes"

@@ -22,6 +22,7 @@ LABELLED = [
     (8, 66, 9, 0, 0),
 ]
 TEST = [(9, 67, None, None, None), (10, 67, 5, None, None)]
+SCORE_COLUMNS = ("row_id", "run_name", "fold", "score")
 SCORES = [(4, "a", 0, 0.5), (6, "a", 0, 0.2), (6, "a", 0, 0.2), (7, "a", 1, 0.9), (8, "a", 1, 0.4), (5, "a", 1, None)]
 SCORES += [(99, "a", 1, 0.3), (6, "b", 0, 0.5), (7, "b", 0, 0.5)]
 
@@ -44,7 +45,7 @@ def run(spark, tmp_path_factory):
         "impressions_train": (labelled,),
         "impressions_test": ([impression(*row) for row in TEST], UNLABELLED_SCHEMA),
         "impressions_late": ([labelled[0], labelled[0], labelled[0] | {"f_0": 11}, labelled[1] | {"f_42": -1.0}],),
-        "valid_scores": ([dict(zip(RUN_SCORES_SCHEMA.names, line)) for line in SCORES], RUN_SCORES_SCHEMA),
+        "valid_scores": ([dict(zip(SCORE_COLUMNS, line)) for line in SCORES], RUN_SCORES_SCHEMA),
         "shard_lines": (
             [
                 {"shard_path": path, "line_no": number, "line_text": text}
@@ -193,9 +194,11 @@ def test_trim_recent_days(run):
     assert_same_rows(found.collect(), expected)
 
 
-def test_only_the_frequencies_change_when_day_65_is_replayed(run):
+def test_frequencies_and_the_code_of_a_new_pair_change_when_day_65_is_replayed(run):
     report = {line.feature: line[1:] for line in run(audits.serving_skew_audit).collect()}
     assert len(report) == 112
-    assert all((changed > 0) == name.startswith("feat_frequency_") for name, (_, changed, _, _) in report.items())
+    frequencies = {name for name in report if name.startswith("feat_frequency_")}
+    assert {name for name, (_, changed, _, _) in report.items() if changed} == {*frequencies, "f_13_15"}
+    assert report["f_13_15"] == (2, 1, (0 + 2) / 2, (0 - 1) / 2)
     assert report["feat_frequency_f_13"] == (2, 1, 4, 2) and report["feat_frequency_f_2"] == (2, 2, 8, 3)
     assert report["f_13_count_full_7days"] == (2, 0, 0.5, 0.5)

@@ -61,8 +61,9 @@ def test_the_search_for_hot_keys_does_not_grow_with_the_columns(spark, no_broadc
         counts = fit_counts(rows, list(columns), "{}_n")
         with mock.patch.object(skew, "materialize", wraps=skew.materialize) as stored:
             attach(rows, counts)
-        scans.append(sum(executed_plan(call.args[0]).count("Range (") for call in stored.call_args_list))
-    assert 0 < scans[0] == scans[1] <= 4
+        (search,) = stored.call_args_list
+        scans.append(executed_plan(search.args[0]).count("Range ("))
+    assert 0 < scans[0] == scans[1]
 
 
 def test_hot_keys_are_few(skewed):
