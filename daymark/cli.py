@@ -10,7 +10,17 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daymark.layout import CODES, DAY, FOLD_SCORES_SCHEMA, ID, INGESTED_SCHEMA, INSTALL, LABELS, MEASURES, UNLABELLED_SCHEMA
+from daymark.layout import (
+    CODES,
+    DAY,
+    FOLD_SCORES_SCHEMA,
+    ID,
+    INGESTED_SCHEMA,
+    INSTALL,
+    LABELS,
+    MEASURES,
+    UNLABELLED_SCHEMA,
+)
 from daymark.models.boosting import NAMED_SETTINGS, SCORE, BoostingSettings
 from daymark.operators.drift import adversarial_scores
 from daymark.plans.features import FeatureBuilder, build_feature_tables

@@ -97,7 +97,7 @@ class TrainingMatrix:
 
     @property
     def fits_at_once(self) -> int:
-        """How many fits it takes to keep the cores busy. Each holds a binned copy of the rows, so more would be waste."""
+        """How many fits it takes to keep the cores busy. Each holds its own binned copy of the rows."""
         return math.ceil(4 * self.rows.sparkSession.sparkContext.defaultParallelism / self.partitions)
 
     def restricted_to(self, names: Sequence[str]) -> TrainingMatrix:

@@ -20,9 +20,9 @@ from daymark.sources.tables import Table
 # A blend costs an aggregate for every pair of runs.
 MAX_BLENDED_RUNS = 64
 
-_WEIGHTS = (
-    f"{RUN} string, n_scored bigint, n_rows bigint, weight double, run_loss double, equal_loss double, blend_loss double"
-)
+_WEIGHTS = f"""
+    {RUN} string, n_scored bigint, n_rows bigint,
+    weight double, run_loss double, equal_loss double, blend_loss double"""
 
 
 def paired_losses(scores: DataFrame, labelled: DataFrame) -> DataFrame:

@@ -2,5 +2,6 @@
 
 Each public function takes ``(spark, data_dir)`` and returns a DataFrame. Jobs that also write tables put
 them in ``output``, by default a new folder under ``spark.checkpoint.dir``. Where SQL can state a job's
-result, a ``*_SQL`` constant beside the function gives that definition in DuckDB's dialect, and the tests compare the two.
+result, a ``*_SQL`` constant beside the function gives that definition in DuckDB's dialect, and the
+tests compare the two.
 """

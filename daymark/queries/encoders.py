@@ -188,7 +188,8 @@ FROM (SELECT *, (SELECT min(f_1) FROM impressions_train) AS day_one FROM all_row
 
 def next_day_encoding_tables(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Publish the lookup tables that encode the test day without reading the history again."""
-    return publish_encoding_tables(labelled_rows(spark, data_dir), TEST_DAY, output or scratch_folder(spark, "encodings"))
+    path = output or scratch_folder(spark, "encodings")
+    return publish_encoding_tables(labelled_rows(spark, data_dir), TEST_DAY, path)
 
 
 NEXT_DAY_ENCODING_TABLES_SQL = f"""

@@ -40,7 +40,8 @@ def run(spark, tmp_path_factory):
         "train/b.csv": [made_up.header(), made_up.line(labelled[2])],
         "train/c.txt": [made_up.line(labelled[0])],
     }
-    events = [(1, 1, "purchase"), (1, 1, "view"), (2, None, "view"), (2, None, "Purchase"), (9, 1, None), (9, None, "view")]
+    events = [(1, 1, "purchase"), (1, 1, "view"), (2, None, "view"), (2, None, "Purchase")]
+    events += [(9, 1, None), (9, None, "view")]
     tables = {
         "impressions_train": (labelled,),
         "impressions_test": ([impression(*row) for row in TEST], UNLABELLED_SCHEMA),

@@ -56,7 +56,8 @@ def test_no_weights_blend_to_a_lower_loss(spark, request, folder):
         clipped = min(max(score, 1e-7), 1 - 1e-7)
         per_row[row_id][run] = clipped if label else 1 - clipped
     report = scores.stack_runs(spark, data_dir).collect()
-    chances = np.array([[row.get(line.run_name, np.mean([*row.values()])) for line in report] for row in per_row.values()])
+    runs = [line.run_name for line in report]
+    chances = np.array([[row.get(run, np.mean([*row.values()])) for run in runs] for row in per_row.values()])
 
     def loss(weights):
         return -np.log(chances @ weights).mean()
