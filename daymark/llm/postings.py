@@ -19,7 +19,7 @@ SCHEMA = "ids array<long>, lengths array<long>, terms array<string>, holders arr
 
 @dataclass(frozen=True)
 class Postings:
-    """For each of ``terms`` in turn, the numbers of the ``holders`` many ``texts`` with it, and its ``counts`` there."""
+    """Per term: how many ``holders`` it has, then the numbers of those ``texts`` and its ``counts`` in them."""
 
     ids: np.ndarray
     lengths: np.ndarray

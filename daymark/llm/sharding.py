@@ -80,7 +80,8 @@ def _wishes(labels: DataFrame, edges: DataFrame, room: Column) -> DataFrame:
     """The documents that have more neighbours in another shard with room for them, with ``target`` and ``gain``."""
     homes = labels.select(F.col("doc_id").alias("neighbour"), F.col("shard").alias("target"))
     votes = salted_lookup(edges, homes, "neighbour", "doc_id").dropna().groupBy("doc_id", "target").count()
-    tallied = labels.join(votes.groupBy("doc_id").agg(F.collect_list(F.struct("count", "target")).alias("votes")), "doc_id")
+    per_document = votes.groupBy("doc_id").agg(F.collect_list(F.struct("count", "target")).alias("votes"))
+    tallied = labels.join(per_document, "doc_id")
     at_home = F.get(F.filter("votes", lambda vote: vote["target"] == F.col("shard")), 0)
     best = F.array_max(F.filter("votes", lambda vote: room[vote["target"]] >= F.col("size")))
     gain = best["count"] - F.zeroifnull(at_home["count"])

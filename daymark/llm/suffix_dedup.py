@@ -1,7 +1,7 @@
 """Exact substring deduplication (Lee et al., ACL 2022) by a distributed merge sort of suffixes.
 
 1. Only the suffixes at anchors are considered; ``anchors`` explains why no repeat is lost.
-2. A count of fingerprints leaves out those whose first bytes occur only once. A collision there costs work, nothing else.
+2. A count of fingerprints leaves out those whose first bytes occur only once. A collision only costs work.
 3. Tasks sort the rest and exchange them as front-coded runs, in buckets chosen by those first bytes. Where very many
    suffixes begin alike, all suffixes of their windows are sent instead, in buckets chosen by the whole window.
 4. A loser tree merges each bucket into a sparse suffix array with its common prefixes, which show the repeats.
@@ -63,8 +63,8 @@ def remove_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
     A column ``n_chars`` follows the cuts. Rows without a repeat, also null and empty ones, stay as they are.
     """
     cut = F.size("spans") > 0
-    left = F.octet_length("text") > F.aggregate("spans", F.lit(0).cast("long"), lambda n, span: n + span.end - span.start)
-    marked = mark_repeats(set_others_aside(docs), length).where(~cut | left)
+    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda so_far, span: so_far + span["end"] - span["start"])
+    marked = mark_repeats(set_others_aside(docs), length).where(~cut | (removed < F.octet_length("text")))
     changes = {"text": F.when(cut, F.col("kept_text")).otherwise(F.col("text"))}
     changes["n_chars"] = F.when(cut, F.length("kept_text")).otherwise(F.col(OTHERS)["n_chars"])
     return take_others_back(marked, docs, changes)

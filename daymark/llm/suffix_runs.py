@@ -126,7 +126,12 @@ def repeats_in_runs(runs: Sequence[Sequence[bytes]], length: int) -> np.ndarray:
 
 
 def _repeated_windows(
-    shared: np.ndarray, suffix_size: np.ndarray, lead: np.ndarray, lead_size: np.ndarray, position: np.ndarray, length: int
+    shared: np.ndarray,
+    suffix_size: np.ndarray,
+    lead: np.ndarray,
+    lead_size: np.ndarray,
+    position: np.ndarray,
+    length: int,
 ) -> np.ndarray:
     """For each anchor offset, class the sorted suffixes by common prefix and by lead; a class's earliest stays."""
     by_lead = sort_rows(lead)

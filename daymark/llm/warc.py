@@ -132,7 +132,7 @@ def _mark_revisits(pages: DataFrame, revisit_from: int) -> DataFrame:
     capture = _name_of("page_id", "content").alias("capture")
     revisits = store(revisits.select(capture, F.col("response.record_id").alias("refers_to")).distinct())
     marked = rows.select("*", capture).join(revisits, "capture", "left")
-    return marked.select("page_id", "url", "payload", F.unhex(F.sha1("payload")).alias("sha1"), "record_id", "refers_to")
+    return marked.drop("capture", "content").withColumn("sha1", F.unhex(F.sha1("payload")))
 
 
 def _name_of(*columns: str) -> Column:

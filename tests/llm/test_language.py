@@ -44,7 +44,7 @@ def test_the_filter_drops_only_texts_without_letters_or_in_unknown_scripts(spark
     profiles = language.learn_profiles(frame(spark, [Doc(1, prose(1, 500)), Doc(2, prose(2, 500, "bb"), "bb")]))
     kept = language.keep_identified(odd_docs.where("doc_id < 9"), profiles)
     assert kept.columns == odd_docs.columns
-    assert {(row.doc_id, row.score) for row in kept.collect()} == {(kept_id, "score") for kept_id in (-5, 0, 5, 6, 7, 8)}
+    assert {(row.doc_id, row.score) for row in kept.collect()} == {(key, "score") for key in (-5, 0, 5, 6, 7, 8)}
     assert language.keep_identified(frame(spark, [Doc(1, "совсем другой язык")]), profiles).isEmpty()
 
 

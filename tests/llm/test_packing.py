@@ -9,6 +9,9 @@ from daymark.llm.packing import assemble_sequences, pack
 from daymark.llm.round_robin import UNIT, Schedule, share_window
 from tests.llm.corpora import ODD, Doc, frame, prose
 
+SOURCES = ["web", "web", "web", "books", "code", None]
+MIXED = [Doc(key, prose(key, key % 50), source=SOURCES[key % 6]) for key in range(300)]
+
 
 def play_rounds(sizes, weights, window):
     """Deficit round-robin step by step; gives the ``(queue, token)`` at each place of the stream."""
@@ -51,9 +54,6 @@ def test_the_schedule_equals_playing_the_rounds(queues, window):
     assert stream == dict(enumerate(play_rounds(sizes, weights, window)))
 
 
-MIXED = [Doc(key, prose(key, key % 50), source=["web", "web", "web", "books", "code", None][key % 6]) for key in range(300)]
-
-
 def mixtures(pieces):
     held = defaultdict(Counter)
     for piece in pieces:

@@ -12,7 +12,8 @@ def loads_of(placed, docs, shards):
     texts = [(doc.doc_id, (doc.text or "").encode()) for doc in docs]
     assert_same_rows([row[:3] for row in placed], [(key, len(text) + 1, zlib.crc32(text)) for key, text in texts])
     counts = Counter(row.shard for row in placed)
-    assert sorted(row[3:] for row in placed) == [(shard, slot) for shard in range(shards) for slot in range(counts[shard])]
+    slots = [(shard, slot) for shard in range(shards) for slot in range(counts[shard])]
+    assert sorted(row[3:] for row in placed) == slots
     return [sum(row.size for row in placed if row.shard == shard) for shard in range(shards)]
 
 

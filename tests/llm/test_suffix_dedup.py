@@ -29,7 +29,7 @@ def assert_marks_as_brute_force(marked, docs, length):
             seen.add(window)
         kept = b"".join(data[slice(*gap.span())] for gap in re.finditer(b"\0+", removed))
         results[key, text] = ([run.span() for run in re.finditer(b"x+", removed)], kept)
-    found = [(key, list(map(tuple, spans)), kept) for key, spans, kept in marked["doc_id", "spans", "kept_bytes"].collect()]
+    found = marked.select("doc_id", "spans", "kept_bytes").collect()
     assert_same_rows(found, [(doc[0], *results[doc[:2]]) for doc in docs])
 
 
@@ -59,8 +59,8 @@ def test_tangled_repeats_over_a_tiny_alphabet(spark, length, segment_bytes, crow
 
 
 def test_a_passage_in_a_third_of_the_documents_is_spread_and_found(spark, no_broadcast):
-    passage = prose(0, 60)
-    docs = [Doc(key, f"{prose(key, 9)} {'' if key % 3 else edited(passage, key, key % 2)} end") for key in range(1, 300)]
+    quoted = {key: edited(prose(0, 60), key, key % 2) for key in range(3, 300, 3)}
+    docs = [Doc(key, f"{prose(key, 9)} {quoted.get(key, '')} end") for key in range(1, 300)]
     assert_marks_as_brute_force(mark_repeats(frame(spark, docs), crowded=20), docs, 100)
 
 
