@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from daymark.llm.frames import map_batches, salted_lookup, store, with_group_summary
 
+_FOREST = "node long, root long"
+
 
 class DisjointSets:
     """Union-find with path halving. A set's root is its smallest member."""
@@ -38,14 +40,14 @@ def connected_components(links: DataFrame, links_per_task: int = 500_000) -> Dat
 
 
 def _contract(links: DataFrame, links_per_task: int, level: int) -> DataFrame:
-    tasks = max(-(-links.count() // links_per_task), 1)
+    tasks = -(-links.count() // links_per_task)
+    if tasks <= 1:
+        return store(map_batches(links.coalesce(1), _unite_all, _FOREST)).toDF("node", "component")
+
     # Ranges keep the links of a node together, as hashing would, but also split those of a hub.
     ends = [F.xxhash64(F.lit(level), end) for end in ("a", "b")]
     dealt = links.repartitionByRange(tasks, F.least(*ends), F.greatest(*ends))
-    forests = store(map_batches(dealt, _unite_all, "node long, root long"))
-    if tasks == 1:
-        return forests.toDF("node", "component")
-
+    forests = store(map_batches(dealt, _unite_all, _FOREST))
     rooted = store(with_group_summary(forests, "node", "root", [F.min("root").alias("lowest")]))
     between = store(rooted.where(F.col("root") != F.col("lowest")).select("root", "lowest").distinct().toDF("a", "b"))
     above = _contract(between, links_per_task, level + 1).withColumnRenamed("node", "lowest")

@@ -6,13 +6,13 @@ with each other. It first looks at signatures alone, so that only texts with a l
 verifies pairs that are not yet connected, and reports a spanning forest, never all pairs.
 
 Blocks of a bucket are first compared with themselves and the bucket's leader, which connects a crowd of near copies
-in linear time. Only what is left outside the leader's component must meet the other blocks.
+in linear time. Only what is left outside the largest component must meet the other blocks.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -22,7 +22,17 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from daymark.llm.batches import binaries, bounded, byte_lengths, flat_bytes, owners, portions, ranges, run_starts, whole_groups
+from daymark.llm.batches import (
+    binaries,
+    bounded,
+    byte_lengths,
+    flat_bytes,
+    owners,
+    portions,
+    ranges,
+    run_starts,
+    whole_groups,
+)
 from daymark.llm.components import DisjointSets, connected_components
 from daymark.llm.frames import (
     doc_id,
@@ -42,6 +52,9 @@ _SLOT = np.dtype("<u2")
 # A pair is passed over if its signatures agree so many standard deviations less than the threshold promises.
 _DEVIATIONS = 6
 
+# Rows that share an id are told apart by the hash of their text.
+_SIGNED = ["doc_id", "text_hash", "n_shingles", "signature"]
+
 _TEXT_BYTES_AT_ONCE = 2 << 20
 _PAIRS_AT_ONCE = 1 << 14
 _SHINGLES_PER_PLACE = 2048
@@ -88,19 +101,21 @@ def group_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()
     a null id has no links, a null component, and is kept. A block holds about ``block_size`` documents, or fewer
     long ones; that does not change the result.
     """
-    texts = docs.select(doc_id(), whole_text())
+    texts = docs.select(doc_id(), whole_text()).withColumn("text_hash", F.xxhash64("text"))
     signed = store(_sign(texts, similarity))
     sets = signed.where(F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0))
     copies = with_group_summary(sets, "digest", "doc_id", [F.min("doc_id").alias("original")])
     copies = store(copies.dropDuplicates(["digest", "doc_id"]))
-    originals = copies.where(F.col("doc_id") == F.col("original")).select("doc_id", "n_shingles", "signature")
+    originals = copies.where(F.col("doc_id") == F.col("original")).select(*_SIGNED)
 
     members = store(_bucket_members(originals, similarity, block_size))
-    links = _links_in_tiles(_own_block_tiles(members), originals, texts, similarity)
+    candidates = store(_with_texts(originals.join(members.select("doc_id").distinct(), "doc_id", "left_semi"), texts))
+    signatures = candidates.drop("text")
+    links = _links_in_tiles(_own_block_tiles(members.join(signatures, "doc_id")), candidates, similarity)
     labels = connected_components(links.union(copies.select("doc_id", "original")))
-    crowded = members.where(F.col("blocks") > 1)
-    if not crowded.isEmpty() and not (tiles := store(_cross_block_tiles(crowded, labels, block_size))).isEmpty():
-        labels = connected_components(labels.union(_links_in_tiles(tiles, originals, texts, similarity)))
+    if not (crowded := members.where(F.col("blocks") > 1)).isEmpty():
+        tiles = _cross_block_tiles(crowded.join(_with_component(signatures, labels), "doc_id"), block_size)
+        labels = connected_components(labels.union(_links_in_tiles(tiles, candidates, similarity)))
 
     grouped = _with_component(signed.select("doc_id", "n_shingles"), labels)
     kept = F.col("doc_id").eqNullSafe(F.col("component"))
@@ -120,13 +135,20 @@ def _sign(texts: DataFrame, similarity: Similarity) -> DataFrame:
             signatures = super_minhash(shingles, bounds, similarity.slots).astype(_SLOT).ravel()
             columns = {
                 "doc_id": batch["doc_id"],
+                "text_hash": batch["text_hash"],
                 "n_shingles": np.diff(bounds),
                 "digest": [xxhash.xxh3_128_digest(shingles[start:stop]) for start, stop in pairwise(bounds)],
                 "signature": binaries(signatures, np.arange(len(bounds)) * similarity.slots),
             }
             yield pa.record_batch(columns)
 
-    return map_batches(texts, sign_batches, "doc_id long, n_shingles long, digest binary, signature binary")
+    schema = "doc_id long, text_hash long, n_shingles long, digest binary, signature binary"
+    return map_batches(texts, sign_batches, schema)
+
+
+def _with_texts(signed: DataFrame, texts: DataFrame) -> DataFrame:
+    """The only pass that moves the corpus; all tiles then draw on these texts."""
+    return texts.join(signed, ["doc_id", "text_hash"]).dropDuplicates(["doc_id", "text_hash"])
 
 
 def _bucket_members(originals: DataFrame, similarity: Similarity, block_size: int) -> DataFrame:
@@ -138,7 +160,8 @@ def _bucket_members(originals: DataFrame, similarity: Similarity, block_size: in
         return first.select("first.*").drop("roll", "members", "first_band")
 
     width = similarity.rows * _SLOT.itemsize
-    keys = (F.xxhash64(F.lit(band), F.substring("signature", band * width + 1, width)) for band in range(similarity.bands))
+    bands = (F.substring("signature", band * width + 1, width) for band in range(similarity.bands))
+    keys = (F.xxhash64(F.lit(number), band) for number, band in enumerate(bands))
     places = F.ceil(F.col("n_shingles") / _SHINGLES_PER_PLACE).alias("places")
     banded = originals.select("doc_id", places, F.posexplode(F.array(*keys)).alias("band", "bucket"))
     summary = [
@@ -146,39 +169,41 @@ def _bucket_members(originals: DataFrame, similarity: Similarity, block_size: in
         F.bit_xor(F.xxhash64("doc_id")).alias("roll"),
         F.min("band").alias("first_band"),
         F.min_by("doc_id", F.xxhash64("doc_id")).alias("leader"),
-        _blocks(F.col("places"), block_size).alias("blocks"),
+        _blocks(F.sum("places"), block_size).alias("blocks"),
     ]
     return with_group_summary(banded, "bucket", "doc_id", summary, first_of_equal_buckets)
 
 
 def _own_block_tiles(members: DataFrame) -> DataFrame:
     """Each block with itself; the leader sits in all of them."""
-    every_block, own_block = F.sequence(F.lit(0), F.col("blocks") - 1), F.array(_block_of(F.col("blocks")))
+    every_block, own_block = _numbers_below("blocks"), F.array(_block_of(F.col("blocks")))
     seats = F.when(F.col("doc_id") == F.col("leader"), every_block).otherwise(own_block)
     seated = members.withColumn("block", F.explode(seats))
     tile = F.xxhash64("bucket", "block").alias("tile")
-    return seated.select(tile, "band", "doc_id", F.col("doc_id").alias("component"), F.lit(True).alias("asks"))
+    return seated.select(tile, F.lit(True).alias("asks"), "band", F.col("doc_id").alias("component"), *_SIGNED)
 
 
-def _cross_block_tiles(crowded: DataFrame, labels: DataFrame, block_size: int) -> DataFrame:
-    """Each block of the members outside the leader's component with each block of the whole bucket."""
-    labelled = store(_with_component(crowded, labels))
-    led_by = F.max(F.when(F.col("doc_id") == F.col("leader"), F.col("component"))).alias("led_by")
-    outside = F.col("component") != F.col("led_by")
-    led = store(with_group_summary(labelled, "bucket", "doc_id", [led_by]))
-    outer_blocks = _blocks(F.when(outside, F.col("places")), block_size).alias("outer_blocks")
-    mixed = with_group_summary(led, "bucket", "doc_id", [outer_blocks], lambda buckets: buckets.dropna())
+def _cross_block_tiles(crowded: DataFrame, block_size: int) -> DataFrame:
+    """Each block of the members outside a bucket's largest component with each block of the whole bucket."""
+    crowded = store(crowded.withColumn("block", _block_of(F.col("blocks"))))
+    components = crowded.groupBy("bucket", "blocks", "component").agg(F.sum("places").alias("places"))
+    buckets = components.groupBy("bucket", "blocks").agg(
+        F.max(F.struct("places", "component"))["component"].alias("largest"),
+        _blocks(F.sum("places") - F.max("places"), block_size).alias("outer_blocks"),
+    )
+    blocks = buckets.where(F.col("outer_blocks") > 0).withColumn("block", F.explode(_numbers_below("blocks")))
+    mixed = crowded.join(blocks.drop("blocks"), ["bucket", "block"])
 
-    def seats(count: str, tile_of: Callable[[Column], Column], asks: bool) -> Column:
-        blocks = F.sequence(F.lit(0), F.col(count) - 1)
-        return F.transform(blocks, lambda block: F.struct(tile_of(block).alias("tile"), F.lit(asks).alias("asks")))
+    def seat(outer: Column, inner: Column, asks: bool) -> Column:
+        return F.struct(F.xxhash64("bucket", outer, inner).alias("tile"), F.lit(asks).alias("asks"))
 
-    asked = seats("outer_blocks", lambda outer: F.xxhash64("bucket", outer, _block_of(F.col("blocks"))), asks=False)
-    asking = seats("blocks", lambda inner: F.xxhash64("bucket", _block_of(F.col("outer_blocks")), inner), asks=True)
-    return mixed.select(F.inline(F.when(outside, F.concat(asked, asking)).otherwise(asked)), "band", "doc_id", "component")
+    asked = F.transform(_numbers_below("outer_blocks"), lambda outer: seat(outer, F.col("block"), False))
+    asking = F.transform(_numbers_below("blocks"), lambda inner: seat(_block_of(F.col("outer_blocks")), inner, True))
+    seats = F.when(F.col("component") == F.col("largest"), asked).otherwise(F.concat(asked, asking))
+    return mixed.select(F.inline(seats), "band", "component", *_SIGNED)
 
 
-def _links_in_tiles(tiles: DataFrame, originals: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+def _links_in_tiles(tiles: DataFrame, candidates: DataFrame, similarity: Similarity) -> DataFrame:
     """Links ``(a, b)`` between components, enough to connect all linked documents that meet in a tile."""
 
     def shortlist(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -195,10 +220,9 @@ def _links_in_tiles(tiles: DataFrame, originals: DataFrame, texts: DataFrame, si
             for some in portions(np.add.reduceat(byte_lengths(batch["text"]), starts), _TEXT_BYTES_AT_ONCE):
                 yield _spanning_links(batch[bounds[some.start] : bounds[some.stop]], similarity)
 
-    signed = tiles.join(originals, "doc_id")
-    likely = store(map_batches(_by_tile(signed), shortlist, signed.schema))
-    fetched = texts.join(likely, "doc_id").withColumn("version", F.xxhash64("signature", "text"))
-    return map_batches(_by_tile(fetched.dropDuplicates(["doc_id", "tile", "asks", "version"])), verify, "a long, b long")
+    likely = map_batches(_by_tile(tiles), shortlist, tiles.schema)
+    fetched = likely.join(candidates.select("doc_id", "text_hash", "text"), ["doc_id", "text_hash"])
+    return map_batches(_by_tile(fetched), verify, "a long, b long")
 
 
 def _likely_pairs(tiles: pa.RecordBatch, similarity: Similarity) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -241,7 +265,11 @@ def _by_tile(rows: DataFrame) -> DataFrame:
 
 
 def _blocks(places: Column, block_size: int) -> Column:
-    return F.ceil(F.sum(places) / block_size).cast("int")
+    return F.ceil(places / block_size).cast("int")
+
+
+def _numbers_below(count: str) -> Column:
+    return F.sequence(F.lit(0), F.col(count) - 1)
 
 
 def _block_of(blocks: Column) -> Column:
