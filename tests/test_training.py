@@ -4,7 +4,7 @@ from unittest import mock
 
 import pytest
 
-from daymark.models.boosting import BoostingSettings
+from daymark.models.boosting import QUICK, BoostingSettings
 from daymark.plans import training
 from daymark.plans.matrices import FOLD_MODES
 from daymark.plans.recipes import RAW, STANDARD, Recipe, resolve_recipe
@@ -143,6 +143,13 @@ def test_the_training_jobs_learn_the_planted_signal(spark, odd_dir, job, score):
     assert_beats_the_base_rate(spark, odd_dir, [row for row in predictions if row.asDict().get("fold") != -1], score)
 
 
+@pytest.mark.parametrize("mode", FOLD_MODES)
+def test_all_22_folds_beat_the_base_rate_on_the_sample(spark, medium_dir, mode):
+    predictions = getattr(models, f"train_and_submit_{mode}")(spark, medium_dir, replace(QUICK, max_rounds=5)).collect()
+    assert {row.fold for row in predictions} - {-1} == {None, *range(22)}
+    assert_beats_the_base_rate(spark, medium_dir, [row for row in predictions if row.fold != -1], "score")
+
+
 def test_the_quick_fit_on_the_sample_ends_by_patience(spark, medium_dir):
     curve = models.learning_curve(spark, medium_dir).collect()
     (best,) = (line for line in curve if line.is_best)
