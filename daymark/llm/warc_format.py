@@ -39,7 +39,7 @@ class Record:
         return self.block
 
 
-def to_member(headers: Mapping[str, object], block: bytes, level: int = 6) -> bytes:
+def to_member(headers: Mapping[str, object], block: bytes, level: int = 3) -> bytes:
     """One record as a gzip member. Headers that are None are left out; the others must hold no line break."""
     fields = {**headers, "Content-Length": len(block)}
     lines = "\r\n".join(f"{name}: {value}" for name, value in fields.items() if value is not None)
