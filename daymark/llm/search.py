@@ -22,7 +22,7 @@ from daymark.llm.frames import doc_id, map_batches, store, top_per_group, total,
 from daymark.llm.postings import Postings
 from daymark.llm.wand import Bm25, TopSearch
 
-_QUERY_BLOCK_BYTES = 14 << 20
+_QUERY_BLOCK_BYTES = 12 << 20
 _QUERIES_PER_BLOCK = 4096
 
 
@@ -105,8 +105,8 @@ def _query_blocks(queries: DataFrame) -> DataFrame:
 
 def _with_idf(blocks: DataFrame, index: Index) -> DataFrame:
     """Number the blocks and give their terms the corpus's ``idf``. Both sides of the join are already summed by row."""
-    listed = index.shards.select(F.inline(F.arrays_zip("terms", "holders"))).toDF("term", "holders")
-    frequencies = listed.groupBy("term").agg(F.sum("holders").alias("holders"))
+    listed = index.shards.select(F.posexplode("terms").alias("place", "term"), "holders")
+    frequencies = listed.groupBy("term").agg(F.sum(F.col("holders")[F.col("place")]).alias("holders"))
     asked = blocks.select("first_id", F.posexplode("terms").alias("place", "term")).join(frequencies, "term", "left")
     holders = F.zeroifnull("holders")
     idf = F.log1p((index.documents - holders + 0.5) / (holders + 0.5)).alias("idf")

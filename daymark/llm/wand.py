@@ -25,8 +25,12 @@ from daymark.llm.postings import Postings
 # Term scores are multiples of this, so their sums are exact in any order: equal texts tie, and bounds hold to the bit.
 SCORE_STEP = 2.0**-32
 
-_MOST_LONG_LISTS = 1536
-_LONG_LIST_SHARE = 1 / 64
+# Who asks for a term is kept as a matrix for so many of the most asked.
+_POPULAR_TERMS = 4096
+
+# In a block, a popular term's list is long if it holds this share of the documents, and of their pairs with queries.
+_LONG_DOCUMENT_SHARE = 1 / 64
+_LONG_PAIR_SHARE = 1 / 400
 
 
 @dataclass(frozen=True)
@@ -49,49 +53,40 @@ class TopSearch:
         self._doc_ids = np.zeros((len(queries.ids), top), np.int64)
         self.work: Counter[str] = Counter()
 
+        popular = np.argsort(-queries.holders)[:_POPULAR_TERMS]
+        self._popular_row = np.full(len(idf), -1, np.int16)
+        self._popular_row[popular] = np.arange(len(popular))
+        self._asks = np.zeros((len(popular), len(queries.ids)), bool)
+        self._asks[self._askers(popular)] = True
+
     def scan(self, shard: Postings) -> None:
         asked = pc.index_in(shard.terms, self._queries.terms).fill_null(-1).to_numpy()
-        lists = np.flatnonzero(asked >= 0)
-        lists = lists[np.argsort(-shard.holders[lists], kind="stable")]
-        sizes, terms = shard.holders[lists], asked[lists]
-        long_lists = min(np.count_nonzero(sizes > _LONG_LIST_SHARE * len(shard.ids)), _MOST_LONG_LISTS)
-        asks_long = np.zeros((len(self._scores), long_lists))
-        which, query = self._askers(terms[:long_lists])
-        asks_long[query, which] = 1
-
-        postings, in_list = ranges(bounds_of(shard.holders)[lists], sizes), owners(sizes)
-        doc = shard.texts[postings]
-        impact = self._impacts(self._idf[terms][in_list], shard.counts[postings], shard.lengths[doc])
+        term = np.repeat(asked, shard.holders)
+        postings = np.flatnonzero(term >= 0)
+        term, doc = term[postings], shard.texts[postings]
+        impact = self._impacts(self._idf[term], shard.counts[postings], shard.lengths[doc])
         block = doc // self._block_size
         by_block = np.split(np.argsort(block, kind="stable"), np.cumsum(np.bincount(block)))
         for first, own in zip(range(0, len(shard.ids), self._block_size), by_block):
             doc_ids = shard.ids[first : first + self._block_size]
-            self._scan_block(doc_ids, terms, asks_long, in_list[own], doc[own].astype(np.int64) - first, impact[own])
+            self._scan_block(doc_ids, term[own], doc[own].astype(np.int64) - first, impact[own])
 
     def results(self) -> pa.RecordBatch:
         query, place = np.nonzero(self._scores)
         found = {"doc_id": self._doc_ids[query, place], "score": self._scores[query, place]}
         return pa.record_batch({"query_id": self._queries.ids[query]} | found)
 
-    def _scan_block(
-        self,
-        doc_ids: np.ndarray,
-        terms: np.ndarray,
-        asks_long: np.ndarray,
-        in_list: np.ndarray,
-        doc: np.ndarray,
-        impact: np.ndarray,
-    ) -> None:
-        """Search the block's postings ``(in_list, doc, impact)``, which are sorted by list, long lists first."""
-        if not len(doc):
-            return
-        starts = run_starts(in_list)
-        lists, sizes, maxima = in_list[starts], np.diff(starts, append=len(doc)), np.maximum.reduceat(impact, starts)
-        long = np.count_nonzero(lists < asks_long.shape[1])
-        behind = asks_long @ np.bincount(lists[:long], maxima[:long], asks_long.shape[1])
-        short, query = self._askers(terms[lists[long:]])
-        short += long
-        threshold = np.maximum(self._scores[:, -1], SCORE_STEP)
+    def _scan_block(self, doc_ids: np.ndarray, term: np.ndarray, doc: np.ndarray, impact: np.ndarray) -> None:
+        """Search a block's postings ``(term, doc, impact)``, in which those of one term lie together."""
+        starts = run_starts(term)
+        terms, sizes, maxima = term[starts], np.diff(starts, append=len(doc)), np.maximum.reduceat(impact, starts)
+        threshold, share = np.maximum(self._scores[:, -1], SCORE_STEP), sizes / len(doc_ids)
+        long = (self._popular_row[terms] >= 0) & (sizes > 1) & (share >= _LONG_DOCUMENT_SHARE)
+        long &= share * self._queries.holders[terms] >= _LONG_PAIR_SHARE * len(threshold)
+        asks_long = self._asks[self._popular_row[terms[long]]]
+        behind = np.einsum("l,lq->q", maxima[long], asks_long)
+        short, query = self._askers(terms[~long])
+        short = np.flatnonzero(~long)[short]
         is_live = behind + np.bincount(query, maxima[short], len(threshold)) >= threshold
 
         live, reads = np.flatnonzero(is_live), np.flatnonzero(is_live[query])
@@ -104,23 +99,24 @@ class TopSearch:
         rows, columns = np.flatnonzero(pivots.any(axis=1)), np.flatnonzero(pivots.any(axis=0))
         self.work.update(entered=pivots.size, scored=len(rows) * len(columns))
         if len(rows):
-            decoded, held = np.zeros((len(doc_ids), asks_long.shape[1])), slice(sizes[:long].sum())
-            decoded[doc[held], in_list[held]] = impact[held]
-            scores = lead[rows][:, columns] + asks_long[live[rows]] @ decoded[columns].T
+            decoded, postings = np.zeros((len(doc_ids), len(asks_long))), ranges(starts[long], sizes[long])
+            decoded[doc[postings], owners(sizes[long])] = impact[postings]
+            scores = asks_long.take(live[rows], axis=1).astype(float).T @ decoded[columns].T
+            scores += lead[rows].take(columns, axis=1)
             self._offer(live[rows], doc_ids[columns], scores, threshold[live[rows]])
 
     def _offer(self, queries: np.ndarray, doc_ids: np.ndarray, scores: np.ndarray, threshold: np.ndarray) -> None:
-        top = self._scores.shape[1]
+        top, improved = self._scores.shape[1], scores.max(axis=1) >= threshold
+        queries, scores, threshold = queries[improved], scores[improved], threshold[improved]
         if len(doc_ids) > top:
             threshold = np.maximum(threshold, np.partition(scores, -top, axis=1)[:, -top])
         row, column = np.nonzero(scores >= threshold[:, None])
-        changed = queries[np.unique(row)]
-        query = np.concatenate([np.repeat(changed, top), queries[row]])
-        score = np.concatenate([self._scores[changed].ravel(), scores[row, column]])
-        doc_id = np.concatenate([self._doc_ids[changed].ravel(), doc_ids[column]])
+        query = np.concatenate([np.repeat(queries, top), queries[row]])
+        score = np.concatenate([self._scores[queries].ravel(), scores[row, column]])
+        doc_id = np.concatenate([self._doc_ids[queries].ravel(), doc_ids[column]])
         order = np.lexsort((doc_id, -score, query))
         best = order[run_starts(query[order])[:, None] + np.arange(top)]
-        self._scores[changed], self._doc_ids[changed] = score[best], doc_id[best]
+        self._scores[queries], self._doc_ids[queries] = score[best], doc_id[best]
 
     def _askers(self, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """``(place in terms, query)`` for each query that holds one of the terms."""
