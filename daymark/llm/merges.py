@@ -20,7 +20,7 @@ _NO_SYMBOL = -1
 _PLACE_BITS = 6
 _LONGEST_IN_STEP = (1 << _PLACE_BITS) - 2
 _NO_ENTRY = np.uint32((1 << 32) - (1 << _PLACE_BITS))
-_WORDS_IN_STEP = 4096
+_WORDS_IN_STEP = 8192
 
 
 class Merges:

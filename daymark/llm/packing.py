@@ -21,6 +21,9 @@ from daymark.llm.tokens import ID_BYTES, TEXT_BYTES_AT_ONCE
 from daymark.llm.vocabulary import Vocabulary
 from daymark.runtime import shuffle_partitions
 
+# A window has a turn of every queue, and placing a turn takes the state of every queue.
+_TURN_STATES_AT_ONCE = 1 << 17
+
 _PIECES = (
     "doc_id long, source string, doc_tokens long, start long, length long, sequence_id long, offset long, ids binary"
 )
@@ -60,10 +63,8 @@ def pack(
     schedule = Schedule(sizes, [*map(weights.get, sources), 0] if weights else sizes, window)
 
     def cut_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in bounded(batches, "ids", (64 << 20) // len(sizes) // ID_BYTES):
-            queues = batch["queue"].to_numpy()
-            for queue in np.unique(queues):
-                yield _cut_pieces(batch.filter(queues == queue), queue, schedule, window)
+        for batch in bounded(batches, "ids", max(_TURN_STATES_AT_ONCE * window // len(sizes) ** 2, 1) * ID_BYTES):
+            yield _cut_pieces(batch, schedule, window)
 
     placed = encoded.join(slices.drop("tokens"), ["queue", "slice"])
     return map_batches(placed.withColumn("place", F.col("carried") + F.col("place")), cut_batches, _PIECES)
@@ -109,9 +110,9 @@ def _encode_in_order(rows: DataFrame, vocabulary: Vocabulary, end_id: int, seed:
     return map_batches(sliced.sortWithinPartitions("draw", "doc_id"), encode_batches, schema)
 
 
-def _cut_pieces(docs: pa.RecordBatch, queue: int, schedule: Schedule, window: int) -> pa.RecordBatch:
-    """Cut documents of one queue where their turns end, and again where a sequence ends."""
-    doc_place, doc_tokens = docs["place"].to_numpy(), docs["doc_tokens"].to_numpy()
+def _cut_pieces(docs: pa.RecordBatch, schedule: Schedule, window: int) -> pa.RecordBatch:
+    """Cut documents where their turns end, and again where a sequence ends."""
+    queue, doc_place, doc_tokens = (docs[name].to_numpy() for name in ("queue", "place", "doc_tokens"))
     doc, turn_place, turn_length, turn_start = schedule.turns(queue, doc_place, doc_place + doc_tokens)
     first_sequence = turn_start // window
     counts = (turn_start + turn_length - 1) // window - first_sequence + 1
@@ -120,8 +121,8 @@ def _cut_pieces(docs: pa.RecordBatch, queue: int, schedule: Schedule, window: in
     length = np.minimum((turn_start + turn_length)[turn], (sequence + 1) * window) - begin
     start = (turn_place - doc_place[doc] - turn_start)[turn] + begin
 
-    data, bounds = flat_bytes(docs["ids"])
-    ids = data.view("<u4")[ranges(bounds[doc[turn]] // ID_BYTES + start, length)]
+    # The pieces follow each other as the ids do, so none need be moved.
+    ids = flat_bytes(docs["ids"])[0].view("<u4")
     columns = {name: docs[name].take(doc[turn]) for name in ("doc_id", "source", "doc_tokens")}
     columns |= {"start": start, "length": length, "sequence_id": sequence, "offset": begin - sequence * window}
     return pa.record_batch(columns | {"ids": binaries(ids, bounds_of(length))})

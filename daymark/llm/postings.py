@@ -7,9 +7,9 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-from daymark.llm.words import Words, lower_case_matches
+from daymark.llm.words import Words, lower_and_split
 
-TERM_PATTERN = r"[\p{L}\p{M}\p{N}]+"
+_BETWEEN_TERMS = r"[^\p{L}\p{M}\p{N}]+"
 
 # Texts are numbered with 16 bits within their row.
 MAX_TEXTS = 1 << 16
@@ -36,7 +36,7 @@ class Postings:
         maxima are tighter for it.
         """
         words = Words.split(texts)
-        terms = words.refine(Words.of(lower_case_matches(words.distinct, TERM_PATTERN)))
+        terms = words.refine(Words.of(lower_and_split(words.distinct, _BETWEEN_TERMS, " ")))
         term, text, count = terms.frequencies()
         lengths, favourite = np.diff(terms.bounds), np.zeros(len(texts), np.int64)
         np.maximum.at(favourite, text, count << 32 | term)

@@ -39,8 +39,8 @@ class Schedule:
         phases.append((first_round, credit, np.zeros_like(credit)))
         self._first_rounds, self._credits, self._quanta = map(np.array, zip(*phases))
 
-    def turns(self, queue: int, start: np.ndarray, stop: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Cut the token ranges ``start:stop`` of a queue into the turns that hand them over.
+    def turns(self, queue: np.ndarray, start: np.ndarray, stop: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Cut the token ranges ``start:stop``, each of its ``queue``, into the turns that hand them over.
 
         Gives, per cut, its range, its first token in the queue, its length and its place in the mixed stream.
         """
@@ -49,14 +49,17 @@ class Schedule:
         # A queue that earns less than a token a round sits most rounds out, so its rounds are found token by token.
         counts = np.minimum(span, stop - start)
         item, step = owners(counts), ranges(0, counts)
-        rounds = np.where((counts < span)[item], self._round_of(queue, start[item] + step), first_round[item] + step)
+        rounds, slow = first_round[item] + step, np.flatnonzero((counts < span)[item])
+        rounds[slow] = self._round_of(queue[item[slow]], start[item[slow]] + step[slow])
         new = (step == 0) | (rounds != np.roll(rounds, 1))
         item, rounds = item[new], rounds[new]
 
         before, after = self._served(rounds), self._served(rounds + 1)
-        first = np.maximum(start[item], before[:, queue])
-        length = np.minimum(stop[item], after[:, queue]) - first
-        place = after[:, :queue].sum(axis=1) + first + before[:, queue + 1 :].sum(axis=1)
+        own = np.arange(len(item)), queue[item]
+        first = np.maximum(start[item], before[own])
+        length = np.minimum(stop[item], after[own]) - first
+        had_its_turn = np.arange(len(self._sizes)) < queue[item, None]
+        place = np.where(had_its_turn, after, before).sum(axis=1) + first - before[own]
         return tuple(column[length > 0] for column in (item, first, length, place))
 
     def _served(self, rounds: np.ndarray) -> np.ndarray:
@@ -65,10 +68,10 @@ class Schedule:
         credit = self._credits[phase] + (rounds - self._first_rounds[phase])[:, None] * self._quanta[phase]
         return np.minimum(credit // UNIT, self._sizes)
 
-    def _round_of(self, queue: int, tokens: np.ndarray) -> np.ndarray:
-        """The round in which the queue's credit first covers each of these tokens."""
+    def _round_of(self, queue: np.ndarray, tokens: np.ndarray) -> np.ndarray:
+        """The round in which its queue's credit first covers each of these tokens."""
         price = (tokens + 1) * UNIT
-        phase = np.searchsorted(self._credits[:, queue], price) - 1
+        phase = (self._credits[:, queue] < price).sum(axis=0) - 1
         return self._first_rounds[phase] + (price - 1 - self._credits[phase, queue]) // self._quanta[phase, queue]
 
 

@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 
 from daymark.llm.batches import flat_bytes
 from daymark.llm.merges import Merges
-from daymark.llm.words import Words, lower_case_matches
+from daymark.llm.words import Words, lower_and_split
 
 # Every task gets the vocabulary, so its size is bounded.
 MAX_FILE_BYTES = 64 << 20
@@ -33,9 +33,12 @@ _WORD_PRE_TOKENIZERS = [
     {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
 ]
 
-# Any character but those that NFC leaves alone and all Unicode versions class alike: printable ASCII, Latin,
-# basic Cyrillic, dashes and quotes, and the original CJK ideographs.
-_UNUSUAL = r"[^!-~\x{a1}-\x{24f}\x{400}-\x{45f}\x{2010}-\x{2027}\x{4e00}-\x{9fa5}]"
+# Setting these pre-tokens off with blanks leaves the runs of letters between them, and most words untouched.
+_ALL_BUT_LETTERS = _WORD_PATTERN.replace(r"[\p{L}]+|", "")
+
+# Any character but those that NFC leaves alone and all Unicode versions class alike: printable ASCII, Latin without
+# the dotted capital I, basic Cyrillic, dashes and quotes, and the original CJK ideographs.
+_UNUSUAL = r"[^!-~\x{a1}-\x{12f}\x{131}-\x{24f}\x{400}-\x{45f}\x{2010}-\x{2027}\x{4e00}-\x{9fa5}]"
 
 
 class Vocabulary:
@@ -82,7 +85,7 @@ class Vocabulary:
             return Words.of(self._pre_tokenize_each(texts))
         words = Words.split(texts)
         unusual = pc.match_substring_regex(words.distinct, f"{_UNUSUAL}|{self._special_pattern}")
-        usual = lower_case_matches(words.distinct.filter(pc.invert(unusual)), _WORD_PATTERN)
+        usual = lower_and_split(words.distinct.filter(pc.invert(unusual)), _ALL_BUT_LETTERS, r" \0 ")
         others = self._pre_tokenize_each(words.distinct.filter(unusual))
         parts = pa.concat_arrays([usual.cast(others.type), others])
         if len(others):

@@ -7,9 +7,8 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 
-from daymark.llm.batches import bounds_of, byte_lengths, owners, ranges, tally
+from daymark.llm.batches import binaries, bounds_of, byte_lengths, flat_bytes, owners, tally
 
 
 @dataclass(frozen=True)
@@ -37,8 +36,8 @@ class Words:
 
     def spell(self, flat: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Given a ragged item for each distinct word, join the items of each text's words into one."""
-        sizes = np.diff(bounds)[self.codes]
-        return flat[ranges(bounds[self.codes], sizes)], bounds_of(sizes)[self.bounds]
+        data, word_bounds = flat_bytes(binaries(flat, bounds).take(self.codes))
+        return data.view(flat.dtype), word_bounds[self.bounds] // flat.itemsize
 
     def refine(self, parts: Words) -> Words:
         """Replace every word by its parts; ``parts`` has one text for each distinct word."""
@@ -50,10 +49,6 @@ class Words:
         return keys >> 32, keys & 0xFFFFFFFF, counts
 
 
-def lower_case_matches(words: pa.Array, pattern: str) -> pa.ListArray:
-    """For each word, the matches of ``pattern`` in its lower case. Neither may hold white space."""
-    lines = "\n".join([*words.to_numpy(zero_copy_only=False), ""]).lower()
-    found = pa.array(regex.findall(f"\n|{pattern}", lines), pa.string())
-    line_ends = pc.equal(found, "\n").to_numpy(zero_copy_only=False)
-    bounds = np.r_[0, np.flatnonzero(line_ends) - np.arange(len(words))]
-    return pa.ListArray.from_arrays(bounds.astype(np.int32), found.filter(~line_ends))
+def lower_and_split(words: pa.Array, pattern: str, replacement: str) -> pa.ListArray:
+    """Lower-case each word, replace what matches the RE2 ``pattern``, and split it at the blanks that this leaves."""
+    return pc.ascii_split_whitespace(pc.replace_substring_regex(pc.utf8_lower(words), pattern, replacement))

@@ -49,7 +49,8 @@ def test_the_schedule_equals_playing_the_rounds(queues, window):
     schedule, stream = Schedule(sizes, weights, window), {}
     for queue, size in enumerate(sizes):
         starts = np.arange(0, size, 7)
-        for _, first, length, place in zip(*schedule.turns(queue, starts, np.minimum(starts + 7, size))):
+        turns = schedule.turns(np.full_like(starts, queue), starts, np.minimum(starts + 7, size))
+        for _, first, length, place in zip(*turns):
             stream |= {place + step: (queue, first + step) for step in range(length)}
     assert stream == dict(enumerate(play_rounds(sizes, weights, window)))
 

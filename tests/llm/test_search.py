@@ -7,7 +7,7 @@ import pytest
 import regex
 
 from daymark.llm import queries
-from daymark.llm.postings import TERM_PATTERN, Postings
+from daymark.llm.postings import Postings
 from daymark.llm.search import Index, build_index, search
 from daymark.llm.wand import Bm25, TopSearch
 from tests.comparison import assert_matches_sql
@@ -15,7 +15,7 @@ from tests.llm.corpora import ODD, Doc, prose
 
 
 def terms_of(text):
-    return Counter(regex.findall(TERM_PATTERN, (text or "").lower()))
+    return Counter(regex.findall(r"[\p{L}\p{M}\p{N}]+", "".join(letter.lower()[0] for letter in text or "")))
 
 
 class Exhaustive:
