@@ -7,6 +7,7 @@ shards' best are the best of all.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from urllib.parse import unquote
@@ -43,6 +44,12 @@ class Index:
     def load(spark: SparkSession, folder: str) -> Index:
         return Index.of(spark.read.schema(postings.SCHEMA).parquet(folder))
 
+    def lanes(self, lane_terms: int, at_least: int = 1) -> list[list[str]]:
+        """The index files, dealt into lanes of about ``lane_terms`` running words at most. No file is cut."""
+        paths = sorted(self.shards.inputFiles())
+        count = max(min(max(math.ceil(self.documents * self.mean_length / lane_terms), at_least), len(paths)), 1)
+        return [paths[lane::count] for lane in range(count)]
+
 
 def build_index(docs: DataFrame, folder: str | None = None, shard_bytes: int = 12 << 20) -> Index:
     """Index all documents, without a shuffle, in shards of about ``shard_bytes`` of text.
@@ -54,33 +61,38 @@ def build_index(docs: DataFrame, folder: str | None = None, shard_bytes: int = 1
     return Index.of(store(_invert(texts, shard_bytes, postings.MAX_TEXTS // 2), folder))
 
 
-def search(index: Index, queries: DataFrame, top: int = 10, formula: Bm25 = Bm25()) -> DataFrame:
+def search(
+    index: Index, queries: DataFrame, top: int = 10, formula: Bm25 = Bm25(), lane_terms: int = 100_000_000
+) -> DataFrame:
     """``(query_id, rank, doc_id, score)``: the ``top`` documents for each ``(query_id, text)``.
 
     Each distinct term of a query counts once, with ``idf = ln(1 + (N - df + 0.5) / (df + 0.5))``. Ties go to the
     smaller ``doc_id``. Documents without a query term are not results, so a query without terms has none. Null
     query ids are ignored, and of several texts under one id the greatest is asked.
 
-    Queries may be as many as documents. They are cut into blocks, and each task leads one block past its part of
-    the index files, carrying the thresholds from shard to shard. The index is neither shuffled nor broadcast.
+    Queries may be as many as documents. They are cut into blocks, and the index files into lanes that cover about
+    ``lane_terms`` running words at most. Each task leads one block down one lane, carrying the thresholds from shard
+    to shard, so a task, and the work lost with it, does not grow with the corpus. Both are read where they are stored,
+    so neither is shuffled or broadcast for each meeting.
     """
     if top < 1:
         raise ValueError("At least one result must be asked for.")
-    mean_length, paths = index.mean_length, sorted(index.shards.inputFiles())
-    blocks = store(_with_idf(_query_blocks(queries), index))
+    spark, mean_length = queries.sparkSession, index.mean_length
+    blocks = _query_blocks(queries)
     count = max(blocks.count(), 1)
-    lanes = max(min(-(-2 * queries.sparkSession.sparkContext.defaultParallelism // count), len(paths)), 1)
+    block_files = sorted(store(_with_idf(blocks, index).repartitionById(count, "block")).inputFiles())
+    lanes = index.lanes(lane_terms, at_least=math.ceil(2 * spark.sparkContext.defaultParallelism / count))
 
     def search_lanes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row in (batch.slice(place, 1) for batch in batches for place in range(len(batch))):
-            running = TopSearch(Postings.from_row(row), row["idf"].flatten().to_numpy(), mean_length, formula, top)
-            for path in paths[row["lane"][0].as_py() :: lanes]:
-                for shard in _read_shards(path):
-                    running.scan(shard)
-            yield running.results()
-
-    tasks = blocks.withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))))
-    tasks = tasks.repartitionById(count * lanes, F.col("block") * lanes + F.col("lane"))
+        for block, lane in (divmod(task, len(lanes)) for batch in batches for task in batch["id"].to_pylist()):
+            for row in _read_rows(block_files[block]):
+                idf = row["idf"].flatten().to_numpy()
+                running = TopSearch(Postings.from_row(row), idf, mean_length, formula, top)
+                for shard in (shard for path in lanes[lane] for shard in _read_rows(path)):
+                    running.scan(Postings.from_row(shard))
+                yield running.results()
+
+    tasks = spark.range(len(block_files) * len(lanes), numPartitions=len(block_files) * len(lanes))
     found = map_batches(tasks, search_lanes, "query_id long, doc_id long, score double")
     ranked = top_per_group(found, "query_id", [F.desc("score"), F.asc("doc_id")], top)
     return ranked.select("query_id", "rank", "doc_id", "score")
@@ -115,7 +127,7 @@ def _with_idf(blocks: DataFrame, index: Index) -> DataFrame:
     return blocks.join(weights, "first_id").join(numbers, "first_id")
 
 
-def _read_shards(uri: str) -> Iterator[Postings]:
+def _read_rows(uri: str) -> Iterator[pa.RecordBatch]:
     source, location = open_location(unquote(uri))
     with pq.ParquetFile(location, filesystem=source) as file:
-        yield from map(Postings.from_row, file.iter_batches(batch_size=1, use_threads=False))
+        yield from file.iter_batches(batch_size=1, use_threads=False)

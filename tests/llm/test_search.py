@@ -11,7 +11,7 @@ from daymark.llm.postings import Postings
 from daymark.llm.search import Index, build_index, search
 from daymark.llm.wand import Bm25, TopSearch
 from tests.comparison import assert_matches_sql
-from tests.llm.corpora import ODD, Doc, prose
+from tests.llm.corpora import ODD, Doc, frame, prose
 
 
 def terms_of(text):
@@ -53,6 +53,16 @@ def test_pruning_skips_work_and_changes_nothing(words, top, most_scored):
     assert running.work["scored"] < min(running.work["entered"], most_scored * len(docs) * len(texts))
 
 
+@pytest.mark.parametrize("block_size", [1, 256])
+def test_scores_a_billionth_apart_keep_their_order(block_size):
+    words = [f"w{key}" for key in range(200)]
+    asked = Postings.invert(pa.array([0]), pa.array([" ".join(words)]))
+    idf = np.array([8 + int(term[1:]) * 1e-9 for term in asked.terms.to_pylist()])
+    running = TopSearch(asked, idf, 1.0, Bm25(), 3, block_size)
+    running.scan(Postings.invert(pa.array(range(200)), pa.array(words)))
+    assert running.results()["doc_id"].to_pylist() == [199, 198, 197]
+
+
 @pytest.mark.parametrize("shard_bytes", [600, 10**7])
 def test_shards_merge_to_the_exhaustive_result(spark, odd_docs, tmp_path, shard_bytes):
     build_index(odd_docs, str(tmp_path / "my index"), shard_bytes)
@@ -64,6 +74,17 @@ def test_shards_merge_to_the_exhaustive_result(spark, odd_docs, tmp_path, shard_
         truth.check([hit for hit in found if hit.query_id == key], key and text, 3)
 
 
+def test_lanes_multiply_with_the_index_and_change_nothing(spark):
+    docs = [Doc(key, prose(key if key % 3 else 0, 20)) for key in range(120)]
+    index = build_index(frame(spark, docs).repartition(6))
+    assert [len(index.lanes(lane_terms)) for lane_terms in (2400, 800, 1)] == [1, 3, 6]
+    assert sorted(path for lane in index.lanes(800) for path in lane) == sorted(index.shards.inputFiles())
+    asked = frame(spark, docs[:4]).withColumnRenamed("doc_id", "query_id")
+    found, truth = search(index, asked, lane_terms=1).orderBy("rank").collect(), Exhaustive(docs)
+    for doc in docs[:4]:
+        truth.check([hit for hit in found if hit.query_id == doc.doc_id], doc.text, 10)
+
+
 def test_no_documents_or_no_queries(no_docs, odd_docs):
     as_queries = ["doc_id AS query_id", "text"]
     assert search(build_index(no_docs), odd_docs.selectExpr(as_queries)).collect() == []
