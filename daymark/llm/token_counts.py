@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daymark.llm.batches import bounded
-from daymark.llm.frames import doc_id, map_batches, store, whole_text
+from daymark.llm.frames import doc_id, map_batches, salted_lookup, store, whole_text
 from daymark.llm.tokens import TEXT_BYTES_AT_ONCE
 from daymark.llm.vocabulary import Vocabulary
 
@@ -29,15 +29,20 @@ def count_tokens(docs: DataFrame, vocabulary: Vocabulary, common: int = 100_000)
     """``(doc_id, n_bytes, n_tokens)`` for every row, also for repeated rows and null ids. A null text is empty.
 
     The ``common`` most frequent pre-tokens are broadcast and joined where the text is read. Only the others are
-    shuffled, so the join has no hot key. ``common`` changes the plan, not the counts.
+    shuffled, and salted if they are too long to broadcast however frequent, so the join has no hot key. ``common``
+    changes the plan, not the counts.
     """
     texts = docs.select(doc_id(), whole_text())
     texts = texts.withColumns({"text_hash": F.xxhash64("text"), "n_bytes": F.octet_length("text").cast("long")})
     pieces = store(piece_counts(texts, vocabulary))
-    short = pieces.where(F.length("pre_token") <= _LONGEST_COMMON_BYTES)
-    counted = store(_count_common(texts, vocabulary, short.orderBy(F.desc("frequency")).limit(common).toArrow()))
-
-    rare = counted.select(*_DOCUMENT, F.inline("rare")).join(pieces.drop("frequency").hint("shuffle_hash"), "pre_token")
+    short = F.length("pre_token") <= _LONGEST_COMMON_BYTES
+    most_frequent = pieces.where(short).orderBy(F.desc("frequency")).limit(common).toArrow()
+    counted = store(_count_common(texts, vocabulary, most_frequent))
+
+    left, sizes = counted.select(*_DOCUMENT, F.inline("rare")), pieces.drop("frequency")
+    rare = left.where(short).join(sizes.where(short).hint("shuffle_hash"), "pre_token")
+    if not (long_sizes := sizes.where(~short)).isEmpty():
+        rare = rare.unionByName(salted_lookup(store(left.where(~short)), long_sizes, "pre_token", "doc_id"))
     parts = counted.drop("rare").unionByName(
         rare.select(*_DOCUMENT, (F.col("frequency") * F.col("n_pieces")).alias("n_tokens")), allowMissingColumns=True
     )

@@ -71,6 +71,15 @@ def test_counts_equal_the_library_wherever_the_join_happens(odd_docs, vocabulary
     assert_same_rows(count_tokens(odd_docs, vocabulary, common).collect(), expected)
 
 
+def test_a_frequent_pre_token_too_long_to_broadcast_is_salted(spark, vocabulary, library):
+    docs = [Doc(key, f"w{key} {'=' * 300}" if key % 3 == 0 else f"w{key}") for key in range(90)]
+    docs += [Doc(None, "=" * 300), docs[0]]
+    counts = count_tokens(frame(spark, docs), vocabulary)
+    expected = [(doc.doc_id, len(doc.text), len(library.encode(doc.text, add_special_tokens=False))) for doc in docs]
+    assert_same_rows(counts.collect(), expected)
+    assert "_salt" in executed_plan(counts)
+
+
 def test_each_pre_token_is_listed_once(spark, vocabulary, library):
     counted = piece_counts(frame(spark, [Doc(1, "The the, zqx"), Doc(2, "THE")]), vocabulary)
     assert sorted(counted.collect()) == [(b",", 1, 1), (b"the", 3, 1), (b"zqx", 1, len(library.encode("zqx")))]
