@@ -169,7 +169,7 @@ def _boost(
     budget of trees is grown and, if it proves too small, another that its curve suggests; the seed repeats the first.
     Budgets affect only the run time. More rows, smaller steps and smaller trees need more rounds.
     """
-    likely_best = math.sqrt(1.5 * train.count() / settings.max_depth**3) / settings.learning_rate
+    likely_best = math.sqrt(4.5 * train.count()) / settings.max_depth**2 / settings.learning_rate
     budget = math.ceil(likely_best) + settings.patience
     while True:
         trees = learner.setMaxIter(min(budget, settings.max_rounds)).fit(train)
