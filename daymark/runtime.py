@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 import threading
 import uuid
@@ -16,6 +17,8 @@ CHECKPOINT_DIR = "spark.checkpoint.dir"
 
 Result = TypeVar("Result")
 
+_SINGLE_PROCESS = re.compile(r"local(\[.*\])?")
+
 _checkpoint_setup = threading.Lock()
 
 
@@ -42,13 +45,13 @@ def build_session(
 def shared_folder(spark: SparkSession) -> str:
     """The application's folder under ``spark.checkpoint.dir``, which every executor can reach.
 
-    Only a local session may leave the setting out; it then gets a temporary folder.
+    Only a session without executors of its own may leave the setting out; it then gets a temporary folder.
     """
     context = spark.sparkContext
     with _checkpoint_setup:
         if context.getCheckpointDir() is None:
             configured = spark.conf.get(CHECKPOINT_DIR, None)
-            if not configured and not context.master.startswith("local"):
+            if not configured and not _SINGLE_PROCESS.fullmatch(context.master):
                 raise RuntimeError(f"Set {CHECKPOINT_DIR} to a folder that all executors share.")
             context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="daymark-"))
     return context.getCheckpointDir()

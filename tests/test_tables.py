@@ -119,8 +119,9 @@ def test_predictions_read_back_to_the_last_digit(spark, tmp_path):
     assert spark.read.text(folder).first()[0] == "row_id\tis_clicked\tis_installed"
 
 
-def test_a_cluster_must_name_its_shared_folder():
-    cluster = mock.Mock(**{"sparkContext.master": "yarn", "sparkContext.getCheckpointDir.return_value": None})
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_must_name_its_shared_folder(master):
+    cluster = mock.Mock(**{"sparkContext.master": master, "sparkContext.getCheckpointDir.return_value": None})
     cluster.conf.get.return_value = None
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(cluster)
