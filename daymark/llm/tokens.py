@@ -5,7 +5,8 @@ Ids travel as one binary value of little-endian unsigned 32-bit integers, the la
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from weakref import WeakKeyDictionary
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +22,9 @@ ID_BYTES = 4
 # Each distinct word of so much text is merged once. More text saves time and costs memory.
 TEXT_BYTES_AT_ONCE = 9 << 20
 
+# The texts and the map behind each result of ``encode``, so that ``decode`` can carry on in the same Python worker.
+_origins: WeakKeyDictionary[DataFrame, tuple[DataFrame, Callable]] = WeakKeyDictionary()
+
 
 def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """``(doc_id, n_tokens, ids)`` for every row, repeated ones too. A null text has no ids."""
@@ -31,14 +35,18 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
             columns = {"doc_id": batch["doc_id"], "n_tokens": np.diff(bounds), "ids": binaries(ids, bounds)}
             yield pa.record_batch(columns)
 
-    return map_batches(docs.select(doc_id(), whole_text()), encode_batches, "doc_id long, n_tokens long, ids binary")
+    texts = docs.select(doc_id(), whole_text())
+    encoded = map_batches(texts, encode_batches, "doc_id long, n_tokens long, ids binary")
+    _origins[encoded] = texts, encode_batches
+    return encoded
 
 
 def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Add ``decoded``, the text of the column ``ids``, in place of any column of that name.
 
     Null ids give the empty text, and ids that end inside a character give U+FFFD for it. An id beyond the
-    vocabulary is an error.
+    vocabulary is an error. Rows that come straight from ``encode`` are decoded by the worker that encodes them; a
+    second one would hold the vocabulary again and wait on the first while every id passes through the JVM.
     """
 
     def decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -47,5 +55,7 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
             yield batch.append_column("decoded", vocabulary.decode(data.view("<u4"), bounds // ID_BYTES))
 
     rows = encoded.drop("decoded").withColumn("ids", utf8("ids"))
-    decoded = map_batches(rows, decode_batches, rows.withColumn("decoded", F.lit(None).cast("binary")).schema)
+    schema = rows.withColumn("decoded", F.lit(None).cast("binary")).schema
+    source, with_ids = _origins[encoded] if encoded in _origins and not encoded.is_cached else (rows, iter)
+    decoded = map_batches(source, lambda batches: decode_batches(with_ids(batches)), schema)
     return decoded.withColumn("decoded", F.make_valid_utf8(F.col("decoded").cast("string")))

@@ -64,6 +64,13 @@ def test_odd_documents_are_encoded_and_decoded_without_a_shuffle(odd_docs, vocab
     assert "Exchange" not in executed_plan(result)
 
 
+def test_a_round_trip_takes_one_python_worker_and_equals_two_separate_steps(odd_docs, vocabulary):
+    encoded = encode(odd_docs, vocabulary)
+    together, apart = (decode(rows, vocabulary) for rows in (encoded, encoded.select("*")))
+    assert [executed_plan(rows).count("MapInArrow") for rows in (together, apart)] == [1, 2]
+    assert_same_rows(together.collect(), apart.collect())
+
+
 @pytest.mark.parametrize("common", [0, 20, 100_000])
 def test_counts_equal_the_library_wherever_the_join_happens(odd_docs, vocabulary, library, common):
     texts = [(doc.doc_id, doc.text or "") for doc in ODD]
