@@ -8,10 +8,13 @@ import pytest
 from pyspark import SparkContext
 from pyspark.sql import functions as F
 
+from daymark.models import binned
 from daymark.models.boosting import (
     BoostedModel,
     BoostingSettings,
+    Fit,
     fit_boosted,
+    fit_together,
     patience_runs_out,
     rounds_needed,
     split_counts,
@@ -53,6 +56,14 @@ def model(matrix, sides):
     return fit_boosted(*sides, matrix.layout, "y", SMALL)
 
 
+@pytest.fixture
+def passes():
+    """Spread even a few rows over several tasks, and count the Spark jobs that sum their histograms."""
+    with mock.patch.object(binned, "MIN_TASK_ROWS", 1000):
+        with mock.patch.object(binned, "summed_by_fit", wraps=binned.summed_by_fit) as summed:
+            yield summed
+
+
 @pytest.mark.parametrize(
     ("losses", "last"), [([3, 2, 2, 2, 1], 4), ([3, 4, 2, 5, 6], 5), ([3, 2, 1], None), ([1, 2, 3, 0], 3)]
 )
@@ -151,3 +162,47 @@ def test_each_row_is_scored_by_the_model_that_held_it_out(matrix):
     alone = fit_boosted(past, folded.rows.where("fold = 0"), matrix.layout, "y", SMALL)
     assert alone.valid_losses == pytest.approx(models[0].model.valid_losses)
     assert loss_report(alone.score(past), "y", "score").first().log_loss == pytest.approx(models[0].model.train_loss)
+
+
+def test_a_fit_takes_one_pass_per_level_and_grows_no_tree_twice(matrix, sides, passes):
+    stumps = replace(SMALL, max_leaves=2, learning_rate=1, max_rounds=10_000, patience=3)
+    model = fit_boosted(*sides, matrix.layout, "y", stumps)
+    assert passes.call_count == len(model.valid_losses) + 1 == model.best_round + 4
+
+
+@pytest.mark.parametrize("collected_bytes", [0, 1 << 30])
+def test_the_arrangement_of_the_rows_does_not_reach_the_model(matrix, sides, model, passes, collected_bytes):
+    with mock.patch.object(binned, "_COLLECTED_BYTES", collected_bytes):
+        spread = fit_boosted(*(side.repartition(5) for side in sides), matrix.layout, "y", SMALL)
+    assert passes.called and (spread.train_losses, spread.valid_losses) == (model.train_losses, model.valid_losses)
+
+
+def test_repeated_tasks_change_no_loss(matrix, sides, model, passes):
+    once = binned.count_blocks
+    with mock.patch.object(binned, "count_blocks", lambda *task: once(*task) and once(*task)):
+        assert fit_boosted(*sides, matrix.layout, "y", SMALL).train_losses == model.train_losses
+
+
+def test_folds_share_their_passes_and_equal_separate_fits(matrix, passes):
+    models = fit_folds(matrix, "y", [0, 1, 2], SMALL)
+    assert passes.call_count == SMALL.max_rounds * SMALL.max_depth + 1
+    alone = fit_boosted(matrix.rows.where("fold != 1"), matrix.rows.where("fold = 1"), matrix.layout, "y", SMALL)
+    assert (alone.train_losses, alone.valid_losses) == (models[1].model.train_losses, models[1].model.valid_losses)
+
+
+def test_fits_with_other_labels_inputs_and_settings_share_passes_but_nothing_else(rows, matrix, passes):
+    labelled, fold = matrix.rows.withColumn("z", F.col("y") * (F.col("id") % 2)), F.col("fold") == 0
+    deeper = replace(SMALL, max_leaves=8, max_bins=40)
+    fits = [Fit("z", SMALL), Fit("y", deeper), Fit("y", SMALL, ["gap", "noise"])]
+    models = fit_together(labelled, matrix.layout, fold, fits)
+    assert passes.call_count == deeper.max_rounds * deeper.max_depth + 1
+    for fit, model in zip(fits, models):
+        assert fit_together(labelled, matrix.layout, fold, [fit])[0].valid_losses == model.valid_losses
+    scored = models[2].score(rows.where(fold))
+    assert loss_report(scored, "y", "score").first().log_loss == pytest.approx(models[2].valid_loss)
+
+
+@pytest.mark.parametrize(("column", "value"), [("y", "nullif(y, 1)"), ("y", "2 * y"), ("weight", "y - 0.5")])
+def test_unusable_labels_and_weights_are_refused(matrix, sides, column, value):
+    with pytest.raises(ValueError, match="must be 0 or 1"):
+        fit_boosted(sides[0].withColumn(column, F.expr(value)), sides[1], matrix.layout, "y", SMALL)
