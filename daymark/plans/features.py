@@ -41,7 +41,7 @@ from daymark.operators.running import add_running_counts, add_running_mean
 from daymark.operators.units import Units, add_count_ratios, fit_units, recover_counts
 from daymark.plans import recipes
 from daymark.plans.recipes import MAIN_COUNT, Recipe
-from daymark.runtime import in_parallel, materialize
+from daymark.runtime import default_setting, in_parallel, materialize
 from daymark.sources.fingerprints import content_fingerprint, fingerprint
 from daymark.sources.impressions import conform
 from daymark.sources.tables import Table
@@ -241,7 +241,9 @@ def save_splits(rows: DataFrame, path: str, inputs: Sequence[str] = ()) -> Table
     ``Table.read(["valid"])`` reads one alone, and the table's note lists the model ``inputs`` in order.
     """
     table = Table(rows.sparkSession, path)
-    table.write(rows, SPLIT, {"inputs": list(inputs)})
+    # A task sorts all its rows by split first, unless it may keep more files open than there are splits.
+    with default_setting(rows.sparkSession, "spark.sql.maxConcurrentOutputFileWriters", "4"):
+        table.write(rows, SPLIT, {"inputs": list(inputs)})
     return table
 
 

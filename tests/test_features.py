@@ -1,4 +1,5 @@
 import math
+import time
 from collections import Counter
 from dataclasses import asdict, replace
 from unittest import mock
@@ -8,7 +9,7 @@ from pyspark.errors import SparkRuntimeException
 
 from daymark.operators import lookup
 from daymark.plans import features
-from daymark.plans.features import FeatureBuilder
+from daymark.plans.features import FeatureBuilder, save_splits
 from daymark.plans.recipes import EVERYTHING, STANDARD, SWITCHES, Recipe, resolve_recipe
 from daymark.plans.serving import DayEncoder
 from daymark.queries import encoders, history, measures
@@ -154,3 +155,20 @@ def test_the_matrix_names_its_inputs(spark, odd_dir):
     described = weighted_training_matrix(spark, odd_dir).schema["features"].metadata
     assert (len(described["inputs"]), described["inputs"][:3]) == (62, ["f_2", "f_3", "f_5"])
     assert described["categorical"] == ["f_3"]
+
+
+def test_splits_are_written_as_their_rows_arrive(spark, tmp_path):
+    """A task that sorted its rows would open no file before the last one."""
+
+    def ending_once_files_are_open(batches):
+        yield from batches
+        deadline = time.monotonic() + 30
+        while len(list(tmp_path.rglob("part-*.parquet"))) < 3:
+            if time.monotonic() > deadline:
+                raise TimeoutError("the rows are being held back")
+            time.sleep(0.1)
+
+    rows = spark.range(200_000, numPartitions=1).selectExpr("id", "array('train', 'valid', 'test')[id % 3] AS split")
+    table = save_splits(rows.mapInArrow(ending_once_files_are_open, rows.schema), f"{tmp_path}/splits")
+    assert [table.read([split]).count() for split in ("train", "valid", "test")] == [66_667, 66_667, 66_666]
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters", None) is None
