@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from daymark.operators.columns import FEATURE, PAIR, add_columns, stack_pairs
 from daymark.operators.lookup import Lookup, Probe, attach
-from daymark.operators.ordering import number_rows, slice_by_range
+from daymark.operators.ordering import number_by_range
 
 UNKNOWN = -1
 
@@ -35,9 +35,7 @@ def merge_registers(registers: DataFrame) -> DataFrame:
 
 def cross_vocabulary(rows: DataFrame, crosses: Crosses, day: str, row_id: str) -> DataFrame:
     """The ``pair_register`` with a ``code`` that numbers each cross's pairs from 0 by their first row."""
-    order = ["first_day", "first_id"]
-    sliced = slice_by_range(pair_register(rows, crosses, day, row_id), [FEATURE, *order])
-    return number_rows(sliced, [FEATURE], order, "code")
+    return number_by_range(_whole_register(rows, crosses, day, row_id), [FEATURE], ["first_day", "first_id"], "code")
 
 
 def fit_crosses(fit_rows: DataFrame, crosses: Crosses, day: str, row_id: str) -> Lookup:
@@ -76,6 +74,25 @@ def encode_crosses(
     return decode_crosses(attach(rows, fit_crosses(fit_rows, crosses, day, row_id)), crosses, day, outputs, first_day)
 
 
+def _whole_register(rows: DataFrame, crosses: Crosses, day: str, row_id: str) -> DataFrame:
+    """The ``pair_register``, from a single aggregate if the ranges of day and id fit into one number together."""
+    types = dict(rows.dtypes)
+    if not {types[day], types[row_id]} <= {"tinyint", "smallint", "int", "bigint"}:
+        return pair_register(rows, crosses, day, row_id)
+    ends = (F.zeroifnull(end(name)) for name in (day, row_id) for end in (F.min, F.max))
+    low_day, high_day, low_id, high_id, gaps = rows.agg(*ends, F.count_if(F.isnull(day) | F.isnull(row_id))).first()
+    id_bits = (high_id - low_id).bit_length()
+    if gaps or id_bits + (high_day - low_day).bit_length() > 63:
+        return pair_register(rows, crosses, day, row_id)
+
+    moment = F.shiftleft(F.col(day).cast("bigint") - low_day, id_bits) + (F.col(row_id).cast("bigint") - low_id)
+    totals = (F.min(moment).alias("_first"), F.max(day).alias("last_day"), F.count("*").alias("n"))
+    register = stack_pairs(rows, crosses, [day, row_id]).groupBy(FEATURE, *PAIR).agg(*totals)
+    first_day = (F.shiftright("_first", id_bits) + low_day).cast(types[day]).alias("first_day")
+    first_id = (F.col("_first").bitwiseAND((1 << id_bits) - 1) + low_id).cast(types[row_id]).alias("first_id")
+    return register.select(FEATURE, *PAIR, first_day, first_id, "last_day", "n")
+
+
 def _code_in(dictionary: str, cross: str, day: Column, first_day: int | None) -> Column:
     code, first_seen = F.col(_code(cross)), F.col(_first_seen(cross))
     if dictionary == "whole":

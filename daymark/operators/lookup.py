@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 from functools import reduce
 from itertools import accumulate, batched
 
@@ -18,7 +18,7 @@ from pyspark.sql.types import BinaryType, StringType
 
 from daymark.functions.keys import quoted
 from daymark.operators.columns import FEATURE, require_new
-from daymark.operators.skew import hot_keys_of_each, salted_left_join, same_key
+from daymark.operators.skew import hot_keys, hot_keys_of_each, salted_left_join, same_key
 from daymark.runtime import materialize, shuffle_partitions, stage
 from daymark.sources import files
 
@@ -30,6 +30,9 @@ _TASK_BYTES = 64 * 1024 * 1024
 _MAX_INLINED_ENTRIES = 100
 _INLINED_TYPES = {"int", "bigint", "double"}
 _SIDES_PER_JOIN = 3
+# Up to so many shuffles of the rows cost less than sending their keys ahead and joining the results back.
+_MAX_ROW_SHUFFLES = 2
+_ROW, _PROBE, _SERVED = "_lookup_row", "_probe", "_served_probe"
 
 Entry = Mapping[str, float | None]
 
@@ -93,6 +96,12 @@ class Lookup:
     def size(self, probe: Probe) -> int:
         return self.sizes.get(probe.feature, 0)
 
+    def divided(self) -> tuple[Lookup, Lookup]:
+        """The smallest features, as many as fit the broadcast limit together, and the others."""
+        limit, rising = broadcast_limit(self.table.sparkSession), sorted(self.probes, key=self.size)
+        fitting = sum(total <= limit for total in accumulate(map(self.size, rising)))
+        return replace(self, probes=rising[:fitting]), replace(self, probes=rising[fitting:])
+
     def save(self, folder: str) -> None:
         self.table.write.parquet(f"{folder}/entries")
         described = vars(self) | {"table": None, "probes": [asdict(probe) for probe in self.probes]}
@@ -111,19 +120,21 @@ def attach(rows: DataFrame, lookup: Lookup) -> DataFrame:
     The smallest features are sent to every task, as long as their sizes together stay within
     ``spark.daymark.lookup.broadcastBytes``. The others need a shuffle and go first, while the rows are still narrow.
     One search finds the hot keys of them all. It runs ``rows`` again, so store rows that are costly to make.
+    If they are many, the rows are stored with a number and shuffled once, to meet what ``look_up`` finds for them.
     """
     outputs = [pair for probe in lookup.probes for pair in probe.outputs.items()]
     require_new(rows, (name for name, _ in outputs))
 
-    limit = broadcast_limit(rows.sparkSession)
-    rising = sorted(lookup.probes, key=lookup.size)
-    fitting = sum(total <= limit for total in accumulate(map(lookup.size, rising)))
-    small, large = rising[:fitting], rising[fitting:]
-
+    small, large = lookup.divided()
     joined, found = rows, {name: F.col(name) for name, _ in outputs}
-    for probe, hot in zip(large, hot_keys_of_each(rows, [_row_key(lookup, probe) for probe in large])):
-        joined = _shuffle_join(joined, lookup, probe, hot)
-    for probe in small:
+    if len(large.probes) > _MAX_ROW_SHUFFLES:
+        numbered = stage(rows.withColumn(_ROW, F.monotonically_increasing_id()))
+        joined = attach_features(numbered, [look_up(numbered, large, [_ROW])], [_ROW])
+    else:
+        probed = [_row_key(lookup, probe) for probe in large.probes]
+        for probe, hot in zip(large.probes, hot_keys_of_each(rows, probed)):
+            joined = _shuffle_join(joined, lookup, probe, hot)
+    for probe in small.probes:
         if probe.feature in lookup.inlined:
             found |= {name: _map_value(lookup, probe, entry) for name, entry in probe.outputs.items()}
         else:
@@ -135,6 +146,39 @@ def attach(rows: DataFrame, lookup: Lookup) -> DataFrame:
     return joined.select(*rows.columns, *(value.alias(name) for name, value in found.items()))
 
 
+def look_up(rows: DataFrame, lookup: Lookup, key: Sequence[str]) -> DataFrame:
+    """A side table with the rows' unique ``key`` and the lookup's outputs, from one shuffle join for all features.
+
+    Only the key travels with each probed value, so every feature costs the same however many there are.
+    """
+    row_key, entry_key = ([f"_{side}_key_{place}" for place in range(len(lookup.keys))] for side in ("row", "entry"))
+    probed = (zip(_row_key(lookup, probe), row_key) for probe in lookup.probes)
+    asked = (F.struct(*(part.alias(name) for part, name in parts)) for parts in probed)
+    lines = rows.select(*key, F.posexplode(F.array(*asked)).alias(_PROBE, "_asked")).select(*key, _PROBE, "_asked.*")
+
+    features = [probe.feature for probe in lookup.probes]
+    used = dict.fromkeys(entry for probe in lookup.probes for entry in probe.outputs.values())
+    values = {entry: f"_entry_{place}" for place, entry in enumerate(used)}
+    renamed = [F.col(quoted(column)).alias(name) for column, name in (*zip(lookup.keys, entry_key), *values.items())]
+    probes = F.filter(F.lit(list(range(len(features)))), lambda which: F.lit(features)[which] == F.col(FEATURE))
+    entries = lookup.table.where(F.col(FEATURE).isin(features)).select(*renamed, F.explode(probes).alias(_SERVED))
+    line_key = [F.col(name) for name in (*row_key, _PROBE)]
+    hint = _shuffle_hint(rows.sparkSession, sum(map(lookup.size, lookup.probes)))
+    found = salted_left_join(lines, line_key, entries, [*entry_key, _SERVED], hot_keys(lines, line_key), hint)
+
+    def output(which: int, entry: str) -> Column:
+        value = F.first(F.when(F.col(_PROBE) == which, F.col(values[entry])), ignorenulls=True)
+        return value if (default := lookup.defaults.get(entry)) is None else F.coalesce(value, F.lit(default))
+
+    outputs = (
+        output(which, entry).alias(name)
+        for which, probe in enumerate(lookup.probes)
+        for name, entry in probe.outputs.items()
+    )
+    # A row's lines lie in different tasks, so aggregating them before the shuffle would only widen them.
+    return found.repartition(*key).groupBy(*key).agg(*outputs)
+
+
 def attach_features(rows: DataFrame, side_tables: Sequence[DataFrame], key: Sequence[str]) -> DataFrame:
     """Left-join side tables, each holding the rows' unique ``key`` and some feature columns.
 
@@ -212,9 +256,12 @@ def _broadcast_join(rows: DataFrame, lookup: Lookup, probe: Probe) -> DataFrame:
     return rows.join(F.broadcast(entries), same_key(_row_key(lookup, probe), key), "left").drop(*key)
 
 
-def _shuffle_join(rows: DataFrame, lookup: Lookup, probe: Probe, hot: DataFrame) -> DataFrame:
+def _shuffle_hint(spark: SparkSession, entry_bytes: int) -> str:
     """A task's share of the entries is hashed if it fits in memory, which spares sorting the rows."""
-    spark = rows.sparkSession
-    hint = "shuffle_hash" if lookup.size(probe) / shuffle_partitions(spark) <= _TASK_BYTES else "merge"
+    return "shuffle_hash" if entry_bytes / shuffle_partitions(spark) <= _TASK_BYTES else "merge"
+
+
+def _shuffle_join(rows: DataFrame, lookup: Lookup, probe: Probe, hot: DataFrame) -> DataFrame:
+    hint = _shuffle_hint(rows.sparkSession, lookup.size(probe))
     entries, key = _entries(lookup, probe)
     return salted_left_join(rows, _row_key(lookup, probe), entries, key, hot, hint).drop(*key)

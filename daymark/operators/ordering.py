@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from daymark.operators.lookup import Lookup, attach
 from daymark.operators.sketches import FINEST_RANK_ERROR, approx_quantile_edges
 from daymark.operators.skew import WAYS, hot_keys, with_ways
-from daymark.runtime import materialize, shuffle_partitions
+from daymark.runtime import materialize, shuffle_partitions, stage
 
 SLICE = "_slice"
 
@@ -78,6 +78,17 @@ def number_rows(rows: DataFrame, by: Sequence[str], order: Sequence[str], output
     return totals_before(rows, by, order, {output: F.lit(1)})
 
 
+def number_by_range(rows: DataFrame, by: Sequence[str], order: Sequence[str], output: str) -> DataFrame:
+    """``number_rows`` over ``slice_by_range``, in one shuffle: a slice is sorted and numbered where it is cut."""
+    keys, place = [*by, *order], [*by, SLICE]
+    marks = {SLICE: F.spark_partition_id(), _PLACE: F.monotonically_increasing_id()}
+    stored = stage(rows.repartitionByRange(*keys).sortWithinPartitions(*keys).withColumns(marks))
+    slices = stored.groupBy(*place).agg(F.count("*").alias(output), F.min(_PLACE).alias(_PLACE))
+    earlier = F.zeroifnull(F.sum(output).over(_before(Window.partitionBy(*by).orderBy(SLICE))))
+    offsets = Lookup.by_columns(slices.select(*place, (earlier - F.col(_PLACE)).alias(output)), place)
+    return attach(stored, offsets).withColumn(output, F.col(output) + F.col(_PLACE)).drop(SLICE, _PLACE)
+
+
 def chronological_index(rows: DataFrame, day: str, row_id: str, output: str = "row_index") -> DataFrame:
     """Number all rows from 0 by day, then id."""
     return number_rows(slice_by_time(rows, day, row_id), [], [row_id], output)

@@ -1,10 +1,11 @@
+from collections import Counter
 from dataclasses import replace
 from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
 
-from daymark.operators import skew
+from daymark.operators import crosses, skew
 from daymark.operators.columns import add_columns, input_columns
 from daymark.operators.encoders import fit_counts
 from daymark.operators.lookup import BROADCAST_BYTES, Lookup, Probe, attach, attach_features
@@ -92,3 +93,28 @@ def test_no_feature_may_take_an_existing_name(skewed):
     with pytest.raises(ValueError, match="already exists"):
         add_columns(skewed, {"BIG": F.lit(1)})
     assert input_columns(skewed, exclude=["big", "absent"]) == ["small"]
+
+
+def test_many_large_features_share_one_shuffle_join(skewed, request):
+    rows = skewed.withColumns({"tens": F.col("big") % 10, "odd one": F.col("big") % 1001})
+    counts = replace(fit_counts(rows.where("big < 30000"), rows.columns, "{}_n"), defaults={"n": -1})
+    expected = attach(rows, counts)
+    request.getfixturevalue("no_broadcast")
+    shuffled = attach(rows, counts)
+    assert executed_plan(shuffled).count("ShuffledHashJoin") == 1
+    assert shuffled.dtypes == expected.dtypes
+    assert Counter(shuffled.collect()) == Counter(expected.collect())
+
+
+@pytest.mark.parametrize(("step", "aggregates"), [(3, 2), (2**53, 4)])
+def test_pairs_are_numbered_by_their_first_row_whatever_the_range_of_ids(spark, no_broadcast, step, aggregates):
+    lines = [(n * 7 % 5 - 2, (n * 37 % 401 - 200) * step, n % 11 or None, n % 13) for n in range(400)]
+    rows, first = spark.createDataFrame(lines, "day int, id bigint, a int, b int"), {}
+    for day, row_id, *pair in sorted(lines):
+        first.setdefault(tuple(pair), (day, row_id, len(first)))
+    with mock.patch.object(crosses, "number_by_range", wraps=crosses.number_by_range) as numbered:
+        found = crosses.cross_vocabulary(rows, {"ab": ("a", "b"), "ba": ("b", "a")}, "day", "id").collect()
+    assert executed_plan(numbered.call_args.args[0]).count("HashAggregate") == aggregates
+    for cross, way in (("ab", 1), ("ba", -1)):
+        own = (line for line in found if line.feature == cross)
+        assert {line[1:3][::way]: (line.first_day, line.first_id, line.code) for line in own} == first
