@@ -94,13 +94,18 @@ class HistoryEncoding:
 
 
 def encode_history(
-    rows: DataFrame, encodings: Sequence[HistoryEncoding], day: str, history: Column | None = None
+    rows: DataFrame,
+    encodings: Sequence[HistoryEncoding],
+    day: str,
+    history: Column | None = None,
+    fitted: Lookup | None = None,
 ) -> DataFrame:
     """Add the encodings to the rows, each learned from the ``history`` rows (by default all) of earlier days.
 
-    All columns, labels and spans share one aggregate. A row without a day gets nulls.
+    All columns, labels and spans share one aggregate. A row without a day gets nulls. A caller that has the rows'
+    ``history_lookup`` already passes it as ``fitted``, whole or in part.
     """
-    return attach(rows, history_lookup(tally_history(rows, encodings, day, history), encodings))
+    return attach(rows, fitted or history_lookup(tally_history(rows, encodings, day, history), encodings))
 
 
 def tally_history(

@@ -7,7 +7,7 @@ plan, a small one is broadcast, and any other is joined by a shuffle with its ho
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, replace
 from functools import reduce
 from itertools import accumulate, batched
@@ -29,7 +29,7 @@ _TASK_BYTES = 64 * 1024 * 1024
 # Spark searches a map entry by entry, which beats a join only while it is this short.
 _MAX_INLINED_ENTRIES = 100
 _INLINED_TYPES = {"int", "bigint", "double"}
-_SIDES_PER_JOIN = 3
+_SIDES_PER_JOIN = 4
 # Up to so many shuffles of the rows cost less than sending their keys ahead and joining the results back.
 _MAX_ROW_SHUFFLES = 2
 _ROW, _PROBE, _SERVED = "_lookup_row", "_probe", "_served_probe"
@@ -96,12 +96,29 @@ class Lookup:
     def size(self, probe: Probe) -> int:
         return self.sizes.get(probe.feature, 0)
 
+    @property
+    def outputs(self) -> list[str]:
+        return [name for probe in self.probes for name in probe.outputs]
+
+    def without(self, outputs: Collection[str]) -> Lookup:
+        """The lookup less some of its outputs."""
+        probes = (
+            replace(probe, outputs={name: entry for name, entry in probe.outputs.items() if name not in outputs})
+            for probe in self.probes
+        )
+        return replace(self, probes=[probe for probe in probes if probe.outputs])
+
     def divided(self) -> tuple[Lookup, Lookup]:
         """The smallest features, as many as fit the broadcast limit together, and the others."""
         limit, rising = broadcast_limit(self.table.sparkSession), sorted(self.probes, key=self.size)
         fitting = sum(total <= limit for total in accumulate(map(self.size, rising)))
         return replace(self, probes=rising[:fitting]), replace(self, probes=rising[fitting:])
 
+    def by_inlining(self) -> tuple[Lookup, Lookup]:
+        """The features that are tiny enough to need no join, and the others."""
+        tiny = [probe for probe in self.probes if probe.feature in self.inlined]
+        return replace(self, probes=tiny), replace(self, probes=[probe for probe in self.probes if probe not in tiny])
+
     def save(self, folder: str) -> None:
         self.table.write.parquet(f"{folder}/entries")
         described = vars(self) | {"table": None, "probes": [asdict(probe) for probe in self.probes]}

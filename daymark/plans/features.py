@@ -1,14 +1,14 @@
 """The feature job: from impressions and a recipe to one wide table of model inputs.
 
-Each family that needs other rows is worked out on a narrow side table of its own, holding the id and the few
-columns it reads. The families are fitted side by side and joined by id before they meet the wide rows, so those are
-shuffled once however many families there are and however large their dictionaries grow.
+The families are fitted side by side. What needs a join is worked out on narrow side tables, which are joined by id
+before they meet the wide rows, so those are shuffled at most once however large the dictionaries grow. Broadcast
+dictionaries share one side table and are applied after its shuffle, so that only their keys cross it.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import cached_property, partial
+from functools import cached_property, partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -34,8 +34,8 @@ from daymark.operators.columns import add_columns, fill_missing, flag_missing, k
 from daymark.operators.crosses import decode_crosses, fit_crosses
 from daymark.operators.encoders import encode_out_of_fold, fit_counts
 from daymark.operators.folds import is_labelled, is_train, split_by_time, stratified_folds
-from daymark.operators.history import encode_history, encoded_columns, fit_period_means
-from daymark.operators.lookup import Lookup, attach, attach_complete_sides
+from daymark.operators.history import encode_history, encoded_columns, fit_period_means, history_lookup, tally_history
+from daymark.operators.lookup import Lookup, attach, attach_complete_sides, look_up
 from daymark.operators.quantiles import fit_edges
 from daymark.operators.running import add_running_counts, add_running_mean
 from daymark.operators.units import Units, add_count_ratios, fit_units, recover_counts
@@ -50,6 +50,9 @@ DECILES = 10
 ENCODER_FOLDS = 5
 FOLD_SEED = 42
 
+# Side tables to join by the rows' key, and lookups small enough to apply wherever the rows are.
+Family = list[DataFrame | Lookup]
+
 
 class FeatureBuilder:
     """Fits a recipe on the labelled rows and builds the inputs of the labelled and test rows.
@@ -87,12 +90,16 @@ class FeatureBuilder:
             self._running_count_family,
             *(partial(self._out_of_fold_family, switch) for switch in recipes.OUT_OF_FOLD),
         ]
-        daily_means, *fitted = in_parallel(self.spark, [self._daily_means, *families])
+        fitted = in_parallel(self.spark, [self._daily_means, *families])
         # The running mean reads the measures, whose units are only known now.
-        sides = [side for family in (*fitted, self._running_mean_family()) for side in family]
+        parts = [part for family in (*fitted, self._running_mean_family()) for part in family]
+        sides = [part for part in parts if isinstance(part, DataFrame)]
+        small = [part.by_inlining() for part in parts if isinstance(part, Lookup)]
+        sides = [*self._broadcast_side([joined for _, joined in small if joined.probes]), *sides]
         rows = attach_complete_sides(self.measured, sides, self.row_key)
-        if daily_means:
-            rows = attach(rows, daily_means)
+        rows = reduce(attach, (inlined for inlined, _ in small if inlined.probes), rows)
+        if crosses := self.recipe.crosses:
+            rows = decode_crosses(rows, crosses, DAY, recipes.CROSS_OUTPUTS, self.first_day)
         table = finish_inputs(rows, self.recipe).select(ID, DAY, SPLIT, *LABELS, *self.recipe.inputs)
         if "recency_weights" in self.recipe:
             return table.withColumn(WEIGHT, F.when(is_train(), recency_weight(F.col(DAY), FIRST_DAY)))
@@ -130,10 +137,25 @@ class FeatureBuilder:
         outputs = (name for switch in switches for name in recipes.SWITCHES[switch] if name in encoded.columns)
         return encoded.select(*self.row_key, *outputs)
 
-    def _daily_means(self) -> Lookup | None:
+    def _probed(self, rows: DataFrame, lookups: Sequence[Lookup]) -> DataFrame:
+        columns = (name for lookup in lookups for probe in lookup.probes for name in probe.columns)
+        return rows.select(*dict.fromkeys([*self.row_key, *columns]))
+
+    def _broadcast_side(self, lookups: Sequence[Lookup]) -> list[DataFrame]:
+        """Every join copies the rows it is given, so even broadcast joins are kept away from the wide ones."""
+        if not lookups:
+            return []
+        encoded = reduce(attach, lookups, self._probed(self.rows, lookups).repartition(*self.row_key))
+        return [encoded.select(*self.row_key, *(name for lookup in lookups for name in lookup.outputs))]
+
+    def _looked_up(self, lookup: Lookup) -> Family:
+        small, large = lookup.divided()
+        return [small, look_up(self.rows, large, self.row_key)] if large.probes else [small]
+
+    def _daily_means(self) -> Family:
         """One value per day is too little to be worth a side table."""
         rows, spans = self.measured, dict(self.recipe.chosen(recipes.DAILY_MEANS))
-        return fit_period_means(rows, MAIN_COUNT, spans, DAY, is_labelled()) if spans else None
+        return [fit_period_means(rows, MAIN_COUNT, spans, DAY, is_labelled())] if spans else []
 
     def _running_mean_family(self) -> list[DataFrame]:
         if "running_mean" not in self.recipe:
@@ -142,7 +164,7 @@ class FeatureBuilder:
         rows = self._narrow(self.measured, MAIN_COUNT, *keys)
         return [self._side(add_running_mean(rows, keys, MAIN_COUNT, output, DAY, ID, is_train()), "running_mean")]
 
-    def _history_families(self) -> list[DataFrame]:
+    def _history_families(self) -> Family:
         """Read the families whose side tables are current, and compute all others from one aggregate."""
         encodings, made_from = self.recipe.history, self._side_table_fingerprints()
         tables = {switch: Table(self.spark, f"{self.side_tables}/{switch}") for switch in made_from}
@@ -150,16 +172,20 @@ class FeatureBuilder:
         unstored = [switch for switch in encodings if switch not in tables]
 
         sides = [table.read() for switch, table in tables.items() if switch not in stale]
-        if stale or unstored:
-            needed = [encodings[switch] for switch in (*stale, *unstored)]
-            rows = self._narrow(self.rows, *LABELS, *encoded_columns(needed))
-            encoded = self._side(encode_history(rows, needed, DAY, is_labelled()), *stale, *unstored)
-            if stale:
-                encoded = materialize(encoded)
-            for switch in stale:
-                tables[switch].cached(made_from[switch], partial(self._side, encoded, switch))
-            sides.append(encoded)
-        return sides
+        if not (needed := [encodings[switch] for switch in (*stale, *unstored)]):
+            return sides
+        rows = self._narrow(self.rows, *LABELS, *encoded_columns(needed))
+        lookup = history_lookup(tally_history(rows, needed, DAY, is_labelled()), needed)
+        if not stale:
+            return [*sides, *self._looked_up(lookup)]
+
+        later = lookup.divided()[0].without([name for switch in stale for name in recipes.SWITCHES[switch]])
+        now = lookup.without(later.outputs)
+        probed = self._probed(rows, [now])
+        encoded = materialize(self._side(encode_history(probed, needed, DAY, fitted=now), *stale, *unstored))
+        for switch in stale:
+            tables[switch].cached(made_from[switch], partial(self._side, encoded, switch))
+        return [*sides, encoded, later]
 
     def _side_table_fingerprints(self) -> dict[str, str]:
         """For each family that is kept between runs, what its side table must have been made from."""
@@ -169,18 +195,11 @@ class FeatureBuilder:
         inputs = content_fingerprint(self._narrow(self.rows, *LARGE_CATEGORIES))
         return {switch: fingerprint(inputs, self.row_key, self.recipe.history[switch]) for switch in switches}
 
-    def _frequency_family(self) -> list[DataFrame]:
-        if not (counted := self.recipe.counted):
-            return []
-        encoded = attach(self._narrow(self.rows, *counted), self.frequencies)
-        return [self._side(encoded, "frequencies")]
+    def _frequency_family(self) -> Family:
+        return self._looked_up(self.frequencies) if self.recipe.counted else []
 
-    def _cross_family(self) -> list[DataFrame]:
-        if not (crosses := self.recipe.crosses):
-            return []
-        rows = self._narrow(self.rows, *(name for pair in crosses.values() for name in pair))
-        encoded = decode_crosses(attach(rows, self.vocabulary), crosses, DAY, recipes.CROSS_OUTPUTS, self.first_day)
-        return [self._side(encoded, *recipes.CROSS_SWITCHES)]
+    def _cross_family(self) -> Family:
+        return self._looked_up(self.vocabulary) if self.recipe.crosses else []
 
     def _running_count_family(self) -> list[DataFrame]:
         if "running_counts" not in self.recipe:

@@ -172,3 +172,13 @@ def test_splits_are_written_as_their_rows_arrive(spark, tmp_path):
     table = save_splits(rows.mapInArrow(ending_once_files_are_open, rows.schema), f"{tmp_path}/splits")
     assert [table.read([split]).count() for split in ("train", "valid", "test")] == [66_667, 66_667, 66_666]
     assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters", None) is None
+
+
+def test_broadcast_dictionaries_share_one_shuffle_of_their_keys(spark, labelled, unlabelled, tmp_path, request):
+    recipe = WEEKLY.with_switches("mixed", ["install_prior_mean", "cross_f_2_4", "cross_f_3_15"])
+    broadcast = FeatureBuilder(labelled, unlabelled, recipe).build()
+    assert executed_plan(broadcast).count("Exchange hashpartitioning") == 2
+    request.getfixturevalue("no_broadcast")
+    spark.conf.set(lookup.BROADCAST_BYTES, "12000")
+    mixed = FeatureBuilder(labelled, unlabelled, recipe, str(tmp_path)).build()
+    assert_same_rows(mixed.collect(), broadcast.collect())
