@@ -58,7 +58,8 @@ class FeatureBuilder:
     """Fits a recipe on the labelled rows and builds the inputs of the labelled and test rows.
 
     With ``side_tables``, a folder, the share families are kept there and reused while their inputs and
-    parameters stay the same. ``row_key`` must be unique over both tables.
+    parameters stay the same. ``row_key`` must be unique over both tables. With ``only_day``, the recipe is fitted
+    as ever, but only that day's rows are given their inputs.
     """
 
     def __init__(
@@ -68,6 +69,7 @@ class FeatureBuilder:
         recipe: Recipe,
         side_tables: str | None = None,
         row_key: Sequence[str] = (ID,),
+        only_day: int | None = None,
     ) -> None:
         labelled = conform(labelled, LABELLED_SCHEMA)
         test = None if test is None else conform(test, UNLABELLED_SCHEMA)
@@ -77,6 +79,7 @@ class FeatureBuilder:
         self.recipe = recipe
         self.side_tables = side_tables
         self.row_key = list(row_key)
+        self.only_day = only_day
         self.labelled = labelled
         self.train = labelled.where(F.col(DAY) != recipe.valid_day)
         self.rows = split_by_time(labelled, DAY, recipe.valid_day, test)
@@ -96,7 +99,7 @@ class FeatureBuilder:
         sides = [part for part in parts if isinstance(part, DataFrame)]
         small = [part.by_inlining() for part in parts if isinstance(part, Lookup)]
         sides = [*self._broadcast_side([joined for _, joined in small if joined.probes]), *sides]
-        rows = attach_complete_sides(self.measured, sides, self.row_key)
+        rows = attach_complete_sides(self._wanted(self.measured), sides, self.row_key)
         rows = reduce(attach, (inlined for inlined, _ in small if inlined.probes), rows)
         if crosses := self.recipe.crosses:
             rows = decode_crosses(rows, crosses, DAY, recipes.CROSS_OUTPUTS, self.first_day)
@@ -129,6 +132,9 @@ class FeatureBuilder:
     def first_day(self) -> int | None:
         return self.train.agg(F.min(DAY)).first()[0]
 
+    def _wanted(self, rows: DataFrame) -> DataFrame:
+        return rows if self.only_day is None else rows.where(F.col(DAY) == self.only_day)
+
     def _narrow(self, rows: DataFrame, *columns: str) -> DataFrame:
         return rows.select(*dict.fromkeys([*self.row_key, DAY, SPLIT, *columns]))
 
@@ -145,12 +151,12 @@ class FeatureBuilder:
         """Every join copies the rows it is given, so even broadcast joins are kept away from the wide ones."""
         if not lookups:
             return []
-        encoded = reduce(attach, lookups, self._probed(self.rows, lookups).repartition(*self.row_key))
+        encoded = reduce(attach, lookups, self._probed(self._wanted(self.rows), lookups).repartition(*self.row_key))
         return [encoded.select(*self.row_key, *(name for lookup in lookups for name in lookup.outputs))]
 
     def _looked_up(self, lookup: Lookup) -> Family:
         small, large = lookup.divided()
-        return [small, look_up(self.rows, large, self.row_key)] if large.probes else [small]
+        return [small, look_up(self._wanted(self.rows), large, self.row_key)] if large.probes else [small]
 
     def _daily_means(self) -> Family:
         """One value per day is too little to be worth a side table."""
@@ -175,7 +181,8 @@ class FeatureBuilder:
         if not (needed := [encodings[switch] for switch in (*stale, *unstored)]):
             return sides
         rows = self._narrow(self.rows, *LABELS, *encoded_columns(needed))
-        lookup = history_lookup(tally_history(rows, needed, DAY, is_labelled()), needed)
+        daily = tally_history(rows, needed, DAY, is_labelled())
+        lookup = history_lookup(daily, needed, None if stale else self.only_day)
         if not stale:
             return [*sides, *self._looked_up(lookup)]
 

@@ -25,11 +25,11 @@ def replay_day(labelled: DataFrame, recipe: Recipe, day: int, tolerance: float =
     values = F.expr(f"array({', '.join(f'double({quoted(name)})' for name in recipe.inputs)})")
 
     def build(name: str, builder: FeatureBuilder) -> DataFrame:
-        return materialize(builder.build().where(F.col(DAY) == day).select(ID, values.alias(name)))
+        return materialize(builder.build().select(ID, values.alias(name)))
 
     builds = [
-        lambda: build("training", FeatureBuilder(labelled, None, recipe)),
-        lambda: build("serving", FeatureBuilder(past, own, replace(recipe, valid_day=day - 1))),
+        lambda: build("training", FeatureBuilder(labelled, None, recipe, only_day=day)),
+        lambda: build("serving", FeatureBuilder(past, own, replace(recipe, valid_day=day - 1), only_day=day)),
     ]
     trained, served = in_parallel(labelled.sparkSession, builds)
     both = trained.join(served, ID).withColumn(FEATURE, F.lit(recipe.inputs))

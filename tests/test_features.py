@@ -182,3 +182,12 @@ def test_broadcast_dictionaries_share_one_shuffle_of_their_keys(spark, labelled,
     spark.conf.set(lookup.BROADCAST_BYTES, "12000")
     mixed = FeatureBuilder(labelled, unlabelled, recipe, str(tmp_path)).build()
     assert_same_rows(mixed.collect(), broadcast.collect())
+
+
+def test_one_days_inputs_come_from_all_days_but_only_its_rows_are_looked_up(labelled, request):
+    recipe = WEEKLY.with_switches("crossed", ["cross_f_3_15"])
+    expected = FeatureBuilder(labelled, None, recipe).build().where("f_1 = 65").collect()
+    request.getfixturevalue("no_broadcast")
+    with mock.patch.object(features, "look_up", wraps=features.look_up) as asked:
+        assert_same_rows(FeatureBuilder(labelled, None, recipe, only_day=65).build().collect(), expected)
+    assert expected and [call.args[0].count() for call in asked.call_args_list] == [len(expected)] * 2
