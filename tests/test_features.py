@@ -191,3 +191,13 @@ def test_one_days_inputs_come_from_all_days_but_only_its_rows_are_looked_up(labe
     with mock.patch.object(features, "look_up", wraps=features.look_up) as asked:
         assert_same_rows(FeatureBuilder(labelled, None, recipe, only_day=65).build().collect(), expected)
     assert expected and [call.args[0].count() for call in asked.call_args_list] == [len(expected)] * 2
+
+
+@pytest.mark.parametrize(("given", "used"), [(None, "8000"), ("20000", "20000")])
+def test_wide_stages_are_kept_compilable_unless_the_session_says_otherwise(spark, odd_dir, given, used):
+    session, limit = spark.newSession(), "spark.sql.codegen.hugeMethodLimit"
+    session.conf.unset(limit)
+    if given:
+        session.conf.set(limit, given)
+    FeatureBuilder(labelled_rows(session, odd_dir), None, WEEKLY)
+    assert session.conf.get(limit) == used
