@@ -146,7 +146,8 @@ def attach(rows: DataFrame, lookup: Lookup) -> DataFrame:
     joined, found = rows, {name: F.col(name) for name, _ in outputs}
     if len(large.probes) > _MAX_ROW_SHUFFLES:
         numbered = stage(rows.withColumn(_ROW, F.monotonically_increasing_id()))
-        joined = attach_features(numbered, [look_up(numbered, large, [_ROW])], [_ROW])
+        side = look_up(numbered, large, [_ROW], hot_keys(*_lines(rows, large)))
+        joined = attach_features(numbered, [side], [_ROW])
     else:
         probed = [_row_key(lookup, probe) for probe in large.probes]
         for probe, hot in zip(large.probes, hot_keys_of_each(rows, probed)):
@@ -163,25 +164,24 @@ def attach(rows: DataFrame, lookup: Lookup) -> DataFrame:
     return joined.select(*rows.columns, *(value.alias(name) for name, value in found.items()))
 
 
-def look_up(rows: DataFrame, lookup: Lookup, key: Sequence[str]) -> DataFrame:
+def look_up(rows: DataFrame, lookup: Lookup, key: Sequence[str], hot: DataFrame | None = None) -> DataFrame:
     """A side table with the rows' unique ``key`` and the lookup's outputs, from one shuffle join for all features.
 
     Only the key travels with each probed value, so every feature costs the same however many there are.
+    The ``hot`` ones among those values are searched for unless they are given.
     """
-    row_key, entry_key = ([f"_{side}_key_{place}" for place in range(len(lookup.keys))] for side in ("row", "entry"))
-    probed = (zip(_row_key(lookup, probe), row_key) for probe in lookup.probes)
-    asked = (F.struct(*(part.alias(name) for part, name in parts)) for parts in probed)
-    lines = rows.select(*key, F.posexplode(F.array(*asked)).alias(_PROBE, "_asked")).select(*key, _PROBE, "_asked.*")
+    lines, line_key = _lines(rows, lookup, key)
+    hot = hot_keys(lines, line_key) if hot is None else hot
 
+    entry_key = [f"_entry_key_{place}" for place in range(len(lookup.keys))]
     features = [probe.feature for probe in lookup.probes]
     used = dict.fromkeys(entry for probe in lookup.probes for entry in probe.outputs.values())
     values = {entry: f"_entry_{place}" for place, entry in enumerate(used)}
     renamed = [F.col(quoted(column)).alias(name) for column, name in (*zip(lookup.keys, entry_key), *values.items())]
     probes = F.filter(F.lit(list(range(len(features)))), lambda which: F.lit(features)[which] == F.col(FEATURE))
     entries = lookup.table.where(F.col(FEATURE).isin(features)).select(*renamed, F.explode(probes).alias(_SERVED))
-    line_key = [F.col(name) for name in (*row_key, _PROBE)]
     hint = _shuffle_hint(rows.sparkSession, sum(map(lookup.size, lookup.probes)))
-    found = salted_left_join(lines, line_key, entries, [*entry_key, _SERVED], hot_keys(lines, line_key), hint)
+    found = salted_left_join(lines, line_key, entries, [*entry_key, _SERVED], hot, hint)
 
     def output(which: int, entry: str) -> Column:
         value = F.first(F.when(F.col(_PROBE) == which, F.col(values[entry])), ignorenulls=True)
@@ -273,6 +273,15 @@ def _broadcast_join(rows: DataFrame, lookup: Lookup, probe: Probe) -> DataFrame:
     return rows.join(F.broadcast(entries), same_key(_row_key(lookup, probe), key), "left").drop(*key)
 
 
+def _lines(rows: DataFrame, lookup: Lookup, keep: Sequence[str] = ()) -> tuple[DataFrame, list[Column]]:
+    """One line per row and probe, and the columns by which a line finds its entry."""
+    names = [f"_row_key_{place}" for place in range(len(lookup.keys))]
+    probed = (zip(_row_key(lookup, probe), names) for probe in lookup.probes)
+    asked = (F.struct(*(part.alias(name) for part, name in parts)) for parts in probed)
+    lines = rows.select(*keep, F.posexplode(F.array(*asked)).alias(_PROBE, "_asked")).select(*keep, _PROBE, "_asked.*")
+    return lines, [F.col(name) for name in (*names, _PROBE)]
+
+
 def _shuffle_hint(spark: SparkSession, entry_bytes: int) -> str:
     """A task's share of the entries is hashed if it fits in memory, which spares sorting the rows."""
     return "shuffle_hash" if entry_bytes / shuffle_partitions(spark) <= _TASK_BYTES else "merge"
