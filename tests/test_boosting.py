@@ -206,3 +206,10 @@ def test_fits_with_other_labels_inputs_and_settings_share_passes_but_nothing_els
 def test_unusable_labels_and_weights_are_refused(matrix, sides, column, value):
     with pytest.raises(ValueError, match="must be 0 or 1"):
         fit_boosted(sides[0].withColumn(column, F.expr(value)), sides[1], matrix.layout, "y", SMALL)
+
+
+def test_out_of_fold_scores_take_two_scans_and_one_model_per_held_out_row(matrix, capsys):
+    score_out_of_fold(matrix.rows, fit_folds(matrix, "y", [0, 1, 2], SMALL)).select("score").explain()
+    plan = capsys.readouterr().out
+    assert plan.count("FileScan") == 2
+    assert len(set(re.findall(r"WHEN \(fold#\d+ = (\d)\) THEN UDF\(UDF\(UDF\(", plan))) == 3
