@@ -19,6 +19,7 @@ from daymark.models.histograms import (
     BLOCK_FOLD,
     BLOCK_WEIGHT,
     Counts,
+    Piece,
     Request,
     add_counts,
     count_blocks,
@@ -87,16 +88,14 @@ class BinnedRows:
 
     def grow(self, plans: Sequence[Plan], watch: Callable[[Plan, Sequence[float]], None]) -> list[Grown]:
         """Run the fits side by side, with one Spark job per tree level for all of them."""
-        context, folder = self.spark.sparkContext, self.folder
+        context, folder, size = self.spark.sparkContext, self.folder, sum(self.blocks.values())
         named = {uuid.uuid4().hex[:12]: plan for plan in plans}
-        shares = [[] for _ in range(min(context.defaultParallelism, len(self.blocks)))]
-        for block in sorted(self.blocks, key=self.blocks.get, reverse=True):
-            min(shares, key=lambda share: sum(map(self.blocks.get, share))).append(block)
+        shares = equal_shares(self.blocks, min(context.defaultParallelism, math.ceil(size / MIN_TASK_ROWS)))
         tasks = context.parallelize(shares, len(shares))
 
-        if sum(self.blocks.values()) <= MIN_TASK_ROWS and len(shares) == 1:
+        if size <= MIN_TASK_ROWS:
             # Rows too few for a second task have no sums to exchange between levels.
-            return tasks.flatMap(lambda own: grow_together(named, partial(count_blocks, folder, blocks=own))).collect()
+            return tasks.flatMap(lambda own: grow_together(named, partial(count_blocks, folder, pieces=own))).collect()
 
         def count(requests: Mapping[str, Request]) -> list[tuple[str, Counts]]:
             counts = tasks.flatMap(partial(count_blocks, folder, requests))
@@ -108,6 +107,19 @@ class BinnedRows:
         return grow_together(named, count, watch)
 
 
+def equal_shares(blocks: Mapping[str, int], tasks: int) -> list[list[Piece]]:
+    """Cut the blocks into one share per task, at most a row apart, since every level waits for the largest."""
+    shares, size, done = [[] for _ in range(tasks)], sum(blocks.values()), 0
+    for block, rows in blocks.items():
+        start = 0
+        while start < rows:
+            task = done * tasks // size
+            taken = min(rows - start, -(-(task + 1) * size // tasks) - done)
+            shares[task].append(Piece(block, start, taken))
+            start, done = start + taken, done + taken
+    return shares
+
+
 def _quantile_edges(values: np.ndarray, max_bins: int) -> np.ndarray:
     """Midpoints that cut the values into bins of similar size. Cuts that fall on one value move to the next ones."""
     distinct, counts = np.unique(values, return_counts=True)

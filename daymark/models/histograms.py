@@ -38,6 +38,17 @@ Columns = Callable[[int | str], np.ndarray]
 Counts = tuple[np.ndarray, int, int]
 
 
+class Piece(NamedTuple):
+    """So many ``rows`` of a block, from ``start`` on."""
+
+    block: str
+    start: int
+    rows: int
+
+    def margins_of(self, fit: str, path: str) -> str:
+        return f"{path}/{self.block}/{fit}-{self.start}"
+
+
 class Split(NamedTuple):
     """Rows of ``leaf`` move to the next free leaf if input ``place`` is above bin ``cut``, or in a bin it marks."""
 
@@ -107,18 +118,16 @@ def write_blocks(
         yield stored(pending)
 
 
-def count_blocks(folder: str, requests: Mapping[str, Request], blocks: Sequence[str]) -> list[tuple[str, Counts]]:
-    """Answer each named fit's request over some blocks."""
+def count_blocks(folder: str, requests: Mapping[str, Request], pieces: Sequence[Piece]) -> list[tuple[str, Counts]]:
+    """Answer each named fit's request over some pieces of blocks."""
     system, path = open_folder(folder)
 
-    def answers(block: str) -> Iterator[tuple[str, Counts]]:
-        with system.open_input_file(f"{path}/{block}/rows") as source:
-            rows = pa.ipc.open_file(source).get_batch(0)
-        column = cache(lambda name: rows.column(name).to_numpy())
+    def answers(piece: Piece) -> Iterator[tuple[str, Counts]]:
+        column = _columns(system, path, piece)
         for fit, request in requests.items():
-            yield fit, _count(column, request, system, f"{path}/{block}/{fit}")
+            yield fit, _count(column, request, system, piece.margins_of(fit, path))
 
-    return summed_by_fit(answer for block in blocks for answer in answers(block))
+    return summed_by_fit(answer for piece in pieces for answer in answers(piece))
 
 
 def add_counts(first: Counts, second: Counts) -> Counts:
@@ -132,6 +141,12 @@ def summed_by_fit(answers: Iterable[tuple[str, Counts]]) -> list[tuple[str, Coun
     return list(totals.items())
 
 
+def _columns(system: FileSystem, path: str, piece: Piece) -> Columns:
+    with system.open_input_file(f"{path}/{piece.block}/rows") as source:
+        rows = pa.ipc.open_file(source).get_batch(0)
+    return cache(lambda name: rows.column(name).to_numpy()[piece.start : piece.start + piece.rows])
+
+
 def _count(column: Columns, request: Request, system: FileSystem, margins: str) -> Counts:
     target = request.target
     start, stop = column(BLOCK_FOLD).searchsorted(np.int32([target.held_out, target.held_out + 1]))

@@ -208,6 +208,14 @@ def test_unusable_labels_and_weights_are_refused(matrix, sides, column, value):
         fit_boosted(sides[0].withColumn(column, F.expr(value)), sides[1], matrix.layout, "y", SMALL)
 
 
+def test_every_task_gets_an_equal_share_of_uneven_blocks():
+    blocks = {"a": 131, "b": 25, "c": 131, "d": 1, "e": 130}
+    shares = binned.equal_shares(blocks, 4)
+    dealt = [[(block, start + row) for block, start, rows in share for row in range(rows)] for share in shares]
+    assert sorted(map(len, dealt)) == [104, 104, 105, 105]
+    assert sum(dealt, []) == [(block, row) for block, rows in blocks.items() for row in range(rows)]
+
+
 def test_out_of_fold_scores_take_two_scans_and_one_model_per_held_out_row(matrix, capsys):
     score_out_of_fold(matrix.rows, fit_folds(matrix, "y", [0, 1, 2], SMALL)).select("score").explain()
     plan = capsys.readouterr().out
