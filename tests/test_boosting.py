@@ -1,3 +1,4 @@
+import gc
 import math
 import re
 from collections import Counter
@@ -216,6 +217,18 @@ def test_every_task_gets_an_equal_share_of_uneven_blocks():
     assert sum(dealt, []) == [(block, row) for block, rows in blocks.items() for row in range(rows)]
 
 
+def test_a_counting_task_leaves_imported_modules_out_of_garbage_collection(spark, matrix, sides, passes):
+    count, crowded = binned.count_blocks, spark.sparkContext.accumulator(0)
+
+    def watched(*task):
+        crowded.add(int(len(gc.get_objects()) > 35_000))
+        return count(*task)
+
+    with mock.patch.object(binned, "count_blocks", watched):
+        fit_boosted(*sides, matrix.layout, "y", SMALL)
+    assert passes.called and crowded.value == 0
+
+
 def test_out_of_fold_scores_take_two_scans_and_one_model_per_held_out_row(matrix, capsys):
     score_out_of_fold(matrix.rows, fit_folds(matrix, "y", [0, 1, 2], SMALL)).select("score").explain()
     plan = capsys.readouterr().out
