@@ -5,11 +5,13 @@ from collections import Counter
 from dataclasses import replace
 from unittest import mock
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark import SparkContext
 from pyspark.sql import functions as F
 
-from daymark.models import binned
+from daymark.models import binned, histograms
 from daymark.models.boosting import (
     BoostedModel,
     BoostingSettings,
@@ -229,6 +231,17 @@ def test_a_counting_task_leaves_imported_modules_out_of_garbage_collection(spark
     assert passes.called and crowded.value == 0
 
 
+def test_fits_that_drew_the_same_inputs_share_their_codes(tmp_path):
+    columns = {"inputs": [[0.0, 1.0], [1.0, 1.0]] * 200, "_fold": [0] * 400, "_weight": [1.0] * 400, "y": [0, 1] * 200}
+    (written,) = histograms.write_blocks(str(tmp_path), [np.array([0.5])] * 2, [pa.record_batch(columns)])
+    request = histograms.Request(histograms.Target("y", 1, False, 1.0, 0.0), 0, [0, 1], [2, 2], np.arange(4))
+    pieces = [histograms.Piece(written["block"][0].as_py(), 0, 400)]
+    with mock.patch.object(histograms, "_joint_code", wraps=histograms._joint_code) as coded:
+        answers = histograms.count_blocks(str(tmp_path), dict.fromkeys("abc", request), pieces)
+    assert coded.call_count == 1
+    assert [sums[2].tolist() for _, (sums, _, _) in answers] == [[[200, 200, 0, 400]]] * 3
+
+
 def test_out_of_fold_scores_take_two_scans_and_one_model_per_held_out_row(matrix, capsys):
     score_out_of_fold(matrix.rows, fit_folds(matrix, "y", [0, 1, 2], SMALL)).select("score").explain()
     plan = capsys.readouterr().out
