@@ -242,6 +242,22 @@ def test_fits_that_drew_the_same_inputs_share_their_codes(tmp_path):
     assert [sums[2].tolist() for _, (sums, _, _) in answers] == [[[200, 200, 0, 400]]] * 3
 
 
+@pytest.mark.parametrize("past_only", [True, False])
+def test_tasks_finish_deep_trees_in_fewer_passes_and_with_the_same_scores(matrix, passes, past_only):
+    deep = replace(SMALL, max_leaves=256, min_leaf_rows=3, max_rounds=2, max_bins=64)
+    weighted = matrix.rows.withColumn("weight", 1.0 + F.col("id") % 5)
+    fits = [Fit("y", settings, past_only=past_only) for settings in (deep, replace(SMALL, max_rounds=3))]
+    handed_over = fit_together(weighted, matrix.layout, F.col("fold"), fits)
+    # Four levels a round, the last losses, and a pass of the shallow fit beside the first handover.
+    assert passes.call_count == 4 * deep.max_rounds + 2
+    with mock.patch.object(binned, "_HANDOVER_ROWS", 0):
+        by_levels = fit_together(weighted, matrix.layout, F.col("fold"), fits)
+    assert handed_over[0].trees.trees[0].depth == deep.max_depth
+    for found, expected in zip(handed_over, by_levels):
+        assert (found.train_losses, found.valid_losses) == (expected.train_losses, expected.valid_losses)
+        assert sorted(found.score(matrix.rows).collect()) == sorted(expected.score(matrix.rows).collect())
+
+
 def test_out_of_fold_scores_take_two_scans_and_one_model_per_held_out_row(matrix, capsys):
     score_out_of_fold(matrix.rows, fit_folds(matrix, "y", [0, 1, 2], SMALL)).select("score").explain()
     plan = capsys.readouterr().out
