@@ -8,7 +8,7 @@ from unittest import mock
 import numpy as np
 import pyarrow as pa
 import pytest
-from pyspark import SparkContext
+from pyspark import SparkContext, cloudpickle
 from pyspark.sql import functions as F
 
 from daymark.models import binned, histograms
@@ -263,3 +263,15 @@ def test_out_of_fold_scores_take_two_scans_and_one_model_per_held_out_row(matrix
     plan = capsys.readouterr().out
     assert plan.count("FileScan") == 2
     assert len(set(re.findall(r"WHEN \(fold#\d+ = (\d)\) THEN UDF\(UDF\(UDF\(", plan))) == 3
+
+
+def test_the_counting_code_is_pickled_once_for_all_levels(matrix, sides, passes):
+    reduce, pickled = cloudpickle.Pickler.reducer_override, []
+
+    def watched(pickler, value):
+        pickled.append(value is histograms.count_blocks)
+        return reduce(pickler, value)
+
+    with mock.patch.object(cloudpickle.Pickler, "reducer_override", watched):
+        fit_boosted(*sides, matrix.layout, "y", SMALL)
+    assert passes.call_count > 1 and sum(pickled) == 1
