@@ -8,12 +8,14 @@ not depend on how the rows are divided or ordered.
 from __future__ import annotations
 
 import gc
+import json
 import math
 import sys
 import uuid
+from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import suppress
-from functools import cache, lru_cache, partial
+from functools import lru_cache, partial
 from typing import NamedTuple
 from urllib.parse import quote
 
@@ -119,11 +121,12 @@ def write_blocks(
         return pa.record_batch([*bins, *batch.columns[1:]], [*map(str, range(len(bins))), *batch.column_names[1:]])
 
     def stored(parts: Sequence[pa.RecordBatch]) -> pa.RecordBatch:
-        name, block = uuid.uuid4().hex, pa.concat_batches(parts).sort_by(BLOCK_FOLD)
+        name, rows = uuid.uuid4().hex, pa.concat_batches(parts).sort_by(BLOCK_FOLD)
+        block = _end_to_end(rows)
         system.create_dir(f"{path}/{name}")
         with system.open_output_stream(f"{path}/{name}/rows") as sink, pa.ipc.new_file(sink, block.schema) as writer:
             writer.write_batch(block)
-        return pa.record_batch({"block": [name], "rows": [len(block)]})
+        return pa.record_batch({"block": [name], "rows": [len(rows)]})
 
     pending = []
     for part in (batch.slice(start, BLOCK_ROWS) for batch in batches for start in range(0, len(batch), BLOCK_ROWS)):
@@ -196,10 +199,22 @@ def summed_by_fit(answers: Iterable[tuple[str, Counts]]) -> list[tuple[str, Coun
     return list(totals.items())
 
 
+def _end_to_end(rows: pa.RecordBatch) -> pa.RecordBatch:
+    """The columns of each type as one list, named after them all. Every level opens every field of every block."""
+    by_type = defaultdict(dict)
+    for name, values in zip(rows.column_names, rows.columns):
+        by_type[values.type][name] = values
+    joined = {json.dumps(list(own)): pa.concat_arrays(own.values()) for own in by_type.values()}
+    return pa.record_batch({names: pa.LargeListArray.from_arrays([0, len(own)], own) for names, own in joined.items()})
+
+
 def _columns(system: FileSystem, path: str, piece: Piece) -> Columns:
     with system.open_input_file(f"{path}/{piece.block}/rows") as source:
-        rows = pa.ipc.open_file(source).get_batch(0)
-    return cache(lambda name: rows.column(name).to_numpy()[piece.start : piece.start + piece.rows])
+        block, found = pa.ipc.open_file(source).get_batch(0), {}
+    for names, joined in zip(map(json.loads, block.column_names), block.columns):
+        columns = joined.values.to_numpy().reshape(len(names), -1)
+        found.update(zip(names, columns[:, piece.start : piece.start + piece.rows]))
+    return lambda name: found[str(name)]
 
 
 def _extent(column: Columns, target: Target) -> tuple[int, int, int]:

@@ -275,3 +275,16 @@ def test_the_counting_code_is_pickled_once_for_all_levels(matrix, sides, passes)
     with mock.patch.object(cloudpickle.Pickler, "reducer_override", watched):
         fit_boosted(*sides, matrix.layout, "y", SMALL)
     assert passes.call_count > 1 and sum(pickled) == 1
+
+
+def test_a_block_has_one_field_per_type_however_many_inputs_it_holds(tmp_path):
+    inputs = np.random.default_rng(1).integers(0, 400, (50, 30))
+    edges = [np.arange(300 if place % 3 else 5) + 0.5 for place in range(30)]
+    columns = {"inputs": (inputs * 1.0).tolist(), "_fold": [0] * 50, "_weight": [1.0] * 50, "y": [0, 1] * 25}
+    (written,) = histograms.write_blocks(str(tmp_path), edges, [pa.record_batch(columns)])
+    piece = histograms.Piece(written["block"][0].as_py(), 7, 20)
+    assert len(pa.ipc.open_file(tmp_path / piece.block / "rows").schema) == 4
+    column = histograms._columns(*histograms.open_folder(str(tmp_path)), piece)
+    assert column("y").tolist() == columns["y"][7:27]
+    for place, cuts in enumerate(edges):
+        assert column(place).tolist() == np.minimum(inputs[7:27, place], len(cuts)).tolist()
