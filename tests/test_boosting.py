@@ -1,6 +1,7 @@
 import gc
 import math
 import re
+import threading
 from collections import Counter
 from dataclasses import replace
 from unittest import mock
@@ -288,3 +289,17 @@ def test_a_block_has_one_field_per_type_however_many_inputs_it_holds(tmp_path):
     assert column("y").tolist() == columns["y"][7:27]
     for place, cuts in enumerate(edges):
         assert column(place).tolist() == np.minimum(inputs[7:27, place], len(cuts)).tolist()
+
+
+def test_many_folds_run_in_two_overlapping_halves_with_the_same_losses(matrix, passes):
+    folded, folds = replace(matrix, rows=matrix.rows.withColumn("fold", F.col("id") % 9)), range(1, 9)
+    brief, both_running, grow = replace(SMALL, max_rounds=2), threading.Barrier(2, timeout=60), binned.grow_together
+
+    def beside_the_other(*half):
+        both_running.wait()
+        return grow(*half)
+
+    with mock.patch.object(binned, "grow_together", beside_the_other):
+        halved = fit_folds(folded, "y", folds, brief, past_only=True)
+    in_turn = fit_folds(folded, "y", folds, brief, past_only=True, at_once=4)
+    assert [fitted.report() for fitted in halved] == [fitted.report() for fitted in in_turn]
