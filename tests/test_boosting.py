@@ -303,3 +303,11 @@ def test_many_folds_run_in_two_overlapping_halves_with_the_same_losses(matrix, p
         halved = fit_folds(folded, "y", folds, brief, past_only=True)
     in_turn = fit_folds(folded, "y", folds, brief, past_only=True, at_once=4)
     assert [fitted.report() for fitted in halved] == [fitted.report() for fitted in in_turn]
+
+
+def test_a_fit_builds_no_vectors_and_equals_one_from_vectors(matrix, sides, model):
+    unusable = F.when(F.raise_error("a vector was built").isNull(), F.col("features"))
+    without_vectors = [side.withColumn("features", unusable) for side in sides]
+    only_vectors = [side.select("id", "fold", "y", "features") for side in sides]
+    for given in (without_vectors, only_vectors):
+        assert fit_boosted(*given, matrix.layout, "y", SMALL).valid_losses == model.valid_losses
