@@ -4,10 +4,11 @@ from unittest import mock
 
 import pytest
 
+from daymark.models.binned import BinnedRows
 from daymark.models.boosting import QUICK, BoostingSettings
-from daymark.plans import training
+from daymark.plans import selection, training
 from daymark.plans.matrices import FOLD_MODES
-from daymark.plans.recipes import RAW, STANDARD, Recipe, resolve_recipe
+from daymark.plans.recipes import RAW, STANDARD, STANDARD_FAMILIES, Recipe, resolve_recipe
 from daymark.plans.selection import drop_drifted, save_recipe, select_families
 from daymark.plans.training import Run, RunSettings, run_delivery, train_and_submit
 from daymark.queries import models
@@ -196,6 +197,16 @@ def test_forward_selection_keeps_a_family_only_if_it_helps(spark, odd_dir):
             kept_inputs, lowest = step.n_inputs, step.valid_loss
 
 
+def test_forward_selection_on_many_rows_fits_only_the_trials_it_reports(tables):
+    families = {name: STANDARD_FAMILIES[name] for name in ("ratio", "week")}
+    expected, _ = select_families(tables[0], TINY, RAW, families)
+    with mock.patch.object(selection, "_LOOKAHEAD_ROWS", 0):
+        with mock.patch.object(BinnedRows, "grow", autospec=True, side_effect=BinnedRows.grow) as grow:
+            steps, _ = select_families(tables[0], TINY, RAW, families)
+    assert [len(call.args[1]) for call in grow.call_args_list] == [1, 1, 1]
+    assert steps.collect() == expected.collect()
+
+
 def test_forward_selection_refuses_a_switch_that_rewrites_columns(tables):
     with pytest.raises(ValueError, match="log_counts"):
         select_families(tables[0], TINY, families={"logs": ["log_counts"]})
