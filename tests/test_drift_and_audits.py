@@ -2,8 +2,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from daymark.layout import CODES, INGESTED_SCHEMA, LABELS
+from daymark.operators import drift
 from daymark.operators.audits import redundant_columns
 from daymark.operators.drift import adversarial_scores, binned_drift, mark_drifted
+from daymark.operators.quantiles import NULL_BIN
 from daymark.plans.quality import store_narrowed, validate_tables
 from daymark.queries import audits
 from daymark.queries.inputs import labelled_rows
@@ -37,6 +39,16 @@ def test_the_adversarial_screen_finds_shifts_of_level_spread_and_gaps(drifting):
     assert [line.feature for line in lines if line.dropped] == ["narrowed", "shifted"]
 
 
+def test_bins_are_counted_without_a_line_per_row_and_column(spark, capsys):
+    values = "array('-Infinity', '-0.0', '0.0', '1.5', 'Infinity', 'NaN', NULL)"
+    rows = spark.range(70).selectExpr(f"double({values}[id % 7]) AS odd", "1 AS one", "nullif(id % 10, 9) < 3 AS new")
+    counts = drift._sketched_histograms(rows, ["odd", "one"], {"n_new": F.col("new"), "n_old": ~F.col("new")}, 255)
+    odd = [("odd", 0, 3, 6), ("odd", 2, 6, 12), ("odd", 3, 3, 6), ("odd", 4, 3, 6), ("odd", NULL_BIN, 6, 12)]
+    assert_same_rows(counts.collect(), [*odd, ("one", 1, 21, 42)])
+    counts.explain()
+    assert "Expand" not in capsys.readouterr().out
+
+
 def test_drift_has_no_score_without_new_rows(drifting):
     old = drifting.where("NOT new")
     report = mark_drifted(adversarial_scores(old, ["steady", "constant"], F.col("new"), "id"))
