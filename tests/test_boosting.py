@@ -311,3 +311,11 @@ def test_a_fit_builds_no_vectors_and_equals_one_from_vectors(matrix, sides, mode
     only_vectors = [side.select("id", "fold", "y", "features") for side in sides]
     for given in (without_vectors, only_vectors):
         assert fit_boosted(*given, matrix.layout, "y", SMALL).valid_losses == model.valid_losses
+
+
+@pytest.mark.parametrize("size", [0, 1, 63, 64, 65, 300])
+def test_comparing_with_the_edges_finds_the_bins_that_a_search_does(size):
+    cuts = np.arange(size, dtype=float)
+    values = np.r_[cuts, cuts + 0.5, -0.0, -np.inf, np.inf, np.nan]
+    bins = histograms._bins(cuts, values)
+    assert bins.dtype == np.min_scalar_type(size) and bins.tolist() == cuts.searchsorted(values).tolist()
