@@ -98,6 +98,12 @@ class TrainingMatrix:
         carried = list(dict.fromkeys([*key, *keep]))
         file_rows = int(min(max(50 * math.sqrt(size), MIN_TASK_ROWS), _MAX_TASK_ROWS))
         stored = stage(rows.select(*map(quoted, dict.fromkeys([*carried, *layout.names]))), file_rows)
+        return cls.of_stored(stored, layout, carried)
+
+    @classmethod
+    def of_stored(cls, stored: DataFrame, layout: InputLayout, carried: Sequence[str]) -> TrainingMatrix:
+        """The matrix of a table that holds the inputs as columns already, without copying it."""
+        prepare_wide_rows(stored.sparkSession)
         return cls(stored.select(*carried, layout.vector(), layout.array().alias(FEATURE_ARRAY)), layout)
 
 

@@ -30,13 +30,14 @@ class TrainingRows:
     """A recipe's ``features``, and the same rows as a ``raw`` table that is cheap to scan.
 
     Sizes, folds and category values come from the raw rows, so the features are computed once, straight into the
-    matrix. ``key`` is unique over the rows.
+    matrix. ``key`` is unique over the rows. Features that are ``stored`` already serve as a holdout's matrix.
     """
 
     features: DataFrame
     raw: DataFrame
     recipe: Recipe
     key: Sequence[str] = (ID,)
+    stored: bool = False
 
     @classmethod
     def built_by(cls, builder: FeatureBuilder) -> TrainingRows:
@@ -44,7 +45,7 @@ class TrainingRows:
 
     @classmethod
     def stored_in(cls, table: DataFrame, recipe: Recipe, key: Sequence[str] = (ID,)) -> TrainingRows:
-        return cls(table, table, recipe, key)
+        return cls(table, table, recipe, key, stored=True)
 
     def holdout_matrix(self) -> TrainingMatrix:
         """The matrix for fits that learn from the train split and stop on the valid one."""
@@ -72,6 +73,8 @@ class TrainingRows:
 
     def _matrix(self, rows: DataFrame, layout: InputLayout, size: int) -> TrainingMatrix:
         carried = [name for name in (DAY, SPLIT, *LABELS, FOLD, WEIGHT) if name in rows.columns]
+        if self.stored and rows is self.features:
+            return TrainingMatrix.of_stored(rows, layout, list(dict.fromkeys([*self.key, *carried])))
         return TrainingMatrix.build(rows, layout, self.key, carried, size)
 
 

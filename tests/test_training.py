@@ -7,7 +7,8 @@ import pytest
 from daymark.models.binned import BinnedRows
 from daymark.models.boosting import QUICK, BoostingSettings
 from daymark.plans import selection, training
-from daymark.plans.matrices import FOLD_MODES
+from daymark.plans.features import FeatureBuilder, save_splits
+from daymark.plans.matrices import FOLD_MODES, TrainingRows, fit_holdout
 from daymark.plans.recipes import RAW, STANDARD, STANDARD_FAMILIES, Recipe, resolve_recipe
 from daymark.plans.selection import drop_drifted, save_recipe, select_families
 from daymark.plans.training import Run, RunSettings, run_delivery, train_and_submit
@@ -120,6 +121,14 @@ def test_a_delivery_run_resumes_after_each_stop(spark, tmp_path):
         )
 
 
+def test_stored_features_are_learned_from_without_a_copy(tables, tmp_path):
+    built = TrainingRows.built_by(FeatureBuilder(*tables, RAW))
+    stored = save_splits(built.features, f"{tmp_path}/features").read()
+    matrix = TrainingRows.stored_in(stored, RAW).holdout_matrix()
+    assert set(matrix.rows.inputFiles()) == set(stored.inputFiles())
+    assert fit_holdout(matrix, TINY).valid_losses == fit_holdout(built.holdout_matrix(), TINY).valid_losses
+
+
 def test_both_label_models_beat_the_base_rate_on_the_sample(spark, medium_dir):
     predictions = models.click_and_install_models(spark, medium_dir).collect()
     for label in ("is_clicked", "is_installed"):
