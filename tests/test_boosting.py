@@ -9,7 +9,7 @@ from unittest import mock
 import numpy as np
 import pyarrow as pa
 import pytest
-from pyspark import SparkContext, cloudpickle
+from pyspark import RDD, SparkContext, cloudpickle
 from pyspark.sql import functions as F
 
 from daymark.models import binned, histograms
@@ -319,3 +319,16 @@ def test_comparing_with_the_edges_finds_the_bins_that_a_search_does(size):
     values = np.r_[cuts, cuts + 0.5, -0.0, -np.inf, np.inf, np.nan]
     bins = histograms._bins(cuts, values)
     assert bins.dtype == np.min_scalar_type(size) and bins.tolist() == cuts.searchsorted(values).tolist()
+
+
+def test_small_answers_are_padded_without_reaching_the_sums(matrix, sides, model, passes):
+    collect, fillers = RDD.collect, []
+
+    def watched(rdd):
+        lines = collect(rdd)
+        fillers.append(sum(isinstance(line, bytes) for line in lines) / rdd.getNumPartitions())
+        return lines
+
+    with mock.patch.object(RDD, "collect", watched):
+        assert fit_boosted(*sides, matrix.layout, "y", SMALL).valid_losses == model.valid_losses
+    assert passes.called and fillers == [1] * passes.call_count
