@@ -21,10 +21,11 @@ from daymark.models.boosting import (
     fit_together,
     patience_runs_out,
     rounds_needed,
+    score_matrix,
     split_counts,
 )
 from daymark.models.crossval import fit_folds, score_out_of_fold
-from daymark.models.matrix import InputLayout, TrainingMatrix
+from daymark.models.matrix import FEATURE_ARRAY, FEATURES, InputLayout, TrainingMatrix
 from daymark.operators.metrics import loss_report
 from tests.comparison import assert_same_rows
 
@@ -332,3 +333,38 @@ def test_small_answers_are_padded_without_reaching_the_sums(matrix, sides, model
     with mock.patch.object(RDD, "collect", watched):
         assert fit_boosted(*sides, matrix.layout, "y", SMALL).valid_losses == model.valid_losses
     assert passes.called and fillers == [1] * passes.call_count
+
+
+def test_fitting_and_scoring_take_no_inputs_through_spark(rows, matrix):
+    weight, fold = 0.9 + F.col("id") % 21 / 100, F.col("fold") == 0
+    weighted, named = matrix.rows.withColumn("weight", weight), rows.withColumn("weight", weight)
+    refused = F.raise_error("the inputs were assembled").isNull()
+    narrow = weighted.withColumns({name: F.when(refused, F.col(name)) for name in (FEATURES, FEATURE_ARRAY)})
+    vectors = weighted.select("id", "fold", "y", "weight", FEATURES)
+    fits = [Fit("y", SMALL), Fit("y", SMALL, ["gap", "noise"])]
+    whole, part = fit_together(narrow, matrix.layout, fold, fits)
+    expected = fit_together(vectors, matrix.layout, fold, fits)
+    assert [whole.valid_losses, part.valid_losses] == [model.valid_losses for model in expected]
+
+    found = score_matrix(narrow, {"whole": whole, "part": part})
+    walked = expected[1].score(expected[0].score(named, "whole"), "part").drop(*matrix.layout.names)
+    assert found.dtypes == walked.dtypes
+    np.testing.assert_allclose(sorted(found.collect()), sorted(walked.collect()), rtol=1e-12)
+
+
+def test_shuffled_and_repeated_rows_of_two_matrices_find_their_own_inputs(rows, matrix, model):
+    others = rows.withColumns({"id": F.nullif(F.col("id") % 7, F.lit(0)), "kind": F.nullif("kind", F.lit(100))})
+    second = TrainingMatrix.build(others, matrix.layout, ["id"], ["fold", "y"], 3000).rows
+    mixed = matrix.rows.where("id % 4 > 0").union(second).union(second.where("fold = 1")).repartition(5)
+    both = model.score(mixed, "walked")
+    lines = score_matrix(both, {"score": model}).collect()
+    assert len(lines) == 2250 + 3000 + 1000
+    assert [line.score for line in lines] == pytest.approx([line.walked for line in lines], rel=1e-12)
+
+
+def test_a_matrix_keeps_every_row_across_files_and_may_be_empty(spark):
+    layout, given = InputLayout(["twice"], {}), spark.range(40_000, numPartitions=1).selectExpr("id", "2 * id AS twice")
+    stored = TrainingMatrix.build(given, layout, ["id"], [], 1).rows
+    assert len(stored.inputFiles()) == 3
+    assert sorted(stored.select("id", FEATURE_ARRAY).collect()) == [(row, [2.0 * row]) for row in range(40_000)]
+    assert TrainingMatrix.build(given.limit(0), layout, ["id"], [], 0).rows.isEmpty()

@@ -201,3 +201,9 @@ def test_wide_stages_are_kept_compilable_unless_the_session_says_otherwise(spark
         session.conf.set(limit, given)
     FeatureBuilder(labelled_rows(session, odd_dir), None, WEEKLY)
     assert session.conf.get(limit) == used
+
+
+def test_measures_are_transformed_after_the_join_and_not_in_their_scan(labelled):
+    built = FeatureBuilder(labelled, None, Recipe("counts", ("recover_counts", "share_trailing_week"))).build()
+    after, before = executed_plan(built.select("f_42", *SWITCHES["share_trailing_week"])).split("SortMergeJoin", 1)
+    assert "rint(" in after and "rint(" not in before
